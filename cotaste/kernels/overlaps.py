@@ -33,7 +33,8 @@ class Side:
             field.name: entries.field(field.name).to_numpy(zero_copy_only=False)
             for field in entries.type
         }
-        distinct, self.number = np.unique(self.columns["id"], return_inverse=True)
+        self.ids = self.columns.pop("id")
+        distinct, self.number = np.unique(self.ids, return_inverse=True)
         self.n_ids = len(distinct)
 
     def gather(self, value: str, entries: np.ndarray, leads: np.ndarray, n_hubs: int) -> np.ndarray:
@@ -54,8 +55,8 @@ class Overlaps:
         self._tile, self._lefts, self._rights, self._lengths = tile, lefts, rights, lengths
         self._starts = np.cumsum(lengths) - lengths
         self._left_leads, self._right_leads = lefts[self._starts], rights[self._starts]
-        self.left_id = tile.left.columns["id"][self._left_leads]
-        self.right_id = tile.right.columns["id"][self._right_leads]
+        self.left_id = tile.left.ids[self._left_leads]
+        self.right_id = tile.right.ids[self._right_leads]
         numbers = np.arange(len(lengths))
         self.pair = np.concatenate([np.repeat(numbers, lengths), np.tile(numbers, len(tile.hubs))])
 
@@ -96,18 +97,18 @@ class Tile:
         self.key = rows["key"].to_numpy()[row]
         self._first_match, self._n_matches = self.right.starts[row], self.right.lengths[row]
 
-    def chunks(self, min_keys: int) -> Iterator[Overlaps]:
-        """All pairs of different ids with at least ``min_keys`` slots, a few left ids at a time."""
+    def chunks(self, min_keys: int, skip_self: bool) -> Iterator[Overlaps]:
+        """All pairs with at least ``min_keys`` slots, a few left ids at a time."""
         entries = np.argsort(self.left.number)
         first_of_id = np.flatnonzero(np.diff(self.left.number[entries], prepend=-1))
         matches_so_far = np.cumsum(self._n_matches[entries])[first_of_id]
         cuts = first_of_id[np.flatnonzero(np.diff(matches_so_far // CHUNK_MATCHES)) + 1]
         for chunk in np.split(entries, cuts):
-            overlaps = self._group(chunk, min_keys)
+            overlaps = self._group(chunk, min_keys, skip_self)
             if len(overlaps):
                 yield overlaps
 
-    def _group(self, entries: np.ndarray, min_keys: int) -> Overlaps:
+    def _group(self, entries: np.ndarray, min_keys: int, skip_self: bool) -> Overlaps:
         n_matches = self._n_matches[entries]
         lefts = np.repeat(entries, n_matches)
         rights = ranges(self._first_match[entries], n_matches)
@@ -117,8 +118,9 @@ class Tile:
         starts = np.flatnonzero(np.diff(codes[order], prepend=-1))
         lengths = np.diff(starts, append=len(codes))
         kept = np.flatnonzero(lengths >= min_keys - len(self.hubs))
-        leads = order[starts[kept]]
-        kept = kept[self.left.columns["id"][lefts[leads]] != self.right.columns["id"][rights[leads]]]
+        if skip_self:
+            leads = order[starts[kept]]
+            kept = kept[self.left.ids[lefts[leads]] != self.right.ids[rights[leads]]]
         matches = order[ranges(starts[kept], lengths[kept])]
         return Overlaps(self, lefts[matches], rights[matches], lengths[kept])
 
@@ -128,9 +130,10 @@ def reduce_tile(
     reducer: Callable[[Overlaps], Columns],
     hubs: Sequence[int],
     min_keys: int,
+    skip_self: bool,
 ) -> Iterator[pa.RecordBatch]:
     """Apply ``reducer`` to all the pairs of the tile that ``batches`` hold."""
     batches = list(batches)
     if batches:
-        for overlaps in Tile(pa.Table.from_batches(batches), hubs).chunks(min_keys):
+        for overlaps in Tile(pa.Table.from_batches(batches), hubs).chunks(min_keys, skip_self):
             yield pa.RecordBatch.from_pydict(reducer(overlaps))

@@ -156,14 +156,34 @@ def jaccard_votes(pairs: Overlaps) -> Columns:
     }
 
 
-def best_jaccard(pairs: Overlaps, k: int) -> Columns:
-    """Each left id's ``k`` most similar right ids, ties to the lower id."""
-    n_shared, jaccard = _jaccard(pairs)
+def _best_per_left_id(pairs: Overlaps, merit: np.ndarray, k: int) -> np.ndarray:
+    """The indices of each left id's ``k`` pairs of highest ``merit``, ties to the lower right id."""
     # Pairs arrive ordered by left id, then right id, so a stable sort breaks ties correctly.
     bounds = np.flatnonzero(pairs.left_id[1:] != pairs.left_id[:-1]) + 1
     best = []
-    for start, scores in zip([0, *bounds], np.split(jaccard, bounds)):
-        cutoff = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
-        contenders = np.flatnonzero(scores >= cutoff)
-        best.append(start + contenders[np.argsort(-scores[contenders], kind="stable")[:k]])
-    return _rows(pairs, np.concatenate(best), n_shared=n_shared, jaccard=jaccard)
+    for start, merits in zip([0, *bounds], np.split(merit, bounds)):
+        cutoff = np.partition(merits, -k)[-k] if len(merits) > k else -np.inf
+        contenders = np.flatnonzero((merits >= cutoff) & (merits > -np.inf))
+        best.append(start + contenders[np.argsort(-merits[contenders], kind="stable")[:k]])
+    return np.concatenate(best)
+
+
+def best_jaccard(pairs: Overlaps, k: int) -> Columns:
+    """Each left id's ``k`` most similar right ids."""
+    n_shared, jaccard = _jaccard(pairs)
+    return _rows(pairs, _best_per_left_id(pairs, jaccard, k), n_shared=n_shared, jaccard=jaccard)
+
+
+def best_unrated(pairs: Overlaps, k: int, decimals: int) -> Columns:
+    """Each left id's ``k`` right ids with the highest weighted mean of ``rating + offset``.
+
+    A slot with a ``weight`` of 0 rules its pair out.
+    """
+    weight = pairs.left("weight")
+    vote = weight * (pairs.right("rating") + pairs.left("offset"))
+    ruled_out = pairs.count((weight == 0) & ~np.isnan(pairs.right("rating"))) > 0
+    slots = np.flatnonzero(~np.isnan(vote))
+    summed, total = (np.bincount(pairs.pair[slots], v[slots], len(pairs)) for v in (vote, weight))
+    score = np.divide(summed, total, out=np.full(len(pairs), -np.inf), where=~ruled_out)
+    best = _best_per_left_id(pairs, score.round(decimals), k)
+    return _rows(pairs, best, n_votes=pairs.count(slots), score=score)

@@ -13,6 +13,7 @@ from cotaste.operators.factors import DEFAULT_SETTINGS, MODEL_SCHEMA, SIDES, Als
 from cotaste.operators.ordering import number_rows
 from cotaste.operators.ratings import has_ids
 from cotaste.operators.skew import HotKeys
+from cotaste.sources.tables import empty_frame
 from cotaste.workspace import materialize, run_together
 
 # Runs with a small test set get fewer iterations.
@@ -76,7 +77,7 @@ class Trainer:
     def fit(self, settings: AlsSettings = DEFAULT_SETTINGS) -> DataFrame:
         """Train and return a stored model, whose user vectors are the best for its movies."""
         if not self._n_slots:
-            return self.ratings.sparkSession.createDataFrame([], MODEL_SCHEMA).limit(0)
+            return empty_frame(self.ratings.sparkSession, MODEL_SCHEMA)
         if self._n_slots > _MAX_SLOTS:
             start = self._ids.withColumn("factors", factors.starting_vector(F.col("id"), settings))
             return self._iterate(start, settings, settings.iterations)
@@ -96,7 +97,7 @@ class Trainer:
             F.col("id").alias("slot"), F.col("features").cast("array<double>").alias("factors")
         )
         model = self._slots.where("slice = 0").join(by_slot, "slot")
-        model = materialize(model.select("side", "id", "n_ratings", "factors"))
+        model = materialize(model.select(factors.MODEL_COLUMNS))
         return self._iterate(model, settings, 1) if any(self._hot.values()) else model
 
     def _iterate(self, model: DataFrame, settings: AlsSettings, iterations: int) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from cotaste.functions.numeric import settled
 from cotaste.kernels import similarity
 from cotaste.operators.components import connected_components
-from cotaste.operators.matrix import mean_ratings
+from cotaste.operators.matrix import with_mean
+from cotaste.operators.neighborhood import with_questions
 from cotaste.operators.ordering import top_per_group
-from cotaste.operators.overlap import reduce_overlaps
-from cotaste.operators.pearson import as_entries
+from cotaste.operators.overlap import as_entries, reduce_overlaps
 from cotaste.operators.ratings import CELL
 from cotaste.operators.sets import DEFAULT_THRESHOLD, PAIR, SetFamily, memberships
 from cotaste.operators.skew import HotKeys, balanced_join
@@ -131,22 +131,19 @@ def predict(train: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     train, pairs = materialize(train), materialize(pairs)
     sizes = materialize(train.groupBy("movie_id").agg(F.count("*").alias("size")))
-    hot = HotKeys.from_counts(sizes, "movie_id", "size")
-    asking = hot.join(train, sizes.join(pairs, "movie_id", "left_semi"), "movie_id")
-    asked = pairs.select(*CELL, F.lit(1.0).alias("asked"))
-    left = asking.unionByName(asked, allowMissingColumns=True)
+    sized = materialize(HotKeys.from_counts(sizes, "movie_id", "size").join(train, sizes, "movie_id"))
     votes = reduce_overlaps(
-        as_entries(left, "movie_id", "user_id", "size", "asked"),
-        as_entries(hot.join(train, sizes, "movie_id"), "movie_id", "user_id", "size", "rating"),
+        as_entries(with_questions(sized, pairs, "movie_id"), "movie_id", "user_id", "size", "asked"),
+        as_entries(sized, "movie_id", "user_id", "size", "rating"),
         similarity.jaccard_votes,
         "movie_id bigint, neighbor_id bigint, jaccard double, user_id bigint, rating double",
         min_keys=2,
     )
-    tallies = votes.groupBy(CELL).agg(
-        F.count("*").alias("n_votes"),
-        (F.sum(F.col("jaccard") * F.col("rating")) / F.sum("jaccard")).alias("weighted_mean"),
-    )
-    return pairs.join(mean_ratings(train, "user_id"), "user_id").join(tallies, CELL, "left").select(
+    weighted_mean = F.sum(F.col("jaccard") * F.col("rating")) / F.sum("jaccard")
+    # Rounding alone could take the mean of equal ratings past them.
+    bounded = F.least(F.greatest(weighted_mean, F.min("rating")), F.max("rating"))
+    tallies = votes.groupBy(CELL).agg(F.count("*").alias("n_votes"), bounded.alias("weighted_mean"))
+    return with_mean(pairs, train, "user_id").join(tallies, CELL, "left").select(
         *pairs.columns,
         F.coalesce("n_votes", F.lit(0)).alias("n_neighbors"),
         F.coalesce("weighted_mean", "mean_rating").alias("prediction"),

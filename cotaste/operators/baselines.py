@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotaste.operators.matrix import global_mean, mean_ratings
+from cotaste.operators.matrix import global_mean, with_mean
 from cotaste.operators.ratings import CELL
-from cotaste.operators.skew import HotKeys, balanced_join
+from cotaste.operators.skew import HotKeys
 from cotaste.workspace import materialize
 
 
@@ -17,8 +17,7 @@ def predict_mean(train: DataFrame, pairs: DataFrame, key: str | None = None) ->
     if key is None:
         mean = F.lit(global_mean(train)).cast("double")
         return pairs.withColumn("prediction", mean).where(mean.isNotNull())
-    means = mean_ratings(train, key).select(key, F.col("mean_rating").alias("prediction"))
-    return balanced_join(materialize(pairs), means, key).select(*pairs.columns, "prediction")
+    return with_mean(materialize(pairs), train, key).withColumnRenamed("mean_rating", "prediction")
 
 
 def predict_with_biases(

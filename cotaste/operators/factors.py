@@ -20,6 +20,7 @@ from cotaste.workspace import materialize
 SIDES = ("user", "movie")
 OTHER_SIDE = {"user": "movie", "movie": "user"}
 MODEL_KEY = ["side", "id"]
+MODEL_COLUMNS = [*MODEL_KEY, "n_ratings", "factors"]
 MODEL_SCHEMA = "side string, id bigint, n_ratings bigint, factors array<double>"
 
 
@@ -104,26 +105,14 @@ def starting_vector(identity: Column, settings: AlsSettings) -> Column:
     return F.array(F.lit(1.0), *noise)
 
 
-def solve_side(
-    ratings: DataFrame,
-    side: str,
-    fixed: DataFrame | None,
-    settings: AlsSettings = DEFAULT_SETTINGS,
-    hot: HotKeys | None = None,
+def _normal_equations(
+    ratings: DataFrame, side: str, fixed: DataFrame | None, settings: AlsSettings, hot: HotKeys
 ) -> DataFrame:
-    """The best vector for each id of ``side`` in ``ratings``, given the model ``fixed``.
-
-    Each id's normal equations are sums over its ratings, so they are added up before the shuffle,
-    and a movie that everyone rated costs one row per task. Ids of the other side that ``fixed``
-    lacks count with their ``starting_vector``.
-
-    ``hot`` holds the other side's hot ids; pass it to save finding them again on every call.
-    """
+    """For each ``id``: ``n_ratings``, the upper triangle ``matrix``, ``targets`` and two sums."""
     other = OTHER_SIDE[side]
-    key, vector = f"{other}_id", starting_vector(F.col(f"{other}_id"), settings)
+    vector = starting_vector(F.col(f"{other}_id"), settings)
     if fixed is not None:
-        hot = HotKeys.find(ratings, key) if hot is None else hot
-        ratings = hot.join(ratings, vectors(fixed, other), key, "left")
+        ratings = hot.join(ratings, vectors(fixed, other), f"{other}_id", "left")
         vector = F.coalesce(f"{other}_factors", vector)
     rows = ratings.select(F.col(f"{side}_id").alias("id"), "rating", vector.alias("v"))
 
@@ -134,20 +123,55 @@ def solve_side(
         target = f"(1 + {weight})"
         everyone = vectors(fixed, other).select(F.col(f"{other}_factors").alias("v"))
         background = everyone.selectExpr(*(f"sum(v[{i}] * v[{j}])" for i, j in upper)).first()
+    ridge = f" + {settings.regularization!r}D * count(*)"
     matrix = [
-        f"{base!r}D + sum({weight} * v[{i}] * v[{j}])"
-        + (f" + {settings.regularization!r}D * count(*)" if i == j else "")
+        f"{base!r}D + sum({weight} * v[{i}] * v[{j}]){ridge if i == j else ''}"
         for (i, j), base in zip(upper, background)
     ]
     targets = [f"sum({target} * v[{i}])" for i in range(settings.rank)]
-    equations = rows.groupBy("id").agg(
+    squares = [f"v[{i}] * v[{i}]" for i in range(settings.rank)]
+    return rows.groupBy("id").agg(
         F.count("*").alias("n_ratings"),
-        F.expr(f"array({', '.join(matrix)})").alias("matrix"),
-        F.expr(f"array({', '.join(targets)})").alias("targets"),
+        F.expr(f"array({', '.join(matrix)}) AS matrix"),
+        F.expr(f"array({', '.join(targets)}) AS targets"),
+        F.expr("sum(rating * rating) AS rating_squares"),
+        F.expr(f"sum({' + '.join(squares)}) AS fixed_squares"),
     )
+
+
+def solve_side(
+    ratings: DataFrame,
+    side: str,
+    fixed: DataFrame | None,
+    settings: AlsSettings = DEFAULT_SETTINGS,
+    hot: HotKeys | None = None,
+    with_loss: bool = False,
+) -> DataFrame:
+    """The best vector for each id of ``side`` in ``ratings``, given the model ``fixed``.
+
+    Each id's normal equations are sums over its ratings, so they are added up before the shuffle,
+    and a movie that everyone rated costs one row per task. Ids of the other side that ``fixed``
+    lacks count with their ``starting_vector``.
+
+    Args:
+        hot: The other side's hot ids, to save finding them again on every call.
+        with_loss: Add the ``squared_error`` of the id's explicit ratings, and the ``penalty`` on
+            both vectors of each. They follow from the equations, without a pass over the ratings.
+    """
+    hot = HotKeys.find(ratings, f"{OTHER_SIDE[side]}_id") if hot is None else hot
     solve = F.arrow_udf(solve_symmetric, "array<double>")
-    return equations.select(
-        F.lit(side).alias("side"), "id", "n_ratings", solve("matrix", "targets").alias("factors")
+    solved = _normal_equations(ratings, side, fixed, settings, hot).withColumns(
+        {"side": F.lit(side), "factors": solve("matrix", "targets")}
+    )
+    if not with_loss:
+        return solved.select(MODEL_COLUMNS)
+    solution, strength = F.col("factors"), settings.regularization
+    own_penalty = strength * F.col("n_ratings") * dot(solution, solution)
+    squared_error = F.col("rating_squares") - dot(solution, F.col("targets")) - own_penalty
+    return solved.select(
+        *MODEL_COLUMNS,
+        F.greatest(squared_error, F.lit(0.0)).alias("squared_error"),
+        (own_penalty + strength * F.col("fixed_squares")).alias("penalty"),
     )
 
 
@@ -155,28 +179,15 @@ class Alternation:
     """Iterations of alternating least squares over fixed ratings, from any starting model."""
 
     def __init__(self, ratings: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS):
-        self.ratings = materialize(ratings)
-        self.settings = settings
-        self._hot = {side: HotKeys.find(self.ratings, f"{side}_id") for side in SIDES}
-
-    def step(self, model: DataFrame | None) -> DataFrame:
-        """Refit the movies to the users of ``model``, then the users to those movies."""
-        solve = partial(solve_side, self.ratings, settings=self.settings)
-        movies = materialize(solve("movie", model, hot=self._hot["user"]))
-        return solve("user", movies, hot=self._hot["movie"]).unionByName(movies)
-
-    def objective(self, model: DataFrame) -> DataFrame:
-        """One row with ``n_ratings``, ``train_rmse``, the ``penalty`` and the ``objective``."""
-        rows = self.ratings
-        for side in SIDES:
-            factors = F.col(f"{side}_factors")
-            sized = vectors(model, side).withColumn(f"{side}_norm", dot(factors, factors))
-            rows = self._hot[side].join(rows, sized, f"{side}_id")
-        squared_error = F.sum(F.pow(F.col("rating") - model_score(), 2))
-        penalty = self.settings.regularization * F.sum(F.col("user_norm") + F.col("movie_norm"))
-        return rows.agg(
-            F.count("*").alias("n_ratings"),
-            F.sqrt(F.try_divide(squared_error, F.count("*"))).alias("train_rmse"),
-            penalty.alias("penalty"),
-            (squared_error + penalty).alias("objective"),
-        )
+        ratings = materialize(ratings)
+        self._solve = partial(solve_side, ratings, settings=settings)
+        self._hot = {side: HotKeys.find(ratings, f"{side}_id") for side in SIDES}
+
+    def step(self, model: DataFrame | None, with_loss: bool = False) -> DataFrame:
+        """Refit the movies to the users of ``model``, then the users to those movies.
+
+        ``with_loss`` is that of ``solve_side``; the users' rows then sum to the model's loss.
+        """
+        movies = materialize(self._solve("movie", model, hot=self._hot["user"]))
+        users = self._solve("user", movies, hot=self._hot["movie"], with_loss=with_loss)
+        return users.unionByName(movies, allowMissingColumns=True)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cotaste.operators.ordering import number_rows, number_within
 from cotaste.operators.ratings import CELL, distinct_cells, has_ids
-from cotaste.operators.skew import HotKeys
+from cotaste.operators.skew import HotKeys, balanced_join
 
 
 def movie_index(interactions: DataFrame) -> DataFrame:
@@ -75,6 +75,12 @@ def mean_ratings(ratings: DataFrame, key: str) -> DataFrame:
     )
 
 
+def with_mean(rows: DataFrame, ratings: DataFrame, key: str) -> DataFrame:
+    """Add the ``mean_rating`` of each stored row's ``key``, dropping rows whose key has none."""
+    means = mean_ratings(ratings, key).select(key, "mean_rating")
+    return balanced_join(rows, means, key).select(*rows.columns, "mean_rating")
+
+
 def global_mean(ratings: DataFrame) -> float | None:
     """The mean of all ratings; None without any."""
     return ratings.agg(F.avg("rating")).first()[0]

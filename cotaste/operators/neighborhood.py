@@ -18,12 +18,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cotaste.functions.numeric import settled
+from cotaste.functions.numeric import COMPARED_DECIMALS, settled
 from cotaste.kernels import similarity
-from cotaste.operators.matrix import mean_ratings
+from cotaste.operators.matrix import with_mean
 from cotaste.operators.ordering import top_per_group
-from cotaste.operators.overlap import reduce_overlaps
-from cotaste.operators.pearson import MIN_SHARED, as_entries, top_neighbors
+from cotaste.operators.overlap import as_entries, reduce_overlaps
+from cotaste.operators.pearson import MIN_SHARED, top_neighbors
 from cotaste.operators.ratings import CELL
 from cotaste.operators.skew import balanced_join
 from cotaste.workspace import materialize
@@ -34,6 +34,13 @@ _VOTE_SCHEMA = (
 )
 
 
+def with_questions(train: DataFrame, pairs: DataFrame, owner: str) -> DataFrame:
+    """The stored ratings of each ``owner`` in ``pairs``, and a row marked ``asked`` per pair."""
+    asking = balanced_join(train, pairs.select(owner).distinct(), owner, "left_semi")
+    asked = pairs.select(*CELL, F.lit(1.0).alias("asked"))
+    return materialize(asking.unionByName(asked, allowMissingColumns=True))
+
+
 def neighbor_votes(
     train: DataFrame, pairs: DataFrame, held_out: bool = False, max_raters: int | None = None
 ) -> DataFrame:
@@ -48,9 +55,7 @@ def neighbor_votes(
     Returns ``user_id, movie_id, neighbor_id, n_shared, weight, deviation``.
     """
     train = materialize(train)
-    asking = train.join(pairs.select("user_id"), "user_id", "left_semi").select(*CELL, "rating")
-    asked = pairs.select(*CELL, F.lit(1.0).alias("asked"))
-    left = asking.unionByName(asked, allowMissingColumns=True)
+    left = with_questions(train, pairs, "user_id")
     reducer = similarity.votes
     if max_raters is not None:
         reducer = partial(similarity.sampled_votes, max_raters=max_raters)
@@ -69,10 +74,6 @@ def _shift(counts: Column | None = None) -> Column:
     return F.sum(weight * F.col("deviation")) / F.sum(F.abs(weight))
 
 
-def _with_user_mean(pairs: DataFrame, train: DataFrame) -> DataFrame:
-    return pairs.join(mean_ratings(train, "user_id").select("user_id", "mean_rating"), "user_id")
-
-
 def _tally(pairs: DataFrame, votes: DataFrame) -> DataFrame:
     """Turn the ``mean_rating`` of each pair into ``n_neighbors`` and a ``prediction``."""
     tallies = votes.groupBy(CELL).agg(F.count("*").alias("n_votes"), _shift().alias("shift"))
@@ -91,7 +92,8 @@ def predict(
     The options are those of ``neighbor_votes``.
     """
     train, pairs = materialize(train), materialize(pairs)
-    return _tally(_with_user_mean(pairs, train), neighbor_votes(train, pairs, held_out, max_raters))
+    votes = neighbor_votes(train, pairs, held_out, max_raters)
+    return _tally(with_mean(pairs, train, "user_id"), votes)
 
 
 def predict_from_nearest(
@@ -104,7 +106,7 @@ def predict_from_nearest(
     train, pairs = materialize(train), materialize(pairs)
     votes = neighbor_votes(train, pairs, held_out).where(F.col("weight") > 0)
     order = [settled(F.col("weight")).desc(), F.desc("n_shared"), "neighbor_id"]
-    return _tally(_with_user_mean(pairs, train), top_per_group(votes, CELL, order, k))
+    return _tally(with_mean(pairs, train, "user_id"), top_per_group(votes, CELL, order, k))
 
 
 def predict_from_movies(train: DataFrame, pairs: DataFrame, held_out: bool = False) -> DataFrame:
@@ -128,7 +130,7 @@ def predict_by_min_shared(
     shifts = neighbor_votes(train, pairs, held_out).groupBy(CELL).agg(
         F.array(*(_shift(F.col("n_shared") >= level) for level in levels)).alias("shifts")
     )
-    by_level = _with_user_mean(pairs, train).join(shifts, CELL, "left").select(
+    by_level = with_mean(pairs, train, "user_id").join(shifts, CELL, "left").select(
         "*", F.posexplode(F.lit(list(levels))).alias("level_no", "min_shared")
     )
     shift = F.get("shifts", F.col("level_no"))
@@ -161,7 +163,7 @@ def strongest_contributions(
 ) -> DataFrame:
     """The ``k`` raters who move each prediction most, with the pair's ``total_weight``."""
     contribution = (F.col("weight") * F.col("deviation")).alias("contribution")
-    votes = neighbor_votes(train, materialize(pairs), held_out)
+    votes = neighbor_votes(train, pairs, held_out)
     votes = materialize(votes.select(*CELL, "neighbor_id", "weight", contribution))
     totals = votes.groupBy(CELL).agg(F.sum(F.abs("weight")).alias("total_weight"))
     order = [settled(F.abs("contribution")).desc(), "neighbor_id"]
@@ -175,18 +177,25 @@ def recommend(
 ) -> DataFrame:
     """Each user's ``k`` best unrated movies, as scored by their ``top_neighbors``.
 
+    This is a second sparse product, of users and movies that meet at a neighbor. Each user is
+    also their own neighbor, without weight, which marks the movies that they have rated.
+
     Returns ``user_id, place, movie_id, n_neighbors, score``.
     """
     ratings = materialize(ratings)
-    neighbors = top_neighbors(ratings, n_neighbors, min_shared)
-    theirs = ratings.select(F.col("user_id").alias("neighbor_id"), "movie_id", "rating")
-    votes = balanced_join(theirs, neighbors, "neighbor_id").select(
-        *CELL, "weight", (F.col("rating") - F.col("neighbor_mean")).alias("deviation")
+    neighbors = materialize(top_neighbors(ratings, n_neighbors, min_shared))
+    offset = F.col("mean_rating") - F.col("neighbor_mean")
+    voters = with_mean(neighbors, ratings, "user_id").withColumn("offset", offset)
+    selves = neighbors.where("place = 1").select(
+        "user_id", F.col("user_id").alias("neighbor_id"), F.lit(0.0).alias("weight")
     )
-    tallies = votes.groupBy(CELL).agg(F.count("*").alias("n_neighbors"), _shift().alias("shift"))
-    unrated = tallies.join(ratings, CELL, "left_anti")
-    scored = _with_user_mean(unrated, ratings).withColumn(
-        "score", F.col("mean_rating") + F.col("shift")
+    left = voters.unionByName(selves, allowMissingColumns=True)
+    scored = reduce_overlaps(
+        materialize(as_entries(left, "user_id", "neighbor_id", "weight", "offset")),
+        as_entries(ratings, "movie_id", "user_id", "rating"),
+        partial(similarity.best_unrated, k=k, decimals=COMPARED_DECIMALS),
+        "user_id bigint, movie_id bigint, n_neighbors bigint, score double",
+        skip_self=False,
     )
     best = top_per_group(scored, ["user_id"], [settled(F.col("score")).desc(), "movie_id"], k)
     return best.select("user_id", "place", "movie_id", "n_neighbors", "score")

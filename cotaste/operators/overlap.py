@@ -21,12 +21,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cotaste.kernels.overlaps import Columns, Overlaps, hub_column, reduce_tile
 from cotaste.operators.ordering import top_per_group
-from cotaste.operators.skew import HotKeys, hot_rows
+from cotaste.operators.skew import HotKeys
 from cotaste.workspace import materialize
 
 TILE_MATCHES_SETTING = "spark.cotaste.tileMatches"
@@ -58,23 +58,23 @@ class _Load:
         n_left, n_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
         matches = n_left.cast("double") * n_right
         n_pages = F.ceil(F.greatest(n_right / PAGE_ENTRIES, matches / tile_matches))
+        n_matched = F.when(n_left > 0, n_right).otherwise(0)
         figures = {
             "n_left": n_left,
             "n_right": n_right,
+            "n_matched": n_matched,
+            "n_matched_squared": F.pow(n_matched, 2),
             "matches": matches,
-            "n_right_matched": F.when(matches > 0, n_right).otherwise(0),
             "extra_pages": F.greatest(F.least(n_pages, n_right) - 1, F.lit(0)),
         }
-        keys = (
+        keys = materialize(
             left.select("key", F.lit(True).alias("is_left"))
             .union(right.select("key", F.lit(False)))
             .groupBy("key")
             .agg(*(figure.alias(name) for name, figure in figures.items()))
         )
-        observed = Observation()
-        summed = keys.observe(observed, *(F.sum(name).alias(name) for name in figures))
-        busiest = summed.orderBy(F.desc("matches"), "key").limit(MAX_HUBS).collect()
-        totals = observed.get if busiest else dict.fromkeys(figures, 0)
+        totals = keys.agg(*(F.sum(name).alias(name) for name in figures)).fillna(0).first().asDict()
+        busiest = keys.orderBy(F.desc("matches"), "key").limit(MAX_HUBS).collect()
         return cls(keys, totals, busiest, tile_matches)
 
     def choose_hubs(self) -> list[int]:
@@ -97,44 +97,74 @@ class _Load:
         waves = max(math.ceil(self.totals["matches"] / self.tile_matches / cores), 1)
         return min(waves * cores, MAX_TILES)
 
+    @property
+    def wide_above(self) -> int:
+        return self.tile_matches // 2
+
+    def most_matches(self, n_keys: int) -> float:
+        """A bound, by Cauchy-Schwarz, on the matches of a left id that holds ``n_keys`` keys."""
+        squares = max(self.totals["n_matched_squared"], 0)
+        return min(self.totals["n_matched"], math.sqrt(n_keys * squares))
+
+
+def as_entries(rows: DataFrame, id_column: str, key_column: str, *values: str) -> DataFrame:
+    """``rows`` as one side of a product: ``id``, ``key`` and the numeric ``values``."""
+    return rows.select(
+        F.col(id_column).cast("bigint").alias("id"),
+        F.col(key_column).cast("bigint").alias("key"),
+        *(F.col(value).cast("double") for value in values),
+    )
+
 
 def reduce_overlaps(
     left: DataFrame,
     right: DataFrame,
     reducer: Callable[[Overlaps], Columns],
     schema: str,
-    min_keys: int,
+    min_keys: int = 1,
     stand_ins: int | None = None,
+    skip_self: bool = True,
 ) -> DataFrame:
-    """Apply ``reducer`` to each pair of different ids that have ``min_keys`` keys in common.
+    """Apply ``reducer`` to each pair of a left and a right id with ``min_keys`` keys in common.
 
     Args:
-        left, right: ``id`` and ``key``, both bigint, and value columns of type double, of which
-            at least one is set in each row. Both are read more than once.
+        left, right: As given by ``as_entries``. At least one value is set in each row. Both are
+            read more than once, so they should come from stored tables.
         reducer: Gets each pair once, whole, in batches; it may also get pairs with fewer keys.
         schema: Names and types for the columns that the reducer returns, in order.
         min_keys: The higher it is, the fewer pairs have to be sought at the hubs.
         stand_ins: For a top-k search. Among right ids that hold the same hubs, only this many,
             those with the lowest values and ids, are paired with ids that they meet at hubs alone.
+        skip_self: Whether both sides' ids name the same things, which aren't paired with themselves.
     """
     load = _Load.measure(left, right)
-    hubs = load.choose_hubs()
+    hot_lefts = HotKeys.find(left, "id", load.totals["n_left"])
+    hubs = load.choose_hubs() if min_keys > 1 or stand_ins else []
     if hubs:
-        left = _carry_hubs(left, load.totals["n_left"], hubs, min_keys)
-        right = _carry_hubs(right, load.totals["n_right"], hubs, min_keys, stand_ins)
+        hot_rights = HotKeys.find(right, "id", load.totals["n_right"])
+        left = _carry_hubs(left, hot_lefts, hubs, min_keys)
+        right = _carry_hubs(right, hot_rights, hubs, min_keys, stand_ins)
         if len(hubs) < min_keys:
             load = load.without(hubs)
         else:
             left, right = materialize(left), materialize(right)
             load = _Load.measure(left, right)
     n_tiles = load.n_tiles
-    tiles = _fill_tiles(left, right, load, n_tiles).repartitionById(n_tiles, "tile")
-    task = partial(reduce_tile, reducer=reducer, hubs=hubs, min_keys=min_keys)
-    return tiles.drop("tile").mapInArrow(task, schema)
+    if load.most_matches(hot_lefts.most_rows) <= load.wide_above:
+        blocks = _join_pages(_group_by_tile(left, n_tiles), right, load)
+    else:
+        blocks = _spread_wide_ids(left, hot_lefts, right, load, n_tiles, skip_self)
+    tiles = blocks.repartitionById(n_tiles, "tile").select("key", "left", "right")
+    task = partial(reduce_tile, reducer=reducer, hubs=hubs, min_keys=min_keys, skip_self=skip_self)
+    return tiles.mapInArrow(task, schema)
 
 
 def _carry_hubs(
-    side: DataFrame, n_rows: int, hubs: Sequence[int], min_keys: int, stand_ins: int | None = None
+    side: DataFrame,
+    hot_ids: HotKeys,
+    hubs: Sequence[int],
+    min_keys: int,
+    stand_ins: int | None = None,
 ) -> DataFrame:
     """Move each id's values at the hubs out of rows and into columns of its other rows.
 
@@ -148,8 +178,7 @@ def _carry_hubs(
         for hub_no, hub in enumerate(hubs)
         for value in values
     ))
-    hot = HotKeys.find(side, "id") if n_rows > hot_rows(side.sparkSession) else HotKeys({})
-    rows = hot.join(side.where(~at_hub), carried, "id", "left")
+    rows = hot_ids.join(side.where(~at_hub), carried, "id", "left")
     if len(hubs) < min_keys:
         return rows
 
@@ -165,44 +194,42 @@ def _carry_hubs(
     return rows.unionByName(holders.select(*carried.columns, further), allowMissingColumns=True)
 
 
-def _fill_tiles(left: DataFrame, right: DataFrame, load: _Load, n_tiles: int) -> DataFrame:
-    """Rows of ``tile, key, left, right``: a tile's entries at a key, and one page of partners."""
+def _entries(side: DataFrame, *but: str) -> Column:
+    return F.collect_list(F.struct(*(name for name in side.columns if name not in ("key", *but))))
 
-    def tile_of(*ids: Column | str) -> Column:
-        return F.pmod(F.xxhash64(*ids), F.lit(n_tiles)).cast("int")
 
-    # No id has more matches than there are right entries.
-    wide_above = load.tile_matches // 2
-    if load.totals["n_right_matched"] <= wide_above:
-        groups = left.groupBy("key", tile_of("id").alias("tile")).agg(_entries(left).alias("left"))
-        return _join_pages(groups, right, load).select("tile", "key", "left", "right")
+def _tile_of(n_tiles: int, *ids: Column | str) -> Column:
+    return F.pmod(F.xxhash64(*ids), F.lit(n_tiles)).cast("int")
 
-    reach = left.join(load.keys, "key").groupBy("id").agg(F.sum("n_right").alias("reach"))
-    wide = reach.where(F.col("reach") > wide_above).select("id", F.col("id").alias("wide_id"))
-    is_wide = F.col("wide_id").isNotNull()
-    groups = (
-        HotKeys.find(left, "id")
-        .join(left, wide, "id", "left")
-        .groupBy("key", "wide_id", tile_of("id").alias("tile"))
-        .agg(_entries(left).alias("left"))
-    )
-    others = F.filter("right", lambda entry: entry["id"] != F.col("wide_id"))
-    pieces = F.when(is_wide, F.transform(others, lambda entry: F.array(entry)))
-    blocks = _join_pages(groups, right, load).withColumn(
-        "right", F.explode(pieces.otherwise(F.array("right")))
-    )
-    tile = F.when(is_wide, tile_of("wide_id", F.col("right")[0]["id"])).otherwise(F.col("tile"))
-    return blocks.select(tile.alias("tile"), "key", "left", "right")
 
+def _group_by_tile(left: DataFrame, n_tiles: int, *also: str) -> DataFrame:
+    """``key, tile, left``: the entries that each tile has at each key."""
+    tile = _tile_of(n_tiles, "id").alias("tile")
+    return left.groupBy("key", tile, *also).agg(_entries(left, *also).alias("left"))
+
+
+def _spread_wide_ids(
+    left: DataFrame, hot_ids: HotKeys, right: DataFrame, load: _Load, n_tiles: int, skip_self: bool
+) -> DataFrame:
+    """The blocks of all tiles, where each match of a wide id goes to the tile of its pair."""
+    reach = left.join(load.keys, "key").groupBy("id").agg(F.sum("n_right").alias("reach"))
+    wide = reach.where(F.col("reach") > load.wide_above).select("id", F.col("id").alias("wide_id"))
+    marked = hot_ids.join(left, materialize(wide), "id", "left")
+    blocks = _join_pages(_group_by_tile(marked, n_tiles, "wide_id"), right, load)
 
-def _entries(side: DataFrame) -> Column:
-    return F.collect_list(F.struct(*(name for name in side.columns if name != "key")))
+    is_wide, partners = F.col("wide_id").isNotNull(), F.col("right")
+    if skip_self:
+        partners = F.filter(partners, lambda entry: entry["id"] != F.col("wide_id"))
+    pieces = F.when(is_wide, F.transform(partners, lambda entry: F.array(entry)))
+    tile = F.when(is_wide, _tile_of(n_tiles, "wide_id", F.col("right")[0]["id"]))
+    cut = blocks.withColumn("right", F.explode(pieces.otherwise(F.array("right"))))
+    return cut.withColumn("tile", tile.otherwise(F.col("tile")))
 
 
 def _join_pages(groups: DataFrame, right: DataFrame, load: _Load) -> DataFrame:
     """Give each group of left entries every page of the ``right`` entries at its key."""
     page_keys, listed = ["key"], right
-    if load.totals["n_right_matched"] < load.totals["n_right"] / 2:
+    if load.totals["n_matched"] < load.totals["n_right"] / 2:
         listed = listed.join(load.keys.where("matches > 0"), "key", "left_semi")
     if load.totals["extra_pages"] > 0:
         paged = materialize(load.keys.where("extra_pages > 0").select("key", "extra_pages"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cotaste.functions.numeric import settled
 from cotaste.kernels import similarity
 from cotaste.operators.ordering import top_per_group
-from cotaste.operators.overlap import reduce_overlaps
+from cotaste.operators.overlap import as_entries, reduce_overlaps
 from cotaste.operators.skew import balanced_join
 from cotaste.workspace import materialize
 
@@ -20,15 +20,6 @@ MIN_SHARED = 2
 EDGE = ["user_a", "user_b"]
 
 
-def as_entries(rows: DataFrame, owner: str, key: str, *values: str) -> DataFrame:
-    """``rows`` in the form that ``reduce_overlaps`` takes."""
-    return rows.select(
-        F.col(owner).cast("bigint").alias("id"),
-        F.col(key).cast("bigint").alias("key"),
-        *(F.col(value).cast("double") for value in values),
-    )
-
-
 def user_correlations(ratings: DataFrame, min_shared: int = MIN_SHARED) -> DataFrame:
     """``user_a < user_b, n_shared, weight, mean_a, mean_b`` for users with enough in common."""
     entries = as_entries(materialize(ratings), "user_id", "movie_id", "rating")

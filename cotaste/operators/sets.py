@@ -4,12 +4,13 @@ The same code serves movies as sets of users and users as sets of movies. Equal
 first and searched as one, so a crowd of copies costs no more than a single set.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cotaste.operators.skew import HotKeys, hot_rows, spread
+from cotaste.operators.skew import HotKeys, spread
 from cotaste.workspace import materialize
 
 DEFAULT_THRESHOLD = 0.5
@@ -79,17 +80,11 @@ class SetFamily:
         groups = summary.groupBy(DIGEST).agg(
             F.min("set_id").alias("group_id"), F.count("*").alias("group_size")
         )
-        n_sets, largest = summary.agg(F.count("*"), F.max("size")).first()
-        limit, no_keys = hot_rows(members.sparkSession), HotKeys({})
-        hot_digests = HotKeys.find(summary, "digest_0") if n_sets > limit else no_keys
+        hot_digests = HotKeys.find(summary, "digest_0")
         sets = hot_digests.join(summary, groups, "digest_0", also_on=["size", "digest_1"])
         sets = materialize(sets.drop("digest_0", "digest_1"))
-        return cls(
-            members,
-            sets,
-            HotKeys.from_counts(sets, "set_id", "size") if (largest or 0) > limit else no_keys,
-            HotKeys.find(sets, "group_id") if hot_digests else no_keys,
-        )
+        hot_groups = HotKeys.find(sets, "group_id") if hot_digests else hot_digests
+        return cls(members, sets, HotKeys.from_counts(sets, "set_id", "size"), hot_groups)
 
     @property
     def leaders(self) -> DataFrame:
@@ -153,7 +148,7 @@ class SetFamily:
         size_a, size_b = F.col("size_a"), F.col("size_b")
         ranked = on_side(self._rank_members(among), "b", "member")
         larger = materialize(ranked.where(in_prefix("b", needed(size_b, size_b * threshold))))
-        smaller = larger.toDF(*(name.replace("_b", "_a") for name in larger.columns))
+        smaller = larger.toDF(*(re.sub("_b$", "_a", name) for name in larger.columns))
         smaller = smaller.where(in_prefix("a", needed(size_a, size_a)))
         n_needed = needed(size_a, size_b)
         meetings = spread(larger, "member").join(smaller.hint("shuffle_hash"), "member").where(

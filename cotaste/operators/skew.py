@@ -8,6 +8,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cotaste.workspace import stored_count
+
 HOT_ROWS_SETTING = "spark.cotaste.hotKeyRows"
 DEFAULT_HOT_ROWS = 500_000
 
@@ -34,22 +36,37 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The most frequent values of a join key, with their numbers of rows."""
+    """The values of a join key that have more than ``rows_per_slice`` rows.
+
+    Attributes:
+        counts: The number of rows of each hot value.
+        most_rows: A bound on the number of rows of any value, hot or not.
+    """
 
     counts: Mapping[object, int]
-    rows_per_slice: int = DEFAULT_HOT_ROWS
+    rows_per_slice: int
+    most_rows: int
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str) -> "HotKeys":
-        """Count the values of ``key``. This runs a job, so ``rows`` should be cheap to read."""
+    def find(cls, rows: DataFrame, key: str, n_rows: int | None = None) -> "HotKeys":
+        """Count the values of ``key``. This runs a job, so ``rows`` should be cheap to read.
+
+        A table that is known, from storage or ``n_rows``, to be too small for a hot key isn't read.
+        """
+        limit = hot_rows(rows.sparkSession)
+        n_rows = stored_count(rows) if n_rows is None else n_rows
+        if n_rows is not None and n_rows <= limit:
+            return cls({}, limit, n_rows)
         return cls.from_counts(rows.groupBy(key).count(), key, "count")
 
     @classmethod
     def from_counts(cls, counts: DataFrame, key: str, count: str) -> "HotKeys":
         """Pick the hot keys from a table that already has a row count for each key."""
         limit = hot_rows(counts.sparkSession)
-        hot = counts.where((F.col(count) > limit) & F.col(key).isNotNull()).select(key, count)
-        return cls(dict(hot.orderBy(F.desc(count), key).limit(MAX_HOT_KEYS).collect()), limit)
+        named = counts.where(F.col(key).isNotNull()).select(key, count)
+        largest = dict(named.orderBy(F.desc(count), key).limit(MAX_HOT_KEYS).collect())
+        hot = {value: n for value, n in largest.items() if n > limit}
+        return cls(hot, limit, max(largest.values(), default=0))
 
     def __bool__(self) -> bool:
         return bool(self.counts)

@@ -29,7 +29,6 @@ def baseline_evaluation_report(
 ) -> DataFrame:
     """Report the errors of the overall, user and movie means; write each as ``<model>_report``."""
     train, actuals = load_split(spark, data_dir)
-    actuals = materialize(actuals)
 
     def report_on(model: str, key: str | None) -> DataFrame:
         report = materialize(evaluation.report(baselines.predict_mean(train, actuals, key)))

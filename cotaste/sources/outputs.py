@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cotaste.sources import filesystem
+from cotaste.sources.tables import empty_frame
 from cotaste.workspace import already_stored
 
 _MARKER = "_COMMITTED"
@@ -155,7 +156,7 @@ class KeyedTable(Output):
         """
         commits = self._live_commits(before)
         if not commits:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return empty_frame(self.spark, self.schema)
         parts = self._load(commits)
         if matching is not None:
             parts = [

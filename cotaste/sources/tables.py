@@ -20,6 +20,11 @@ SCHEMAS = {
 }
 
 
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows. The limit lets the optimizer see that, and drop it from plans."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

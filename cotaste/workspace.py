@@ -19,7 +19,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 Result = TypeVar("Result")
 
 _SCRATCH_NAME = f"cotaste-{uuid.uuid4().hex}"
-_materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+
+# The DataFrames that just read fixed files, each with its number of rows once that is known.
+_stored: weakref.WeakKeyDictionary[DataFrame, int | None] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,10 +55,17 @@ def drop_scratch(spark: SparkSession) -> None:
 
 def already_stored(rows: DataFrame) -> DataFrame:
     """Declare that ``rows`` is a plain read of fixed files, which ``materialize`` needn't copy."""
-    _materialized.add(rows)
+    _stored.setdefault(rows, None)
     return rows
 
 
+def stored_count(rows: DataFrame) -> int | None:
+    """The number of rows of a stored DataFrame, counted at most once; None for any other."""
+    if rows in _stored and _stored[rows] is None:
+        _stored[rows] = rows.count()
+    return _stored.get(rows)
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read it back, in the session ``reader``.
 
@@ -64,11 +73,13 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     A DataFrame that came from this function is returned as it is, so operators can call it on
     any input that they read more than once.
     """
-    if rows in _materialized:
+    if rows in _stored:
         return rows
     spark = reader or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    # Building dictionaries of ids slows the write by a quarter; only text repays them.
+    has_text = any(kind == "string" for _, kind in rows.dtypes)
+    rows.write.option("parquet.enable.dictionary", has_text).parquet(path)
     return already_stored(spark.read.schema(rows.schema).parquet(path))
 
 
