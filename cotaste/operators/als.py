@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cotaste.operators import evaluation, factors
 from cotaste.operators.factors import DEFAULT_SETTINGS, MODEL_SCHEMA, SIDES, AlsSettings
 from cotaste.operators.ordering import number_rows
-from cotaste.operators.ratings import has_ids
+from cotaste.operators.ratings import CELL, has_ids
 from cotaste.operators.skew import HotKeys
 from cotaste.sources.tables import empty_frame
 from cotaste.workspace import materialize, run_together
@@ -67,11 +67,13 @@ class Trainer:
         self._n_blocks = max(cores, math.ceil(n_ends / len(SIDES) / RATINGS_PER_BLOCK))
 
     def _add_slots(self, ratings: DataFrame, side: str) -> DataFrame:
-        key, other_key = f"{side}_id", f"{factors.OTHER_SIDE[side]}_id"
+        key = f"{side}_id"
         slots = self._slots.where(F.col("side") == side).select(
             F.col("id").alias(key), "slice", F.col("slot").cast("int").alias(f"{side}_slot")
         )
-        sliced = ratings.withColumn("slice", self._hot[side].slice_of(F.col(key), other_key))
+        # Slices go by both ids. By the other id alone, all hot ids would be cut alike, and the
+        # matrix could fall apart into blocks that learn unrelated factors.
+        sliced = ratings.withColumn("slice", self._hot[side].slice_of(F.col(key), *CELL))
         return sliced.join(slots, [key, "slice"]).drop("slice")
 
     def fit(self, settings: AlsSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -1,14 +1,19 @@
 """Helpers for building small tables and comparing results."""
 
+import io
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cotaste.sources import filesystem
 from cotaste.sources.tables import SCHEMAS
 
 RATINGS = "user_id bigint, movie_id bigint, rating double"
@@ -47,6 +52,26 @@ def text_lines(folder: str) -> list[str]:
     return [line for part in parts for line in part.read_text().splitlines()]
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def stop_before_commit(version_folder: str, error: type[Exception] = InterruptedError):
+    """Expect the block to fail when it has written, but not yet committed, the given version."""
+    touch = filesystem.touch
+
+    def touch_or_stop(spark: SparkSession, path: str) -> None:
+        if version_folder in path:
+            raise InterruptedError("stopped by the test")
+        touch(spark, path)
+
+    with patch.object(filesystem, "touch", touch_or_stop), pytest.raises(error, match="stopped by"):
+        yield
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in SCHEMAS:
