@@ -27,7 +27,7 @@ from cotaste.sources.text import MalformedInputError
 from cotaste.streaming.predictions import ErrorMonitor, ModelRefresh, NeighborhoodScoring
 from cotaste.streaming.ratings import ChangeUpsert, RatingFileIngest, RatingLineIngest, UserMeans
 from cotaste.streaming.similarity import Signatures, SimilarMovies
-from cotaste.workspace import drop_scratch
+from cotaste.workspace import scratch_scope
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -85,9 +85,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _catalog(entries: dict[str, Callable]) -> str:
-    return "\n".join(
-        f"  {name}\n      {inspect.getdoc(entry).splitlines()[0]}" for name, entry in entries.items()
-    )
+    summaries = {name: inspect.getdoc(entry).splitlines()[0] for name, entry in entries.items()}
+    return "\n".join(f"  {name}\n      {summary}" for name, summary in summaries.items())
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -113,7 +112,7 @@ def build_parser() -> argparse.ArgumentParser:
         to.add_argument("output", help="folder for the results")
         to.add_argument("--strict", action="store_true", help="fail on any malformed line")
 
-    similar = command("similar-movies", "find movies that the same users rated", _find_similar_movies)
+    similar = command("similar-movies", "find movies with alike audiences", _find_similar_movies)
     add_file_arguments(similar, with_tests=False)
     similar.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD, help="least Jaccard")
     similar.add_argument("--bands", type=int, default=DEFAULT_BANDING.bands, help="MinHash bands")
@@ -149,10 +148,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     spark = SparkSession.builder.appName("cotaste").config("spark.ui.enabled", False).getOrCreate()
     try:
-        args.run(spark, args)
+        with scratch_scope(spark):
+            args.run(spark, args)
     except MalformedInputError as error:
         print(f"cotaste: {error}", file=sys.stderr)
         return 1
-    finally:
-        drop_scratch(spark)
     return 0

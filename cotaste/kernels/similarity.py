@@ -157,7 +157,7 @@ def jaccard_votes(pairs: Overlaps) -> Columns:
 
 
 def _best_per_left_id(pairs: Overlaps, merit: np.ndarray, k: int) -> np.ndarray:
-    """The indices of each left id's ``k`` pairs of highest ``merit``, ties to the lower right id."""
+    """Indices of each left id's ``k`` pairs of highest ``merit``, ties to the lower right id."""
     # Pairs arrive ordered by left id, then right id, so a stable sort breaks ties correctly.
     bounds = np.flatnonzero(pairs.left_id[1:] != pairs.left_id[:-1]) + 1
     best = []

@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotaste.operators import evaluation, factors
-from cotaste.operators.factors import DEFAULT_SETTINGS, MODEL_SCHEMA, SIDES, AlsSettings
+from cotaste.operators.factors import DEFAULT_SETTINGS, SIDES, AlsSettings
 from cotaste.operators.ordering import number_rows
-from cotaste.operators.ratings import CELL, has_ids
+from cotaste.operators.ratings import has_ids
 from cotaste.operators.skew import HotKeys
 from cotaste.sources.tables import empty_frame
-from cotaste.workspace import materialize, run_together
+from cotaste.workspace import materialize, run_together, stored_count
 
 # Runs with a small test set get fewer iterations.
 SMALL_TEST_ROWS = 20_500
@@ -23,7 +23,8 @@ LARGE_RUN_ITERATIONS = 20
 
 RATINGS_PER_BLOCK = 5_000_000
 
-_MAX_SLOTS = 2**31
+# The most ids whose slots are sure to fit 32 bits.
+MAX_IDS = 2_000_000_000
 
 
 def iterations_for(n_test_rows: Column) -> Column:
@@ -43,55 +44,61 @@ class Trainer:
 
     Spark's ALS takes 32-bit ids and gathers all ratings of an id in one task. So ids are mapped
     to dense slots, and a hot id gets several slots, each with a share of its ratings. Its one
-    true vector comes from a last exact iteration.
+    true vector comes from the last iteration, which is done by ``factors.alternation``. With more
+    than ``MAX_IDS`` ids, all iterations are.
     """
 
     def __init__(self, ratings: DataFrame):
         self.ratings = materialize(ratings)
-        ends = [F.struct(F.lit(s).alias("side"), F.col(f"{s}_id").alias("id")) for s in SIDES]
-        ids = self.ratings.select(F.inline(F.array(*ends))).groupBy("side", "id")
+        ids = self.ratings.select(factors.model_keys()).groupBy(factors.MODEL_KEY)
         self._ids = materialize(ids.agg(F.count("*").alias("n_ratings")))
-        self._hot = {
-            side: HotKeys.from_counts(self._ids.where(F.col("side") == side), "id", "n_ratings")
-            for side in SIDES
-        }
-        n_slices = F.when(F.col("side") == "user", self._hot["user"].n_slices(F.col("id")))
-        n_slices = n_slices.otherwise(self._hot["movie"].n_slices(F.col("id")))
-        self._n_slots, n_ends = self._ids.agg(F.sum(n_slices), F.sum("n_ratings")).first()
-        if not self._n_slots or self._n_slots > _MAX_SLOTS:
-            return
-        sliced = self._ids.withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
-        self._slots = number_rows(sliced, ["side", "id", "slice"], "slot")
-        self._slotted = materialize(reduce(self._add_slots, SIDES, self.ratings))
-        cores = ratings.sparkSession.sparkContext.defaultParallelism
-        self._n_blocks = max(cores, math.ceil(n_ends / len(SIDES) / RATINGS_PER_BLOCK))
-
-    def _add_slots(self, ratings: DataFrame, side: str) -> DataFrame:
-        key = f"{side}_id"
-        slots = self._slots.where(F.col("side") == side).select(
-            F.col("id").alias(key), "slice", F.col("slot").cast("int").alias(f"{side}_slot")
-        )
-        # Slices go by both ids. By the other id alone, all hot ids would be cut alike, and the
-        # matrix could fall apart into blocks that learn unrelated factors.
-        sliced = ratings.withColumn("slice", self._hot[side].slice_of(F.col(key), *CELL))
-        return sliced.join(slots, [key, "slice"]).drop("slice")
+        self._hot = {side: HotKeys.find(self.ratings, f"{side}_id") for side in SIDES}
+        self._slots = self._slotted = None
+        if 0 < stored_count(self._ids) <= MAX_IDS:
+            self._slots = self._number_slots()
+            self._slotted = materialize(reduce(self._swap_in_slots, SIDES, self.ratings))
 
     def fit(self, settings: AlsSettings = DEFAULT_SETTINGS) -> DataFrame:
         """Train and return a stored model, whose user vectors are the best for its movies."""
-        if not self._n_slots:
-            return empty_frame(self.ratings.sparkSession, MODEL_SCHEMA)
-        if self._n_slots > _MAX_SLOTS:
+        if stored_count(self._ids) == 0:
+            return empty_frame(self.ratings.sparkSession, factors.MODEL_SCHEMA)
+        if self._slots is None:
             start = self._ids.withColumn("factors", factors.starting_vector(F.col("id"), settings))
             return self._iterate(start, settings, settings.iterations)
+        if any(self._hot.values()):
+            sliced = self._fit_slots(settings, max(settings.iterations - 1, 1))
+            return self._iterate(sliced, settings, 1)
+        return self._fit_slots(settings, settings.iterations)
+
+    def _number_slots(self) -> DataFrame:
+        by_side = [
+            self._ids.where(F.col("side") == side).withColumn("slice", hot.every_slice(F.col("id")))
+            for side, hot in self._hot.items()
+        ]
+        return number_rows(reduce(DataFrame.union, by_side), ["side", "id", "slice"], "slot")
+
+    def _swap_in_slots(self, ratings: DataFrame, side: str) -> DataFrame:
+        key = f"{side}_id"
+        slots = self._slots.where(F.col("side") == side).select(
+            F.col("id").alias(key), "slice", F.col("slot").cast("int").alias(f"{side}_slot")
+        )
+        # Slices go by the whole row. By the other id alone, all hot ids would be cut alike, and
+        # the matrix could fall apart into blocks that learn unrelated factors.
+        sliced = ratings.withColumn("slice", self._hot[side].slice_of(F.col(key), *ratings.columns))
+        return sliced.join(slots, [key, "slice"], "left").drop(key, "slice")
+
+    def _fit_slots(self, settings: AlsSettings, iterations: int) -> DataFrame:
+        cores = self.ratings.sparkSession.sparkContext.defaultParallelism
+        n_blocks = max(cores, math.ceil(stored_count(self.ratings) / RATINGS_PER_BLOCK))
         fitted = ALS(
             rank=settings.rank,
-            maxIter=settings.iterations,
+            maxIter=iterations,
             regParam=settings.regularization,
             implicitPrefs=settings.confidence is not None,
             alpha=settings.confidence or 0.0,
             seed=settings.seed,
-            numUserBlocks=self._n_blocks,
-            numItemBlocks=self._n_blocks,
+            numUserBlocks=n_blocks,
+            numItemBlocks=n_blocks,
             userCol="user_slot",
             itemCol="movie_slot",
         ).fit(self._slotted)
@@ -99,13 +106,12 @@ class Trainer:
             F.col("id").alias("slot"), F.col("features").cast("array<double>").alias("factors")
         )
         model = self._slots.where("slice = 0").join(by_slot, "slot")
-        model = materialize(model.select(factors.MODEL_COLUMNS))
-        return self._iterate(model, settings, 1) if any(self._hot.values()) else model
+        return materialize(model.select(factors.MODEL_COLUMNS))
 
     def _iterate(self, model: DataFrame, settings: AlsSettings, iterations: int) -> DataFrame:
-        alternation = factors.Alternation(self.ratings, settings)
-        for _ in range(iterations):
-            model = materialize(alternation.step(model))
+        with factors.alternation(self.ratings, settings) as iterate:
+            for _ in range(iterations):
+                model = materialize(iterate(model).select(factors.MODEL_COLUMNS))
         return model
 
 

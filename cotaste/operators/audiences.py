@@ -14,7 +14,7 @@ from cotaste.operators.ordering import top_per_group
 from cotaste.operators.overlap import as_entries, reduce_overlaps
 from cotaste.operators.ratings import CELL
 from cotaste.operators.sets import DEFAULT_THRESHOLD, PAIR, SetFamily, memberships
-from cotaste.operators.skew import HotKeys, balanced_join
+from cotaste.operators.skew import balanced_join
 from cotaste.workspace import materialize
 
 MOVIE_PAIR = ["movie_a", "movie_b"]
@@ -32,8 +32,8 @@ def as_movie_pairs(pairs: DataFrame) -> DataFrame:
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
     """``set_id, other_id, jaccard``, twice for each pair."""
-    ways = [F.struct(F.col(a).alias("set_id"), F.col(b).alias("other_id")) for a, b in (PAIR, PAIR[::-1])]
-    return pairs.select(F.inline(F.array(*ways)), "jaccard")
+    ways = F.stack(F.lit(2), "set_a", "set_b", "set_b", "set_a")
+    return pairs.select(ways.alias("set_id", "other_id"), "jaccard")
 
 
 def _first_of_groups(family: SetFamily, k: int, name: str) -> DataFrame:
@@ -65,10 +65,11 @@ def top_neighbors(family: SetFamily, k: int = 10) -> DataFrame:
         min_keys=1,
         stand_ins=k + 1,
     )
-    own_group = family.leaders.where("group_size > 1").select("set_id", "set_id", "size", F.lit(1.0))
+    with_copies = family.leaders.where("group_size > 1")
+    groups = nearest.union(with_copies.select("set_id", "set_id", "size", F.lit(1.0)))
     order = [F.desc("jaccard"), "neighbor_id"]
     # One more than k, since each movie later drops itself from its group's list.
-    movies = nearest.union(own_group).join(_first_of_groups(family, k + 1, "neighbor_id"), "other_id")
+    movies = groups.join(_first_of_groups(family, k + 1, "neighbor_id"), "other_id")
     lists = top_per_group(movies, ["group_id"], order, k + 1).drop("place")
     owners = family.sets.select("group_id", F.col("set_id").alias("movie_id"))
     others = family.hot_groups.join(owners, lists, "group_id").where("movie_id != neighbor_id")
@@ -131,9 +132,10 @@ def predict(train: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     train, pairs = materialize(train), materialize(pairs)
     sizes = materialize(train.groupBy("movie_id").agg(F.count("*").alias("size")))
-    sized = materialize(HotKeys.from_counts(sizes, "movie_id", "size").join(train, sizes, "movie_id"))
+    sized = materialize(balanced_join(train, sizes, "movie_id"))
+    left = with_questions(sized, pairs, "movie_id")
     votes = reduce_overlaps(
-        as_entries(with_questions(sized, pairs, "movie_id"), "movie_id", "user_id", "size", "asked"),
+        as_entries(left, "movie_id", "user_id", "size", "asked"),
         as_entries(sized, "movie_id", "user_id", "size", "rating"),
         similarity.jaccard_votes,
         "movie_id bigint, neighbor_id bigint, jaccard double, user_id bigint, rating double",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cotaste.operators.matrix import global_mean, with_mean
 from cotaste.operators.ratings import CELL
-from cotaste.operators.skew import HotKeys
+from cotaste.operators.skew import HotKeys, repeated_joins
 from cotaste.workspace import materialize
 
 
@@ -32,18 +32,18 @@ def predict_with_biases(
         raise ValueError("Fitting biases takes at least one sweep")
     train, pairs = materialize(train), materialize(pairs)
     mean = F.lit(global_mean(train)).cast("double")
-    hot = {key: HotKeys.find(train, key) for key in CELL}
 
-    def refit(key: str, other_key: str, other: DataFrame | None) -> DataFrame:
-        rows, residual = train, F.col("rating") - mean
-        if other is not None:
-            rows, residual = hot[other_key].join(train, other, other_key), residual - F.col("bias")
+    def refit(rows: DataFrame, key: str) -> DataFrame:
+        residual = F.col("rating") - mean - F.col("bias")
         return rows.groupBy(key).agg((F.sum(residual) / (F.count("*") + damping)).alias("bias"))
 
-    users = None
-    for _ in range(sweeps):
-        movies = materialize(refit("movie_id", "user_id", users))
-        users = materialize(refit("user_id", "movie_id", movies))
+    with repeated_joins(train, *CELL) as join_on:
+        movies = materialize(refit(train.withColumn("bias", F.lit(0.0)), "movie_id"))
+        users = refit(join_on["movie_id"](movies), "user_id")
+        for _ in range(sweeps - 1):
+            movies = materialize(refit(join_on["user_id"](users), "movie_id"))
+            users = refit(join_on["movie_id"](movies), "user_id")
+        users = materialize(users)
 
     rows = pairs
     for key, name, biases in (("user_id", "user_bias", users), ("movie_id", "movie_bias", movies)):

@@ -17,7 +17,8 @@ def predict_both(
 
     def from_neighbors() -> DataFrame:
         scored = neighborhood.predict(train, pairs, held_out=True)
-        return materialize(scored.select(*pairs.columns, F.col("prediction").alias("cf_prediction")))
+        prediction = F.col("prediction").alias("cf_prediction")
+        return materialize(scored.select(*pairs.columns, prediction))
 
     scored, model = run_together(
         train.sparkSession, [from_neighbors, lambda: als.fit(train, settings)]
@@ -25,7 +26,9 @@ def predict_both(
     return factors.predict(model, scored).withColumnRenamed("prediction", "als_prediction")
 
 
-def learn_alpha(train: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS, one_in: int = 10) -> float:
+def learn_alpha(
+    train: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS, one_in: int = 10
+) -> float:
     """The model's share, from 0 to 1, in the mix with the least squared error.
 
     It is measured on one training rating in ``one_in``, which neither predictor gets to see.
@@ -40,7 +43,9 @@ def learn_alpha(train: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS, one_
     return 0.5 if alpha is None else min(max(alpha, 0.0), 1.0)
 
 
-def predict(train: DataFrame, pairs: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -> DataFrame:
+def predict(
+    train: DataFrame, pairs: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """``predict_both``, with the learned ``alpha`` and the ``blend`` of the two predictions."""
     train = materialize(train)
     alpha, both = run_together(

@@ -12,7 +12,7 @@ from cotaste.workspace import materialize
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for each node of a two-column edge list; ``component`` is its lowest."""
-    ends = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
+    ends = edges.select(F.greatest(*edges.columns), F.least(*edges.columns)).toDF("high", "low")
     links = materialize(ends.where("high > low").distinct())
     while not _are_stars(links):
         links = materialize(_small_star(materialize(_large_star(links))))

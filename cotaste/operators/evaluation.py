@@ -122,7 +122,8 @@ def errors_by_genre(scored: DataFrame, movies: DataFrame) -> DataFrame:
     )
     catalog = movies.select("movie_id", parse_genres(F.col("genres")).alias("genres"))
     genre = F.explode(F.coalesce("genres", F.array(F.lit(NO_GENRE))))
-    return by_movie.join(catalog, "movie_id", "left").withColumn("genre", genre).groupBy("genre").agg(
+    tagged = by_movie.join(catalog, "movie_id", "left").withColumn("genre", genre)
+    return tagged.groupBy("genre").agg(
         F.sum("n").alias("n"), F.sqrt(F.sum("squared_error") / F.sum("n")).alias("rmse")
     )
 

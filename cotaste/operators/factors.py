@@ -4,8 +4,9 @@ A model is a DataFrame of ``side`` (``"user"`` or ``"movie"``), ``id``, ``n_rati
 ``factors``. It predicts a rating as the dot product of the user's and the movie's factors.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from cotaste.functions.numeric import dot
 from cotaste.kernels.vectors import solve_symmetric
 from cotaste.operators.matrix import global_mean, mean_ratings
-from cotaste.operators.skew import HotKeys
+from cotaste.operators.skew import HotKeys, balanced_join, repeated_joins
 from cotaste.workspace import materialize
 
 SIDES = ("user", "movie")
@@ -48,6 +49,12 @@ class AlsSettings:
 DEFAULT_SETTINGS = AlsSettings()
 
 
+def model_keys() -> Column:
+    """Generator: the ``side, id`` of a row's user and of its movie."""
+    keys = [F.struct(F.lit(side).alias("side"), F.col(f"{side}_id").alias("id")) for side in SIDES]
+    return F.inline(F.array(*keys))
+
+
 def vectors(model: DataFrame, side: str) -> DataFrame:
     """One side of a model as ``<side>_id, <side>_factors``."""
     return model.where(F.col("side") == side).select(
@@ -106,15 +113,12 @@ def starting_vector(identity: Column, settings: AlsSettings) -> Column:
 
 
 def _normal_equations(
-    ratings: DataFrame, side: str, fixed: DataFrame | None, settings: AlsSettings, hot: HotKeys
+    joined: DataFrame, side: str, fixed: DataFrame, settings: AlsSettings
 ) -> DataFrame:
     """For each ``id``: ``n_ratings``, the upper triangle ``matrix``, ``targets`` and two sums."""
     other = OTHER_SIDE[side]
-    vector = starting_vector(F.col(f"{other}_id"), settings)
-    if fixed is not None:
-        ratings = hot.join(ratings, vectors(fixed, other), f"{other}_id", "left")
-        vector = F.coalesce(f"{other}_factors", vector)
-    rows = ratings.select(F.col(f"{side}_id").alias("id"), "rating", vector.alias("v"))
+    vector = F.coalesce(f"{other}_factors", starting_vector(F.col(f"{other}_id"), settings))
+    rows = joined.select(F.col(f"{side}_id").alias("id"), "rating", vector.alias("v"))
 
     upper = list(combinations_with_replacement(range(settings.rank), 2))
     weight, target, background = "1", "rating", [0.0] * len(upper)
@@ -139,32 +143,12 @@ def _normal_equations(
     )
 
 
-def solve_side(
-    ratings: DataFrame,
-    side: str,
-    fixed: DataFrame | None,
-    settings: AlsSettings = DEFAULT_SETTINGS,
-    hot: HotKeys | None = None,
-    with_loss: bool = False,
-) -> DataFrame:
-    """The best vector for each id of ``side`` in ``ratings``, given the model ``fixed``.
-
-    Each id's normal equations are sums over its ratings, so they are added up before the shuffle,
-    and a movie that everyone rated costs one row per task. Ids of the other side that ``fixed``
-    lacks count with their ``starting_vector``.
-
-    Args:
-        hot: The other side's hot ids, to save finding them again on every call.
-        with_loss: Add the ``squared_error`` of the id's explicit ratings, and the ``penalty`` on
-            both vectors of each. They follow from the equations, without a pass over the ratings.
-    """
-    hot = HotKeys.find(ratings, f"{OTHER_SIDE[side]}_id") if hot is None else hot
+def _solve(joined: DataFrame, side: str, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
+    """Model rows with their loss, from ratings that have the other side's vectors attached."""
     solve = F.arrow_udf(solve_symmetric, "array<double>")
-    solved = _normal_equations(ratings, side, fixed, settings, hot).withColumns(
+    solved = _normal_equations(joined, side, fixed, settings).withColumns(
         {"side": F.lit(side), "factors": solve("matrix", "targets")}
     )
-    if not with_loss:
-        return solved.select(MODEL_COLUMNS)
     solution, strength = F.col("factors"), settings.regularization
     own_penalty = strength * F.col("n_ratings") * dot(solution, solution)
     squared_error = F.col("rating_squares") - dot(solution, F.col("targets")) - own_penalty
@@ -175,19 +159,38 @@ def solve_side(
     )
 
 
-class Alternation:
-    """Iterations of alternating least squares over fixed ratings, from any starting model."""
+def solve_side(
+    ratings: DataFrame, side: str, fixed: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The best vector for each id of ``side`` in ``ratings``, given the model ``fixed``.
+
+    Each id's normal equations are sums over its ratings, so they are added up before the shuffle,
+    and a movie that everyone rated costs one row per task. Ids of the other side that ``fixed``
+    lacks count with their ``starting_vector``.
+    """
+    other = OTHER_SIDE[side]
+    joined = balanced_join(materialize(ratings), vectors(fixed, other), f"{other}_id", "left")
+    return _solve(joined, side, fixed, settings).select(MODEL_COLUMNS)
+
+
+@contextmanager
+def alternation(
+    ratings: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that does one iteration on any model, even an empty one: movies, then users.
+
+    For explicit ratings, each user's row in its result also has the ``squared_error`` of their
+    ratings and the ``penalty`` on both vectors of each. These follow from the normal equations,
+    without another pass over the ratings.
+    """
+    with repeated_joins(materialize(ratings), "user_id", "movie_id") as join_on:
 
-    def __init__(self, ratings: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS):
-        ratings = materialize(ratings)
-        self._solve = partial(solve_side, ratings, settings=settings)
-        self._hot = {side: HotKeys.find(ratings, f"{side}_id") for side in SIDES}
+        def refit(side: str, fixed: DataFrame) -> DataFrame:
+            other = OTHER_SIDE[side]
+            return _solve(join_on[f"{other}_id"](vectors(fixed, other)), side, fixed, settings)
 
-    def step(self, model: DataFrame | None, with_loss: bool = False) -> DataFrame:
-        """Refit the movies to the users of ``model``, then the users to those movies.
+        def iterate(model: DataFrame) -> DataFrame:
+            movies = materialize(refit("movie", model).select(MODEL_COLUMNS))
+            return refit("user", movies).unionByName(movies, allowMissingColumns=True)
 
-        ``with_loss`` is that of ``solve_side``; the users' rows then sum to the model's loss.
-        """
-        movies = materialize(self._solve("movie", model, hot=self._hot["user"]))
-        users = self._solve("user", movies, hot=self._hot["movie"], with_loss=with_loss)
-        return users.unionByName(movies, allowMissingColumns=True)
+        yield iterate

@@ -190,9 +190,8 @@ def count_candidates(
             "band": F.col("band") * len(bandings) + layout,
         })
 
-    distinct = materialize(
-        signed.groupBy("signature").agg(F.min("set_id").alias("set_id"), F.count("*").alias("copies"))
-    )
+    alike = signed.groupBy("signature")
+    distinct = materialize(alike.agg(F.min("set_id").alias("set_id"), F.count("*").alias("copies")))
     banded = reduce(DataFrame.union, (bucket_rows(*layout) for layout in enumerate(bandings)))
     index = materialize(with_bucket_sizes(banded).where("bucket_size > 1"))
     is_crowded = F.col("bucket_size") > crowded_above

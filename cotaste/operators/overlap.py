@@ -135,7 +135,7 @@ def reduce_overlaps(
         min_keys: The higher it is, the fewer pairs have to be sought at the hubs.
         stand_ins: For a top-k search. Among right ids that hold the same hubs, only this many,
             those with the lowest values and ids, are paired with ids that they meet at hubs alone.
-        skip_self: Whether both sides' ids name the same things, which aren't paired with themselves.
+        skip_self: Whether both sides' ids name the same things, so equal ids aren't a pair.
     """
     load = _Load.measure(left, right)
     hot_lefts = HotKeys.find(left, "id", load.totals["n_left"])

@@ -55,7 +55,7 @@ def top_neighbors(ratings: DataFrame, k: int = 20, min_shared: int = 5) -> DataF
 
 
 def co_ratings(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
-    """``user_a, user_b, movie_id, rating_a, rating_b``: what each given pair of users both rated."""
+    """``user_a, user_b, movie_id, rating_a, rating_b``: what both users of each pair rated."""
 
     def of(side: str) -> DataFrame:
         return stored.select(

@@ -70,6 +70,15 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return latest.select(*CELL, "c.*")
 
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    """Add the columns that record a row's last change, as they are when there has been none."""
+    return rows.withColumns({
+        "change_id": F.lit(None).cast("bigint"),
+        "changed_at": F.lit(None).cast("timestamp"),
+        "is_delete": F.lit(False),
+    })
+
+
 def newer_changes(changes: DataFrame, stored: DataFrame, *carry: str) -> DataFrame:
     """The ``latest_changes`` that postdate the change recorded in ``stored`` for their pair.
 

@@ -93,8 +93,9 @@ class SetFamily:
 
     def describe(self, pairs: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
         """Add the given columns of ``sets`` for both sides of each pair, suffixed by side."""
+        wanted = self.sets.select("set_id", *columns)
         for side in "ab":
-            pairs = pairs.join(on_side(self.sets.select("set_id", *columns), side), f"set_{side}", how)
+            pairs = pairs.join(on_side(wanted, side), f"set_{side}", how)
         return pairs
 
     def measure(self, pairs: DataFrame) -> DataFrame:
@@ -182,7 +183,7 @@ class SetFamily:
         return filter_similar(self.measure(self.prefix_candidates(among, threshold)), threshold)
 
     def focus_on(self, focus: DataFrame | None) -> DataFrame:
-        """``leaders`` with ``in_focus``: whether ``focus``, if any, has a ``set_id`` of the group."""
+        """``leaders`` with ``in_focus``: whether ``focus``, if given, has a set of the group."""
         if focus is None:
             return self.leaders.withColumn("in_focus", F.lit(True))
         groups = self.sets.join(focus, "set_id", "left_semi").select("group_id").distinct()
@@ -226,12 +227,12 @@ class SetFamily:
         return self.expand(self.similar_groups(threshold, focus), focus)
 
     def compare(self, pairs: DataFrame) -> DataFrame:
-        """The ``measure`` of each of the distinct ``pairs``, where an unknown id is an empty set."""
+        """The ``measure`` of each of the distinct ``pairs``; an unknown id is an empty set."""
         sized = self.describe(pairs.select(PAIR), "size", how="left")
         sized = materialize(sized.fillna({"size_a": 0, "size_b": 0}))
         is_self = F.col("set_a") == F.col("set_b")
         shared = self.measure(sized.where(~is_self)).select(*PAIR, "n_intersection")
-        n_shared = F.when(is_self, F.col("size_a")).otherwise(F.coalesce("n_intersection", F.lit(0)))
+        n_shared = F.coalesce(F.when(is_self, F.col("size_a")), "n_intersection", F.lit(0))
         n_union = F.col("size_a") + F.col("size_b") - n_shared
         return sized.join(shared, PAIR, "left").select(
             *PAIR,

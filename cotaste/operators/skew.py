@@ -1,7 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from itertools import chain
 
@@ -17,6 +18,8 @@ DEFAULT_HOT_ROWS = 500_000
 MAX_HOT_KEYS = 256
 MAX_SLICES = 65_536
 
+JoinTo = Callable[[DataFrame], DataFrame]
+
 
 def hot_rows(spark: SparkSession) -> int:
     """The number of rows above which one key's rows are spread over several tasks."""
@@ -110,16 +113,47 @@ class HotKeys:
             also_on: Further columns that must be equal.
             widen: Use all cores even for small inputs, because the join multiplies its rows.
         """
-        keys = [key, *also_on]
-        if self:
-            rows = rows.withColumn("_slice", self.slice_of(F.col(key), *rows.columns))
-            other = other.withColumn("_slice", self.every_slice(F.col(key)))
-            keys.append("_slice")
+        keys = [*self._join_keys(key), *also_on]
+        rows = self._sliced(rows, key)
         if widen:
             rows = spread(rows, *keys).hint("shuffle_hash")
-        return rows.join(other, keys, how).drop("_slice")
+        return rows.join(self._copied(other, key), keys, how).drop("_slice")
+
+    def _join_keys(self, key: str) -> list[str]:
+        return [key, "_slice"] if self else [key]
+
+    def _sliced(self, rows: DataFrame, key: str) -> DataFrame:
+        return rows.withColumn("_slice", self.slice_of(F.col(key), *rows.columns)) if self else rows
+
+    def _copied(self, other: DataFrame, key: str) -> DataFrame:
+        return other.withColumn("_slice", self.every_slice(F.col(key))) if self else other
+
+    @contextmanager
+    def repeated_join(self, rows: DataFrame, key: str) -> Iterator[JoinTo]:
+        """For loops: a function that left-joins ``rows`` to its argument without moving them again.
+
+        The rows are salted and shuffled once, and stay cached until the block ends.
+        """
+        keys = self._join_keys(key)
+        placed = spread(self._sliced(rows, key), *keys).persist()
+        try:
+            # Plans see a cache's partitioning only once it is filled.
+            placed.count()
+            yield lambda other: placed.join(self._copied(other, key), keys, "left").drop("_slice")
+        finally:
+            placed.unpersist()
 
 
 def balanced_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, which must be cheap to read twice, after finding and salting its hot keys."""
     return HotKeys.find(rows, key).join(rows, other, key, how)
+
+
+@contextmanager
+def repeated_joins(rows: DataFrame, *keys: str) -> Iterator[dict[str, JoinTo]]:
+    """A ``HotKeys.repeated_join`` of the stored ``rows`` for each of ``keys``."""
+    with ExitStack() as cached:
+        yield {
+            key: cached.enter_context(HotKeys.find(rows, key).repeated_join(rows, key))
+            for key in keys
+        }

@@ -39,6 +39,17 @@ def baseline_evaluation_report(
     return reduce(DataFrame.unionByName, reports)
 
 
+def bias_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the RMSE of user and movie offsets, which score every rated test pair."""
+    return evaluation.rmse(baselines.predict_with_biases(*load_split(spark, data_dir)))
+
+
+def movie_cf_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the errors of the movie neighborhood predictor in the five buckets."""
+    scored = neighborhood.predict_from_movies(*load_split(spark, data_dir), held_out=True)
+    return evaluation.error_histogram(scored)
+
+
 def user_cf_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the neighborhood predictor with the five error buckets and the RMSE."""
     return evaluation.summarize(_user_cf_scored(spark, data_dir))
@@ -47,7 +58,8 @@ def user_cf_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each neighborhood prediction beside its true rating, with the error three ways."""
     predictions = user_cf_predict(spark, data_dir).select(*CELL, "prediction")
-    return evaluation.with_errors(evaluation.join_actuals(predictions, load_ratings(spark, data_dir)))
+    scored = evaluation.join_actuals(predictions, load_ratings(spark, data_dir))
+    return evaluation.with_errors(scored)
 
 
 def user_cf_worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +104,8 @@ def user_cf_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate the neighborhood predictor over five folds, assigned by ``rating_id``."""
     fold = F.pmod("rating_id", F.lit(N_FOLDS)).cast("int").alias("fold")
     ratings = load_ratings(spark, data_dir, "rating_id").select(*CELL, "rating", fold)
-    scored = neighborhood.predict_across_folds(ratings, N_FOLDS).withColumnRenamed("rating", "actual")
+    predicted = neighborhood.predict_across_folds(ratings, N_FOLDS)
+    scored = predicted.withColumnRenamed("rating", "actual")
     return _with_every(scored, "fold", tuple(range(N_FOLDS))).groupBy("fold").agg(
         F.count("actual").alias("n_held"),
         F.count("prediction").alias("n"),

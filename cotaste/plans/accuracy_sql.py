@@ -1,6 +1,7 @@
 """The results of ``accuracy``, in DuckDB SQL."""
 
 from cotaste.plans import inputs_sql as sql
+from cotaste.plans.neighbors_sql import BIAS_BASELINE_PREDICT
 
 _SCORED = f"{sql.SPLIT}, {sql.predictions()}, {sql.SCORED}"
 
@@ -24,6 +25,17 @@ SELECT model, unnest([1, 2, 3, 4, 5, 6]) AS line_no,
 FROM (SELECT model, {sql.ERROR_SUMMARY} FROM errors GROUP BY model)
 """
 
+BIAS_BASELINE_RMSE = f"""
+WITH predictions AS ({BIAS_BASELINE_PREDICT}), {sql.CURRENT}, {sql.SCORED}
+SELECT count(error) AS n, sqrt(avg(error * error)) AS rmse FROM scored
+"""
+
+MOVIE_CF_ERROR_HISTOGRAM = f"""
+WITH {sql.SPLIT}, {sql.predictions("movie_id", "user_id")}, {sql.SCORED}
+SELECT unnest([0, 1, 2, 3, 4]) AS bucket, unnest([n_0, n_1, n_2, n_3, n_4]) AS n
+FROM (SELECT {sql.ERROR_SUMMARY} FROM scored)
+"""
+
 USER_CF_EVALUATE = f"WITH {_SCORED} SELECT {sql.ERROR_SUMMARY} FROM scored"
 
 PREDICTION_ERRORS = f"""

@@ -12,6 +12,11 @@ from cotaste.sources.tables import read_table
 from cotaste.workspace import output_path
 
 
+def drop_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strip the raw rating lines of every copy of their file's first line, and parse nothing."""
+    return text.drop_header_rows(read_table(spark, data_dir, "rating_lines"))
+
+
 def read_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:

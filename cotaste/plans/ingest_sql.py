@@ -2,6 +2,11 @@
 
 from cotaste.plans import inputs_sql as sql
 
+DROP_HEADER_ROWS = """
+SELECT line_id, file_name, line FROM rating_lines
+QUALIFY line <> first_value(line) OVER (PARTITION BY file_name ORDER BY line_id)
+"""
+
 READ_RATINGS = f"""
 WITH {sql.parsed("rating_lines")}
 SELECT line_id, user_id, movie_id, rating

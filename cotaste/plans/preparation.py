@@ -14,7 +14,8 @@ from cotaste.workspace import materialize, output_path
 
 def holdout_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the ratings that remain once every test pair is removed, as ``train``."""
-    return Table(spark, output_path(spark, output_dir, "train")).replace(load_train(spark, data_dir))
+    table = Table(spark, output_path(spark, output_dir, "train"))
+    return table.replace(load_train(spark, data_dir))
 
 
 def holdout_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +34,12 @@ def sample_holdout(spark: SparkSession, data_dir: str, output_dir: str | None =
     return marked
 
 
-def temporal_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def temporal_holdout(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Hold out each user's most recent rating, and write the pairs to ``latest_tests``."""
-    latest = materialize(holdout.most_recent(load_ratings(spark, data_dir, "rating_id", "rated_at")))
+    ratings = load_ratings(spark, data_dir, "rating_id", "rated_at")
+    latest = materialize(holdout.most_recent(ratings))
     sinks.write_test_pairs(latest, output_path(spark, output_dir, "latest_tests"))
     return latest
 

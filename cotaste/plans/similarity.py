@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cotaste.functions.minhash import Banding
 from cotaste.operators import audiences, lsh, sketches
 from cotaste.operators.audiences import MOVIE_PAIR, as_movie_pairs
-from cotaste.operators.sets import PAIR, SetFamily, digest_columns, memberships
+from cotaste.operators.sets import PAIR, SetFamily, digest_columns, filter_similar, memberships
 from cotaste.operators.skew import HotKeys, balanced_join
 from cotaste.plans.inputs import load_audiences, load_pairs, load_train
 from cotaste.sources.outputs import Table
@@ -57,7 +57,8 @@ def similar_movies_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every pair of accounts, of five movies or more, that rated mostly the same movies."""
-    histories = materialize(memberships(read_table(spark, data_dir, "ratings"), "user_id", "movie_id"))
+    log = read_table(spark, data_dir, "ratings")
+    histories = materialize(memberships(log, "user_id", "movie_id"))
     summary = histories.groupBy("set_id").agg(*digest_columns())
     family = SetFamily.from_summary(histories, summary.where(F.col("size") >= MIN_MOVIES_PER_USER))
     pairs = family.similar_pairs().select(*PAIR, "n_intersection", "jaccard")
@@ -111,6 +112,11 @@ def pair_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     return _answer_requests(read_table(spark, data_dir, "pair_requests"), family.compare)
 
 
+def similar_requested_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the requests whose two movies turn out to have a Jaccard of at least 0.5."""
+    return filter_similar(pair_jaccard(spark, data_dir))
+
+
 def approx_pair_jaccard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -132,4 +138,5 @@ def _answer_requests(requests: DataFrame, answer: Callable[[DataFrame], DataFram
     keyed = complete.withColumns({"set_a": F.least(*MOVIE_PAIR), "set_b": F.greatest(*MOVIE_PAIR)})
     answers = answer(keyed.select(PAIR).distinct()).withColumn("pair", F.xxhash64(*PAIR))
     keyed = keyed.withColumn("pair", F.xxhash64(*PAIR))
-    return HotKeys.find(keyed, "pair").join(keyed, answers, "pair", also_on=PAIR).drop("pair", *PAIR)
+    answered = HotKeys.find(keyed, "pair").join(keyed, answers, "pair", also_on=PAIR)
+    return answered.drop("pair", *PAIR)

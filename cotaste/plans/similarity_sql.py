@@ -142,3 +142,5 @@ counts AS (
 )
 SELECT *, n_intersection / nullif(n_union, 0) AS jaccard FROM counts
 """
+
+SIMILAR_REQUESTED_PAIRS = f"SELECT * FROM ({PAIR_JACCARD}) WHERE jaccard >= 0.5"

@@ -35,6 +35,7 @@ class Output:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._written: dict[str, int] = {}
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any version is committed, or any below the version ``before``."""
@@ -62,8 +63,14 @@ class Output:
         folder = f"{self.path}/{version:08d}-{max(tried, default=0) + 1}-{kind}"
         write(folder)
         filesystem.touch(self.spark, f"{folder}/{_MARKER}")
+        self._written[folder] = version
         return folder
 
+    def _remove_own_versions(self, before: int) -> None:
+        for folder in [folder for folder, version in self._written.items() if version < before]:
+            filesystem.remove(self.spark, folder)
+            del self._written[folder]
+
     def _folders(self) -> list[_Commit]:
         names = map(_FOLDER_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
         return [
@@ -115,7 +122,9 @@ class KeyedTable(Output):
     """A Parquet table with one row per key, which takes upserts and deletes.
 
     An upsert writes only the rows that change, and readers lay those over the last full version.
-    After ``max_deltas`` upserts the next one writes a full version, which keeps reads cheap.
+    After ``max_deltas`` upserts the next one writes a full version, which keeps reads cheap. It
+    also removes what this same object wrote before the previous full version, so a long-running
+    stream doesn't fill the disk.
     """
 
     def __init__(
@@ -135,18 +144,23 @@ class KeyedTable(Output):
         self, rows: DataFrame, deletes: DataFrame | None = None, version: int | None = None
     ) -> None:
         """Remove the keys in ``deletes``, then insert or replace ``rows``."""
+        version = self.next_version() if version is None else version
         commits = self._live_commits(version)
         if not commits:
             self.replace(rows, version)
             return
-        delta = rows.select(*self.columns, F.lit(True).alias("_present"))
+        # The highest stamp of a key decides: an even one deletes it, an odd one sets it.
+        stamp = F.lit(2 * version).cast("bigint")
+        delta = rows.select(*self.columns, (stamp + 1).alias("_stamp"))
         if deletes is not None:
-            gone = deletes.select(*self.keys, F.lit(False).alias("_present"))
+            gone = deletes.select(*self.keys, stamp.alias("_stamp"))
             delta = delta.unionByName(gone, allowMissingColumns=True)
-        if len(commits) > self.max_deltas:
-            self.replace(self._overlay(*self._load(commits), delta), version)
-        else:
+        if len(commits) <= self.max_deltas:
             self.commit(delta.write.parquet, version, full=False)
+            return
+        base, deltas = self._load(commits)
+        self.replace(self._overlay(base, deltas.unionByName(delta)), version)
+        self._remove_own_versions(before=commits[0].version)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows: now, or as they were before the given version.
@@ -157,29 +171,26 @@ class KeyedTable(Output):
         commits = self._live_commits(before)
         if not commits:
             return empty_frame(self.spark, self.schema)
-        parts = self._load(commits)
+        base, deltas = self._load(commits)
         if matching is not None:
-            parts = [
+            base, deltas = (
                 part.join(matching, matching.columns, "left_semi").select(part.columns)
-                for part in parts
-            ]
-        return self._overlay(*parts)
-
-    def _load(self, commits: Sequence[_Commit]) -> list[DataFrame]:
-        base = self.spark.read.schema(self.schema).parquet(commits[0].path)
-        deltas = self.spark.read.schema(f"{self.schema}, _present boolean")
-        return [base, *(deltas.parquet(commit.path) for commit in commits[1:])]
-
-    def _overlay(self, base: DataFrame, *deltas: DataFrame) -> DataFrame:
+                for part in (base, deltas)
+            )
+        return self._overlay(base, deltas) if len(commits) > 1 else base
+
+    def _load(self, commits: Sequence[_Commit]) -> tuple[DataFrame, DataFrame]:
+        full, *deltas = (commit.path for commit in commits)
+        base = self.spark.read.schema(self.schema).parquet(full)
+        stamped = f"{self.schema}, _stamp bigint"
         if not deltas:
-            return base
-        changes = None
-        for age, delta in enumerate(deltas):
-            ranked = delta.withColumn("_rank", 2 * age + F.col("_present").cast("int"))
-            changes = ranked if changes is None else changes.unionByName(ranked)
-        values = [name for name in base.columns if name not in self.keys]
-        latest = changes.groupBy(self.keys).agg(
-            *(F.max_by(name, "_rank").alias(name) for name in [*values, "_present"])
+            return base, empty_frame(self.spark, stamped)
+        return base, self.spark.read.schema(stamped).parquet(*deltas)
+
+    def _overlay(self, base: DataFrame, deltas: DataFrame) -> DataFrame:
+        values = [name for name in self.columns if name not in self.keys]
+        latest = deltas.groupBy(self.keys).agg(
+            F.max("_stamp").alias("_stamp"), *(F.max_by(v, "_stamp").alias(v) for v in values)
         )
-        untouched = base.join(changes.select(self.keys), self.keys, "left_anti")
-        return untouched.select(base.columns).unionByName(latest.where("_present").drop("_present"))
+        untouched = base.join(deltas, self.keys, "left_anti").select(self.columns)
+        return untouched.union(latest.where("_stamp % 2 = 1").select(self.columns))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotaste.operators.audiences import MOVIE_PAIR, as_movie_pairs
-from cotaste.operators.ratings import CELL, distinct_cells, latest_changes, newer_changes
+from cotaste.operators.audiences import MOVIE_PAIR, as_movie_pairs, audience_members
+from cotaste.operators.ratings import CELL, latest_changes, newer_changes, unchanged
 from cotaste.operators.sets import DEFAULT_THRESHOLD, PAIR, SetFamily
 from cotaste.sources.outputs import KeyedTable
-from cotaste.workspace import materialize, run_together
+from cotaste.workspace import materialize
 
 PAIR_SCHEMA = "movie_a bigint, movie_b bigint, jaccard double"
 
@@ -24,28 +24,30 @@ def pairs_involving(pairs: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def _family(cells: DataFrame) -> SetFamily:
-    return SetFamily.of(cells.select("movie_id", "user_id").toDF("set_id", "member"))
+    present = cells.where(~F.col("is_delete"))
+    return SetFamily.of(present.select("movie_id", "user_id").toDF("set_id", "member"))
+
+
+def _scores(family: SetFamily, pairs: DataFrame) -> DataFrame:
+    """``movie_a, movie_b, jaccard`` for the given pairs, with 0 for two empty audiences."""
+    compared = as_movie_pairs(family.compare(pairs.select(MOVIE_PAIR).toDF(*PAIR)))
+    return compared.select(*MOVIE_PAIR, F.coalesce("jaccard", F.lit(0.0)).alias("jaccard"))
 
 
 class SimilarPairStore:
     """All movie ``pairs`` that reach the threshold, with the audience ``cells`` they reflect."""
 
     def __init__(self, spark: SparkSession, path: str, threshold: float = DEFAULT_THRESHOLD):
-        self.spark = spark
         self.threshold = threshold
         self.cells = KeyedTable(spark, f"{path}/cells", _CELL_SCHEMA, CELL)
         self.pairs = KeyedTable(spark, f"{path}/pairs", PAIR_SCHEMA, MOVIE_PAIR)
 
     def build(self, interactions: DataFrame) -> None:
         """Start afresh from rows with ``user_id`` and ``movie_id``."""
-        family = _family(distinct_cells(interactions))
+        family = SetFamily.of(audience_members(interactions))
         pairs = as_movie_pairs(family.similar_pairs(self.threshold))
         self.pairs.replace(pairs, self.cells.next_version())
-        self.cells.replace(family.members.toDF("movie_id", "user_id").withColumns({
-            "change_id": F.lit(None).cast("bigint"),
-            "changed_at": F.lit(None).cast("timestamp"),
-            "is_delete": F.lit(False),
-        }))
+        self.cells.replace(unchanged(family.members.toDF("movie_id", "user_id")))
 
     def apply(self, changes: DataFrame) -> DataFrame:
         """Bring the pairs up to date; only those of movies with a change are searched again.
@@ -57,34 +59,28 @@ class SimilarPairStore:
         every pair that is similar before or after.
         """
         version = self.cells.next_version()
-        pending = materialize(newer_changes(latest_changes(changes), self.cells.read()))
-        touched = pending.select(F.col("movie_id").alias("set_id")).distinct()
-        cells_before = self.cells.read().where(~F.col("is_delete"))
-        cells_after = cells_before.join(pending, CELL, "left_anti").unionByName(
-            pending.where(~F.col("is_delete")).drop("rating")
-        )
-        before, after = run_together(
-            self.spark, [lambda: _family(cells_before), lambda: _family(cells_after)]
-        )
-
-        stored = self.pairs.read(before=version)
-        found = after.similar_pairs(self.threshold, focus=touched).select(PAIR)
-        review = materialize(found.union(pairs_involving(stored, touched).select(MOVIE_PAIR)).distinct())
-
-        def scores(family: SetFamily, name: str) -> DataFrame:
-            jaccard = F.coalesce("jaccard", F.lit(0.0)).alias(name)
-            return as_movie_pairs(family.compare(review).select(*PAIR, jaccard))
-
-        rescored = materialize(scores(before, "previous").join(scores(after, "jaccard"), MOVIE_PAIR))
-        is_similar = F.col("jaccard") >= self.threshold
-        self.pairs.upsert(rescored.where(is_similar), rescored.where(~is_similar), version)
+        cells, stored = self.cells.read(), self.pairs.read(before=version)
+        pending = materialize(newer_changes(latest_changes(changes), cells).drop("rating"))
+        touched = materialize(pending.select(F.col("movie_id").alias("set_id")).distinct())
+        after = _family(cells.join(pending, CELL, "left_anti").unionByName(pending))
+        found = as_movie_pairs(after.similar_pairs(self.threshold, focus=touched))
+        found = materialize(found.select(stored.columns))
+        lost = materialize(pairs_involving(stored, touched).join(found, MOVIE_PAIR, "left_anti"))
+        added = materialize(found.join(stored, MOVIE_PAIR, "left_anti"))
+
+        their_movies = added.select(F.explode(F.array(*MOVIE_PAIR)).alias("movie_id"))
+        before = _family(self.cells.read(matching=their_movies))
+        earlier = stored.unionByName(_scores(before, added)).toDF(*MOVIE_PAIR, "jaccard_before")
+        later = found.unionByName(_scores(after, lost))
+        self.pairs.upsert(found, lost, version)
         self.cells.upsert(pending, version=version)
 
-        untouched = stored.join(rescored, MOVIE_PAIR, "left_anti")
-        status = F.when(F.col("previous") < self.threshold, "added").when(is_similar, "kept")
-        return rescored.unionByName(untouched.withColumn("previous", F.col("jaccard"))).select(
-            *MOVIE_PAIR,
-            F.col("previous").alias("jaccard_before"),
-            F.col("jaccard").alias("jaccard_after"),
-            status.otherwise("removed").alias("status"),
+        jaccard_after = F.coalesce("jaccard", "jaccard_before")
+        status = (
+            F.when(F.col("jaccard_before") < self.threshold, "added")
+            .when(jaccard_after < self.threshold, "removed")
+            .otherwise("kept")
+        )
+        return earlier.join(later, MOVIE_PAIR, "left").select(
+            *earlier.columns, jaccard_after.alias("jaccard_after"), status.alias("status")
         )

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cotaste.workspace import materialize
+from cotaste.workspace import materialize, scratch_scope
 
 
 class StreamJob(ABC):
@@ -22,6 +22,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.output_dir = output_dir.rstrip("/")
 
+    def path(self, name: str) -> str:
+        """Where the job keeps the output called ``name``."""
+        return f"{self.output_dir}/{name}"
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan, including any operators that keep state."""
         return stream
@@ -40,8 +44,8 @@ class StreamJob(ABC):
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.output_dir}/progress")
-            .foreachBatch(lambda batch, batch_id: self.process(self.land(batch), batch_id + 1))
+            .option("checkpointLocation", self.path("progress"))
+            .foreachBatch(self._run_batch)
             .trigger(**trigger)
             .start()
         )
@@ -54,3 +58,7 @@ class StreamJob(ABC):
     def land(self, batch: DataFrame) -> DataFrame:
         """Store a batch, so that its state updates run once however often it is read."""
         return materialize(batch, self.spark)
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.process(self.land(batch), batch_id + 1)

@@ -42,12 +42,13 @@ class RatingLineIngest(StreamJob):
         super().__init__(spark, output_dir)
         self.strict = strict
         schema = f"{_RATING_SCHEMA}, line_id {self.order_type}"
-        self.ratings = KeyedTable(spark, f"{self.output_dir}/ratings", schema, CELL)
-        self.rejected = Table(spark, f"{self.output_dir}/rejected")
+        self.ratings = KeyedTable(spark, self.path("ratings"), schema, CELL)
+        self.rejected = Table(spark, self.path("rejected"))
 
     def process(self, batch: DataFrame, version: int) -> None:
         rows = text.accept_lines(batch, text.RATING_FIELDS, self.rejected, self.strict, version)
-        _upsert_later(self.ratings, latest_per_cell(self.order(rows), "line_id"), "line_id", version)
+        latest = materialize(latest_per_cell(self.order(rows), "line_id"))
+        _upsert_later(self.ratings, latest, "line_id", version)
 
     def order(self, rows: DataFrame) -> DataFrame:
         """Leave each accepted row with a ``line_id`` that compares across batches."""
@@ -84,8 +85,8 @@ class ChangeUpsert(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.ratings = RatingStore(spark, f"{self.output_dir}/ratings")
-        self.unusable = Table(spark, f"{self.output_dir}/unusable")
+        self.ratings = RatingStore(spark, self.path("ratings"))
+        self.unusable = Table(spark, self.path("unusable"))
 
     def process(self, batch: DataFrame, version: int) -> None:
         self.unusable.append(unusable_rows(batch, is_usable_change()), version)
@@ -106,8 +107,8 @@ class UserMeans(StreamJob):
         super().__init__(spark, output_dir)
         rating_schema = f"{_RATING_SCHEMA}, rating_id bigint"
         mean_schema = "user_id bigint, n_ratings bigint, mean_rating double"
-        self.ratings = KeyedTable(spark, f"{self.output_dir}/ratings", rating_schema, CELL)
-        self.means = KeyedTable(spark, f"{self.output_dir}/means", mean_schema, ["user_id"])
+        self.ratings = KeyedTable(spark, self.path("ratings"), rating_schema, CELL)
+        self.means = KeyedTable(spark, self.path("means"), mean_schema, ["user_id"])
 
     def process(self, batch: DataFrame, version: int) -> None:
         arrived = materialize(current_ratings(batch, "rating_id"))

@@ -16,6 +16,9 @@ _SUMMARY_SCHEMA = (
     "set_id bigint, size bigint, digest_0 bigint, digest_1 bigint, signature array<bigint>"
 )
 
+# The audiences gain a folder with each batch, and are gathered into one after this many.
+_COMPACT_EVERY = 64
+
 
 class Signatures(StreamJob):
     """Keeps each movie's MinHash signature. Its state is just the running minima per movie."""
@@ -25,7 +28,7 @@ class Signatures(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         schema = "movie_id bigint, signature array<bigint>"
-        self.signatures = KeyedTable(spark, f"{self.output_dir}/signatures", schema, ["movie_id"])
+        self.signatures = KeyedTable(spark, self.path("signatures"), schema, ["movie_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         members = stream.where(has_ids()).select("movie_id", "user_id").toDF("set_id", "member")
@@ -54,15 +57,17 @@ class SimilarMovies(StreamJob):
     ):
         super().__init__(spark, output_dir)
         self.threshold, self.banding = threshold, banding
-        self.members = Table(spark, f"{self.output_dir}/audiences")
-        self.summaries = KeyedTable(spark, f"{self.output_dir}/summaries", _SUMMARY_SCHEMA, ["set_id"])
-        self.pairs = KeyedTable(spark, f"{self.output_dir}/pairs", PAIR_SCHEMA, MOVIE_PAIR)
+        self.members = Table(spark, self.path("audiences"))
+        self.summaries = KeyedTable(spark, self.path("summaries"), _SUMMARY_SCHEMA, ["set_id"])
+        self.pairs = KeyedTable(spark, self.path("pairs"), PAIR_SCHEMA, MOVIE_PAIR)
 
     def process(self, batch: DataFrame, version: int) -> None:
         joined = audience_members(batch)
         if self.members.exists(before=version):
             joined = joined.join(self.members.read(before=version), joined.columns, "left_anti")
         joined = self.members.append(joined, version)
+        if version % _COMPACT_EVERY == 0:
+            self.members.replace(self.members.read(), version)
 
         growth = materialize(lsh.signatures(joined, self.banding.n_hashes))
         grown = growth.select("set_id")

@@ -4,8 +4,10 @@ import re
 import tempfile
 import uuid
 import weakref
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,7 +20,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
 
-_SCRATCH_NAME = f"cotaste-{uuid.uuid4().hex}"
+_PROCESS_FOLDER = f"cotaste-{uuid.uuid4().hex}"
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 # The DataFrames that just read fixed files, each with its number of rows once that is known.
 _stored: weakref.WeakKeyDictionary[DataFrame, int | None] = weakref.WeakKeyDictionary()
@@ -39,8 +42,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """A path in this process's scratch folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{_SCRATCH_NAME}/{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used yet."""
+    parent = _scope.get() or f"{shared_folder(spark)}/{_PROCESS_FOLDER}"
+    return f"{parent}/{uuid.uuid4().hex}"
 
 
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
@@ -48,9 +52,19 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{(output_dir or scratch_path(spark)).rstrip('/')}/{name}"
 
 
-def drop_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this process made. DataFrames that read it become invalid."""
-    filesystem.remove(spark, f"{shared_folder(spark)}/{_SCRATCH_NAME}")
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the block a scratch folder of its own, and remove that folder when the block ends.
+
+    Results must be written or collected inside the block, as DataFrames may read the folder.
+    """
+    folder = scratch_path(spark)
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        filesystem.remove(spark, folder)
 
 
 def already_stored(rows: DataFrame) -> DataFrame:
@@ -96,5 +110,8 @@ def run_together(
 ) -> list[Result]:
     """Run independent steps side by side, so that the short stages of one leave no cores idle."""
     with ThreadPoolExecutor(parallelism) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
         return [step.result() for step in running]

@@ -5,19 +5,20 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from cotaste.operators.overlap import TILE_MATCHES_SETTING
-from cotaste.operators.skew import HOT_ROWS_SETTING
 from tests import odd_site
+from tests.support import TIGHT_LIMITS, configured
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "3")
+        .config("spark.default.parallelism", "3")
+        .config("spark.sql.maxMetadataStringLength", "1000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC, so that any result that depends on the session's time zone shows it.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
@@ -50,14 +51,5 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def tight_limits(spark):
-    """Make a few dozen rows count as hot, so that small tables take the paths of huge ones."""
-    settings = {
-        HOT_ROWS_SETTING: "25",
-        TILE_MATCHES_SETTING: "1000",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with configured(spark, TIGHT_LIMITS):
+        yield

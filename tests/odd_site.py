@@ -47,8 +47,8 @@ def make_tables(seed: int = 7) -> dict[str, list[tuple]]:
     cells += [(None, 1), (1, None), (None, None), (None, 999)]
     chance.shuffle(cells)
     ratings = [
-        (3 * number - 50, user, movie, 4.0 if user == 3 else stars(), chance.choice([None, moment()]))
-        for number, (user, movie) in enumerate(cells)
+        (3 * n - 50, user, movie, 4.0 if user == 3 else stars(), chance.choice([None, moment()]))
+        for n, (user, movie) in enumerate(cells)
     ]
 
     unknown = [(777, 1), (1, 777), (777, 777), (777, 2), (778, 5), (None, 2), (2, None)]

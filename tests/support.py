@@ -1,7 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
-import io
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
@@ -13,12 +12,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cotaste.operators.overlap import TILE_MATCHES_SETTING
+from cotaste.operators.skew import HOT_ROWS_SETTING
 from cotaste.sources import filesystem
 from cotaste.sources.tables import SCHEMAS
 
 RATINGS = "user_id bigint, movie_id bigint, rating double"
 PAIRS = "user_id bigint, movie_id bigint"
 
+# A few dozen rows count as hot under these, so small tables take the paths of huge ones.
+TIGHT_LIMITS = {
+    HOT_ROWS_SETTING: "25",
+    TILE_MATCHES_SETTING: "1000",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]):
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
 
 def arrow_table(rows, schema: str) -> pa.Table:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -53,9 +72,7 @@ def text_lines(folder: str) -> list[str]:
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager

@@ -21,7 +21,12 @@ def test_buckets_are_closed_on_the_left_and_nan_lands_in_the_last(spark):
 def test_the_report_keeps_empty_buckets(spark):
     lines = [row.line for row in evaluation.report(scored(spark, [1.0, -7.0])).collect()]
     assert lines == [
-        ">=0 and < 1: 0", ">=1 and < 2: 1", ">=2 and < 3: 0", ">=3 and < 4: 0", ">=4: 1", "RMSE: 5.0",
+        ">=0 and < 1: 0",
+        ">=1 and < 2: 1",
+        ">=2 and < 3: 0",
+        ">=3 and < 4: 0",
+        ">=4: 1",
+        "RMSE: 5.0",
     ]
 
 
@@ -39,7 +44,8 @@ def test_each_baseline_report_is_written_in_order(spark, odd_dir, tmp_path):
 
 
 def test_quantiles_are_errors_of_nearly_the_right_rank(spark, larger_dir):
-    errors = sorted(row.abs_error for row in accuracy.prediction_errors(spark, larger_dir).collect())
+    residuals = accuracy.prediction_errors(spark, larger_dir)
+    errors = sorted(row.abs_error for row in residuals.collect())
     rows = tuples(accuracy.approx_error_quantiles(spark, larger_dir))
     assert [row[:2] for row in rows] == [(pct, len(errors)) for pct in (50, 75, 90, 95, 99)]
     for pct, n, value in rows:

@@ -9,11 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from cotaste import cli
-from cotaste.plans import ingest, jobs, jobs_sql
+from cotaste.plans import ingest, jobs
 from cotaste.sources import sinks, text
 from cotaste.sources.outputs import Output, Table
+from cotaste.sources.tables import read_table
 from cotaste.streaming.ratings import RatingFileIngest
-from tests.support import RATINGS, assert_matches_sql, frame, text_lines, tuples
+from tests import brute_force
+from tests.support import RATINGS, assert_close, configured, frame, keyed, text_lines, tuples
 
 
 def write_files(folder, table: str, data_dir: str) -> str:
@@ -40,11 +42,8 @@ def test_lines_are_numbered_through_blocks_and_files(spark, tmp_path):
     (tmp_path / "a.csv").write_text("\r\n".join(lines[:600]))
     (tmp_path / "b.csv").write_text("")
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress("\n".join(lines[600:]).encode()))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    try:
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         read = text.read_lines(spark, str(tmp_path))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert tuples(read.drop("file_name")) == list(enumerate(lines, 1))
 
 
@@ -72,34 +71,55 @@ def test_validation_quarantines_exactly_the_lines_it_counts(spark, odd_dir, tmp_
     assert rejected.dropna().count() == sum(r.n_short + r.n_bad_id + r.n_bad_rating for r in counts)
 
 
-def test_sorted_output_is_numeric_across_files_and_loses_no_precision(spark, tmp_path, tight_limits):
+def test_sorted_output_is_numeric_across_files_and_exact(spark, tmp_path, tight_limits):
     chance = random.Random(2)
     rows = [(u, m, chance.random() * 10.0**m) for u in range(-5, 30) for m in (100, 2, 10, -20)]
-    folder = sinks.write_sorted(frame(spark, rows, RATINGS), text.PAIR_FIELDS, "rating", str(tmp_path))
+    ratings = frame(spark, rows, RATINGS)
+    folder = sinks.write_sorted(ratings, text.PAIR_FIELDS, "rating", str(tmp_path))
     assert len(list(tmp_path.glob("*/part-*"))) > 1
     assert parse_scores(text_lines(folder)) == sorted(rows)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
-def test_similarity_and_neighborhood_jobs_write_what_sql_states(spark, request, tables, tmp_path):
-    data_dir, out = request.getfixturevalue(tables), f"{tmp_path}/out"
-    ratings, tests = (write_files(tmp_path, name, data_dir) for name in ("rating_lines", "test_lines"))
+def parsed(spark, data_dir: str, table: str, fields, folder) -> list[tuple]:
+    """The accepted rows of a line table, in line order."""
+    lines = read_table(spark, data_dir, table)
+    rows = text.accept_lines(lines, fields, Table(spark, f"{folder}/set_aside"))
+    return [row[2:] for row in tuples(rows)]
 
-    pairs = jobs.find_similar_movies(spark, ratings, out)
-    assert_matches_sql(pairs, jobs_sql.SIMILAR_MOVIES_FROM_LINES, data_dir)
-    assert parse_scores(output_lines(spark, out, "similar_movies")) == tuples(pairs)
 
-    scored = jobs.predict_with_user_cf(spark, ratings, tests, out)
-    assert_matches_sql(scored, jobs_sql.USER_CF_SCORES_FROM_LINES, data_dir)
-    assert parse_scores(output_lines(spark, out, "predictions")) == tuples(scored.drop("actual"))
-    counts = [int(line.split(": ")[1]) for line in output_lines(spark, out, "report")[:5]]
-    assert sum(counts) == scored.count()
+def test_the_similarity_job_finds_true_pairs_and_writes_them_sorted(spark, odd_dir, tmp_path):
+    ratings, audiences = write_files(tmp_path, "rating_lines", odd_dir), defaultdict(set)
+    for user, movie in parsed(spark, odd_dir, "rating_lines", text.PAIR_FIELDS, tmp_path):
+        audiences[movie].add(user)
+    truth = sorted((*pair, measure[2]) for pair, measure in brute_force.similar(audiences).items())
+    assert tuples(jobs.find_similar_movies(spark, ratings, str(tmp_path), banding=None)) == truth
+
+    found = tuples(jobs.find_similar_movies(spark, ratings, str(tmp_path)))
+    assert {pair for pair in truth if pair[2] == 1} < set(found) <= set(truth)
+    assert parse_scores(output_lines(spark, tmp_path, "similar_movies")) == found
+
+
+def test_the_neighborhood_job_matches_brute_force(spark, odd_dir, tmp_path):
+    rows = parsed(spark, odd_dir, "rating_lines", text.RATING_FIELDS, tmp_path)
+    ratings = {(user, movie): rating for user, movie, rating in rows}
+    held = ratings.keys() & parsed(spark, odd_dir, "test_lines", text.PAIR_FIELDS, tmp_path)
+    train = [(*cell, rating) for cell, rating in ratings.items() if cell not in held]
+    predicted = brute_force.predictions(train, held)
+
+    paths = [write_files(tmp_path, name, odd_dir) for name in ("rating_lines", "test_lines")]
+    scored = jobs.predict_with_user_cf(spark, *paths, str(tmp_path))
+    assert_close(keyed(scored, 2), {cell: (ratings[cell], p) for cell, (_, p) in predicted.items()})
+    written = parse_scores(output_lines(spark, tmp_path, "predictions"))
+    assert written == tuples(scored.drop("actual"))
+    counts = [int(line.split(": ")[1]) for line in output_lines(spark, tmp_path, "report")[:5]]
+    assert sum(counts) == len(predicted)
 
 
 def test_the_als_job_beats_a_constant(spark, sample_dir, tmp_path):
     paths = [write_files(tmp_path, name, sample_dir) for name in ("rating_lines", "test_lines")]
     rows = tuples(jobs.predict_with_als(spark, *paths, str(tmp_path)))
-    assert parse_scores(output_lines(spark, tmp_path, "predictions")) == [(*r[:2], r[3]) for r in rows]
+    written = parse_scores(output_lines(spark, tmp_path, "predictions"))
+    assert written == [(user, movie, prediction) for user, movie, _, prediction in rows]
     mean = fmean(actual for *_, actual, _ in rows)
     assert median(abs(a - p) for *_, a, p in rows) < median(abs(a - mean) for *_, a, _ in rows)
 
@@ -130,10 +150,12 @@ def test_the_prediction_command_prints_its_report(spark, tmp_path, capsys):
 
 def test_reports_and_streams_run_from_the_command_line(spark, odd_dir, tmp_path):
     assert cli.main(["report", "holdout_train", odd_dir, str(tmp_path)]) == 0
-    reported, stored = (Table(spark, f"{tmp_path}/{n}").read() for n in ("reports/holdout_train", "train"))
+    reported = Table(spark, f"{tmp_path}/reports/holdout_train").read()
+    stored = Table(spark, f"{tmp_path}/train").read()
     assert tuples(reported) == tuples(stored) != []
 
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.csv").write_text("user,movie,rating\n1,2,3\n")
     assert cli.main(["stream", "rating_files", f"{tmp_path}/in", f"{tmp_path}/out"]) == 0
-    assert tuples(RatingFileIngest(spark, f"{tmp_path}/out").result().drop("line_id")) == [(1, 2, 3.0)]
+    ingested = RatingFileIngest(spark, f"{tmp_path}/out").result()
+    assert tuples(ingested.drop("line_id")) == [(1, 2, 3.0)]

@@ -59,4 +59,5 @@ def test_best_products_skip_exclusions_and_break_ties_by_id():
     items = np.array([[1.0], [2.0], [2.0], [3.0]])
     excluded = pa.array([[40], None, [10, 20, 30], [10, 20, 30, 40]])
     hits = vectors.best_products(np.ones((4, 1)), excluded, np.array([10, 20, 30, 40]), items, 2)
-    assert [[hit["id"] for hit in row] for row in hits.to_pylist()] == [[20, 30], [40, 20], [40], []]
+    ids = [[hit["id"] for hit in row] for row in hits.to_pylist()]
+    assert ids == [[20, 30], [40, 20], [40], []]

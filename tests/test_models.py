@@ -1,4 +1,4 @@
-"""The low-rank model: that it learns, that its steps are optimal, and that its searches are right."""
+"""The low-rank model learns, its steps are optimal, and its searches find the best."""
 
 import numpy as np
 import pytest
@@ -61,7 +61,7 @@ def test_a_planted_matrix_is_recovered(spark, request, monkeypatch, case):
     if case == "hot ids":
         request.getfixturevalue("tight_limits")
     if case == "too many ids":
-        monkeypatch.setattr(als, "_MAX_SLOTS", 10)
+        monkeypatch.setattr(als, "MAX_IDS", 10)
     train, held = planted()
     model = als.fit(frame(spark, train, RATINGS), AlsSettings(iterations=8))
     vectors = vectors_of(model)
@@ -74,7 +74,8 @@ def test_a_planted_matrix_is_recovered(spark, request, monkeypatch, case):
 
 
 def test_the_implicit_step_agrees_with_training(spark):
-    cells = frame(spark, [(u, m, 1.0) for u, m, _ in brute_force.random_ratings(1, 50, 40)], RATINGS)
+    watched = [(user, movie, 1.0) for user, movie, _ in brute_force.random_ratings(1, 50, 40)]
+    cells = frame(spark, watched, RATINGS)
     model = als.fit(cells, models.IMPLICIT_SETTINGS)
     again = factors.solve_side(cells, "user", model, models.IMPLICIT_SETTINGS)
     assert_close(vectors_of(again), vectors_of(model.where("side = 'user'")), 1e-4)
@@ -104,9 +105,10 @@ def test_a_stopped_run_ends_like_an_unbroken_one(spark, tmp_path, monkeypatch):
     assert_close(vectors, vectors_of(unbroken.model()))
     objectives = [row[-1] for row in history]
     assert objectives == sorted(objectives, reverse=True)
-    penalty = 0.01 * sum(sum(vectors["user", u] ** 2 + vectors["movie", m] ** 2) for u, m, _ in train)
+    lengths = [vectors["user", u] ** 2 + vectors["movie", m] ** 2 for u, m, _ in train]
+    n, penalty = len(train), 0.01 * np.sum(lengths)
     rmse = rms(errors(vectors, train))
-    assert history[-1] == pytest.approx((4, len(train), rmse, penalty, len(train) * rmse**2 + penalty))
+    assert history[-1] == pytest.approx((4, n, rmse, penalty, n * rmse**2 + penalty))
 
 
 def random_model(spark, n_users: int, n_movies: int):
@@ -154,7 +156,8 @@ def test_a_saved_model_is_reused_and_means_fill_its_gaps(spark, odd_dir, tmp_pat
     train = tuples(load_split(spark, odd_dir)[0])
     model = models.als_train(spark, odd_dir, str(tmp_path))
     vectors = vectors_of(model)
-    by_user, by_movie = brute_force.profiles(train), brute_force.profiles((m, u, x) for u, m, x in train)
+    by_user = brute_force.profiles(train)
+    by_movie = brute_force.profiles((movie, user, rating) for user, movie, rating in train)
     assert keyed(model.drop("factors"), 2) == {
         (side, key): (len(rated),)
         for side, profiles in (("user", by_user), ("movie", by_movie))
@@ -169,8 +172,10 @@ def test_a_saved_model_is_reused_and_means_fill_its_gaps(spark, odd_dir, tmp_pat
         basis = by_user.get(user) or by_movie.get(movie) or dict(enumerate(x for *_, x in train))
         assert fallback == pytest.approx(np.mean(list(basis.values())))
         assert (source == "model") == (user in by_user and movie in by_movie)
-        modelled = vectors["user", user] @ vectors["movie", movie] if source == "model" else fallback
-        assert prediction == pytest.approx(modelled)
+        if source == "model":
+            assert prediction == pytest.approx(vectors["user", user] @ vectors["movie", movie])
+        else:
+            assert prediction == fallback
 
 
 def warm(sample_split) -> list:
@@ -192,22 +197,25 @@ def test_the_model_beats_a_constant_on_held_out_ratings(spark, sample_dir, sampl
 
 
 def test_comparison_and_blend_use_the_same_pairs(spark, sample_dir, sample_split):
-    held, from_neighbors = warm(sample_split), keyed(neighbors.user_cf_predict(spark, sample_dir), 2)
+    held = warm(sample_split)
+    from_neighbors = keyed(neighbors.user_cf_predict(spark, sample_dir), 2)
     compared = models.model_comparison(spark, sample_dir).first()
     assert compared.n == len(held) and compared.n_als_better > compared.n / 3
-    assert compared.rmse_user_cf == pytest.approx(rms([x - from_neighbors[u, m][1] for u, m, x in held]))
+    misses = [rating - from_neighbors[user, movie][1] for user, movie, rating in held]
+    assert compared.rmse_user_cf == pytest.approx(rms(misses))
 
     blended = keyed(models.blended_prediction(spark, sample_dir), 2)
     (alpha,) = {row[2] for row in blended.values()}
     assert 0 < alpha < 1
     for pair, (cf, model, _, blend) in blended.items():
-        assert (cf, blend) == pytest.approx((from_neighbors[pair][1], alpha * model + (1 - alpha) * cf))
+        assert cf == pytest.approx(from_neighbors[pair][1])
+        assert blend == pytest.approx(alpha * model + (1 - alpha) * cf)
     assert rms([x - blended[u, m][3] for u, m, x in held]) < compared.rmse_user_cf
 
 
 def test_grid_search_saves_the_best_model(spark, sample_dir, sample_split, tmp_path):
     rows = sorted(models.als_grid_search(spark, sample_dir, str(tmp_path)).collect())
-    assert [row[1:4] for row in rows] == [(s.rank, s.iterations, s.regularization) for s in models.GRID]
+    assert tuple(AlsSettings(*row[1:4]) for row in rows) == models.GRID
     (best,) = [row for row in rows if row.is_best]
     assert best.valid_rmse == min(row.valid_rmse for row in rows) < constant_rmse(sample_split)
     ratings = tuples(load_ratings(spark, sample_dir, "rating_id"))
@@ -231,7 +239,8 @@ def test_stored_recommendations_and_neighbors_carry_the_saved_vectors(spark, odd
     store = ModelStore(spark, f"{tmp_path}/model")
     rated = {row[:2] for row in tuples(load_ratings(spark, odd_dir))}
     models.als_recommend(spark, odd_dir, str(tmp_path))
-    saved, rows = vectors_of(store.read()), Table(spark, f"{tmp_path}/recommendations").read().collect()
+    saved = vectors_of(store.read())
+    rows = Table(spark, f"{tmp_path}/recommendations").read().collect()
     assert len(rows) == 10 * len({user for user, _ in rated})
     for user, _, movie, score, user_factors, movie_factors in rows:
         assert (user, movie) not in rated and user_factors == list(saved["user", user])

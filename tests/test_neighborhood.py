@@ -60,7 +60,7 @@ def test_co_ratings_list_what_both_users_rated(spark, small_train):
 
 
 def test_weight_is_exactly_zero_without_variance_or_covariance(spark):
-    by_user = {1: [0.1, 0.1, 0.1], 2: [0.1, 0.2, 0.3], 3: [0.7, 3.3, 0.7], 4: [1e9, 1e9 + 1, 1e9 + 2]}
+    by_user = {1: [0.1] * 3, 2: [0.1, 0.2, 0.3], 3: [0.7, 3.3, 0.7], 4: [1e9, 1e9 + 1, 1e9 + 2]}
     ratings = [(user, *rated) for user, values in by_user.items() for rated in enumerate(values)]
     edges = keyed(pearson.user_correlations(frame(spark, ratings, RATINGS)), 2)
     weights = {pair: edge[1] for pair, edge in edges.items()}

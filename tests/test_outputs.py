@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -61,10 +62,29 @@ def test_upserts_and_deletes_hold_across_compaction(spark, rows, tmp_path):
         table.upsert(rows(*upserts.items()), rows(*((key, None) for key in deletes)))
         assert tuples(table.read()) == sorted(expected.items())
         assert tuples(table.read(before=version)) == earlier
-    assert table.current_folder().endswith("full")
+    assert sorted(folder.name[7:] for folder in tmp_path.iterdir()) == [
+        "3-1-full", "4-1-delta", "5-1-delta", "6-1-full",
+    ]
     assert tuples(table.read(matching=rows((3, None), (4, None)).select("key"))) == [(3, "both")]
 
 
+def test_compaction_leaves_what_another_run_wrote(spark, rows, tmp_path):
+    for key in range(5):
+        KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_deltas=1).upsert(rows((key, "a")))
+    assert len(list(tmp_path.iterdir())) == 5
+
+
+def test_a_scope_removes_its_own_scratch_tables_only(spark, rows):
+    def store() -> Path:
+        return Path(urlparse(workspace.materialize(rows((1, "a"))).inputFiles()[0]).path)
+
+    outside = store()
+    with workspace.scratch_scope(spark):
+        inside = [store(), *workspace.run_together(spark, [store])]
+        assert all(path.exists() for path in inside)
+    assert outside.exists() and not any(path.exists() for path in inside)
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark, rows):
     stored = workspace.materialize(rows((1, "a")))
     assert workspace.materialize(stored) is stored

@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from cotaste.operators import holdout, matrix, ordering
-from cotaste.operators.skew import HotKeys
+from cotaste.operators.ratings import CELL
+from cotaste.operators.skew import HotKeys, repeated_joins
 from cotaste.plans import ingest, preparation
 from cotaste.plans.inputs import load_ratings
 from cotaste.sources import text
 from cotaste.sources.outputs import Output, Table
+from cotaste.workspace import materialize
 from tests import brute_force
-from tests.support import PAIRS, RATINGS, frame, keyed, tuples
+from tests.support import PAIRS, RATINGS, configured, frame, keyed, plan_of, tuples
 
 
 def test_rows_are_numbered_across_partitions(spark, tight_limits):
@@ -40,7 +42,18 @@ def test_a_salted_join_equals_the_plain_one(spark, tight_limits, how):
     assert hot.counts == {1: 160, 2: 80}
     slices = rows.where("movie_id = 1").groupBy(hot.slice_of(F.col("movie_id"), "user_id")).count()
     assert slices.agg(F.max("count")).first()[0] < 50
-    assert tuples(hot.join(rows, other, "movie_id", how)) == tuples(rows.join(other, "movie_id", how))
+    salted = hot.join(rows, other, "movie_id", how)
+    assert tuples(salted) == tuples(rows.join(other, "movie_id", how))
+
+
+def test_a_repeated_join_shuffles_only_the_other_side(spark, tight_limits):
+    rows = materialize(frame(spark, [(n, n % 3 and n) for n in range(300)], PAIRS))
+    other = materialize(frame(spark, [(0, "a"), (1, "b")], "movie_id bigint, tag string"))
+    no_broadcasts = configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, repeated_joins(rows, "movie_id") as join_on:
+        joined = join_on["movie_id"](other)
+        assert plan_of(joined).count("ENSURE_REQUIREMENTS") == 1
+        assert tuples(joined) == tuples(rows.join(other, "movie_id", "left"))
 
 
 def test_a_random_split_takes_a_fair_fifth_whatever_the_order_and_values(spark, larger_dir):
@@ -49,15 +62,17 @@ def test_a_random_split_takes_a_fair_fifth_whatever_the_order_and_values(spark,
     chosen = {row[:2] for row in marked if row.is_test}
     users = brute_force.profiles(row[:3] for row in marked)
     assert all(row.n_ratings == len(users[row.user_id]) for row in marked)
-    assert Counter(u for u, _ in chosen) == Counter({u: len(seen) // 5 for u, seen in users.items()})
+    fifths = Counter({user: len(rated) // 5 for user, rated in users.items()})
+    assert Counter(user for user, _ in chosen) == fifths
     assert 0.45 < sum(movie < median(users[user]) for user, movie in chosen) / len(chosen) < 0.55
 
     altered = ratings.withColumn("rating", -F.col("rating")).repartition(5)
     assert {row[:2] for row in holdout.random_split(altered).where("is_test").collect()} == chosen
-    assert {row[:2] for row in holdout.random_split(ratings, seed=1).where("is_test").collect()} != chosen
+    reseeded = holdout.random_split(ratings, seed=1).where("is_test")
+    assert {row[:2] for row in reseeded.collect()} != chosen
 
 
-def test_splits_are_written_as_test_files_that_the_jobs_can_read(spark, odd_dir, tmp_path, tight_limits):
+def test_splits_are_written_as_readable_test_files(spark, odd_dir, tmp_path, tight_limits):
     splits = {
         "sampled_tests": preparation.sample_holdout(spark, odd_dir, str(tmp_path)).where("is_test"),
         "latest_tests": preparation.temporal_holdout(spark, odd_dir, str(tmp_path)),
@@ -66,7 +81,7 @@ def test_splits_are_written_as_test_files_that_the_jobs_can_read(spark, odd_dir,
     for name, pairs in splits.items():
         lines = text.read_lines(spark, Output(spark, f"{tmp_path}/{name}").current_folder())
         read = text.accept_lines(lines, text.PAIR_FIELDS, quarantine, strict=True)
-        assert tuples(read.select(*text.PAIR_FIELDS)) == tuples(pairs.select(*text.PAIR_FIELDS)) != []
+        assert tuples(read.select(CELL)) == tuples(pairs.select(CELL)) != []
 
 
 def test_unusable_ratings_are_set_aside_with_a_reason(spark, odd_dir, tmp_path):

@@ -1,5 +1,8 @@
 """Every report that SQL can state gives that result, on ordinary, odd and empty tables."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -12,7 +15,8 @@ from cotaste.plans import (
     refresh_sql,
     similarity_sql,
 )
-from tests.support import assert_matches_sql, plan_of
+from cotaste.workspace import materialize
+from tests.support import TIGHT_LIMITS, assert_same_table, configured, plan_of, run_sql
 
 STATEMENTS = {
     name: getattr(module, name.upper())
@@ -23,38 +27,75 @@ STATEMENTS = {
     if hasattr(module, name.upper())
 }
 
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+FIXED_LENGTHS = {
+    "approx_error_quantiles": 5,
+    "als_evaluate": 1,
+    "als_grid_search": 6,
+    "model_comparison": 1,
+}
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_tables_with_scalable_plans(spark, sample_dir, name, monkeypatch):
-    plans, write = [], DataFrameWriter.parquet
+def run_all(spark, names, data_dir: str) -> dict[str, Future]:
+    """Run the reports side by side, since on small tables each one mostly waits."""
+
+    def run(name: str):
+        return materialize(REPORTS[name](spark, data_dir)).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def plans() -> list[str]:
+    return []
+
+
+@pytest.fixture(scope="module")
+def sample_results(spark, sample_dir, plans):
+    write = DataFrameWriter.parquet
 
     def record_and_write(writer, path):
         plans.append(plan_of(writer._df))
         write(writer, path)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    result = REPORTS[name](spark, sample_dir)
-    assert_matches_sql(result, STATEMENTS[name], sample_dir)
-    assert not [step for step in UNSCALABLE_STEPS if step in " ".join([*plans, plan_of(result)])]
+    with patch.object(DataFrameWriter, "parquet", record_and_write):
+        return run_all(spark, STATEMENTS, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_results(spark, odd_dir):
+    with configured(spark, TIGHT_LIMITS):
+        return run_all(spark, STATEMENTS, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(spark, empty_dir):
+    return run_all(spark, REPORTS, empty_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_odd_tables_with_hot_keys(spark, odd_dir, name, tight_limits):
-    assert_matches_sql(REPORTS[name](spark, odd_dir), STATEMENTS[name], odd_dir)
+def test_sample_tables(sample_results, sample_dir, name):
+    assert_same_table(sample_results[name].result(), run_sql(STATEMENTS[name], sample_dir))
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_odd_tables_with_hot_keys(odd_results, odd_dir, name):
+    assert_same_table(odd_results[name].result(), run_sql(STATEMENTS[name], odd_dir))
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_empty_tables(spark, empty_dir, name):
-    result = REPORTS[name](spark, empty_dir)
+def test_empty_tables(empty_results, empty_dir, name):
+    result = empty_results[name].result()
     if name in STATEMENTS:
-        assert_matches_sql(result, STATEMENTS[name], empty_dir)
-        return
-    fixed_lengths = {
-        "approx_error_quantiles": 5, "als_evaluate": 1, "als_grid_search": 6, "model_comparison": 1,
-    }
-    assert len(result.collect()) == fixed_lengths.get(name, 0)
+        assert_same_table(result, run_sql(STATEMENTS[name], empty_dir))
+    else:
+        assert len(result) == FIXED_LENGTHS.get(name, 0)
+
+
+@pytest.mark.parametrize("step", ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"])
+def test_no_plan_has_a_step_that_cannot_scale(sample_results, plans, step):
+    assert len(plans) > len(sample_results)
+    assert not [plan for plan in plans if step in plan]
 
 
 def test_scans_read_only_the_needed_columns_and_rows(spark, sample_dir):

@@ -34,7 +34,8 @@ def related_sets(seed: int, n_sets: int = 150) -> dict[int, set[int]]:
 
 
 def test_hash_values_are_fixed_by_the_seed(spark):
-    values = keyed(lsh.hash_table(frame(spark, [(1,), (1,), (None,)], "user_id bigint"), "user_id"), 2)
+    users = frame(spark, [(1,), (1,), (None,)], "user_id bigint")
+    values = keyed(lsh.hash_table(users, "user_id"), 2)
     assert len(values) == 10 and values[1, 0] == (458661752,)
 
 
@@ -84,7 +85,8 @@ def test_crowded_buckets_change_neither_the_pairs_nor_their_count(spark, crowded
     listed = [keyed(lsh.candidates(family.sets, banding), 2) for banding in similarity.LAYOUTS]
     counts = lsh.count_candidates(family.sets, similarity.LAYOUTS, crowded_above)
     assert tuples(counts) == [(layout, len(pairs)) for layout, pairs in enumerate(listed)]
-    expected = {pair: value for pair, value in brute_force.similar(sets).items() if pair in listed[1]}
+    similar = brute_force.similar(sets)
+    expected = {pair: similar[pair] for pair in similar.keys() & listed[1]}
     assert_close(keyed(lsh.similar_pairs(family, crowded_above=crowded_above), 2), expected)
 
 
@@ -101,7 +103,7 @@ def test_banded_search_finds_about_the_expected_share(spark, larger_dir):
 
 
 def test_top_neighbors_match_brute_force(spark, tight_limits):
-    sets = related_sets(4) | {1000 + n: {0, 1000 + n, *range(2000, 2000 + n % 2)} for n in range(30)}
+    sets = related_sets(4) | {n: {0, n, *range(2000, 2000 + n % 2)} for n in range(1000, 1030)}
     ranked = {set_id: [] for set_id in sets}
     for (a, b), (n_shared, _, jaccard) in brute_force.overlaps(sets).items():
         if n_shared:

@@ -11,7 +11,14 @@ from cotaste.stores.correlations import CorrelationStore
 from cotaste.stores.ratings import RatingStore
 from cotaste.stores.similar_pairs import SimilarPairStore
 from tests import brute_force
-from tests.support import assert_close, assert_matches_sql, keyed, run_sql, stop_before_commit, tuples
+from tests.support import (
+    assert_close,
+    assert_matches_sql,
+    keyed,
+    run_sql,
+    stop_before_commit,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -19,7 +26,7 @@ def feed(spark, odd_dir):
     return read_table(spark, odd_dir, "rating_changes")
 
 
-def test_a_stopped_merge_leaves_the_table_and_a_repeated_one_changes_nothing(spark, odd_dir, tmp_path):
+def test_a_merge_can_be_stopped_and_repeated(spark, odd_dir, tmp_path):
     with stop_before_commit("stored_ratings/00000001"):
         refresh.merge_rating_changes(spark, odd_dir, str(tmp_path))
     store = RatingStore(spark, f"{tmp_path}/stored_ratings")

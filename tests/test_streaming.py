@@ -1,22 +1,32 @@
 """Each stream ends with the batch result, though rows come shuffled and a batch fails halfway."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from datetime import timezone
 from functools import partial
 from statistics import fmean
 
 import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-import pytest
 from pyspark.errors import StreamingQueryException
 
+from cotaste.operators.ratings import is_usable_change
 from cotaste.plans import refresh_sql
+from cotaste.plans.ingest import read_ratings
 from cotaste.plans.inputs import load_ratings
-from cotaste.sources.tables import watch_table
-from cotaste.streaming import predictions, ratings, results_sql, similarity
+from cotaste.plans.similarity import minhash_signatures, similar_movies
+from cotaste.sources.tables import read_table, watch_table
+from cotaste.streaming import predictions, ratings, similarity
 from tests import brute_force
-from tests.support import assert_matches_sql, run_sql, stop_before_commit, tuples
+from tests.support import assert_close, keyed, run_sql, stop_before_commit, tuples
+
+
+def usable_changes(spark, data_dir: str) -> list:
+    """Each usable change once, in the order in which they were made."""
+    feed = read_table(spark, data_dir, "rating_changes").where(is_usable_change())
+    columns = ["changed_at", "change_id", "user_id", "movie_id", "rating", "is_delete"]
+    return feed.select(columns).distinct().orderBy(columns[:2]).collect()
 
 
 def deliveries(data_dir: str, table: str) -> list:
@@ -47,54 +57,88 @@ def test_line_ingest(spark, odd_dir, tmp_path):
     job = stream_with_a_failure(
         spark, ratings.RatingLineIngest, odd_dir, "rating_lines", "ratings", tmp_path
     )
-    assert_matches_sql(job.result(), results_sql.LATEST_LINE_RATINGS, odd_dir)
+    latest = {(u, m): (x, line_id) for line_id, u, m, x in tuples(read_ratings(spark, odd_dir))}
+    assert keyed(job.result(), 2) == latest
     rejected = tuples(job.rejected.read())
     assert len(set(rejected)) == len(rejected) > 0
 
 
-@pytest.mark.parametrize(
-    "job, table, last_output, statement",
-    [
-        (ratings.ChangeUpsert, "rating_changes", "ratings", results_sql.LATEST_CHANGES),
-        (ratings.UserMeans, "ratings", "means", results_sql.CURRENT_USER_MEANS),
-        (similarity.Signatures, "ratings", "signatures", results_sql.CURRENT_SIGNATURES),
-        (similarity.SimilarMovies, "ratings", "pairs", results_sql.CURRENT_SIMILAR_MOVIES),
-    ],
-    ids=["changes", "means", "signatures", "similar_movies"],
-)
-def test_streams_from_an_empty_start(spark, odd_dir, tmp_path, job, table, last_output, statement):
-    finished = stream_with_a_failure(spark, job, odd_dir, table, last_output, tmp_path)
-    assert_matches_sql(finished.result(), statement, odd_dir)
-
-
-@pytest.mark.parametrize(
-    "job, last_output, statement",
-    [
-        (predictions.NeighborhoodScoring, "log", results_sql.SCORED_CHANGES),
-        (predictions.ErrorMonitor, "days", results_sql.DAILY_ERRORS),
-    ],
-    ids=["scoring", "monitor"],
-)
-def test_streams_against_a_fixed_history(spark, odd_dir, tmp_path, job, last_output, statement):
-    job = partial(job, history=load_ratings(spark, odd_dir))
-    finished = stream_with_a_failure(spark, job, odd_dir, "rating_changes", last_output, tmp_path)
-    assert_matches_sql(finished.result(), statement, odd_dir)
+def test_change_upsert(spark, odd_dir, tmp_path):
+    job = stream_with_a_failure(
+        spark, ratings.ChangeUpsert, odd_dir, "rating_changes", "ratings", tmp_path
+    )
+    latest = {
+        (user, movie): (change_id, at, is_delete, None if is_delete else rating)
+        for at, change_id, user, movie, rating, is_delete in usable_changes(spark, odd_dir)
+    }
+    assert keyed(job.result(), 2) == latest
+    assert not job.unusable.read().isEmpty()
+
+
+def test_user_means(spark, odd_dir, tmp_path):
+    job = stream_with_a_failure(spark, ratings.UserMeans, odd_dir, "ratings", "means", tmp_path)
+    users = brute_force.profiles(tuples(load_ratings(spark, odd_dir)))
+    means = {(user,): (len(rated), fmean(rated.values())) for user, rated in users.items()}
+    assert_close(keyed(job.result(), 1), means)
+
+
+def test_signatures(spark, odd_dir, tmp_path):
+    job = stream_with_a_failure(
+        spark, similarity.Signatures, odd_dir, "ratings", "signatures", tmp_path
+    )
+    assert tuples(job.result()) == tuples(minhash_signatures(spark, odd_dir).drop("n_users"))
+
+
+def test_similar_movies(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(similarity, "_COMPACT_EVERY", 2)
+    job = stream_with_a_failure(
+        spark, similarity.SimilarMovies, odd_dir, "ratings", "pairs", tmp_path
+    )
+    final = keyed(job.result(), 2)
+    assert final == keyed(similar_movies(spark, odd_dir).select(job.pairs.columns), 2)
+    assert keyed(job.pairs.read(before=2), 2).keys() - final.keys()
+
+
+def test_scoring(spark, odd_dir, tmp_path):
+    history = load_ratings(spark, odd_dir)
+    new_job = partial(predictions.NeighborhoodScoring, history=history)
+    job = stream_with_a_failure(spark, new_job, odd_dir, "rating_changes", "log", tmp_path)
+    arrived = [change[1:5] for change in usable_changes(spark, odd_dir) if not change.is_delete]
+    predicted = brute_force.predictions(tuples(history), {change[1:3] for change in arrived})
+    expected = {(n, u, m): (x, predicted[u, m][1]) for n, u, m, x in arrived if (u, m) in predicted}
+    assert_close(keyed(job.result(), 3), expected)
+
+
+def test_error_monitor(spark, odd_dir, tmp_path):
+    history = load_ratings(spark, odd_dir)
+    new_job = partial(predictions.ErrorMonitor, history=history)
+    job = stream_with_a_failure(spark, new_job, odd_dir, "rating_changes", "days", tmp_path)
+    users, days = brute_force.profiles(tuples(history)), defaultdict(list)
+    for at, _, user, _, rating, is_delete in usable_changes(spark, odd_dir):
+        if not is_delete:
+            mean = fmean(users[user].values()) if user in users else np.nan
+            days[at.astimezone(timezone.utc).date(),].append(round(abs(rating - mean), 9))
+    expected = {}
+    for day, errors in days.items():
+        known = np.array(errors)[~np.isnan(errors)]
+        buckets = np.bincount(np.minimum(known, 4).astype(int), minlength=5)
+        expected[day] = (len(errors) - len(known), len(known), *buckets, np.mean(known**2) ** 0.5)
+    assert_close(keyed(job.result(), 1), expected, 1e-8)
 
 
 def test_the_refreshed_model_covers_and_fits_the_final_ratings(spark, odd_dir, tmp_path):
     job = partial(predictions.ModelRefresh, history=load_ratings(spark, odd_dir))
     model = stream_with_a_failure(spark, job, odd_dir, "rating_changes", "model", tmp_path).result()
-    vectors = {(row.side, row.id): row for row in model.collect()}
+    factors = {(row.side, row.id): np.array(row.factors) for row in model.collect()}
     final = run_sql(refresh_sql.MERGE_RATING_CHANGES, odd_dir).to_pylist()
     counts = Counter((side, row[f"{side}_id"]) for row in final for side in ("user", "movie"))
-    assert model.count() == len(counts)
-    assert {key: row.n_ratings for key, row in vectors.items()} == counts
+    assert keyed(model.drop("factors"), 2) == {key: (n,) for key, n in counts.items()}
 
     everything = [tuple(row.values())[:3] for row in final]
     from_feed = [tuple(row.values())[:3] for row in final if row["origin"] != "kept"]
     users = brute_force.profiles(everything)
     for rows in (everything, from_feed):
-        fitted = [np.dot(vectors["user", u].factors, vectors["movie", m].factors) for u, m, _ in rows]
+        fitted = [factors["user", user] @ factors["movie", movie] for user, movie, _ in rows]
         model_error = fmean((x - guess) ** 2 for (*_, x), guess in zip(rows, fitted))
         assert model_error < fmean((x - fmean(users[u].values())) ** 2 for u, _, x in rows)
 
@@ -104,7 +148,11 @@ def test_text_files_rank_by_name_whenever_they_arrive(spark, tmp_path):
     stream, out = spark.readStream.text(str(tmp_path / "in")), str(tmp_path / "out")
     assert tuples(ratings.RatingFileIngest(spark, out).catch_up(stream)) == []
     # The broken line is made up for the test.
-    files = {"b": "u,m,r\n1,1,1\n1,1,2\n2,2,2\n", "a": "x\n1,1,3\n3,3,3\nbroken\n", "c": "y\n2,2,5\n"}
+    files = {
+        "b.csv": "u,m,r\n1,1,1\n1,1,2\n2,2,2\n",
+        "a.csv": "x\n1,1,3\n3,3,3\nbroken\n",
+        "c.csv": "y\n2,2,5\n",
+    }
     for name, content in files.items():
         (tmp_path / "in" / name).write_text(content)
         job = ratings.RatingFileIngest(spark, out)
