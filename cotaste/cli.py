@@ -5,11 +5,12 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cotaste.functions.minhash import DEFAULT_BANDING, Banding
 from cotaste.operators import evaluation
-from cotaste.operators.sets import DEFAULT_THRESHOLD
+from cotaste.operators.sets import DEFAULT_THRESHOLD, check_threshold
 from cotaste.plans import (
     accuracy,
     ingest,
@@ -105,6 +106,9 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
+    def jaccard(text: str) -> float:
+        return check_threshold(float(text))
+
     def add_file_arguments(to: argparse.ArgumentParser, with_tests: bool) -> None:
         to.add_argument("ratings", help="file, folder or glob of 'user,movie,rating' lines")
         if with_tests:
@@ -114,7 +118,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     similar = command("similar-movies", "find movies with alike audiences", _find_similar_movies)
     add_file_arguments(similar, with_tests=False)
-    similar.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD, help="least Jaccard")
+    similar.add_argument(
+        "--threshold", type=jaccard, default=DEFAULT_THRESHOLD, help="least similarity, up to 1"
+    )
     similar.add_argument("--bands", type=int, default=DEFAULT_BANDING.bands, help="MinHash bands")
     similar.add_argument("--rows", type=int, default=DEFAULT_BANDING.rows, help="hashes per band")
     similar.add_argument("--exact", action="store_true", help="miss no pair; don't use MinHash")
@@ -150,7 +156,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             args.run(spark, args)
-    except MalformedInputError as error:
+    except (AnalysisException, MalformedInputError) as error:
         print(f"cotaste: {error}", file=sys.stderr)
         return 1
     return 0

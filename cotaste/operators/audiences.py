@@ -14,7 +14,7 @@ from cotaste.operators.ordering import top_per_group
 from cotaste.operators.overlap import as_entries, reduce_overlaps
 from cotaste.operators.ratings import CELL
 from cotaste.operators.sets import DEFAULT_THRESHOLD, PAIR, SetFamily, memberships
-from cotaste.operators.skew import balanced_join
+from cotaste.operators.skew import HotKeys, balanced_join
 from cotaste.workspace import materialize
 
 MOVIE_PAIR = ["movie_a", "movie_b"]
@@ -42,6 +42,12 @@ def _first_of_groups(family: SetFamily, k: int, name: str) -> DataFrame:
     return first.select(F.col("group_id").alias("other_id"), F.col("set_id").alias(name))
 
 
+def _for_each_movie(family: SetFamily, by_group: DataFrame) -> DataFrame:
+    """Repeat the rows of each ``group_id`` for every ``movie_id`` in the group."""
+    movies = family.sets.select("group_id", F.col("set_id").alias("movie_id"))
+    return HotKeys.find(family.sets, "group_id").join(movies, by_group, "group_id")
+
+
 def identical_groups(family: SetFamily) -> DataFrame:
     """``movie_id, group_id, group_size, n_users`` for movies whose audience another one has too."""
     return family.sets.where("group_size > 1").select(
@@ -71,8 +77,7 @@ def top_neighbors(family: SetFamily, k: int = 10) -> DataFrame:
     # One more than k, since each movie later drops itself from its group's list.
     movies = groups.join(_first_of_groups(family, k + 1, "neighbor_id"), "other_id")
     lists = top_per_group(movies, ["group_id"], order, k + 1).drop("place")
-    owners = family.sets.select("group_id", F.col("set_id").alias("movie_id"))
-    others = family.hot_groups.join(owners, lists, "group_id").where("movie_id != neighbor_id")
+    others = _for_each_movie(family, lists).where("movie_id != neighbor_id")
     return top_per_group(others, ["movie_id"], order, k).select(
         "movie_id", "place", "neighbor_id", "n_shared", "jaccard"
     )
@@ -95,8 +100,7 @@ def clusters(family: SetFamily, threshold: float = DEFAULT_THRESHOLD) -> DataFra
         )
     )
     sizes = groups.groupBy("cluster_id").agg(F.sum("group_size").alias("cluster_size"))
-    movies = family.sets.select("group_id", F.col("set_id").alias("movie_id"))
-    placed = family.hot_groups.join(movies, balanced_join(groups, sizes, "cluster_id"), "group_id")
+    placed = _for_each_movie(family, balanced_join(groups, sizes, "cluster_id"))
     return placed.select("movie_id", "cluster_id", "cluster_size", "n_links")
 
 

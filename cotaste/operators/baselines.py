@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cotaste.operators.matrix import global_mean, with_mean
 from cotaste.operators.ratings import CELL
-from cotaste.operators.skew import HotKeys, repeated_joins
+from cotaste.operators.skew import look_up, repeated_joins
 from cotaste.workspace import materialize
 
 
@@ -30,7 +30,7 @@ def predict_with_biases(
     """
     if sweeps < 1:
         raise ValueError("Fitting biases takes at least one sweep")
-    train, pairs = materialize(train), materialize(pairs)
+    train = materialize(train)
     mean = F.lit(global_mean(train)).cast("double")
 
     def refit(rows: DataFrame, key: str) -> DataFrame:
@@ -45,10 +45,9 @@ def predict_with_biases(
             users = refit(join_on["movie_id"](movies), "user_id")
         users = materialize(users)
 
-    rows = pairs
-    for key, name, biases in (("user_id", "user_bias", users), ("movie_id", "movie_bias", movies)):
-        named = biases.withColumnRenamed("bias", name)
-        rows = HotKeys.find(pairs, key).join(rows, named, key, "left")
-        rows = rows.withColumn(name, F.coalesce(name, F.lit(0.0)))
-    prediction = (mean + F.col("user_bias") + F.col("movie_bias")).alias("prediction")
-    return rows.select(*pairs.columns, "user_bias", "movie_bias", prediction)
+    biases = {
+        "user_id": users.withColumnRenamed("bias", "user_bias"),
+        "movie_id": movies.withColumnRenamed("bias", "movie_bias"),
+    }
+    rows = look_up(pairs, biases, "left").fillna(0.0, ["user_bias", "movie_bias"])
+    return rows.withColumn("prediction", mean + F.col("user_bias") + F.col("movie_bias"))

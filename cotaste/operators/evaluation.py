@@ -12,7 +12,7 @@ from cotaste.functions.fields import NO_GENRE, parse_genres
 from cotaste.functions.numeric import root_mean_square, settled
 from cotaste.operators.ordering import top_overall, top_per_group
 from cotaste.operators.ratings import CELL
-from cotaste.operators.skew import HotKeys
+from cotaste.operators.skew import look_up
 from cotaste.workspace import materialize
 
 # The labels of the report's lines: one for each range of absolute error, then the RMSE.
@@ -103,11 +103,13 @@ def errors_by_support(
 
     Each count is reported as the highest of ``levels`` that it reaches.
     """
-    rows = scored = materialize(scored.select(*CELL, error().alias("error")))
-    for key, name in (("user_id", "user_support"), ("movie_id", "movie_support")):
-        reached = F.array_max(F.array(*(F.when(F.col("count") >= n, n) for n in levels)))
-        support = train.groupBy(key).count().select(key, reached.alias(name))
-        rows = HotKeys.find(scored, key).join(rows, support, key, "left").fillna({name: 0})
+    reached = F.array_max(F.array(*(F.when(F.count("*") >= n, n) for n in levels)))
+    support = {
+        "user_id": train.groupBy("user_id").agg(reached.alias("user_support")),
+        "movie_id": train.groupBy("movie_id").agg(reached.alias("movie_support")),
+    }
+    rows = look_up(scored.select(*CELL, error().alias("error")), support, "left")
+    rows = rows.fillna(0, ["user_support", "movie_support"])
     return rows.groupBy("user_support", "movie_support").agg(
         F.count("*").alias("n"),
         F.avg(F.abs("error")).alias("mae"),

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from cotaste.functions.numeric import dot
 from cotaste.kernels.vectors import solve_symmetric
-from cotaste.operators.matrix import global_mean, mean_ratings
-from cotaste.operators.skew import HotKeys, balanced_join, repeated_joins
+from cotaste.operators.matrix import global_mean
+from cotaste.operators.skew import balanced_join, look_up, repeated_joins
 from cotaste.workspace import materialize
 
 SIDES = ("user", "movie")
@@ -62,13 +62,9 @@ def vectors(model: DataFrame, side: str) -> DataFrame:
     )
 
 
-def attach_vectors(pairs: DataFrame, model: DataFrame, how: str = "inner") -> DataFrame:
+def attach_vectors(pairs: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``user_factors`` and ``movie_factors`` to each pair."""
-    rows = pairs = materialize(pairs)
-    for side in SIDES:
-        key = f"{side}_id"
-        rows = HotKeys.find(pairs, key).join(rows, vectors(model, side), key, how)
-    return rows.select(*pairs.columns, "user_factors", "movie_factors")
+    return look_up(pairs, {f"{side}_id": vectors(model, side) for side in SIDES})
 
 
 def model_score() -> Column:
@@ -87,12 +83,13 @@ def predict_with_fallback(model: DataFrame, train: DataFrame, pairs: DataFrame)
     ``fallback`` is the training mean of the user, else of the movie, else of all ratings. It is
     the prediction wherever the model lacks the user or the movie.
     """
-    pairs = materialize(pairs)
-    rows = attach_vectors(pairs, model, "left").select(*pairs.columns, model_score().alias("model"))
-    for side in SIDES:
-        key = f"{side}_id"
-        means = mean_ratings(train, key).select(key, F.col("mean_rating").alias(f"{side}_mean"))
-        rows = HotKeys.find(pairs, key).join(rows, means, key, "left")
+
+    def known_about(side: str) -> DataFrame:
+        means = train.groupBy(f"{side}_id").agg(F.avg("rating").alias(f"{side}_mean"))
+        return means.join(vectors(model, side), f"{side}_id", "full")
+
+    rows = look_up(pairs, {f"{side}_id": known_about(side) for side in SIDES}, "left")
+    rows = rows.withColumn("model", model_score())
     available = [F.when(F.isnotnull(name), name) for name in ("model", "user_mean", "movie_mean")]
     fallback = F.coalesce("user_mean", "movie_mean", F.lit(global_mean(train)))
     return rows.select(

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from cotaste.functions.numeric import total
 from cotaste.operators.ordering import number_within
 from cotaste.operators.ratings import CELL, distinct_cells, has_ids
-from cotaste.operators.skew import HotKeys
-from cotaste.workspace import already_stored, materialize, materialize_split
+from cotaste.operators.skew import look_up
+from cotaste.workspace import already_stored, materialize_split
 
 
 def training_set(ratings: DataFrame, test_pairs: DataFrame) -> DataFrame:
     """The rows of ``ratings`` whose user and movie aren't a test pair."""
-    return ratings.join(test_pairs.select(CELL), CELL, "left_anti")
+    return ratings.join(distinct_cells(test_pairs), CELL, "left_anti")
 
 
 def split(ratings: DataFrame, test_pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -30,23 +30,20 @@ def coverage(ratings: DataFrame, test_pairs: DataFrame) -> DataFrame:
     """
     asked = test_pairs.where(has_ids()).select(*CELL, F.lit(1).alias("asked"))
     rated = ratings.select(*CELL, F.lit(0).alias("asked"))
-    cells = materialize(
-        asked.unionByName(rated)
-        .groupBy(CELL)
-        .agg(F.sum("asked").alias("n_rows"), (F.min("asked") == 0).alias("rated"))
+    cells = asked.unionByName(rated).groupBy(CELL).agg(
+        F.sum("asked").alias("n_rows"),
+        (F.min("asked") == 0).alias("rated"),
+        (F.max("asked") == 1).alias("tested"),
     )
-    train, tested = cells.where("n_rows = 0"), cells.where("n_rows > 0")
-    flagged = tested
-    for key, flag in (("user_id", "warm_user"), ("movie_id", "warm_movie")):
-        known = train.select(key).distinct().withColumn(flag, F.lit(True))
-        flagged = HotKeys.find(tested, key).join(flagged, known, key, "left")
+    tested, train = materialize_split(cells, "tested")
+    warm = {key: train.select(key, F.lit(True).alias(f"warm_{key}")).distinct() for key in CELL}
     kind = (
         F.when(~F.col("rated"), "unrated")
-        .when(F.isnull("warm_user"), "cold_user")
-        .when(F.isnull("warm_movie"), "cold_movie")
+        .when(F.isnull("warm_user_id"), "cold_user")
+        .when(F.isnull("warm_movie_id"), "cold_movie")
         .otherwise("warm")
     )
-    return flagged.agg(
+    return look_up(tested, warm, "left").agg(
         total(F.col("n_rows")).alias("n_test_rows"),
         F.count("*").alias("n_pairs"),
         *(

@@ -17,6 +17,7 @@ from cotaste.operators.sets import (
     DEFAULT_THRESHOLD,
     PAIR,
     SetFamily,
+    check_threshold,
     digest_columns,
     filter_similar,
     on_side,
@@ -95,8 +96,8 @@ def _bucket_mates(index: DataFrame) -> DataFrame:
     sliced = shared.withColumn("slice", F.pmod(F.xxhash64("set_id"), n_slices))
     copied = shared.withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
     keys = [*BUCKET, "slice"]
-    left = spread(on_side(sliced, "a", *keys), *keys).hint("shuffle_hash")
-    return left.join(on_side(copied, "b", *keys), keys).where("set_a < set_b")
+    left, right = on_side(sliced, "a", *keys), on_side(copied, "b", *keys)
+    return spread(left, *keys).join(spread(right, *keys), keys).where("set_a < set_b")
 
 
 def candidates(signed: DataFrame, banding: Banding = DEFAULT_BANDING) -> DataFrame:
@@ -120,6 +121,7 @@ def similar_pairs(
 
     Columns and ``focus`` are those of ``SetFamily.similar_pairs``.
     """
+    check_threshold(threshold)
     leaders = family.focus_on(focus).select("set_id", "size", "in_focus", "signature")
     index = materialize(with_bucket_sizes(bands(leaders, banding)).where("bucket_size > 1"))
     is_crowded = F.col("bucket_size") > crowded_above

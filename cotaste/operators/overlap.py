@@ -240,4 +240,4 @@ def _join_pages(groups: DataFrame, right: DataFrame, load: _Load) -> DataFrame:
         groups = groups.join(paged, "key", "left")
         groups = groups.withColumn("page", F.explode(F.sequence(F.lit(0), last_page)))
     pages = listed.repartition(*page_keys).groupBy(page_keys).agg(_entries(right).alias("right"))
-    return groups.join(pages.hint("shuffle_hash"), page_keys)
+    return groups.join(pages, page_keys)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cotaste.operators.skew import HotKeys, spread
+from cotaste.operators.skew import HotKeys, look_up, spread
 from cotaste.workspace import materialize
 
 DEFAULT_THRESHOLD = 0.5
@@ -23,6 +23,9 @@ DIGEST = ["size", "digest_0", "digest_1"]
 # How many shared members, at most, a pair must show among its rarest to be worth an exact count.
 _MAX_WITNESSES = 4
 
+# A larger group of equal sets is paired in slices of about this many, each in its own task.
+_COPIES_PER_SLICE = 500
+
 # Keeps a bound that is a whole number from being rounded up past it.
 _SLACK = 1e-9
 
@@ -46,6 +49,13 @@ def on_side(rows: DataFrame, side: str, *keep: str) -> DataFrame:
     )
 
 
+def check_threshold(threshold: float) -> float:
+    """Return ``threshold`` if a search can use it: sets that share nothing are never listed."""
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1")
+    return threshold
+
+
 def sizes_allow(threshold: float) -> Column:
     """Whether sets of ``size_a`` and ``size_b`` can be as similar as ``threshold``."""
     return F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * threshold - _SLACK
@@ -59,13 +69,12 @@ class SetFamily:
         members: Distinct ``set_id, member`` rows.
         sets: One row per set, with its ``size``, the ``group_id`` (lowest id) and ``group_size``
             of the sets equal to it, and any further columns of the summary it was built from.
-        hot_sets, hot_groups: The sets and groups large enough to need salting.
+        hot_sets: The sets that are large enough to need salting.
     """
 
     members: DataFrame
     sets: DataFrame
     hot_sets: HotKeys
-    hot_groups: HotKeys
 
     @classmethod
     def of(cls, members: DataFrame) -> "SetFamily":
@@ -83,8 +92,7 @@ class SetFamily:
         hot_digests = HotKeys.find(summary, "digest_0")
         sets = hot_digests.join(summary, groups, "digest_0", also_on=["size", "digest_1"])
         sets = materialize(sets.drop("digest_0", "digest_1"))
-        hot_groups = HotKeys.find(sets, "group_id") if hot_digests else hot_digests
-        return cls(members, sets, HotKeys.from_counts(sets, "set_id", "size"), hot_groups)
+        return cls(members, sets, HotKeys.from_counts(sets, "set_id", "size"))
 
     @property
     def leaders(self) -> DataFrame:
@@ -94,9 +102,7 @@ class SetFamily:
     def describe(self, pairs: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
         """Add the given columns of ``sets`` for both sides of each pair, suffixed by side."""
         wanted = self.sets.select("set_id", *columns)
-        for side in "ab":
-            pairs = pairs.join(on_side(wanted, side), f"set_{side}", how)
-        return pairs
+        return look_up(pairs, {f"set_{side}": on_side(wanted, side) for side in "ab"}, how)
 
     def measure(self, pairs: DataFrame) -> DataFrame:
         """``set_a, set_b, n_intersection, n_union, jaccard`` for distinct pairs with their sizes.
@@ -105,15 +111,16 @@ class SetFamily:
         nothing extra. Pairs that share nothing get no row.
         """
         a_is_smaller = F.col("size_a") <= F.col("size_b")
-        probes = pairs.select(
+        probes = materialize(pairs.select(
             F.when(a_is_smaller, F.col("set_a")).otherwise(F.col("set_b")).alias("set_id"),
             F.when(a_is_smaller, F.col("set_b")).otherwise(F.col("set_a")).alias("larger"),
             a_is_smaller.alias("a_is_smaller"),
             (F.col("size_a") + F.col("size_b")).alias("sizes"),
-        )
-        lookups = self.hot_sets.join(self.members, probes, "set_id", widen=True)
-        larger = self.members.withColumnRenamed("set_id", "larger").hint("shuffle_hash")
-        shared = lookups.join(larger, ["larger", "member"], "left_semi")
+        ))
+        lookups = self.hot_sets.join(self.members, probes, "set_id")
+        larger_ids = probes.select(F.col("larger").alias("set_id")).distinct()
+        larger = self.hot_sets.join(self.members, larger_ids, "set_id", "left_semi")
+        shared = lookups.join(larger.toDF("larger", "member"), ["larger", "member"], "left_semi")
         n_union = F.col("sizes") - F.col("count")
         return shared.groupBy(probes.columns).count().select(
             F.expr("if(a_is_smaller, set_id, larger)").alias("set_a"),
@@ -133,8 +140,7 @@ class SetFamily:
 
         At least one set of each pair is in focus.
         """
-        if not 0 < threshold <= 1:
-            raise ValueError("The threshold must be above 0 and at most 1")
+        check_threshold(threshold)
 
         def needed(size: Column, other_size: Column) -> Column:
             return F.ceil((size + other_size) * (threshold / (1 + threshold)) - _SLACK)
@@ -152,7 +158,7 @@ class SetFamily:
         smaller = larger.toDF(*(re.sub("_b$", "_a", name) for name in larger.columns))
         smaller = smaller.where(in_prefix("a", needed(size_a, size_a)))
         n_needed = needed(size_a, size_b)
-        meetings = spread(larger, "member").join(smaller.hint("shuffle_hash"), "member").where(
+        meetings = spread(larger, "member").join(smaller, "member").where(
             ((size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b"))))
             & sizes_allow(threshold)
             & (F.col("in_focus_a") | F.col("in_focus_b"))
@@ -202,12 +208,16 @@ class SetFamily:
             F.col("size").alias("n_union"),
             F.lit(1.0).alias("jaccard"),
         )
-        copies = self.sets.select("group_id", "set_id")
-        pairs = leader_pairs.unionByName(within).withColumnsRenamed(
+        pairs = self.describe(leader_pairs.unionByName(within), "group_size").withColumnsRenamed(
             {"set_a": "group_a", "set_b": "group_b"}
         )
-        pairs = self.hot_groups.join(on_side(copies, "a"), pairs, "group_a")
-        pairs = self.hot_groups.join(pairs, on_side(copies, "b"), "group_b")
+        slice_no = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("group_size") / _COPIES_PER_SLICE))
+        copies = self.sets.select("group_id", "set_id", slice_no.alias("slice"))
+        for side in "ab":
+            keys = [f"group_{side}", f"slice_{side}"]
+            last_slice = F.ceil(F.col(f"group_size_{side}") / _COPIES_PER_SLICE) - 1
+            sliced = pairs.withColumn(keys[1], F.explode(F.sequence(F.lit(0), last_slice)))
+            pairs = spread(sliced, *keys).join(on_side(copies, side), keys, "left")
         once = (F.col("group_a") != F.col("group_b")) | (F.col("set_a") < F.col("set_b"))
         return pairs.where(once).select(
             F.least(*PAIR).alias("set_a"),

@@ -9,7 +9,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotaste.workspace import stored_count
+from cotaste.workspace import materialize, stored_count
 
 HOT_ROWS_SETTING = "spark.cotaste.hotKeyRows"
 DEFAULT_HOT_ROWS = 500_000
@@ -104,20 +104,15 @@ class HotKeys:
         key: str,
         how: str = "inner",
         also_on: Sequence[str] = (),
-        widen: bool = False,
     ) -> DataFrame:
         """``rows.join(other, key, how)``, salted: ``other`` is copied to each slice of a hot key.
 
         Args:
             how: An inner or left join of any kind.
             also_on: Further columns that must be equal.
-            widen: Use all cores even for small inputs, because the join multiplies its rows.
         """
         keys = [*self._join_keys(key), *also_on]
-        rows = self._sliced(rows, key)
-        if widen:
-            rows = spread(rows, *keys).hint("shuffle_hash")
-        return rows.join(self._copied(other, key), keys, how).drop("_slice")
+        return self._sliced(rows, key).join(self._copied(other, key), keys, how).drop("_slice")
 
     def _join_keys(self, key: str) -> list[str]:
         return [key, "_slice"] if self else [key]
@@ -149,6 +144,14 @@ def balanced_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner
     return HotKeys.find(rows, key).join(rows, other, key, how)
 
 
+def look_up(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """Store ``rows``, and do a ``balanced_join`` with each table on the key it is listed by."""
+    joined = rows = materialize(rows)
+    for key, table in tables.items():
+        joined = HotKeys.find(rows, key).join(joined, table, key, how)
+    return joined.select(*rows.columns, *(c for c in joined.columns if c not in rows.columns))
+
+
 @contextmanager
 def repeated_joins(rows: DataFrame, *keys: str) -> Iterator[dict[str, JoinTo]]:
     """A ``HotKeys.repeated_join`` of the stored ``rows`` for each of ``keys``."""

@@ -1,6 +1,7 @@
 """The Parquet tables of a rating site."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 LINE_SCHEMA = "line_id bigint, file_name string, line string"
 
@@ -20,7 +21,7 @@ SCHEMAS = {
 }
 
 
-def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows. The limit lets the optimizer see that, and drop it from plans."""
     return spark.createDataFrame([], schema).limit(0)
 

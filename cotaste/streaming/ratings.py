@@ -30,7 +30,7 @@ def _upsert_later(table: KeyedTable, rows: DataFrame, order: str, version: int)
 
 
 class RatingLineIngest(StreamJob):
-    """Keeps the latest rating per user and movie from raw rating files that arrive whole.
+    """Keeps the latest rating per user and movie from tables of lines, whole files at a time.
 
     The stream has ``line_id, file_name, line``, and the highest ``line_id`` is the latest.
     Malformed lines are appended to ``rejected``; if the job is ``strict`` they stop it.
@@ -59,10 +59,10 @@ class RatingLineIngest(StreamJob):
 
 
 class RatingFileIngest(RatingLineIngest):
-    """``RatingLineIngest`` for ``spark.readStream.text``, whose lines have no ids.
+    """Keeps the latest rating per user and movie from raw text files as they arrive.
 
-    The latest line is the last in the file with the highest name, so ``line_id`` is a file name
-    and a number that rises down that file.
+    The stream is that of ``spark.readStream.text``. The latest line is the last in the file with
+    the highest name, so ``line_id`` is a file name and a number that rises down that file.
     """
 
     order_type = "struct<file_name: string, line_id: bigint>"

@@ -11,10 +11,11 @@ from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from cotaste.sources import filesystem
+from cotaste.sources.tables import empty_frame
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -80,6 +81,12 @@ def stored_count(rows: DataFrame) -> int | None:
     return _stored.get(rows)
 
 
+def _scratch_writer(rows: DataFrame) -> DataFrameWriter:
+    # Building dictionaries of ids slows the write by a quarter; only text repays them.
+    has_text = any(kind == "string" for _, kind in rows.dtypes)
+    return rows.write.option("parquet.enable.dictionary", has_text)
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read it back, in the session ``reader``.
 
@@ -91,18 +98,23 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
         return rows
     spark = reader or rows.sparkSession
     path = scratch_path(spark)
-    # Building dictionaries of ids slows the write by a quarter; only text repays them.
-    has_text = any(kind == "string" for _, kind in rows.dtypes)
-    rows.write.option("parquet.enable.dictionary", has_text).parquet(path)
+    _scratch_writer(rows).parquet(path)
     return already_stored(spark.read.schema(rows.schema).parquet(path))
 
 
 def materialize_split(rows: DataFrame, flag: str) -> tuple[DataFrame, DataFrame]:
     """In one pass, ``materialize`` the rows whose ``flag`` column is true, and the others."""
-    stored = materialize(rows)
-    is_set = F.col(flag).eqNullSafe(True)
-    chosen, others = stored.where(is_set).drop(flag), stored.where(~is_set).drop(flag)
-    return already_stored(chosen), already_stored(others)
+    spark, schema = rows.sparkSession, rows.drop(flag).schema
+    path = scratch_path(spark)
+    flagged = rows.withColumn("chosen", F.col(flag).eqNullSafe(True)).drop(flag)
+    _scratch_writer(flagged).partitionBy("chosen").parquet(path)
+
+    def read(folder: str) -> DataFrame:
+        if not filesystem.exists(spark, folder):
+            return empty_frame(spark, schema)
+        return spark.read.schema(schema).parquet(folder)
+
+    return already_stored(read(f"{path}/chosen=true")), already_stored(read(f"{path}/chosen=false"))
 
 
 def run_together(

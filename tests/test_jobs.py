@@ -139,6 +139,15 @@ def test_a_rerun_replaces_the_output_and_a_strict_failure_keeps_it(spark, tmp_pa
     assert output_lines(spark, out, "similar_movies") == ["3, 4, 0.5"]
 
 
+def test_bad_arguments_give_a_message_and_no_output(spark, tmp_path, capsys):
+    command = ["similar-movies", f"{tmp_path}/missing", f"{tmp_path}/out"]
+    assert cli.main(command) == 1
+    assert "does not exist" in capsys.readouterr().err
+    with pytest.raises(SystemExit):
+        cli.main([*command, "--threshold", "7"])
+    assert not list(tmp_path.iterdir())
+
+
 def test_the_prediction_command_prints_its_report(spark, tmp_path, capsys):
     (tmp_path / "r.csv").write_text("user,movie,rating\n1,1,4\n1,2,2.5\n")
     (tmp_path / "t.csv").write_text("user,movie\n1,2\n")

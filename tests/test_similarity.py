@@ -96,6 +96,12 @@ def test_large_buckets_are_paired_in_slices(spark):
     assert tuple(pairs.agg(F.count("*"), F.max("n_bands")).first()) == (1500 * 1499 // 2, 1)
 
 
+def test_large_groups_of_equal_sets_are_expanded_in_slices(spark):
+    copies = spark.range(1300).selectExpr("id AS set_id", "explode(sequence(0, id % 2)) AS member")
+    counts = SetFamily.of(copies).similar_pairs().groupBy("jaccard").count()
+    assert tuples(counts) == [(0.5, 650 * 650), (1.0, 650 * 649)]
+
+
 def test_banded_search_finds_about_the_expected_share(spark, larger_dir):
     rows = similarity.lsh_recall_report(spark, larger_dir).collect()
     assert sum(row.n_found for row in rows) > 0.7 * sum(row.n_true for row in rows)
