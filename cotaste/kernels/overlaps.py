@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 # Matches handled at a time: few enough for the arrays to stay in the processor's cache.
-CHUNK_MATCHES = 1 << 16
+CHUNK_MATCHES = 1 << 15
 
 Columns = dict[str, np.ndarray]
 
@@ -21,21 +21,34 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
 
 
+def _sort(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative ``codes`` in order, and the position that each came from.
+
+    Where the positions fit into the low bits, a plain sort does this at twice an argsort's speed.
+    """
+    bits = len(codes).bit_length()
+    if int(codes.max()).bit_length() + bits > 63:
+        order = np.argsort(codes)
+        return codes[order], order
+    packed = np.sort(codes << bits | np.arange(len(codes)))
+    return packed >> bits, packed & ((1 << bits) - 1)
+
+
 class Side:
-    """The entries of one side of a tile, flattened, with ids replaced by dense numbers."""
+    """The entries of one side of a tile, flattened, with a dense ``number`` in id order."""
 
-    def __init__(self, lists: pa.ChunkedArray):
-        lists = lists.combine_chunks()
-        entries = lists.flatten()
-        self.lengths = lists.value_lengths().to_numpy().astype(np.int64)
+    def __init__(self, entries: pa.ChunkedArray):
+        entries = entries.combine_chunks()
+        self.lengths = entries.field("id").value_lengths().to_numpy().astype(np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.columns = {
-            field.name: entries.field(field.name).to_numpy(zero_copy_only=False)
+            field.name: entries.field(field.name).flatten().to_numpy(zero_copy_only=False)
             for field in entries.type
         }
         self.ids = self.columns.pop("id")
-        distinct, self.number = np.unique(self.ids, return_inverse=True)
-        self.n_ids = len(distinct)
+        encoded = pa.array(self.ids).dictionary_encode()
+        self.n_ids = len(encoded.dictionary)
+        self.number = encoded.dictionary.to_numpy().argsort().argsort()[encoded.indices.to_numpy()]
 
     def gather(self, value: str, entries: np.ndarray, leads: np.ndarray, n_hubs: int) -> np.ndarray:
         """``value`` at the given entries, followed by the leads' ``value`` at each hub."""
@@ -88,7 +101,10 @@ class Overlaps:
 
 
 class Tile:
-    """Rows of ``key, left, right``, in which each left entry matches each right entry."""
+    """Rows of ``key, left, right``, in which each left entry matches each right entry.
+
+    A side is a struct of parallel lists: ``id`` and the values.
+    """
 
     def __init__(self, rows: pa.Table, hubs: Sequence[int]):
         self.left, self.right = Side(rows["left"]), Side(rows["right"])
@@ -114,8 +130,8 @@ class Tile:
         rights = ranges(self._first_match[entries], n_matches)
         codes = np.repeat(self.left.number[entries] * self.right.n_ids, n_matches)
         codes += self.right.number[rights]
-        order = np.argsort(codes)
-        starts = np.flatnonzero(np.diff(codes[order], prepend=-1))
+        codes, order = _sort(codes - codes.min())
+        starts = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
         lengths = np.diff(starts, append=len(codes))
         kept = np.flatnonzero(lengths >= min_keys - len(self.hubs))
         if skip_self:

@@ -50,8 +50,8 @@ class Trainer:
 
     def __init__(self, ratings: DataFrame):
         self.ratings = materialize(ratings)
-        ids = self.ratings.select(factors.model_keys()).groupBy(factors.MODEL_KEY)
-        self._ids = materialize(ids.agg(F.count("*").alias("n_ratings")))
+        counts = [self.ratings.groupBy(f"{s}_id").count().select(F.lit(s), "*") for s in SIDES]
+        self._ids = materialize(reduce(DataFrame.union, counts).toDF("side", "id", "n_ratings"))
         self._hot = {side: HotKeys.find(self.ratings, f"{side}_id") for side in SIDES}
         self._slots = self._slotted = None
         if 0 < stored_count(self._ids) <= MAX_IDS:

@@ -49,12 +49,6 @@ class AlsSettings:
 DEFAULT_SETTINGS = AlsSettings()
 
 
-def model_keys() -> Column:
-    """Generator: the ``side, id`` of a row's user and of its movie."""
-    keys = [F.struct(F.lit(side).alias("side"), F.col(f"{side}_id").alias("id")) for side in SIDES]
-    return F.inline(F.array(*keys))
-
-
 def vectors(model: DataFrame, side: str) -> DataFrame:
     """One side of a model as ``<side>_id, <side>_factors``."""
     return model.where(F.col("side") == side).select(

@@ -194,8 +194,14 @@ def _carry_hubs(
     return rows.unionByName(holders.select(*carried.columns, further), allowMissingColumns=True)
 
 
-def _entries(side: DataFrame, *but: str) -> Column:
-    return F.collect_list(F.struct(*(name for name in side.columns if name not in ("key", *but))))
+def _gather(side: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    """Per group, a struct ``name`` that holds a list for each other column, all in one order.
+
+    Parallel lists are smaller than a list of structs, and quicker to hand to Arrow.
+    """
+    fields = [column for column in side.columns if column not in by]
+    grouped = side.groupBy(*by).agg(F.collect_list(F.struct(*fields)).alias(name))
+    return grouped.withColumn(name, F.struct(*(F.col(name)[f].alias(f) for f in fields)))
 
 
 def _tile_of(n_tiles: int, *ids: Column | str) -> Column:
@@ -204,8 +210,7 @@ def _tile_of(n_tiles: int, *ids: Column | str) -> Column:
 
 def _group_by_tile(left: DataFrame, n_tiles: int, *also: str) -> DataFrame:
     """``key, tile, left``: the entries that each tile has at each key."""
-    tile = _tile_of(n_tiles, "id").alias("tile")
-    return left.groupBy("key", tile, *also).agg(_entries(left, *also).alias("left"))
+    return _gather(left.withColumn("tile", _tile_of(n_tiles, "id")), ["key", "tile", *also], "left")
 
 
 def _spread_wide_ids(
@@ -217,13 +222,18 @@ def _spread_wide_ids(
     marked = hot_ids.join(left, materialize(wide), "id", "left")
     blocks = _join_pages(_group_by_tile(marked, n_tiles, "wide_id"), right, load)
 
-    is_wide, partners = F.col("wide_id").isNotNull(), F.col("right")
+    is_wide, page = F.col("wide_id").isNotNull(), F.col("right")
+    places = F.when(is_wide, F.sequence(F.lit(0), F.array_size(page["id"]) - 1))
+    cut = blocks.withColumn("place", F.explode_outer(places))
+    partner = {name: page[name][F.col("place")] for name in right.columns if name != "key"}
     if skip_self:
-        partners = F.filter(partners, lambda entry: entry["id"] != F.col("wide_id"))
-    pieces = F.when(is_wide, F.transform(partners, lambda entry: F.array(entry)))
-    tile = F.when(is_wide, _tile_of(n_tiles, "wide_id", F.col("right")[0]["id"]))
-    cut = blocks.withColumn("right", F.explode(pieces.otherwise(F.array("right"))))
-    return cut.withColumn("tile", tile.otherwise(F.col("tile")))
+        cut = cut.where(~is_wide | (partner["id"] != F.col("wide_id")))
+    alone = F.struct(*(F.array(value).alias(name) for name, value in partner.items()))
+    pair_tile = _tile_of(n_tiles, "wide_id", partner["id"])
+    return cut.withColumns({
+        "tile": F.when(is_wide, pair_tile).otherwise(F.col("tile")),
+        "right": F.when(is_wide, alone).otherwise(page),
+    })
 
 
 def _join_pages(groups: DataFrame, right: DataFrame, load: _Load) -> DataFrame:
@@ -239,5 +249,5 @@ def _join_pages(groups: DataFrame, right: DataFrame, load: _Load) -> DataFrame:
         listed = listed.withColumn("page", F.pmod(F.xxhash64("id"), last_page + 1))
         groups = groups.join(paged, "key", "left")
         groups = groups.withColumn("page", F.explode(F.sequence(F.lit(0), last_page)))
-    pages = listed.repartition(*page_keys).groupBy(page_keys).agg(_entries(right).alias("right"))
+    pages = _gather(listed.drop("extra_pages").repartition(*page_keys), page_keys, "right")
     return groups.join(pages, page_keys)

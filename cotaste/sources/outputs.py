@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from cotaste.sources import filesystem
 from cotaste.sources.tables import empty_frame
-from cotaste.workspace import already_stored
+from cotaste.workspace import already_stored, materialize
 
 _MARKER = "_COMMITTED"
 _FOLDER_NAME = re.compile(r"(\d+)-(\d+)-(full|delta)")
@@ -173,6 +173,7 @@ class KeyedTable(Output):
             return empty_frame(self.spark, self.schema)
         base, deltas = self._load(commits)
         if matching is not None:
+            matching = materialize(matching)
             base, deltas = (
                 part.join(matching, matching.columns, "left_semi").select(part.columns)
                 for part in (base, deltas)

@@ -15,14 +15,15 @@ from cotaste.sources import text
 from cotaste.sources.outputs import KeyedTable, Table
 from cotaste.stores.ratings import RatingStore
 from cotaste.streaming.job import StreamJob
-from cotaste.workspace import materialize
+from cotaste.workspace import already_stored, materialize
 
 _RATING_SCHEMA = "user_id bigint, movie_id bigint, rating double"
 
 
 def _upsert_later(table: KeyedTable, rows: DataFrame, order: str, version: int) -> DataFrame:
     """Upsert the ``rows`` whose ``order`` is above that of the stored row, and return them."""
-    stored = table.read(before=version, matching=rows.select(CELL))
+    rows = materialize(rows)
+    stored = table.read(before=version, matching=already_stored(rows.select(CELL)))
     joined = rows.join(stored.select(*CELL, F.col(order).alias("_stored")), CELL, "left")
     later = materialize(joined.where(F.isnull("_stored") | (F.col(order) > F.col("_stored"))))
     table.upsert(later, version=version)
@@ -47,7 +48,7 @@ class RatingLineIngest(StreamJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         rows = text.accept_lines(batch, text.RATING_FIELDS, self.rejected, self.strict, version)
-        latest = materialize(latest_per_cell(self.order(rows), "line_id"))
+        latest = latest_per_cell(self.order(rows), "line_id")
         _upsert_later(self.ratings, latest, "line_id", version)
 
     def order(self, rows: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ class UserMeans(StreamJob):
         self.means = KeyedTable(spark, self.path("means"), mean_schema, ["user_id"])
 
     def process(self, batch: DataFrame, version: int) -> None:
-        arrived = materialize(current_ratings(batch, "rating_id"))
+        arrived = current_ratings(batch, "rating_id")
         changed = _upsert_later(self.ratings, arrived, "rating_id", version)
         theirs = self.ratings.read(matching=changed.select("user_id").distinct())
         self.means.upsert(mean_ratings(theirs, "user_id"), version=version)

@@ -19,7 +19,7 @@ quickly = settings(deadline=None, database=None, derandomize=True)
 def reduce_all(ratings: dict, reducer, min_keys: int) -> dict:
     """Run ``reducer`` over a single tile that holds every rating on both sides."""
     by_movie = brute_force.profiles((movie, user, x) for (user, movie), x in ratings.items())
-    lists = [[{"id": u, "rating": x} for u, x in raters.items()] for raters in by_movie.values()]
+    lists = [{"id": list(raters), "rating": list(raters.values())} for raters in by_movie.values()]
     tile = pa.table({"key": list(by_movie), "left": lists, "right": lists})
     batches = overlaps.reduce_tile(tile.to_batches(2), reducer, [], min_keys, skip_self=True)
     rows = [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
@@ -37,6 +37,13 @@ def test_edges_match_exact_arithmetic(ratings, min_shared):
     assert all((found[pair][1] == 0) == (edge[1] == 0) for pair, edge in expected.items())
 
 
+@quickly
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**63 - 1), min_size=1))
+def test_codes_of_any_size_are_sorted(values):
+    ordered, positions = overlaps._sort(np.array(values))
+    assert list(ordered) == [values[position] for position in positions] == sorted(values)
+
+
 def test_chunks_never_split_a_pair(monkeypatch):
     ratings = brute_force.random_ratings(3, 30, 30, n_hubs=2)
     monkeypatch.setattr(overlaps, "CHUNK_MATCHES", 7)
