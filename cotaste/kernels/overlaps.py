@@ -1,6 +1,6 @@
 """Grouping the matches within one tile of a sparse product by pair of ids."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -142,14 +142,15 @@ class Tile:
 
 
 def reduce_tile(
-    batches: Iterator[pa.RecordBatch],
     reducer: Callable[[Overlaps], Columns],
+    names: Sequence[str],
     hubs: Sequence[int],
     min_keys: int,
     skip_self: bool,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Apply ``reducer`` to all the pairs of the tile that ``batches`` hold."""
+    """The columns ``names`` of ``reducer``, for all pairs of the tile that ``batches`` hold."""
     batches = list(batches)
     if batches:
         for overlaps in Tile(pa.Table.from_batches(batches), hubs).chunks(min_keys, skip_self):
-            yield pa.RecordBatch.from_pydict(reducer(overlaps))
+            yield pa.RecordBatch.from_pydict(reducer(overlaps)).select(names)

@@ -67,7 +67,12 @@ def top_neighbors(family: SetFamily, k: int = 10) -> DataFrame:
         entries,
         entries,
         partial(similarity.best_jaccard, k=k),
-        "group_id bigint, other_id bigint, n_shared bigint, jaccard double",
+        {
+            "left_id": "group_id bigint",
+            "right_id": "other_id bigint",
+            "n_shared": "n_shared bigint",
+            "jaccard": "jaccard double",
+        },
         min_keys=1,
         stand_ins=k + 1,
     )
@@ -142,7 +147,12 @@ def predict(train: DataFrame, pairs: DataFrame) -> DataFrame:
         as_entries(left, "movie_id", "user_id", "size", "asked"),
         as_entries(sized, "movie_id", "user_id", "size", "rating"),
         similarity.jaccard_votes,
-        "movie_id bigint, neighbor_id bigint, jaccard double, user_id bigint, rating double",
+        {
+            "key": "user_id bigint",
+            "left_id": "movie_id bigint",
+            "jaccard": "jaccard double",
+            "rating": "rating double",
+        },
         min_keys=2,
     )
     weighted_mean = F.sum(F.col("jaccard") * F.col("rating")) / F.sum("jaccard")

@@ -28,10 +28,14 @@ from cotaste.operators.ratings import CELL
 from cotaste.operators.skew import balanced_join
 from cotaste.workspace import materialize
 
-_VOTE_SCHEMA = (
-    "user_id bigint, neighbor_id bigint, n_shared bigint, weight double, "
-    "movie_id bigint, deviation double"
-)
+_VOTE_FIELDS = {
+    "left_id": "user_id bigint",
+    "key": "movie_id bigint",
+    "right_id": "neighbor_id bigint",
+    "n_shared": "n_shared bigint",
+    "weight": "weight double",
+    "deviation": "deviation double",
+}
 
 
 def with_questions(train: DataFrame, pairs: DataFrame, owner: str) -> DataFrame:
@@ -63,7 +67,7 @@ def neighbor_votes(
         as_entries(left, "user_id", "movie_id", "rating", "asked"),
         as_entries(train, "user_id", "movie_id", "rating"),
         reducer,
-        _VOTE_SCHEMA,
+        _VOTE_FIELDS,
         min_keys=MIN_SHARED + 1 if held_out else MIN_SHARED,
     )
 
@@ -151,7 +155,7 @@ def predict_across_folds(ratings: DataFrame, n_folds: int) -> DataFrame:
     ratings = materialize(ratings)
     entries = as_entries(ratings, "user_id", "movie_id", "rating", "fold")
     reducer = partial(similarity.fold_votes, n_folds=n_folds)
-    votes = reduce_overlaps(entries, entries, reducer, _VOTE_SCHEMA, min_keys=MIN_SHARED + 1)
+    votes = reduce_overlaps(entries, entries, reducer, _VOTE_FIELDS, min_keys=MIN_SHARED + 1)
     outside = [F.avg(F.when(F.col("fold") != fold, F.col("rating"))) for fold in range(n_folds)]
     means = ratings.groupBy("user_id").agg(F.array(*outside).alias("means"))
     mean = F.get("means", F.col("fold")).alias("mean_rating")
@@ -194,7 +198,12 @@ def recommend(
         materialize(as_entries(left, "user_id", "neighbor_id", "weight", "offset")),
         as_entries(ratings, "movie_id", "user_id", "rating"),
         partial(similarity.best_unrated, k=k, decimals=COMPARED_DECIMALS),
-        "user_id bigint, movie_id bigint, n_neighbors bigint, score double",
+        {
+            "left_id": "user_id bigint",
+            "right_id": "movie_id bigint",
+            "n_votes": "n_neighbors bigint",
+            "score": "score double",
+        },
         skip_self=False,
     )
     best = top_per_group(scored, ["user_id"], [settled(F.col("score")).desc(), "movie_id"], k)

@@ -17,12 +17,13 @@ either cost:
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from cotaste.kernels.overlaps import Columns, Overlaps, hub_column, reduce_tile
 from cotaste.operators.ordering import top_per_group
@@ -53,6 +54,7 @@ class _Load:
 
     @classmethod
     def measure(cls, left: DataFrame, right: DataFrame) -> "_Load":
+        """Count both sides' entries at each key. ``n_matched`` are the right ones that meet any."""
         spark = left.sparkSession
         tile_matches = int(spark.conf.get(TILE_MATCHES_SETTING, str(DEFAULT_TILE_MATCHES)))
         n_left, n_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
@@ -78,6 +80,7 @@ class _Load:
         return cls(keys, totals, busiest, tile_matches)
 
     def choose_hubs(self) -> list[int]:
+        """The busiest keys, down to the last one that stands out from all the quieter ones."""
         n_hubs, rest = 0, self.totals["matches"]
         for place, key in enumerate(self.busiest, 1):
             rest -= key.matches
@@ -86,6 +89,7 @@ class _Load:
         return [key.key for key in self.busiest[:n_hubs]]
 
     def without(self, hubs: Sequence[int]) -> "_Load":
+        """The load that is left once the result of ``choose_hubs`` has no rows any more."""
         removed, kept = self.busiest[: len(hubs)], self.busiest[len(hubs) :]
         totals = {name: n - sum(key[name] for key in removed) for name, n in self.totals.items()}
         keys = self.keys.where(~F.col("key").isin(hubs))
@@ -93,12 +97,14 @@ class _Load:
 
     @property
     def n_tiles(self) -> int:
+        """Enough tiles to keep each within its budget, in whole waves over the cores."""
         cores = self.keys.sparkSession.sparkContext.defaultParallelism
         waves = max(math.ceil(self.totals["matches"] / self.tile_matches / cores), 1)
         return min(waves * cores, MAX_TILES)
 
     @property
     def wide_above(self) -> int:
+        """The number of matches above which a left id would overfill its tile."""
         return self.tile_matches // 2
 
     def most_matches(self, n_keys: int) -> float:
@@ -120,7 +126,7 @@ def reduce_overlaps(
     left: DataFrame,
     right: DataFrame,
     reducer: Callable[[Overlaps], Columns],
-    schema: str,
+    fields: Mapping[str, str],
     min_keys: int = 1,
     stand_ins: int | None = None,
     skip_self: bool = True,
@@ -131,7 +137,7 @@ def reduce_overlaps(
         left, right: As given by ``as_entries``. At least one value is set in each row. Both are
             read more than once, so they should come from stored tables.
         reducer: Gets each pair once, whole, in batches; it may also get pairs with fewer keys.
-        schema: Names and types for the columns that the reducer returns, in order.
+        fields: For each column of the reducer, its name and type in the result: ``"a bigint"``.
         min_keys: The higher it is, the fewer pairs have to be sought at the hubs.
         stand_ins: For a top-k search. Among right ids that hold the same hubs, only this many,
             those with the lowest values and ids, are paired with ids that they meet at hubs alone.
@@ -155,8 +161,10 @@ def reduce_overlaps(
     else:
         blocks = _spread_wide_ids(left, hot_lefts, right, load, n_tiles, skip_self)
     tiles = blocks.repartitionById(n_tiles, "tile").select("key", "left", "right")
-    task = partial(reduce_tile, reducer=reducer, hubs=hubs, min_keys=min_keys, skip_self=skip_self)
-    return tiles.mapInArrow(task, schema)
+    task = partial(reduce_tile, reducer, list(fields), hubs, min_keys, skip_self)
+    schema = StructType.fromDDL(", ".join(fields.values()))
+    as_reduced = StructType([StructField(name, f.dataType) for name, f in zip(fields, schema)])
+    return tiles.mapInArrow(task, as_reduced).toDF(*schema.names)
 
 
 def _carry_hubs(

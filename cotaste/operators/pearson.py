@@ -19,18 +19,21 @@ from cotaste.workspace import materialize
 MIN_SHARED = 2
 EDGE = ["user_a", "user_b"]
 
+_EDGE_FIELDS = {
+    "left_id": "user_a bigint",
+    "right_id": "user_b bigint",
+    "n_shared": "n_shared bigint",
+    "weight": "weight double",
+    "left_mean": "mean_a double",
+    "right_mean": "mean_b double",
+}
+
 
 def user_correlations(ratings: DataFrame, min_shared: int = MIN_SHARED) -> DataFrame:
     """``user_a < user_b, n_shared, weight, mean_a, mean_b`` for users with enough in common."""
     entries = as_entries(materialize(ratings), "user_id", "movie_id", "rating")
-    return reduce_overlaps(
-        entries,
-        entries,
-        partial(similarity.edges, min_shared=min_shared),
-        "user_a bigint, user_b bigint, n_shared bigint, weight double, "
-        "mean_a double, mean_b double",
-        min_keys=min_shared,
-    )
+    reducer = partial(similarity.edges, min_shared=min_shared)
+    return reduce_overlaps(entries, entries, reducer, _EDGE_FIELDS, min_keys=min_shared)
 
 
 def top_neighbors(ratings: DataFrame, k: int = 20, min_shared: int = 5) -> DataFrame:
@@ -87,18 +90,12 @@ def changed_correlations(states: DataFrame) -> DataFrame:
         as_entries(flagged.where("changed > 0"), "user_id", "movie_id", "before", "after"),
         as_entries(flagged, "user_id", "movie_id", "before", "after", "changed"),
         partial(similarity.changed_edges, min_shared=MIN_SHARED),
-        "left_id bigint, right_id bigint, n_before bigint, weight_before double, "
-        "n_shared bigint, weight double, left_mean double, right_mean double",
+        {**_EDGE_FIELDS, "n_before": "n_before bigint", "weight_before": "weight_before double"},
         min_keys=MIN_SHARED,
     )
-    in_order = F.col("left_id") < F.col("right_id")
-    return found.select(
-        F.least("left_id", "right_id").alias("user_a"),
-        F.greatest("left_id", "right_id").alias("user_b"),
-        "n_shared",
-        "weight",
-        F.when(in_order, F.col("left_mean")).otherwise(F.col("right_mean")).alias("mean_a"),
-        F.when(in_order, F.col("right_mean")).otherwise(F.col("left_mean")).alias("mean_b"),
-        "n_before",
-        "weight_before",
-    )
+    in_order = F.col("user_a") < F.col("user_b")
+    return found.withColumns({
+        f"{name}_{a}": F.when(in_order, F.col(f"{name}_{a}")).otherwise(F.col(f"{name}_{b}"))
+        for name in ("user", "mean")
+        for a, b in ("ab", "ba")
+    })

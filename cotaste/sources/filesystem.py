@@ -14,12 +14,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the entries in ``folder``; none if it doesn't exist."""
-    system, location = _resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    return [entry.getPath().getName() for entry in system.listStatus(location)]
+def list_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that match a glob."""
+    system, location = _resolve(spark, pattern)
+    return [entry.getPath().getName() for entry in system.globStatus(location) or []]
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -58,7 +58,7 @@ class Output:
         A full version replaces all before it; any other adds to them.
         """
         version = self.next_version() if version is None else version
-        tried = [folder.attempt for folder in self._folders() if folder.version == version]
+        tried = [folder.attempt for folder in self._folders(f"{version:08d}-*")]
         kind = "full" if full else "delta"
         folder = f"{self.path}/{version:08d}-{max(tried, default=0) + 1}-{kind}"
         write(folder)
@@ -71,11 +71,11 @@ class Output:
             filesystem.remove(self.spark, folder)
             del self._written[folder]
 
-    def _folders(self) -> list[_Commit]:
-        names = map(_FOLDER_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
+    def _folders(self, pattern: str = "*") -> list[_Commit]:
+        listed = filesystem.list_names(self.spark, f"{self.path}/{pattern}")
         return [
             _Commit(int(name[1]), int(name[2]), name[3] == "full", f"{self.path}/{name[0]}")
-            for name in names
+            for name in map(_FOLDER_NAME.fullmatch, listed)
             if name
         ]
 
