@@ -14,7 +14,7 @@ from cotaste.operators.ordering import number_rows
 from cotaste.operators.ratings import has_ids
 from cotaste.operators.skew import HotKeys
 from cotaste.sources.tables import empty_frame
-from cotaste.workspace import materialize, run_together, stored_count
+from cotaste.workspace import already_stored, materialize, run_together, stored_count
 
 # Runs with a small test set get fewer iterations.
 SMALL_TEST_ROWS = 20_500
@@ -128,9 +128,9 @@ def grid_search(
     The best has the lowest error on ``validation``; ties go to the earlier setting.
     """
     trainer = Trainer(train)
-    known = materialize(
+    known = already_stored(
         trainer.ratings.withColumn("validates", F.lit(False))
-        .unionByName(validation.withColumn("validates", F.lit(True)))
+        .unionByName(materialize(validation).withColumn("validates", F.lit(True)))
         .withColumnRenamed("rating", "actual")
     )
     validates = F.col("validates")

@@ -38,11 +38,11 @@ def predict_with_biases(
         return rows.groupBy(key).agg((F.sum(residual) / (F.count("*") + damping)).alias("bias"))
 
     with repeated_joins(train, *CELL) as join_on:
-        movies = materialize(refit(train.withColumn("bias", F.lit(0.0)), "movie_id"))
-        users = refit(join_on["movie_id"](movies), "user_id")
-        for _ in range(sweeps - 1):
-            movies = materialize(refit(join_on["user_id"](users), "movie_id"))
+        with_user_bias = train.withColumn("bias", F.lit(0.0))
+        for _ in range(sweeps):
+            movies = materialize(refit(with_user_bias, "movie_id"))
             users = refit(join_on["movie_id"](movies), "user_id")
+            with_user_bias = join_on["user_id"](users)
         users = materialize(users)
 
     biases = {

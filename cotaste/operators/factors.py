@@ -114,13 +114,13 @@ def _normal_equations(
     upper = list(combinations_with_replacement(range(settings.rank), 2))
     weight, target, background = "1", "rating", [0.0] * len(upper)
     if settings.confidence is not None:
-        weight = f"{settings.confidence!r}D * rating"
+        weight = f"{settings.confidence}D * rating"
         target = f"(1 + {weight})"
         everyone = vectors(fixed, other).select(F.col(f"{other}_factors").alias("v"))
         background = everyone.selectExpr(*(f"sum(v[{i}] * v[{j}])" for i, j in upper)).first()
-    ridge = f" + {settings.regularization!r}D * count(*)"
+    ridge = f" + {settings.regularization}D * count(*)"
     matrix = [
-        f"{base!r}D + sum({weight} * v[{i}] * v[{j}]){ridge if i == j else ''}"
+        f"{base}D + sum({weight} * v[{i}] * v[{j}]){ridge if i == j else ''}"
         for (i, j), base in zip(upper, background)
     ]
     targets = [f"sum({target} * v[{i}])" for i in range(settings.rank)]

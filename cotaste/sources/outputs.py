@@ -7,7 +7,7 @@ takes the place of the earlier one. Each output must have a single writer.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,16 +39,16 @@ class Output:
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any version is committed, or any below the version ``before``."""
-        return bool(self._live_commits(before))
+        return next(self._newest_first(before), None) is not None
 
     def next_version(self) -> int:
         """The number after the latest committed version; 0 for a new output."""
-        commits = self._live_commits()
-        return commits[-1].version + 1 if commits else 0
+        return next((commit.version + 1 for commit in self._newest_first()), 0)
 
     def current_folder(self) -> str:
         """The folder of the latest committed version."""
-        return self._required_commits()[-1].path
+        self._require()
+        return next(self._newest_first()).path
 
     def commit(
         self, write: Callable[[str], None], version: int | None = None, full: bool = True
@@ -79,24 +79,24 @@ class Output:
             if name
         ]
 
-    def _live_commits(self, before: int | None = None) -> list[_Commit]:
-        """The latest full version and the deltas after it, oldest first."""
-        live = []
+    def _newest_first(self, before: int | None = None) -> Iterator[_Commit]:
+        """The last committed attempt at each version, back to the latest full version."""
         for folder in sorted(self._folders(), reverse=True):
             if before is not None and folder.version >= before:
                 continue
             if filesystem.exists(self.spark, f"{folder.path}/{_MARKER}"):
-                live.append(folder)
-                before = folder.version
+                yield folder
                 if folder.is_full:
-                    break
-        return live[::-1]
+                    return
+                before = folder.version
 
-    def _required_commits(self, before: int | None = None) -> list[_Commit]:
-        commits = self._live_commits(before)
-        if not commits:
+    def _live_commits(self, before: int | None = None) -> list[_Commit]:
+        """The latest full version and the deltas after it, oldest first."""
+        return list(self._newest_first(before))[::-1]
+
+    def _require(self, before: int | None = None) -> None:
+        if not self.exists(before):
             raise FileNotFoundError(f"Nothing has been committed to {self.path}")
-        return commits
 
 
 class Table(Output):
@@ -114,7 +114,8 @@ class Table(Output):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows: now, or as they were before the given version."""
-        folders = [commit.path for commit in self._required_commits(before)]
+        self._require(before)
+        folders = [commit.path for commit in self._live_commits(before)]
         return already_stored(self.spark.read.parquet(*folders))
 
 

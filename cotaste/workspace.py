@@ -69,7 +69,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def already_stored(rows: DataFrame) -> DataFrame:
-    """Declare that ``rows`` is a plain read of fixed files, which ``materialize`` needn't copy."""
+    """Declare that ``rows`` is a cheap read of fixed files, which ``materialize`` needn't copy."""
     _stored.setdefault(rows, None)
     return rows
 

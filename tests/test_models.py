@@ -196,6 +196,13 @@ def test_the_model_beats_a_constant_on_held_out_ratings(spark, sample_dir, sampl
     assert row.train_rmse < row.rmse < row.constant_rmse and row.n_0 > 0.75 * row.n
 
 
+def test_plain_predictions_cover_exactly_the_known_pairs(spark, odd_dir):
+    users, movies, _ = map(set, zip(*tuples(load_split(spark, odd_dir)[0])))
+    known = {(u, m) for u, m in tuples(load_pairs(spark, odd_dir)) if u in users and m in movies}
+    predicted = keyed(models.als_predict(spark, odd_dir), 2)
+    assert predicted.keys() == known and np.isfinite(list(predicted.values())).all()
+
+
 def test_comparison_and_blend_use_the_same_pairs(spark, sample_dir, sample_split):
     held = warm(sample_split)
     from_neighbors = keyed(neighbors.user_cf_predict(spark, sample_dir), 2)
