@@ -208,16 +208,13 @@ class SetFamily:
             F.col("size").alias("n_union"),
             F.lit(1.0).alias("jaccard"),
         )
-        pairs = self.describe(leader_pairs.unionByName(within), "group_size").withColumnsRenamed(
+        pairs = leader_pairs.unionByName(within).withColumnsRenamed(
             {"set_a": "group_a", "set_b": "group_b"}
         )
-        slice_no = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("group_size") / _COPIES_PER_SLICE))
-        copies = self.sets.select("group_id", "set_id", slice_no.alias("slice"))
+        copies = self.sets.select("group_id", "set_id")
+        large = HotKeys.from_counts(self.leaders, "group_id", "group_size", _COPIES_PER_SLICE)
         for side in "ab":
-            keys = [f"group_{side}", f"slice_{side}"]
-            last_slice = F.ceil(F.col(f"group_size_{side}") / _COPIES_PER_SLICE) - 1
-            sliced = pairs.withColumn(keys[1], F.explode(F.sequence(F.lit(0), last_slice)))
-            pairs = spread(sliced, *keys).join(on_side(copies, side), keys, "left")
+            pairs = large.multiplying_join(on_side(copies, side), pairs, f"group_{side}")
         once = (F.col("group_a") != F.col("group_b")) | (F.col("set_a") < F.col("set_b"))
         return pairs.where(once).select(
             F.least(*PAIR).alias("set_a"),

@@ -63,9 +63,11 @@ class HotKeys:
         return cls.from_counts(rows.groupBy(key).count(), key, "count")
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, key: str, count: str) -> "HotKeys":
+    def from_counts(
+        cls, counts: DataFrame, key: str, count: str, rows_per_slice: int | None = None
+    ) -> "HotKeys":
         """Pick the hot keys from a table that already has a row count for each key."""
-        limit = hot_rows(counts.sparkSession)
+        limit = rows_per_slice or hot_rows(counts.sparkSession)
         named = counts.where(F.col(key).isNotNull()).select(key, count)
         largest = dict(named.orderBy(F.desc(count), key).limit(MAX_HOT_KEYS).collect())
         hot = {value: n for value, n in largest.items() if n > limit}
@@ -114,6 +116,14 @@ class HotKeys:
         keys = [*self._join_keys(key), *also_on]
         return self._sliced(rows, key).join(self._copied(other, key), keys, how).drop("_slice")
 
+    def multiplying_join(self, rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+        """An inner ``join`` in which hot keys have many rows on both sides, ``spread`` if so."""
+        if not self:
+            return rows.join(other, key)
+        keys = self._join_keys(key)
+        sliced, copied = self._sliced(rows, key), self._copied(other, key)
+        return spread(sliced, *keys).join(spread(copied, *keys), keys).drop("_slice")
+
     def _join_keys(self, key: str) -> list[str]:
         return [key, "_slice"] if self else [key]
 
