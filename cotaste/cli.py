@@ -65,15 +65,21 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     print(Output(spark, f"{args.output}/predictions").current_folder())
 
 
-def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    report = REPORTS[args.name]
+def run_report(
+    spark: SparkSession, report: Callable[..., DataFrame], tables: str, output: str, n_shown: int
+) -> None:
+    """Store a report under ``output``, and print its first rows and its folder."""
     stores_more = "output_dir" in inspect.signature(report).parameters
-    rows = report(spark, args.tables, **({"output_dir": args.output} if stores_more else {}))
-    table = Table(spark, f"{args.output}/reports/{args.name}")
-    table.replace(rows).show(args.show)
+    rows = report(spark, tables, **({"output_dir": output} if stores_more else {}))
+    table = Table(spark, f"{output}/reports/{report.__name__}")
+    table.replace(rows).show(n_shown)
     print(table.current_folder())
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    run_report(spark, REPORTS[args.name], args.tables, args.output, args.show)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job, table = STREAMS[args.name]
     options = {}
@@ -85,7 +91,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job(spark, args.output, **options).start(stream, args.every).awaitTermination()
 
 
-def _catalog(entries: dict[str, Callable]) -> str:
+def catalog(entries: dict[str, Callable]) -> str:
+    """A list of names for a help text, each with the first line of its docstring."""
     summaries = {name: inspect.getdoc(entry).splitlines()[0] for name, entry in entries.items()}
     return "\n".join(f"  {name}\n      {summary}" for name, summary in summaries.items())
 
@@ -133,13 +140,13 @@ def build_parser() -> argparse.ArgumentParser:
         predict.set_defaults(job=job)
         add_file_arguments(predict, with_tests=True)
 
-    report = command("report", "run a report over Parquet tables", _report, _catalog(REPORTS))
+    report = command("report", "run a report over Parquet tables", _report, catalog(REPORTS))
     report.add_argument("name", choices=REPORTS, metavar="name", help="one of those below")
     report.add_argument("tables", help="folder that holds ratings.parquet and the other tables")
     report.add_argument("output", help="folder for the results")
     report.add_argument("--show", type=int, default=20, help="number of rows to print")
 
-    streams = _catalog({name: job for name, (job, _) in STREAMS.items()})
+    streams = catalog({name: job for name, (job, _) in STREAMS.items()})
     stream = command("stream", "keep tables current from arriving files", _stream, streams)
     stream.add_argument("name", choices=STREAMS, metavar="name", help="one of those below")
     stream.add_argument("folder", help="folder in which new files land")

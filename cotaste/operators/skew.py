@@ -18,6 +18,8 @@ DEFAULT_HOT_ROWS = 500_000
 MAX_HOT_KEYS = 256
 MAX_SLICES = 65_536
 
+SLICE = "_slice"
+
 JoinTo = Callable[[DataFrame], DataFrame]
 
 
@@ -99,6 +101,14 @@ class HotKeys:
         """Generator: one row for each slice of ``key``."""
         return F.explode(F.sequence(F.lit(0), self.n_slices(key) - 1))
 
+    def sliced(self, rows: DataFrame, key: str, *by: str) -> DataFrame:
+        """Add the ``SLICE`` of its key that each row falls in, by the hash of its ``by`` columns."""
+        return rows.withColumn(SLICE, self.slice_of(F.col(key), *by) if self else F.lit(0))
+
+    def copied(self, rows: DataFrame, key: str) -> DataFrame:
+        """Each row once for every ``SLICE`` of its key."""
+        return rows.withColumn(SLICE, self.every_slice(F.col(key)) if self else F.lit(0))
+
     def join(
         self,
         rows: DataFrame,

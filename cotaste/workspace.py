@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 import weakref
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -68,6 +68,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         filesystem.remove(spark, folder)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings within the block, and restore the earlier ones after it."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def already_stored(rows: DataFrame) -> DataFrame:
     """Declare that ``rows`` is a cheap read of fixed files, which ``materialize`` needn't copy."""
     _stored.setdefault(rows, None)
