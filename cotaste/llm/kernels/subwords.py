@@ -69,6 +69,7 @@ def examples(chunk: pa.RecordBatch, n_buckets: int) -> dict:
         "doc_id": chunk["doc_id"].take(text),
         "lang": chunk["lang"].take(text),
         "n_words": n_words,
+        "is_excerpt": np.arange(len(limits)) >= len(chunk),
         "buckets": to_lists(buckets, bounds),
         "shares": to_lists(shares.astype(np.float32), bounds),
     }
@@ -94,23 +95,24 @@ class Calibration(NamedTuple):
         return _softmax(logits * (self.scale * trust)[:, None])
 
     @classmethod
-    def fit(
-        cls, logits: np.ndarray, n_words: np.ndarray, labels: np.ndarray, precision: float
-    ) -> "Calibration":
-        """The likeliest scaling, and the lowest threshold from 0.5 that reaches ``precision``."""
-        if not len(labels):
-            return cls()
+    def fit(cls, logits: np.ndarray, n_words: np.ndarray, labels: np.ndarray) -> "Calibration":
+        """The scaling under which the labels are likeliest."""
 
         def loss(candidate: "Calibration") -> float:
             of_truth = candidate.probabilities(logits, n_words)[np.arange(len(labels)), labels]
             return -np.log(of_truth + 1e-4).sum()
 
-        best = min((cls(float(s), half) for s in _SCALES for half in _HALF_LENGTHS), key=loss)
-        confidence = best.probabilities(logits, n_words).max(axis=1)
+        return min((cls(float(s), half) for s in _SCALES for half in _HALF_LENGTHS), key=loss)
+
+    def rejecting(
+        self, logits: np.ndarray, n_words: np.ndarray, labels: np.ndarray, precision: float
+    ) -> "Calibration":
+        """The same with the lowest threshold, from 0.5, at which the accepted reach ``precision``."""
+        confidence = self.probabilities(logits, n_words).max(axis=1)
         order = np.argsort(-confidence, kind="stable")
         n_right = np.cumsum(logits.argmax(axis=1)[order] == labels[order])
         acceptable = confidence[order][n_right >= precision * np.arange(1, len(order) + 1)]
-        return best._replace(threshold=max(float(acceptable.min(initial=1.0)), 0.5))
+        return self._replace(threshold=max(float(acceptable.min(initial=1.0)), 0.5))
 
 
 class LanguageModel(NamedTuple):
@@ -154,12 +156,14 @@ class LanguageModel(NamedTuple):
             embeddings[present] = vectors - share[:, None] * (weights @ error * rate)
             weights -= average[:, None] * (error * rate)
 
-        logits = [
-            features[example][1] @ embeddings[features[example][0]] @ weights
-            for example in np.flatnonzero(calibrates)
-        ]
-        n_words = rows["n_words"].to_numpy()[calibrates]
-        calibration = Calibration.fit(np.array(logits), n_words, labels[calibrates], precision)
+        calibration = Calibration()
+        if calibrates.any():
+            logits = np.array([share @ embeddings[present] for present, share in features]) @ weights
+            evidence = (logits, rows["n_words"].to_numpy(), labels)
+            # An excerpt may be a quotation in another language, so it doesn't set the threshold.
+            whole = calibrates & ~rows["is_excerpt"].to_numpy()
+            calibration = Calibration.fit(*(each[calibrates] for each in evidence))
+            calibration = calibration.rejecting(*(each[whole] for each in evidence), precision)
         return cls(languages.tolist(), embeddings, weights, calibration)
 
     def predict(self, texts: pa.Array) -> dict:

@@ -18,7 +18,10 @@ from cotaste.llm.corpus import balanced_sample, map_chunks, sampled_texts, texts
 from cotaste.llm.kernels.subwords import LanguageModel, examples
 
 _CALIBRATE_ONE_IN = 5
-_EXAMPLES = "doc_id bigint, lang string, n_words bigint, buckets array<int>, shares array<float>"
+_EXAMPLES = (
+    "doc_id bigint, lang string, n_words bigint, is_excerpt boolean, "
+    "buckets array<int>, shares array<float>"
+)
 
 
 @dataclass(frozen=True)
@@ -36,8 +39,8 @@ class LanguageSettings:
     n_buckets: int = 1 << 17
     width: int = 16
     epochs: int = 5
-    learning_rate: float = 1.0
-    precision: float = 0.99
+    learning_rate: float = 0.3
+    precision: float = 0.97
 
 
 def train_identifier(

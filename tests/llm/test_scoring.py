@@ -74,7 +74,8 @@ def test_calibration_tames_overconfident_logits():
     random = np.random.default_rng(0)
     honest, n_words = random.normal(0, 2, (5000, 2)), np.full(5000, 100)
     labels = (honest + random.gumbel(size=honest.shape)).argmax(axis=1)
-    calibration = Calibration.fit(honest * 4, n_words, labels, precision=0.95)
+    calibration = Calibration.fit(honest * 4, n_words, labels)
+    calibration = calibration.rejecting(honest * 4, n_words, labels, precision=0.95)
     confidence = calibration.probabilities(honest * 4, n_words).max(axis=1)
     right = honest.argmax(axis=1) == labels
     assert confidence.mean() == pytest.approx(right.mean(), abs=0.02)
