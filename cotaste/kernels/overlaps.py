@@ -1,6 +1,7 @@
 """Grouping the matches within one tile of a sparse product by pair of ids."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,9 @@ import pyarrow as pa
 # Matches handled at a time: few enough for the arrays to stay in the processor's cache.
 CHUNK_MATCHES = 1 << 15
 
+# Which left and right ids make a pair: any two, two that differ, or a lower and a higher one.
+ANY, DIFFERENT, ASCENDING = "any", "different", "ascending"
+
 Columns = dict[str, np.ndarray]
 
 
@@ -27,7 +31,7 @@ def _sort(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     Where the positions fit into the low bits, a plain sort does this at twice an argsort's speed.
     """
     bits = len(codes).bit_length()
-    if int(codes.max()).bit_length() + bits > 63:
+    if int(codes.max(initial=0)).bit_length() + bits > 63:
         order = np.argsort(codes)
         return codes[order], order
     packed = np.sort(codes << bits | np.arange(len(codes)))
@@ -113,44 +117,54 @@ class Tile:
         self.key = rows["key"].to_numpy()[row]
         self._first_match, self._n_matches = self.right.starts[row], self.right.lengths[row]
 
-    def chunks(self, min_keys: int, skip_self: bool) -> Iterator[Overlaps]:
+    def chunks(self, min_keys: int, pairing: str) -> Iterator[Overlaps]:
         """All pairs with at least ``min_keys`` slots, a few left ids at a time."""
         entries = np.argsort(self.left.number)
         first_of_id = np.flatnonzero(np.diff(self.left.number[entries], prepend=-1))
         matches_so_far = np.cumsum(self._n_matches[entries])[first_of_id]
         cuts = first_of_id[np.flatnonzero(np.diff(matches_so_far // CHUNK_MATCHES)) + 1]
         for chunk in np.split(entries, cuts):
-            overlaps = self._group(chunk, min_keys, skip_self)
+            overlaps = self._group(chunk, min_keys, pairing)
             if len(overlaps):
                 yield overlaps
 
-    def _group(self, entries: np.ndarray, min_keys: int, skip_self: bool) -> Overlaps:
+    def _group(self, entries: np.ndarray, min_keys: int, pairing: str) -> Overlaps:
         n_matches = self._n_matches[entries]
         lefts = np.repeat(entries, n_matches)
         rights = ranges(self._first_match[entries], n_matches)
         codes = np.repeat(self.left.number[entries] * self.right.n_ids, n_matches)
         codes += self.right.number[rights]
-        codes, order = _sort(codes - codes.min())
-        starts = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
+        codes -= codes.min()
+        if pairing == ASCENDING:
+            rising = np.flatnonzero(self.left.ids[lefts] < self.right.ids[rights])
+            lefts, rights, codes = lefts[rising], rights[rising], codes[rising]
+        codes, order = _sort(codes)
+        starts = np.flatnonzero(np.diff(codes, prepend=-1))
         lengths = np.diff(starts, append=len(codes))
         kept = np.flatnonzero(lengths >= min_keys - len(self.hubs))
-        if skip_self:
+        if pairing == DIFFERENT:
             leads = order[starts[kept]]
             kept = kept[self.left.ids[lefts[leads]] != self.right.ids[rights[leads]]]
         matches = order[ranges(starts[kept], lengths[kept])]
         return Overlaps(self, lefts[matches], rights[matches], lengths[kept])
 
 
-def reduce_tile(
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever their ``tile`` changes."""
+    for batch in batches:
+        cuts = np.flatnonzero(np.diff(batch["tile"].to_numpy(), prepend=-1, append=-1))
+        yield from (batch[start:stop] for start, stop in pairwise(cuts))
+
+
+def reduce_tiles(
     reducer: Callable[[Overlaps], Columns],
     names: Sequence[str],
     hubs: Sequence[int],
     min_keys: int,
-    skip_self: bool,
+    pairing: str,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """The columns ``names`` of ``reducer``, for all pairs of the tile that ``batches`` hold."""
-    batches = list(batches)
-    if batches:
-        for overlaps in Tile(pa.Table.from_batches(batches), hubs).chunks(min_keys, skip_self):
+    """The columns ``names`` of ``reducer``, for tiles that come, and are held, one at a time."""
+    for _, pieces in groupby(_pieces(batches), lambda piece: piece["tile"][0]):
+        for overlaps in Tile(pa.Table.from_batches(pieces), hubs).chunks(min_keys, pairing):
             yield pa.RecordBatch.from_pydict(reducer(overlaps)).select(names)

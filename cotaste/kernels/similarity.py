@@ -9,9 +9,6 @@ from cotaste.kernels.overlaps import Columns, Overlaps
 # Sums of half-star ratings are exact. For other values, a smaller weight is rounding noise.
 _NOISE = 1e-12
 
-# An odd multiplier, 2**64 over the golden ratio, that scatters ids evenly over 64 bits.
-_SCATTER = np.uint64(0x9E3779B97F4A7C15)
-
 
 class Correlation(NamedTuple):
     """Per pair: the shared ratings' number, Pearson correlation and two means."""
@@ -46,8 +43,7 @@ def _rows(pairs: Overlaps, chosen: np.ndarray, **columns: np.ndarray) -> Columns
 
 
 def edges(pairs: Overlaps, min_shared: int) -> Columns:
-    """The correlation of each pair with enough shared ratings, lower id first."""
-    pairs = pairs.where(pairs.left_id < pairs.right_id)
+    """The correlation of each pair with enough shared ratings."""
     found = correlate(pairs, pairs.left("rating"), pairs.right("rating"))
     return _rows(pairs, np.flatnonzero(found.n_shared >= min_shared), **found._asdict())
 
@@ -75,25 +71,10 @@ def votes(pairs: Overlaps) -> Columns:
     return _votes(pairs, pairs.left("rating"), pairs.right("rating"), pairs.left("asked") > 0)
 
 
-def _sampled(pairs: Overlaps, slots: np.ndarray, max_raters: int) -> np.ndarray:
-    """Thin answering ``slots`` to about ``max_raters`` per request, by a hash of the rater."""
-    _, user = np.unique(pairs.left_id[pairs.pair[slots]], return_inverse=True)
-    _, key = np.unique(pairs.key()[slots], return_inverse=True)
-    _, request, n = np.unique(user * len(slots) + key, return_inverse=True, return_counts=True)
-    draw = pairs.right_id[pairs.pair[slots]].astype(np.uint64) * _SCATTER
-    draw = (draw ^ (draw >> np.uint64(32))) * _SCATTER
-    return draw / 2.0**64 * n[request] <= max_raters
-
-
-def sampled_votes(pairs: Overlaps, max_raters: int) -> Columns:
-    """Like ``votes``, but correlating only about ``max_raters`` raters for each request."""
-    slots = np.flatnonzero(_answering(pairs))
-    drawn = _sampled(pairs, slots, max_raters)
-    needed = pairs.count(slots[drawn]) > 0
-    drawn = drawn[needed[pairs.pair[slots]]]
-    pairs = pairs.where(needed)
-    asked = _answering(pairs)
-    asked[np.flatnonzero(asked)] = drawn
+def drawn_votes(pairs: Overlaps) -> Columns:
+    """Like ``votes``, but a right id votes only at the keys for which it was ``drawn``."""
+    pairs = pairs.where(pairs.count(pairs.left("asked") * pairs.right("drawn") > 0) > 0)
+    asked = pairs.left("asked") * pairs.right("drawn") > 0
     return _votes(pairs, pairs.left("rating"), pairs.right("rating"), asked)
 
 

@@ -15,7 +15,7 @@ from cotaste.operators.overlap import as_entries, reduce_overlaps
 from cotaste.operators.ratings import CELL
 from cotaste.operators.sets import DEFAULT_THRESHOLD, PAIR, SetFamily, memberships
 from cotaste.operators.skew import HotKeys, balanced_join
-from cotaste.workspace import materialize
+from cotaste.workspace import already_stored, materialize
 
 MOVIE_PAIR = ["movie_a", "movie_b"]
 
@@ -31,9 +31,9 @@ def as_movie_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
-    """``set_id, other_id, jaccard``, twice for each pair."""
+    """Stored rows of ``set_id, other_id, jaccard``, two for each pair."""
     ways = F.stack(F.lit(2), "set_a", "set_b", "set_b", "set_a")
-    return pairs.select(ways.alias("set_id", "other_id"), "jaccard")
+    return already_stored(materialize(pairs).select(ways.alias("set_id", "other_id"), "jaccard"))
 
 
 def _first_of_groups(family: SetFamily, k: int, name: str) -> DataFrame:
@@ -77,10 +77,10 @@ def top_neighbors(family: SetFamily, k: int = 10) -> DataFrame:
         stand_ins=k + 1,
     )
     with_copies = family.leaders.where("group_size > 1")
-    groups = nearest.union(with_copies.select("set_id", "set_id", "size", F.lit(1.0)))
+    groups = materialize(nearest.union(with_copies.select("set_id", "set_id", "size", F.lit(1.0))))
     order = [F.desc("jaccard"), "neighbor_id"]
     # One more than k, since each movie later drops itself from its group's list.
-    movies = groups.join(_first_of_groups(family, k + 1, "neighbor_id"), "other_id")
+    movies = balanced_join(groups, _first_of_groups(family, k + 1, "neighbor_id"), "other_id")
     lists = top_per_group(movies, ["group_id"], order, k + 1).drop("place")
     others = _for_each_movie(family, lists).where("movie_id != neighbor_id")
     return top_per_group(others, ["movie_id"], order, k).select(
@@ -93,7 +93,7 @@ def clusters(family: SetFamily, threshold: float = DEFAULT_THRESHOLD) -> DataFra
     links = materialize(family.similar_groups(threshold))
     components = connected_components(links.select(PAIR)).withColumnRenamed("node", "set_id")
     other_sizes = family.leaders.select(F.col("set_id").alias("other_id"), "group_size")
-    outside = _both_ways(links).join(other_sizes, "other_id").groupBy("set_id").agg(
+    outside = balanced_join(_both_ways(links), other_sizes, "other_id").groupBy("set_id").agg(
         F.sum("group_size").alias("n_outside")
     )
     groups = materialize(
@@ -116,7 +116,7 @@ def recommend(family: SetFamily, k: int = 10, threshold: float = DEFAULT_THRESHO
     movie. A user has seen all or none of a group of equal audiences, so groups are scored whole.
     """
     links = _both_ways(family.similar_groups(threshold))
-    links = links.join(family.leaders.select("set_id", "group_size"), "set_id")
+    links = balanced_join(links, family.leaders.select("set_id", "group_size"), "set_id")
     reached = family.hot_sets.join(family.members, links, "set_id")
     scored = reached.groupBy("member", "other_id").agg(
         F.sum(F.col("jaccard") * F.col("group_size")).alias("score"),
@@ -154,6 +154,7 @@ def predict(train: DataFrame, pairs: DataFrame) -> DataFrame:
             "rating": "rating double",
         },
         min_keys=2,
+        marks=["asked"],
     )
     weighted_mean = F.sum(F.col("jaccard") * F.col("rating")) / F.sum("jaccard")
     # Rounding alone could take the mean of equal ratings past them.

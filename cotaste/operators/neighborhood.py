@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from cotaste.functions.numeric import COMPARED_DECIMALS, settled
 from cotaste.kernels import similarity
+from cotaste.kernels.overlaps import ANY
 from cotaste.operators.matrix import with_mean
 from cotaste.operators.ordering import top_per_group
 from cotaste.operators.overlap import as_entries, reduce_overlaps
 from cotaste.operators.pearson import MIN_SHARED, top_neighbors
 from cotaste.operators.ratings import CELL
-from cotaste.operators.skew import balanced_join
+from cotaste.operators.skew import HotKeys, balanced_join
 from cotaste.workspace import materialize
 
 _VOTE_FIELDS = {
@@ -45,6 +46,25 @@ def with_questions(train: DataFrame, pairs: DataFrame, owner: str) -> DataFrame:
     return materialize(asking.unionByName(asked, allowMissingColumns=True))
 
 
+def draw_voters(train: DataFrame, pairs: DataFrame, max_raters: int) -> DataFrame:
+    """The stored ratings of the users who may vote on a movie of ``pairs``, marked where ``drawn``.
+
+    All raters of a movie may, up to ``max_raters``. Of more, about that many are drawn, in
+    proportion to how many further movies they could share with someone. A user has the same luck
+    at every movie, so much-rated movies draw much the same users, and the others drop out whole.
+    """
+    reach = train.groupBy("user_id").agg((F.count("*") - 1).alias("reach"))
+    asked = balanced_join(train, pairs.select("movie_id").distinct(), "movie_id", "left_semi")
+    raters = materialize(HotKeys.find(train, "user_id").join(asked, reach, "user_id"))
+    totals = raters.groupBy("movie_id").agg(F.count("*").alias("n"), F.sum("reach").alias("total"))
+    luck = F.xxhash64("user_id") / 2.0**64 + 0.5
+    is_drawn = (F.col("n") <= max_raters) | (luck * F.col("total") < F.col("reach") * max_raters)
+    drawn = balanced_join(raters, totals, "movie_id").where(is_drawn)
+    drawn = materialize(drawn.select(*CELL, F.lit(1.0).alias("drawn")))
+    theirs = balanced_join(train, drawn.select("user_id").distinct(), "user_id", "left_semi")
+    return materialize(theirs.join(drawn, CELL, "left"))
+
+
 def neighbor_votes(
     train: DataFrame, pairs: DataFrame, held_out: bool = False, max_raters: int | None = None
 ) -> DataFrame:
@@ -53,22 +73,23 @@ def neighbor_votes(
     Args:
         held_out: Promises that no pair is in ``train``. A voter then has the pair's movie and
             two others in common with the user, which lets the search skip more.
-        max_raters: Correlate only about this many raters per pair, drawn by a hash of their id.
-            By default all raters count.
+        max_raters: Let only the raters of ``draw_voters`` vote. By default all raters do.
 
     Returns ``user_id, movie_id, neighbor_id, n_shared, weight, deviation``.
     """
     train = materialize(train)
     left = with_questions(train, pairs, "user_id")
-    reducer = similarity.votes
+    voters, marks, reducer = train, [], similarity.votes
     if max_raters is not None:
-        reducer = partial(similarity.sampled_votes, max_raters=max_raters)
+        voters, marks = draw_voters(train, pairs, max_raters), ["drawn"]
+        reducer = similarity.drawn_votes
     return reduce_overlaps(
         as_entries(left, "user_id", "movie_id", "rating", "asked"),
-        as_entries(train, "user_id", "movie_id", "rating"),
+        as_entries(voters, "user_id", "movie_id", "rating", *marks),
         reducer,
         _VOTE_FIELDS,
         min_keys=MIN_SHARED + 1 if held_out else MIN_SHARED,
+        marks=["asked", *marks],
     )
 
 
@@ -204,7 +225,7 @@ def recommend(
             "n_votes": "n_neighbors bigint",
             "score": "score double",
         },
-        skip_self=False,
+        pairing=ANY,
     )
     best = top_per_group(scored, ["user_id"], [settled(F.col("score")).desc(), "movie_id"], k)
     return best.select("user_id", "place", "movie_id", "n_neighbors", "score")

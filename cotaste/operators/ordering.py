@@ -1,38 +1,47 @@
 """Numbering and ranking that never put a whole table, or a whole hot group, in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cotaste.operators.skew import HotKeys
+from cotaste.operators.skew import N_SLICES, HotKeys
 from cotaste.workspace import materialize
 
 SortKeys = Sequence[Column | str]
 
+# An increasing id has the partition above this many bits, and the row's place there within them.
+_PLACE_BITS = 33
 
-def number_runs(rows: DataFrame, run: Sequence[str], name: str, start: int = 0) -> DataFrame:
-    """Number rows that already lie in order, without shuffling them.
 
-    The rows of each ``run`` value must be consecutive within one partition. Runs are numbered in
-    the order of those values. One count per run is all that leaves the executors.
+def _in_ranges(rows: DataFrame, order: SortKeys, weight: Column) -> DataFrame:
+    """Sort ``rows``, and add each one's ``_range``, ``_place`` in it and the weight ``_before`` it.
+
+    One total per shuffle partition is all that leaves the executors.
     """
-    slotted = materialize(rows.withColumn("_slot", F.monotonically_increasing_id()))
-    runs = slotted.groupBy(*run).agg(F.min("_slot").alias("first"), F.count("*").alias("length"))
-    runs = runs.toArrow().sort_by([(column, "ascending") for column in run])
-    length, first = runs["length"].to_numpy(), runs["first"].to_numpy()
-    shift = pa.array(start + np.cumsum(length) - length - first, pa.int64())
-    shifts = rows.sparkSession.createDataFrame(runs.select(run).append_column("_shift", shift))
-    number = (F.col("_slot") + F.col("_shift")).alias(name)
-    return slotted.join(shifts, list(run)).select(*rows.columns, number)
+    stored = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    ranged = stored.withColumns({
+        "_range": F.shiftright("_id", _PLACE_BITS).cast("int"),
+        "_place": F.col("_id") % 2**_PLACE_BITS,
+    })
+    totals = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect())
+    before = accumulate((totals.get(n, 0) for n in range(max(totals, default=0))), initial=0)
+    by_range = F.from_json(F.lit(str(list(before))), "array<bigint>")
+    return ranged.withColumn("_before", by_range[F.col("_range")])
 
 
 def number_rows(rows: DataFrame, order: SortKeys, name: str, start: int = 0) -> DataFrame:
     """Add each row's position in ``order``, which must have no ties, by a distributed sort."""
-    ranged = rows.orderBy(*order).withColumn("_range", F.spark_partition_id())
-    return number_runs(ranged, ["_range"], name, start).drop("_range")
+    position = F.col("_before") + F.col("_place") + start
+    return _in_ranges(rows, order, F.lit(1)).select(*rows.columns, position.alias(name))
+
+
+def total_before(rows: DataFrame, order: SortKeys, count: str, name: str) -> DataFrame:
+    """Add the sum of ``count`` over all earlier rows in ``order``, which must have no ties."""
+    so_far = F.sum(count).over(Window.partitionBy("_range").orderBy("_place"))
+    total = F.col("_before") + so_far - F.col(count)
+    return _in_ranges(rows, order, F.col(count)).select(*rows.columns, total.alias(name))
 
 
 def number_within(rows: DataFrame, group: str, order: SortKeys) -> DataFrame:
@@ -42,20 +51,20 @@ def number_within(rows: DataFrame, group: str, order: SortKeys) -> DataFrame:
     """
     rows = materialize(rows)
     hot = HotKeys.find(rows, group)
+    marked, is_hot = hot.marked(rows, group), F.col(N_SLICES) > 1
     window = Window.partitionBy(group).orderBy(*order)
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = rows.where(~hot.contains(F.col(group))).withColumns({
+    numbered = marked.where(~is_hot).drop(N_SLICES).withColumns({
         "position": F.row_number().over(window).cast("bigint") - 1,
         "group_size": F.count("*").over(whole),
     })
     if not hot:
         return numbered
-    overall = number_rows(rows.where(hot.contains(F.col(group))), [group, *order], "position")
+    overall = number_rows(marked.where(is_hot).drop(N_SLICES), [group, *order], "position")
     extents = overall.groupBy(group).agg(
         F.min("position").alias("_first"), F.count("*").alias("group_size")
     )
-    # One row per hot key, of which there are at most MAX_HOT_KEYS.
-    within = overall.join(F.broadcast(extents), group)
+    within = hot.join(overall, materialize(extents), group)
     within = within.withColumn("position", F.col("position") - F.col("_first")).drop("_first")
     return numbered.unionByName(within)
 

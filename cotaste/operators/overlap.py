@@ -25,18 +25,20 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from cotaste.kernels.overlaps import Columns, Overlaps, hub_column, reduce_tile
+from cotaste.kernels.overlaps import ANY, DIFFERENT, Columns, Overlaps, hub_column, reduce_tiles
 from cotaste.operators.ordering import top_per_group
-from cotaste.operators.skew import HotKeys
+from cotaste.operators.skew import SLICE, HotKeys
 from cotaste.workspace import materialize
 
 TILE_MATCHES_SETTING = "spark.cotaste.tileMatches"
 DEFAULT_TILE_MATCHES = 8_000_000
 
-MAX_HUBS = 16
-MAX_TILES = 1_000_000
+MAX_HUBS = 64
 PAGE_ENTRIES = 8192
 
+# With more tiles than this, each task works through several in turn.
+MAX_TASKS = 100_000
+
 # A hub widens every row, so a key becomes one only if its matches are at least this share of
 # those of all quieter keys, and of one tile.
 _HUB_SHARE_OF_REST = 0.25
@@ -100,7 +102,7 @@ class _Load:
         """Enough tiles to keep each within its budget, in whole waves over the cores."""
         cores = self.keys.sparkSession.sparkContext.defaultParallelism
         waves = max(math.ceil(self.totals["matches"] / self.tile_matches / cores), 1)
-        return min(waves * cores, MAX_TILES)
+        return waves * cores
 
     @property
     def wide_above(self) -> int:
@@ -129,7 +131,8 @@ def reduce_overlaps(
     fields: Mapping[str, str],
     min_keys: int = 1,
     stand_ins: int | None = None,
-    skip_self: bool = True,
+    marks: Sequence[str] = (),
+    pairing: str = DIFFERENT,
 ) -> DataFrame:
     """Apply ``reducer`` to each pair of a left and a right id with ``min_keys`` keys in common.
 
@@ -141,15 +144,17 @@ def reduce_overlaps(
         min_keys: The higher it is, the fewer pairs have to be sought at the hubs.
         stand_ins: For a top-k search. Among right ids that hold the same hubs, only this many,
             those with the lowest values and ids, are paired with ids that they meet at hubs alone.
-        skip_self: Whether both sides' ids name the same things, so equal ids aren't a pair.
+        marks: Values of either side. A pair is needed only if it meets at a key where all these
+            are set, so an id that has its mark at no hub is not looked for at the hubs.
+        pairing: Which ids make a pair. ``ANY`` is for sides whose ids name different things.
     """
     load = _Load.measure(left, right)
     hot_lefts = HotKeys.find(left, "id", load.totals["n_left"])
     hubs = load.choose_hubs() if min_keys > 1 or stand_ins else []
     if hubs:
         hot_rights = HotKeys.find(right, "id", load.totals["n_right"])
-        left = _carry_hubs(left, hot_lefts, hubs, min_keys)
-        right = _carry_hubs(right, hot_rights, hubs, min_keys, stand_ins)
+        left = _carry_hubs(left, hot_lefts, hubs, min_keys, marks)
+        right = _carry_hubs(right, hot_rights, hubs, min_keys, marks, stand_ins)
         if len(hubs) < min_keys:
             load = load.without(hubs)
         else:
@@ -159,9 +164,12 @@ def reduce_overlaps(
     if load.most_matches(hot_lefts.most_rows) <= load.wide_above:
         blocks = _join_pages(_group_by_tile(left, n_tiles), right, load)
     else:
-        blocks = _spread_wide_ids(left, hot_lefts, right, load, n_tiles, skip_self)
-    tiles = blocks.repartitionById(n_tiles, "tile").select("key", "left", "right")
-    task = partial(reduce_tile, reducer, list(fields), hubs, min_keys, skip_self)
+        blocks = _spread_wide_ids(left, hot_lefts, right, load, n_tiles, pairing)
+    n_tasks, blocks = min(n_tiles, MAX_TASKS), blocks.select("tile", "key", "left", "right")
+    tiles = blocks.repartitionById(n_tasks, (F.col("tile") % n_tasks).cast("int"))
+    if n_tiles > n_tasks:
+        tiles = tiles.sortWithinPartitions("tile")
+    task = partial(reduce_tiles, reducer, list(fields), hubs, min_keys, pairing)
     schema = StructType.fromDDL(", ".join(fields.values()))
     as_reduced = StructType([StructField(name, f.dataType) for name, f in zip(fields, schema)])
     return tiles.mapInArrow(task, as_reduced).toDF(*schema.names)
@@ -172,6 +180,7 @@ def _carry_hubs(
     hot_ids: HotKeys,
     hubs: Sequence[int],
     min_keys: int,
+    marks: Sequence[str],
     stand_ins: int | None = None,
 ) -> DataFrame:
     """Move each id's values at the hubs out of rows and into columns of its other rows.
@@ -196,6 +205,9 @@ def _carry_hubs(
 
     held = F.array_compact(F.array(*(if_held(*hub) for hub in enumerate(hubs))))
     holders = carried.withColumn("held", held)
+    for mark in set(marks) & set(values):
+        at_any_hub = F.coalesce(*(hub_column(mark, hub_no) for hub_no in range(len(hubs))))
+        holders = holders.where(at_any_hub.isNotNull())
     if stand_ins is not None:
         holders = top_per_group(holders, ["held"], [*carried.columns[1:], "id"], stand_ins)
     further = F.explode(F.slice("held", min_keys, len(hubs))).alias("key")
@@ -213,7 +225,7 @@ def _gather(side: DataFrame, by: Sequence[str], name: str) -> DataFrame:
 
 
 def _tile_of(n_tiles: int, *ids: Column | str) -> Column:
-    return F.pmod(F.xxhash64(*ids), F.lit(n_tiles)).cast("int")
+    return F.pmod(F.xxhash64(*ids), F.lit(n_tiles))
 
 
 def _group_by_tile(left: DataFrame, n_tiles: int, *also: str) -> DataFrame:
@@ -222,10 +234,11 @@ def _group_by_tile(left: DataFrame, n_tiles: int, *also: str) -> DataFrame:
 
 
 def _spread_wide_ids(
-    left: DataFrame, hot_ids: HotKeys, right: DataFrame, load: _Load, n_tiles: int, skip_self: bool
+    left: DataFrame, hot_ids: HotKeys, right: DataFrame, load: _Load, n_tiles: int, pairing: str
 ) -> DataFrame:
     """The blocks of all tiles, where each match of a wide id goes to the tile of its pair."""
-    reach = left.join(load.keys, "key").groupBy("id").agg(F.sum("n_right").alias("reach"))
+    loaded = HotKeys.from_counts(load.keys, "key", "n_left").join(left, load.keys, "key")
+    reach = loaded.groupBy("id").agg(F.sum("n_right").alias("reach"))
     wide = reach.where(F.col("reach") > load.wide_above).select("id", F.col("id").alias("wide_id"))
     marked = hot_ids.join(left, materialize(wide), "id", "left")
     blocks = _join_pages(_group_by_tile(marked, n_tiles, "wide_id"), right, load)
@@ -234,7 +247,7 @@ def _spread_wide_ids(
     places = F.when(is_wide, F.sequence(F.lit(0), F.array_size(page["id"]) - 1))
     cut = blocks.withColumn("place", F.explode_outer(places))
     partner = {name: page[name][F.col("place")] for name in right.columns if name != "key"}
-    if skip_self:
+    if pairing != ANY:
         cut = cut.where(~is_wide | (partner["id"] != F.col("wide_id")))
     alone = F.struct(*(F.array(value).alias(name) for name, value in partner.items()))
     pair_tile = _tile_of(n_tiles, "wide_id", partner["id"])
@@ -250,12 +263,7 @@ def _join_pages(groups: DataFrame, right: DataFrame, load: _Load) -> DataFrame:
     if load.totals["n_matched"] < load.totals["n_right"] / 2:
         listed = listed.join(load.keys.where("matches > 0"), "key", "left_semi")
     if load.totals["extra_pages"] > 0:
-        paged = materialize(load.keys.where("extra_pages > 0").select("key", "extra_pages"))
-        last_page = F.coalesce("extra_pages", F.lit(0))
-        page_keys = ["key", "page"]
-        listed = listed.join(paged, "key", "left")
-        listed = listed.withColumn("page", F.pmod(F.xxhash64("id"), last_page + 1))
-        groups = groups.join(paged, "key", "left")
-        groups = groups.withColumn("page", F.explode(F.sequence(F.lit(0), last_page)))
-    pages = _gather(listed.drop("extra_pages").repartition(*page_keys), page_keys, "right")
-    return groups.join(pages, page_keys)
+        n_pages = load.keys.withColumn("n_pages", F.col("extra_pages") + 1)
+        paged, page_keys = HotKeys.from_counts(n_pages, "key", "n_pages", 1), ["key", SLICE]
+        listed, groups = paged.sliced(listed, "key", "id"), paged.copied(groups, "key")
+    return groups.join(_gather(listed.repartition(*page_keys), page_keys, "right"), page_keys)

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from cotaste.functions.numeric import settled
 from cotaste.kernels import similarity
+from cotaste.kernels.overlaps import ASCENDING
 from cotaste.operators.ordering import top_per_group
 from cotaste.operators.overlap import as_entries, reduce_overlaps
-from cotaste.operators.skew import balanced_join
-from cotaste.workspace import materialize
+from cotaste.operators.skew import HotKeys, balanced_join, grid_join
+from cotaste.workspace import materialize, stored_count
 
 MIN_SHARED = 2
 EDGE = ["user_a", "user_b"]
@@ -33,7 +34,7 @@ def user_correlations(ratings: DataFrame, min_shared: int = MIN_SHARED) -> DataF
     """``user_a < user_b, n_shared, weight, mean_a, mean_b`` for users with enough in common."""
     entries = as_entries(materialize(ratings), "user_id", "movie_id", "rating")
     reducer = partial(similarity.edges, min_shared=min_shared)
-    return reduce_overlaps(entries, entries, reducer, _EDGE_FIELDS, min_keys=min_shared)
+    return reduce_overlaps(entries, entries, reducer, _EDGE_FIELDS, min_shared, pairing=ASCENDING)
 
 
 def top_neighbors(ratings: DataFrame, k: int = 20, min_shared: int = 5) -> DataFrame:
@@ -67,9 +68,11 @@ def co_ratings(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
             F.col("rating").alias(f"rating_{side}"),
         )
 
-    stored = materialize(ratings)
-    rated_by_a = balanced_join(of("a"), pairs.select(EDGE), "user_a")
-    shared = rated_by_a.join(of("b"), ["user_b", "movie_id"])
+    stored, cell = materialize(ratings), F.xxhash64("user_b", "movie_id")
+    rated_by_a = materialize(grid_join(of("a"), materialize(pairs.select(EDGE)), "user_a"))
+    sought = HotKeys.find(rated_by_a.withColumn("cell", cell), "cell", stored_count(rated_by_a))
+    sides = (side.withColumn("cell", cell) for side in (rated_by_a, of("b")))
+    shared = sought.join(*sides, "cell", also_on=["user_b", "movie_id"])
     return shared.select(*EDGE, "movie_id", "rating_a", "rating_b")
 
 

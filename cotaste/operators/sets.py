@@ -4,13 +4,14 @@ The same code serves movies as sets of users and users as sets of movies. Equal
 first and searched as one, so a crowd of copies costs no more than a single set.
 """
 
+import math
 import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cotaste.operators.skew import HotKeys, look_up, spread
+from cotaste.operators.skew import N_SLICES, HotKeys, grid_join, look_up
 from cotaste.workspace import materialize
 
 DEFAULT_THRESHOLD = 0.5
@@ -23,6 +24,9 @@ DIGEST = ["size", "digest_0", "digest_1"]
 # How many shared members, at most, a pair must show among its rarest to be worth an exact count.
 _MAX_WITNESSES = 4
 
+# A prefix is never lengthened into a member of more sets than this.
+COMMON_ABOVE = 2000
+
 # A larger group of equal sets is paired in slices of about this many, each in its own task.
 _COPIES_PER_SLICE = 500
 
@@ -61,6 +65,20 @@ def sizes_allow(threshold: float) -> Column:
     return F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * threshold - _SLACK
 
 
+def sets_with_peers(sized: DataFrame, threshold: float, *within: str) -> DataFrame:
+    """The ``set_id`` of rows for which another, equal in ``within``, has nearly the same ``size``.
+
+    No other set can be as similar as ``threshold`` to one of them.
+    """
+    step = math.log(1 / check_threshold(threshold)) + 0.01
+    level = F.floor(F.log("size") / step)
+    classes = F.array(*(F.xxhash64(*within, level + shift) for shift in (0, 1)))
+    classed = sized.where("size > 0").select("set_id", F.explode(classes).alias("size_class"))
+    shared = materialize(classed.groupBy("size_class").count().where("count > 1"))
+    crowded = HotKeys.from_counts(shared, "size_class", "count")
+    return crowded.join(classed, shared, "size_class", "left_semi").select("set_id").distinct()
+
+
 @dataclass(frozen=True)
 class SetFamily:
     """Sets, stored for repeated reading and grouped by equality.
@@ -133,12 +151,20 @@ class SetFamily:
     def prefix_candidates(self, among: DataFrame, threshold: float) -> DataFrame:
         """Pairs from ``among`` (``set_id, size, in_focus``) that include all the similar ones.
 
+        At least one set of each pair is in focus.
+        """
+        meetings = self.prefix_meetings(among, threshold)
+        counted = meetings.groupBy(meetings.columns).count()
+        return counted.where("count >= n_witnesses").drop("count", "n_witnesses")
+
+    def prefix_meetings(self, among: DataFrame, threshold: float) -> DataFrame:
+        """A row per pair and member of both their prefixes; similar pairs have ``n_witnesses``.
+
         This is prefix filtering (Xiao et al., 2008; Wang et al., 2012). Order each set's members
         from rare to common. If two sets must share ``needed`` members, the first few that they
-        share lie before either's last ``needed - few``. Only those prefixes are joined, so a
-        member of very many sets comes last everywhere and pairs nothing.
-
-        At least one set of each pair is in focus.
+        share lie before either's last ``needed - few``. Only those prefixes are joined. A pair is
+        asked for no more witnesses than its common members can't provide, so a common member pairs
+        only sets that could be similar through common members alone.
         """
         check_threshold(threshold)
 
@@ -149,8 +175,8 @@ class SetFamily:
             return F.least(F.ceil(n_needed / 3), F.lit(_MAX_WITNESSES))
 
         def in_prefix(side: str, n_needed: Column) -> Column:
-            last = F.col(f"size_{side}") - n_needed + witnesses(n_needed)
-            return F.col(f"position_{side}") <= last
+            few = F.when(F.col(f"is_common_{side}"), 1).otherwise(witnesses(n_needed))
+            return F.col(f"position_{side}") <= F.col(f"size_{side}") - n_needed + few
 
         size_a, size_b = F.col("size_a"), F.col("size_b")
         ranked = on_side(self._rank_members(among), "b", "member")
@@ -158,28 +184,36 @@ class SetFamily:
         smaller = larger.toDF(*(re.sub("_b$", "_a", name) for name in larger.columns))
         smaller = smaller.where(in_prefix("a", needed(size_a, size_a)))
         n_needed = needed(size_a, size_b)
-        meetings = spread(larger, "member").join(smaller, "member").where(
+        meetings = grid_join(larger, smaller, "member").where(
             ((size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b"))))
             & sizes_allow(threshold)
             & (F.col("in_focus_a") | F.col("in_focus_b"))
             & in_prefix("a", n_needed)
             & in_prefix("b", n_needed)
         )
-        counted = meetings.groupBy(*PAIR, "size_a", "size_b").count()
-        return counted.where(F.col("count") >= witnesses(n_needed)).drop("count")
+        n_uncommon = n_needed - F.least("n_common_a", "n_common_b")
+        n_witnesses = F.least(witnesses(n_needed), n_uncommon).alias("n_witnesses")
+        return meetings.select(*PAIR, "size_a", "size_b", n_witnesses)
 
     def _rank_members(self, among: DataFrame) -> DataFrame:
-        """The members of the sets ``among``, each with its ``position`` from rarest, from 1.
+        """The shared members of the sets ``among``, with their ``position`` from rarest, from 1.
 
-        A hot set is ranked in slices. That understates positions, which only lengthens its prefix.
+        Each says whether it ``is_common``, and ``n_common`` bounds how many of its set's are. A hot
+        set is ranked in slices. That understates positions, which only lengthens its prefix.
         """
         counts = materialize(self.members.groupBy("member").count().where("count > 1"))
         rows = self.hot_sets.join(self.members, among, "set_id")
         rows = HotKeys.from_counts(counts, "member", "count").join(rows, counts, "member", "left")
-        slices = [self.hot_sets.slice_of(F.col("set_id"), "member")] if self.hot_sets else []
+        slices = [F.pmod(F.xxhash64("member"), N_SLICES)] if self.hot_sets else []
         window = Window.partitionBy("set_id", *slices).orderBy(F.asc_nulls_first("count"), "member")
-        ranked = rows.withColumn("position", F.row_number().over(window))
-        return ranked.where(F.col("count").isNotNull()).drop("count")
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        is_common, is_hot = F.col("count") > COMMON_ABOVE, F.col(N_SLICES) > 1
+        ranked = self.hot_sets.marked(rows, "set_id").withColumns({
+            "position": F.row_number().over(window),
+            "is_common": is_common,
+            "n_common": F.when(is_hot, F.col("size")).otherwise(F.count_if(is_common).over(whole)),
+        })
+        return ranked.where(F.col("count").isNotNull()).drop("count", N_SLICES)
 
     def similar_groups(
         self, threshold: float = DEFAULT_THRESHOLD, focus: DataFrame | None = None

@@ -4,9 +4,8 @@ import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotaste.workspace import materialize, stored_count
@@ -14,11 +13,11 @@ from cotaste.workspace import materialize, stored_count
 HOT_ROWS_SETTING = "spark.cotaste.hotKeyRows"
 DEFAULT_HOT_ROWS = 500_000
 
-# Any key beyond this many holds under 0.4% of the rows and is left to adaptive execution.
-MAX_HOT_KEYS = 256
-MAX_SLICES = 65_536
+# A table of bare keys is broadcast up to this many rows. A larger one is joined by a shuffle.
+MAX_BROADCAST_KEYS = 1_000_000
 
 SLICE = "_slice"
+N_SLICES = "_n_slices"
 
 JoinTo = Callable[[DataFrame], DataFrame]
 
@@ -41,16 +40,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of a join key that have more than ``rows_per_slice`` rows.
+    """The values of a join key that have too many rows for one task, however many they are.
 
     Attributes:
-        counts: The number of rows of each hot value.
         most_rows: A bound on the number of rows of any value, hot or not.
+        slices: A stored table of each hot value and its number of slices; None without any.
+        hottest: If ``slices`` is too large to broadcast, the keys that salt the join with it.
     """
 
-    counts: Mapping[object, int]
-    rows_per_slice: int
     most_rows: int
+    slices: DataFrame | None = None
+    hottest: "HotKeys | None" = None
 
     @classmethod
     def find(cls, rows: DataFrame, key: str, n_rows: int | None = None) -> "HotKeys":
@@ -61,53 +61,52 @@ class HotKeys:
         limit = hot_rows(rows.sparkSession)
         n_rows = stored_count(rows) if n_rows is None else n_rows
         if n_rows is not None and n_rows <= limit:
-            return cls({}, limit, n_rows)
-        return cls.from_counts(rows.groupBy(key).count(), key, "count")
+            return cls(n_rows)
+        # Counts far below the limit aren't worth storing.
+        noted_above = limit // 1000
+        counts = rows.groupBy(key).count().where(F.col("count") > noted_above)
+        found = cls.from_counts(materialize(counts), key, "count")
+        return found if found.most_rows else cls(noted_above)
 
     @classmethod
     def from_counts(
         cls, counts: DataFrame, key: str, count: str, rows_per_slice: int | None = None
     ) -> "HotKeys":
-        """Pick the hot keys from a table that already has a row count for each key."""
+        """Pick the hot keys from a table, cheap to read, that has a row count for each key."""
         limit = rows_per_slice or hot_rows(counts.sparkSession)
-        named = counts.where(F.col(key).isNotNull()).select(key, count)
-        largest = dict(named.orderBy(F.desc(count), key).limit(MAX_HOT_KEYS).collect())
-        hot = {value: n for value, n in largest.items() if n > limit}
-        return cls(hot, limit, max(largest.values(), default=0))
+        named, is_hot = counts.where(F.col(key).isNotNull()), F.col(count) > limit
+        most_rows, n_hot, n_rows = named.agg(F.max(count), F.count_if(is_hot), F.sum(count)).first()
+        if not n_hot:
+            return cls(most_rows or 0)
+        slices = materialize(named.where(is_hot).select(key, F.ceil(F.col(count) / limit).alias("n")))
+        if n_hot <= MAX_BROADCAST_KEYS:
+            return cls(most_rows, slices)
+        share = math.ceil(n_rows / MAX_BROADCAST_KEYS)
+        return cls(most_rows, slices, cls.from_counts(counts, key, count, share))
 
     def __bool__(self) -> bool:
-        return bool(self.counts)
+        return self.slices is not None
 
-    def contains(self, key: Column) -> Column:
-        """Whether ``key`` is hot; false for null."""
-        return key.isNotNull() & key.isin(list(self.counts))
-
-    def n_slices(self, key: Column) -> Column:
-        """The number of slices that the rows of ``key`` are cut into; 1 unless it is hot."""
+    def marked(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add ``N_SLICES``, the number of slices of each row's ``key``; 1 unless it is hot."""
         if not self:
-            return F.lit(1)
-        slices = {
-            value: min(math.ceil(count / self.rows_per_slice), MAX_SLICES)
-            for value, count in self.counts.items()
-        }
-        by_key = F.create_map(*map(F.lit, chain.from_iterable(slices.items())))
-        return F.when(self.contains(key), by_key[key]).otherwise(1)
-
-    def slice_of(self, key: Column, *by: str) -> Column:
-        """The slice that a row falls in, chosen by the hash of its ``by`` columns."""
-        return F.pmod(F.xxhash64(*by), self.n_slices(key)).cast("int")
-
-    def every_slice(self, key: Column) -> Column:
-        """Generator: one row for each slice of ``key``."""
-        return F.explode(F.sequence(F.lit(0), self.n_slices(key) - 1))
+            return rows.withColumn(N_SLICES, F.lit(1))
+        if self.hottest is None:
+            joined = rows.join(F.broadcast(self.slices.toDF(key, N_SLICES)), key, "left")
+        else:
+            joined = self.hottest.join(rows, self.slices.toDF(key, "_listed"), key, "left")
+            joined = joined.withColumnRenamed("_listed", N_SLICES)
+        return joined.select(*rows.columns, F.coalesce(N_SLICES, F.lit(1)).alias(N_SLICES))
 
     def sliced(self, rows: DataFrame, key: str, *by: str) -> DataFrame:
-        """Add the ``SLICE`` of its key that each row falls in, by the hash of its ``by`` columns."""
-        return rows.withColumn(SLICE, self.slice_of(F.col(key), *by) if self else F.lit(0))
+        """Add the ``SLICE`` that each row falls in, by the hash of its ``by`` columns or of all."""
+        chosen = F.pmod(F.xxhash64(*(by or rows.columns)), N_SLICES)
+        return self.marked(rows, key).withColumn(SLICE, chosen).drop(N_SLICES)
 
     def copied(self, rows: DataFrame, key: str) -> DataFrame:
         """Each row once for every ``SLICE`` of its key."""
-        return rows.withColumn(SLICE, self.every_slice(F.col(key)) if self else F.lit(0))
+        every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(N_SLICES) - 1))
+        return self.marked(rows, key).withColumn(SLICE, every).drop(N_SLICES)
 
     def join(
         self,
@@ -124,37 +123,37 @@ class HotKeys:
             also_on: Further columns that must be equal.
         """
         keys = [*self._join_keys(key), *also_on]
-        return self._sliced(rows, key).join(self._copied(other, key), keys, how).drop("_slice")
+        return self._sliced(rows, key).join(self._copied(other, key), keys, how).drop(SLICE)
 
     def multiplying_join(self, rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
         """An inner ``join`` in which hot keys have many rows on both sides, ``spread`` if so."""
         if not self:
             return rows.join(other, key)
         keys = self._join_keys(key)
-        sliced, copied = self._sliced(rows, key), self._copied(other, key)
-        return spread(sliced, *keys).join(spread(copied, *keys), keys).drop("_slice")
+        sliced, copied = self.sliced(rows, key), self.copied(other, key)
+        return spread(sliced, *keys).join(spread(copied, *keys), keys).drop(SLICE)
 
     def _join_keys(self, key: str) -> list[str]:
-        return [key, "_slice"] if self else [key]
+        return [key, SLICE] if self else [key]
 
     def _sliced(self, rows: DataFrame, key: str) -> DataFrame:
-        return rows.withColumn("_slice", self.slice_of(F.col(key), *rows.columns)) if self else rows
+        return self.sliced(rows, key) if self else rows
 
     def _copied(self, other: DataFrame, key: str) -> DataFrame:
-        return other.withColumn("_slice", self.every_slice(F.col(key))) if self else other
+        return self.copied(other, key) if self else other
 
     @contextmanager
     def repeated_join(self, rows: DataFrame, key: str) -> Iterator[JoinTo]:
         """For loops: a function that left-joins ``rows`` to its argument without moving them again.
 
-        The rows are salted and shuffled once, and stay cached until the block ends.
+        The rows are salted, shuffled and sorted once, and stay cached until the block ends.
         """
         keys = self._join_keys(key)
-        placed = spread(self._sliced(rows, key), *keys).persist()
+        placed = spread(self._sliced(rows, key), *keys).sortWithinPartitions(keys).persist()
         try:
             # Plans see a cache's partitioning only once it is filled.
             placed.count()
-            yield lambda other: placed.join(self._copied(other, key), keys, "left").drop("_slice")
+            yield lambda other: placed.join(self._copied(other, key), keys, "left").drop(SLICE)
         finally:
             placed.unpersist()
 
@@ -164,6 +163,43 @@ def balanced_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner
     return HotKeys.find(rows, key).join(rows, other, key, how)
 
 
+def grid_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The inner join of two tables, cheap to read, whose keys may be frequent on both sides.
+
+    A key with too many pairs for one task has both its sides sliced, and each two slices meet in
+    a task of their own.
+    """
+    limit = hot_rows(left.sparkSession)
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    counts = sides.groupBy(key).agg(
+        F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right")
+    )
+    busy = materialize(counts.where(F.col("n_left").cast("double") * F.col("n_right") > limit))
+    if not stored_count(busy):
+        return spread(left, key).join(right, key)
+    by_left, by_right = (
+        HotKeys.from_counts(busy, key, count, math.isqrt(limit)) for count in ("n_left", "n_right")
+    )
+    left = by_right.copied(by_left.sliced(left, key).withColumnRenamed(SLICE, "_row"), key)
+    right = by_right.sliced(by_left.copied(right, key).withColumnRenamed(SLICE, "_row"), key)
+    cell = [key, "_row", SLICE]
+    return spread(left, *cell).join(spread(right, *cell), cell).drop("_row", SLICE)
+
+
+def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows``, cheap to read, that agree with a row of the stored ``keys`` in its columns.
+
+    Few keys are broadcast. Otherwise the join is salted, if it is on a single column.
+    """
+    if stored_count(keys) <= MAX_BROADCAST_KEYS:
+        kept = rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    elif len(keys.columns) == 1:
+        kept = balanced_join(rows, keys, keys.columns[0], "left_semi")
+    else:
+        kept = rows.join(keys, keys.columns, "left_semi")
+    return kept.select(rows.columns)
+
+
 def look_up(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
     """Store ``rows``, and do a ``balanced_join`` with each table on the key it is listed by."""
     joined = rows = materialize(rows)

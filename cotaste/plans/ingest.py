@@ -88,7 +88,8 @@ def sorted_ratings_export(
     path = output_path(spark, output_dir, "ratings_export")
     folder = sinks.write_sorted(load_ratings(spark, data_dir), CELL, "rating", path)
     lines = text.parse_lines(text.read_lines(spark, folder), text.RATING_FIELDS)
-    return lines.select(F.col("line_id").alias("line_no"), *text.RATING_FIELDS)
+    numbered = text.number_lines(lines.select("line_id", *text.RATING_FIELDS))
+    return numbered.withColumnRenamed("line_id", "line_no")
 
 
 def ratings_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,11 @@ and nothing is quoted. A file's first line is its header, wherever in the file i
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotaste.functions.fields import parse_id, parse_rating
-from cotaste.operators.ordering import number_runs
+from cotaste.operators.ordering import total_before
 from cotaste.operators.skew import HotKeys
 from cotaste.sources.outputs import Table
 from cotaste.workspace import materialize
@@ -28,6 +28,17 @@ class MalformedInputError(ValueError):
     """A strict read met lines that it couldn't parse."""
 
 
+def as_lines(text: DataFrame) -> DataFrame:
+    """The rows of ``with_origin``, still in the order of reading, as ``line_id, file_name, line``.
+
+    ``line_id`` is a file, a block of it and a number that rises down that block. So it sorts
+    through the files in name order, without anyone having counted their lines.
+    """
+    position = F.monotonically_increasing_id().alias("position")
+    line_id = F.struct("file_name", "block_start", position).alias("line_id")
+    return text.select(line_id, "file_name", "line")
+
+
 def with_origin(text: DataFrame) -> DataFrame:
     """Each line of a text source, batch or streaming, with the file and block that it is in."""
     return text.select(
@@ -37,18 +48,19 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Give the result of ``with_origin`` a ``line_id`` from 1, through the files in name order."""
-    numbered = number_runs(text, ["file_name", "block_start"], "line_id", start=1)
-    return numbered.select("line_id", "file_name", "line")
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a text file, folder or glob as ``line_id, file_name, line``.
+    """Read a text file, folder or glob ``as_lines``. Large files are read in parallel blocks."""
+    return as_lines(with_origin(spark.read.text(path)))
 
-    Large files are read block by block, in parallel.
-    """
-    return number_lines(with_origin(spark.read.text(path)))
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Replace the ``line_id`` of ``as_lines`` by the line's number through all files, from 1."""
+    block, others = ["file_name", "block_start"], lines.drop("line_id").columns
+    stored = materialize(lines.drop("file_name").select("line_id.*", "*").drop("line_id"))
+    blocks = stored.groupBy(block).agg(F.min("position").alias("first"), F.count("*").alias("n"))
+    blocks = materialize(total_before(blocks, block, "n", "n_before"))
+    number = F.col("n_before") + F.col("position") - F.col("first") + 1
+    return stored.join(blocks, block).select(number.alias("line_id"), *others)
 
 
 def mark_headers(lines: DataFrame) -> DataFrame:
@@ -93,16 +105,24 @@ def accept_lines(
     it if a ``version`` is given. With ``strict``, any of them raises ``MalformedInputError``.
     """
     malformed = F.col("reason").isNotNull()
-    parsed = parse_lines(drop_header_rows(lines), fields)
-    parsed = materialize(parsed.withColumn("line", F.when(malformed, F.col("line"))))
-    rejected = parsed.where(malformed).select("file_name", "line_id", "line", "reason")
-    if version is None:
-        quarantine.replace(rejected)
-    else:
-        quarantine.append(rejected, version)
+    # The text is read once. Only that of malformed lines is stored; a hash tells the others apart.
+    parsed = materialize(parse_lines(lines, fields).withColumns({
+        "line": F.when(malformed, F.col("line")),
+        "line_hash": F.xxhash64("file_name", "line"),
+    }))
+    first = F.min(F.struct("line_id", "line_hash", "reason")).alias("first")
+    headers = parsed.groupBy("file_name").agg(first)
+    headers = materialize(headers.select("file_name", "first.line_hash", "first.reason"))
+
+    def without_headers(kind: Column) -> DataFrame:
+        # Few headers are well formed, so the well-formed lines, which are most, meet only those.
+        return parsed.where(kind).join(headers.where(kind), ["file_name", "line_hash"], "left_anti")
+
+    rejected = without_headers(malformed).select("file_name", "line_id", "line", "reason")
+    rejected = quarantine.replace(rejected) if version is None else quarantine.append(rejected, version)
     if strict and (count := rejected.count()):
         raise MalformedInputError(f"{count} malformed lines; see {quarantine.current_folder()}")
-    return parsed.where(~malformed).select("line_id", "file_name", *fields)
+    return without_headers(~malformed).select("line_id", "file_name", *fields)
 
 
 def check_files(lines: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -43,7 +43,7 @@ def test_lines_are_numbered_through_blocks_and_files(spark, tmp_path):
     (tmp_path / "b.csv").write_text("")
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress("\n".join(lines[600:]).encode()))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        read = text.read_lines(spark, str(tmp_path))
+        read = text.number_lines(text.read_lines(spark, str(tmp_path)))
     assert tuples(read.drop("file_name")) == list(enumerate(lines, 1))
 
 
@@ -52,6 +52,9 @@ def test_headers_go_wherever_they_recur_and_bad_lines_are_set_aside(spark, tmp_p
     (tmp_path / "a.csv").write_text("u,m,r\n1,10,4.0,99\nu,m,r\n +02 ,\t10,35e-1\n7.5,1,1\n1,1\n")
     (tmp_path / "b.csv").write_text("3,10,1.0\nu,m,r\n4,10,4.0f\n5,10,.5\n3,10,1.0\n")
     lines, quarantine = text.read_lines(spark, f"{tmp_path}/*.csv"), Table(spark, f"{tmp_path}/bad")
+    unnumbered = text.accept_lines(lines, text.RATING_FIELDS, quarantine)
+    assert [row[2:] for row in tuples(unnumbered)] == [(1, 10, 4.0), (2, 10, 3.5), (5, 10, 0.5)]
+    lines = text.number_lines(lines)
     accepted = text.accept_lines(lines, text.RATING_FIELDS, quarantine).drop("file_name")
     assert tuples(accepted) == [(2, 1, 10, 4.0), (4, 2, 10, 3.5), (10, 5, 10, 0.5)]
     assert tuples(quarantine.read().drop("file_name")) == [

@@ -21,7 +21,7 @@ def reduce_all(ratings: dict, reducer, min_keys: int) -> dict:
     by_movie = brute_force.profiles((movie, user, x) for (user, movie), x in ratings.items())
     lists = [{"id": list(raters), "rating": list(raters.values())} for raters in by_movie.values()]
     tile = pa.table({"key": list(by_movie), "left": lists, "right": lists})
-    chunks = overlaps.Tile(tile, hubs=[]).chunks(min_keys, skip_self=True)
+    chunks = overlaps.Tile(tile, hubs=[]).chunks(min_keys, overlaps.ASCENDING)
     rows = [row for chunk in chunks for row in zip(*reducer(chunk).values())]
     assert len({row[:2] for row in rows}) == len(rows)
     return {row[:2]: row[2:] for row in rows}

@@ -7,6 +7,7 @@ import pytest
 
 from cotaste.operators import evaluation, holdout, neighborhood, overlap, pearson
 from cotaste.operators.overlap import TILE_MATCHES_SETTING
+from cotaste.operators.skew import HOT_ROWS_SETTING
 from cotaste.plans import neighbors
 from cotaste.plans.inputs import load_train
 from tests import brute_force
@@ -88,6 +89,7 @@ def test_predictions_match_brute_force(spark, tight_limits, n_hubs, held_out):
 
 def test_a_user_who_rated_everything_is_spread_over_tiles(spark, tight_limits, monkeypatch):
     monkeypatch.setattr(overlap, "PAGE_ENTRIES", 3)
+    monkeypatch.setattr(overlap, "MAX_TASKS", 4)
     spark.conf.set(TILE_MATCHES_SETTING, "120")
     everything = [(100, movie, movie % 7 / 2) for movie in range(0, 36)]
     train = brute_force.random_ratings(5, 40, 40, n_hubs=1) + everything
@@ -103,6 +105,49 @@ def test_a_movie_that_everyone_rated_pairs_nobody(spark):
     assert tuples(pearson.user_correlations(sign_up.union(others))) == [(1, 2, 2, 1.0, 1.5, 3.0)]
 
 
+@pytest.fixture
+def planned_matches(monkeypatch) -> list[float]:
+    """The number of matches of each product that is laid out."""
+    planned, join_pages = [], overlap._join_pages
+
+    def record(groups, right, load):
+        planned.append(load.totals["matches"])
+        return join_pages(groups, right, load)
+
+    monkeypatch.setattr(overlap, "_join_pages", record)
+    return planned
+
+
+def with_three_universal_movies(n_users: int) -> list[tuple]:
+    """Beside these three, each user has rated one movie with a single other rater."""
+    chance = random.Random(n_users)
+    rated = [(user, movie) for user in range(n_users) for movie in (-1, -2, -3, user // 2)]
+    return [(*cell, chance.randint(1, 10) / 2) for cell in rated]
+
+
+@pytest.mark.parametrize("held_out", [True, False])
+def test_users_who_ask_for_small_movies_meet_only_their_raters(spark, planned_matches, held_out):
+    for n_users in (400, 1600):
+        train = with_three_universal_movies(n_users)
+        pairs = [(user, user // 2 + 1) for user in range(n_users)]
+        found = neighborhood.predict(frame(spark, train, RATINGS), frame(spark, pairs, PAIRS), held_out)
+        assert planned_matches[-1] <= 4 * n_users
+    assert_close(keyed(found, 2), brute_force.predictions(train, pairs))
+
+
+def test_drawing_voters_saves_matches_however_tiles_are_cut(spark, planned_matches, tight_limits):
+    spark.conf.unset(HOT_ROWS_SETTING)
+    asked = {(user, -1) for user in range(0, 600, 3)}
+    train = [rating for rating in with_three_universal_movies(600) if rating[:2] not in asked]
+    inputs, estimates = (frame(spark, train, RATINGS), frame(spark, asked, PAIRS), True), []
+    for tile_matches in ("100000", "900"):
+        spark.conf.set(TILE_MATCHES_SETTING, tile_matches)
+        estimates.append(keyed(neighborhood.predict(*inputs, max_raters=40), 2))
+    assert_close(*estimates)
+    neighborhood.predict(*inputs)
+    assert planned_matches[0] < planned_matches[-1] / 5
+
+
 def test_sampling_raters_stays_close_and_is_exact_for_small_movies(spark, larger_dir):
     exact = keyed(neighbors.user_cf_predict(spark, larger_dir), 2)
     estimates = keyed(neighbors.approx_user_cf_predict(spark, larger_dir), 2)

@@ -7,9 +7,9 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from cotaste.operators import holdout, matrix, ordering
+from cotaste.operators import holdout, matrix, ordering, skew
 from cotaste.operators.ratings import CELL
-from cotaste.operators.skew import HotKeys, repeated_joins
+from cotaste.operators.skew import SLICE, HotKeys, repeated_joins
 from cotaste.plans import ingest, preparation
 from cotaste.plans.inputs import load_ratings
 from cotaste.sources import text
@@ -39,13 +39,24 @@ def test_a_salted_join_equals_the_plain_one(spark, tight_limits, how):
     rows = frame(spark, [(n, [1, 1, 2, n, None][n % 5]) for n in range(400)], PAIRS)
     other = frame(spark, [(1, "a"), (1, "b"), (8, "c"), (None, "d")], "movie_id bigint, tag string")
     hot = HotKeys.find(rows, "movie_id")
-    assert hot.counts == {1: 160, 2: 80}
-    slices = rows.where("movie_id = 1").groupBy(hot.slice_of(F.col("movie_id"), "user_id")).count()
+    assert hot.most_rows == 160 and tuples(hot.slices) == [(1, 7), (2, 4)]
+    slices = hot.sliced(rows, "movie_id", "user_id").where("movie_id = 1").groupBy(SLICE).count()
     assert slices.agg(F.max("count")).first()[0] < 50
     salted = hot.join(rows, other, "movie_id", how)
     assert tuples(salted) == tuples(rows.join(other, "movie_id", how))
 
 
+@pytest.mark.parametrize("max_broadcast", [1000, 20])
+def test_any_number_of_hot_keys_is_split(spark, tight_limits, monkeypatch, max_broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", max_broadcast)
+    rows = materialize(spark.range(30_000).selectExpr("id", "if(id < 20000, id % 400, 0) AS key"))
+    hot, keys = HotKeys.find(rows, "key"), materialize(spark.range(399).toDF("key"))
+    assert bool(hot.hottest) == (max_broadcast < 400)
+    n_slices = hot.sliced(rows, "key").groupBy("key").agg(F.count_distinct(SLICE).alias("n"))
+    assert n_slices.where("n > 1").count() == 400
+    assert hot.join(rows, keys, "key").count() == skew.keep_matching(rows, keys).count() == 29_950
+
+
 def test_a_repeated_join_shuffles_only_the_other_side(spark, tight_limits):
     rows = materialize(frame(spark, [(n, n % 3 and n) for n in range(300)], PAIRS))
     other = materialize(frame(spark, [(0, "a"), (1, "b")], "movie_id bigint, tag string"))

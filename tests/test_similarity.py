@@ -10,9 +10,10 @@ from cotaste.functions.minhash import Banding
 from cotaste.operators import audiences, lsh, sketches
 from cotaste.operators.components import connected_components
 from cotaste.operators.sets import SetFamily, memberships
+from cotaste.operators.skew import HOT_ROWS_SETTING
 from cotaste.plans import similarity
 from tests import brute_force
-from tests.support import PAIRS, assert_close, frame, keyed, tuples
+from tests.support import PAIRS, assert_close, configured, frame, keyed, tuples
 
 SMALL = {10: {1, 2, 3, 4}, 20: {1, 2, 3, 4}, 30: {1, 2}, 40: {3, 4, 5}, 50: {6}}
 
@@ -78,6 +79,33 @@ def test_a_member_of_every_set_pairs_nothing(spark):
     assert tuples(lsh.similar_pairs(family)) == [(-1, 7, 2, 2, 1.0)]
 
 
+def test_common_members_that_cannot_reach_the_threshold_pair_nothing(spark):
+    five = "explode(array(-1, -2, -3, 2 * id, 2 * id + 1)) AS member"
+    members = spark.range(100_000).selectExpr("id AS set_id", five)
+    family = lsh.signed_family(members.union(members_of(spark, {-1: {-1, -2, -3, 14, -9}})))
+    leaders = family.focus_on(None).select("set_id", "size", "in_focus")
+    assert family.prefix_meetings(leaders, 0.5).count() == 1
+    assert tuples(family.similar_pairs()) == [(-1, 7, 4, 6, 4 / 6)]
+    assert lsh.similar_pairs(family).count() <= 1
+
+
+def test_the_pairs_of_one_common_member_are_spread_over_tasks(spark):
+    members = spark.range(600).selectExpr("id AS set_id", "explode(array(-1, -2, id)) AS member")
+    family = SetFamily.of(members)
+    with configured(spark, {HOT_ROWS_SETTING: "2500"}):
+        meetings = family.prefix_meetings(family.focus_on(None), 0.5)
+    by_task = [n for _, n in meetings.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 600 * 599 // 2 and max(by_task) < 0.5 * sum(by_task)
+
+
+@pytest.mark.parametrize(("common_above", "threshold"), [(12, 0.5), (15, 0.3), (60, 0.6)])
+def test_setting_common_members_apart_misses_nothing(spark, monkeypatch, common_above, threshold):
+    monkeypatch.setattr("cotaste.operators.sets.COMMON_ABOVE", common_above)
+    sets = related_sets(6)
+    found = SetFamily.of(members_of(spark, sets)).similar_pairs(threshold)
+    assert_close(keyed(found, 2), brute_force.similar(sets, threshold))
+
+
 @pytest.mark.parametrize("crowded_above", [3, 1000])
 def test_crowded_buckets_change_neither_the_pairs_nor_their_count(spark, crowded_above):
     sets = related_sets(3)
