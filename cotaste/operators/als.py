@@ -1,30 +1,22 @@
-"""Training the low-rank model from scratch with Spark's ALS."""
+"""Training the low-rank model from scratch by alternating least squares, and tuning it."""
 
-import math
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotaste.operators import evaluation, factors
-from cotaste.operators.factors import DEFAULT_SETTINGS, SIDES, AlsSettings
-from cotaste.operators.ordering import number_rows
+from cotaste.operators.factors import DEFAULT_SETTINGS, AlsSettings
 from cotaste.operators.ratings import has_ids
-from cotaste.operators.skew import HotKeys
-from cotaste.sources.tables import empty_frame
-from cotaste.workspace import already_stored, materialize, run_together, stored_count
+from cotaste.workspace import already_stored, materialize, run_together
 
 # Runs with a small test set get fewer iterations.
 SMALL_TEST_ROWS = 20_500
 SMALL_RUN_ITERATIONS = 12
 LARGE_RUN_ITERATIONS = 20
 
-RATINGS_PER_BLOCK = 5_000_000
-
-# The most ids whose slots are sure to fit 32 bits.
-MAX_IDS = 2_000_000_000
+IMPLICIT_SETTINGS = AlsSettings(iterations=10, regularization=0.05, confidence=20.0)
 
 
 def iterations_for(n_test_rows: Column) -> Column:
@@ -39,104 +31,29 @@ def settings_for(test_rows: DataFrame) -> AlsSettings:
     return AlsSettings(iterations=chosen)
 
 
-class Trainer:
-    """Ratings prepared for Spark's ALS, which can then be fitted with any number of settings.
-
-    Spark's ALS takes 32-bit ids and gathers all ratings of an id in one task. So ids are mapped
-    to dense slots, and a hot id gets several slots, each with a share of its ratings. Its one
-    true vector comes from the last iteration, which is done by ``factors.alternation``. With more
-    than ``MAX_IDS`` ids, all iterations are.
-    """
-
-    def __init__(self, ratings: DataFrame):
-        self.ratings = materialize(ratings)
-        counts = [self.ratings.groupBy(f"{s}_id").count().select(F.lit(s), "*") for s in SIDES]
-        self._ids = materialize(reduce(DataFrame.union, counts).toDF("side", "id", "n_ratings"))
-        self._hot = {side: HotKeys.find(self.ratings, f"{side}_id") for side in SIDES}
-        self._slots = self._slotted = None
-        if 0 < stored_count(self._ids) <= MAX_IDS:
-            self._slots = self._number_slots()
-            self._slotted = materialize(reduce(self._swap_in_slots, SIDES, self.ratings))
-
-    def fit(self, settings: AlsSettings = DEFAULT_SETTINGS) -> DataFrame:
-        """Train and return a stored model, whose user vectors are the best for its movies."""
-        if stored_count(self._ids) == 0:
-            return empty_frame(self.ratings.sparkSession, factors.MODEL_SCHEMA)
-        if self._slots is None:
-            start = self._ids.withColumn("factors", factors.starting_vector(F.col("id"), settings))
-            return self._iterate(start, settings, settings.iterations)
-        if any(self._hot.values()):
-            sliced = self._fit_slots(settings, max(settings.iterations - 1, 1))
-            return self._iterate(sliced, settings, 1)
-        return self._fit_slots(settings, settings.iterations)
-
-    def _number_slots(self) -> DataFrame:
-        by_side = [
-            self._ids.where(F.col("side") == side).withColumn("slice", hot.every_slice(F.col("id")))
-            for side, hot in self._hot.items()
-        ]
-        return number_rows(reduce(DataFrame.union, by_side), ["side", "id", "slice"], "slot")
-
-    def _swap_in_slots(self, ratings: DataFrame, side: str) -> DataFrame:
-        key = f"{side}_id"
-        slots = self._slots.where(F.col("side") == side).select(
-            F.col("id").alias(key), "slice", F.col("slot").cast("int").alias(f"{side}_slot")
-        )
-        # Slices go by the whole row. By the other id alone, all hot ids would be cut alike, and
-        # the matrix could fall apart into blocks that learn unrelated factors.
-        sliced = ratings.withColumn("slice", self._hot[side].slice_of(F.col(key), *ratings.columns))
-        return sliced.join(slots, [key, "slice"], "left").drop(key, "slice")
-
-    def _fit_slots(self, settings: AlsSettings, iterations: int) -> DataFrame:
-        cores = self.ratings.sparkSession.sparkContext.defaultParallelism
-        n_blocks = max(cores, math.ceil(stored_count(self.ratings) / RATINGS_PER_BLOCK))
-        fitted = ALS(
-            rank=settings.rank,
-            maxIter=iterations,
-            regParam=settings.regularization,
-            implicitPrefs=settings.confidence is not None,
-            alpha=settings.confidence or 0.0,
-            seed=settings.seed,
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
-            userCol="user_slot",
-            itemCol="movie_slot",
-        ).fit(self._slotted)
-        by_slot = fitted.userFactors.union(fitted.itemFactors).select(
-            F.col("id").alias("slot"), F.col("features").cast("array<double>").alias("factors")
-        )
-        model = self._slots.where("slice = 0").join(by_slot, "slot")
-        return materialize(model.select(factors.MODEL_COLUMNS))
-
-    def _iterate(self, model: DataFrame, settings: AlsSettings, iterations: int) -> DataFrame:
-        with factors.alternation(self.ratings, settings) as iterate:
-            for _ in range(iterations):
-                model = materialize(iterate(model).select(factors.MODEL_COLUMNS))
-        return model
-
-
 def fit(ratings: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Train a model on ``user_id, movie_id, rating``, one row per pair."""
-    return Trainer(ratings).fit(settings)
+    with factors.alternation(ratings) as prepared:
+        return prepared.fit(settings)
 
 
 def grid_search(
     train: DataFrame, validation: DataFrame, grid: Sequence[AlsSettings]
-) -> tuple[DataFrame, DataFrame]:
-    """Fit each of ``grid`` to ``train``; return one row of errors per setting, and the best model.
+) -> tuple[DataFrame, AlsSettings, DataFrame]:
+    """Fit each of ``grid`` to ``train``; return a row of errors for each, the best, and its model.
 
     The best has the lowest error on ``validation``; ties go to the earlier setting.
     """
-    trainer = Trainer(train)
+    train = materialize(train)
     known = already_stored(
-        trainer.ratings.withColumn("validates", F.lit(False))
+        train.withColumn("validates", F.lit(False))
         .unionByName(materialize(validation).withColumn("validates", F.lit(True)))
         .withColumnRenamed("rating", "actual")
     )
     validates = F.col("validates")
 
     def attempt(number: int, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
-        model = trainer.fit(settings)
+        model = prepared.fit(settings)
         errors = evaluation.with_errors(factors.predict(model, known)).agg(
             F.lit(number).alias("setting"),
             F.lit(settings.rank).alias("n_factors"),
@@ -150,7 +67,8 @@ def grid_search(
         return model, materialize(errors)
 
     attempts = [partial(attempt, *numbered) for numbered in enumerate(grid, 1)]
-    models, rows = zip(*run_together(train.sparkSession, attempts))
+    with factors.alternation(train) as prepared:
+        models, rows = zip(*run_together(train.sparkSession, attempts))
     results = reduce(DataFrame.unionByName, rows)
     best = results.orderBy(F.asc_nulls_last("valid_rmse"), "setting").first()["setting"]
-    return results.withColumn("is_best", F.col("setting") == best), models[best - 1]
+    return results.withColumn("is_best", F.col("setting") == best), grid[best - 1], models[best - 1]

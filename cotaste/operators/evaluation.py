@@ -131,22 +131,26 @@ def errors_by_genre(scored: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def ranking_quality(scored: DataFrame, k: int = 10) -> DataFrame:
-    """``user_id, n, ndcg`` at ``k`` for each user with at least two scored pairs.
+    """``user_id, n, ranked, ndcg`` at ``k`` for each user with at least two scored pairs.
 
-    Negative ratings gain nothing, and ``ndcg`` is null for a user with nothing to gain.
+    ``ranked`` lists the ``movie_id, rating, prediction`` of the ``k`` best predictions. Negative
+    ratings gain nothing, and ``ndcg`` is null for a user with nothing to gain.
     """
-    scored = materialize(scored.select(*CELL, "actual", "prediction"))
+    scored = materialize(scored.select(*CELL, F.col("actual").alias("rating"), "prediction"))
 
-    def gain(order: Sequence[Column | str], name: str) -> DataFrame:
-        discounted = F.greatest("actual", F.lit(0.0)) / F.log2(F.col("place") + 1)
-        first = top_per_group(scored, ["user_id"], order, k)
-        return first.groupBy("user_id").agg(F.sum(discounted).alias(name))
+    def first(order: Sequence[Column | str], name: str, *more: Column) -> DataFrame:
+        discounted = F.greatest("rating", F.lit(0.0)) / F.log2(F.col("place") + 1)
+        placed = top_per_group(scored, ["user_id"], order, k)
+        return placed.groupBy("user_id").agg(F.sum(discounted).alias(name), *more)
 
+    entry = F.struct("movie_id", "rating", "prediction").alias("entry")
+    ranked = F.sort_array(F.collect_list(F.struct("place", entry)))["entry"].alias("ranked")
+    predicted = first([settled(F.col("prediction")).desc(), "movie_id"], "gain", ranked)
     users = scored.groupBy("user_id").agg(F.count("*").alias("n")).where("n >= 2")
     return (
-        users.join(gain([settled(F.col("prediction")).desc(), "movie_id"], "gain"), "user_id")
-        .join(gain([F.desc("actual")], "ideal"), "user_id")
-        .select("user_id", "n", F.try_divide("gain", "ideal").alias("ndcg"))
+        users.join(predicted, "user_id")
+        .join(first([F.desc("rating")], "ideal"), "user_id")
+        .select("user_id", "n", "ranked", F.try_divide("gain", "ideal").alias("ndcg"))
     )
 
 

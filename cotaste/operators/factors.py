@@ -4,19 +4,21 @@ A model is a DataFrame of ``side`` (``"user"`` or ``"movie"``), ``id``, ``n_rati
 ``factors``. It predicts a rating as the dot product of the user's and the movie's factors.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from cotaste.functions.numeric import dot
 from cotaste.kernels.vectors import solve_symmetric
 from cotaste.operators.matrix import global_mean
-from cotaste.operators.skew import balanced_join, look_up, repeated_joins
-from cotaste.workspace import materialize
+from cotaste.operators.skew import JoinTo, balanced_join, look_up, repeated_joins
+from cotaste.sources.tables import empty_frame
+from cotaste.workspace import already_stored, materialize, release, stored_count
 
 SIDES = ("user", "movie")
 OTHER_SIDE = {"user": "movie", "movie": "user"}
@@ -56,9 +58,9 @@ def vectors(model: DataFrame, side: str) -> DataFrame:
     )
 
 
-def attach_vectors(pairs: DataFrame, model: DataFrame) -> DataFrame:
+def attach_vectors(pairs: DataFrame, model: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``user_factors`` and ``movie_factors`` to each pair."""
-    return look_up(pairs, {f"{side}_id": vectors(model, side) for side in SIDES})
+    return look_up(pairs, {f"{side}_id": vectors(model, side) for side in SIDES}, how)
 
 
 def model_score() -> Column:
@@ -94,13 +96,11 @@ def predict_with_fallback(model: DataFrame, train: DataFrame, pairs: DataFrame)
     )
 
 
-def starting_vector(identity: Column, settings: AlsSettings) -> Column:
+def starting_vector(identity: str, settings: AlsSettings) -> Column:
     """A repeatable first guess: 1 in the factor that will carry the mean, small noise elsewhere."""
-    noise = [
-        F.xxhash64(F.lit(settings.seed), F.lit(k), identity) / 2.0**63 / 5
-        for k in range(1, settings.rank)
-    ]
-    return F.array(F.lit(1.0), *noise)
+    scale = 5 * 2.0**63
+    noise = [f"xxhash64({settings.seed}, {k}, {identity}) / {scale}D" for k in range(settings.rank)]
+    return F.expr(f"array({', '.join(['1D', *noise[1:]])})")
 
 
 def _normal_equations(
@@ -108,7 +108,7 @@ def _normal_equations(
 ) -> DataFrame:
     """For each ``id``: ``n_ratings``, the upper triangle ``matrix``, ``targets`` and two sums."""
     other = OTHER_SIDE[side]
-    vector = F.coalesce(f"{other}_factors", starting_vector(F.col(f"{other}_id"), settings))
+    vector = F.coalesce(f"{other}_factors", starting_vector(f"{other}_id", settings))
     rows = joined.select(F.col(f"{side}_id").alias("id"), "rating", vector.alias("v"))
 
     upper = list(combinations_with_replacement(range(settings.rank), 2))
@@ -117,7 +117,8 @@ def _normal_equations(
         weight = f"{settings.confidence}D * rating"
         target = f"(1 + {weight})"
         everyone = vectors(fixed, other).select(F.col(f"{other}_factors").alias("v"))
-        background = everyone.selectExpr(*(f"sum(v[{i}] * v[{j}])" for i, j in upper)).first()
+        sums = (f"coalesce(sum(v[{i}] * v[{j}]), 0)" for i, j in upper)
+        background = everyone.selectExpr(*sums).first()
     ridge = f" + {settings.regularization}D * count(*)"
     matrix = [
         f"{base}D + sum({weight} * v[{i}] * v[{j}]){ridge if i == j else ''}"
@@ -135,19 +136,11 @@ def _normal_equations(
 
 
 def _solve(joined: DataFrame, side: str, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
-    """Model rows with their loss, from ratings that have the other side's vectors attached."""
-    solve = F.arrow_udf(solve_symmetric, "array<double>")
-    solved = _normal_equations(joined, side, fixed, settings).withColumns(
+    """Model rows beside their equations, from ratings that have the other side's vectors."""
+    solve = F.arrow_udf(solve_symmetric, ArrayType(DoubleType()))
+    return _normal_equations(joined, side, fixed, settings).withColumns(
         {"side": F.lit(side), "factors": solve("matrix", "targets")}
     )
-    solution, strength = F.col("factors"), settings.regularization
-    own_penalty = strength * F.col("n_ratings") * dot(solution, solution)
-    squared_error = F.col("rating_squares") - dot(solution, F.col("targets")) - own_penalty
-    return solved.select(
-        *MODEL_COLUMNS,
-        F.greatest(squared_error, F.lit(0.0)).alias("squared_error"),
-        (own_penalty + strength * F.col("fixed_squares")).alias("penalty"),
-    )
 
 
 def solve_side(
@@ -164,24 +157,62 @@ def solve_side(
     return _solve(joined, side, fixed, settings).select(MODEL_COLUMNS)
 
 
-@contextmanager
-def alternation(
-    ratings: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function that does one iteration on any model, even an empty one: movies, then users.
-
-    For explicit ratings, each user's row in its result also has the ``squared_error`` of their
-    ratings and the ``penalty`` on both vectors of each. These follow from the normal equations,
-    without another pass over the ratings.
+@dataclass(frozen=True)
+class Alternation:
+    """Ratings that lie ready, by user and by movie, for any number of least-squares steps.
+
+    A step shuffles only vectors and partial sums. The start depends on nothing but the seed and
+    the ids, so a fit gives the same model on any cluster and with any partitioning.
     """
-    with repeated_joins(materialize(ratings), "user_id", "movie_id") as join_on:
 
-        def refit(side: str, fixed: DataFrame) -> DataFrame:
-            other = OTHER_SIDE[side]
-            return _solve(join_on[f"{other}_id"](vectors(fixed, other)), side, fixed, settings)
+    ratings: DataFrame
+    join_on: Mapping[str, JoinTo]
+
+    def fit(self, settings: AlsSettings) -> DataFrame:
+        """Train from the start; the stored model's user vectors are the best for its movies."""
+        if not stored_count(self.ratings):
+            return empty_frame(self.ratings.sparkSession, MODEL_SCHEMA)
+        ids = self.ratings.select(F.col("user_id").alias("id")).distinct()
+        users = ids.withColumns({"side": F.lit("user"), "factors": starting_vector("id", settings)})
+        stored: list[DataFrame] = []
+        for iteration in range(1, settings.iterations + 1):
+            movies = self._store(self._refit("movie", users, settings))
+            release(*stored)
+            users, stored = self._refit("user", movies, settings), [movies]
+            # Between iterations only an implicit fit reads the user vectors twice.
+            if settings.confidence is not None or iteration == settings.iterations:
+                stored.append(users := self._store(users))
+        return already_stored(users.union(movies))
+
+    def iterate(self, model: DataFrame, settings: AlsSettings) -> DataFrame:
+        """One explicit iteration on any model, even an empty one: movies, then users.
+
+        Each user's row also has the ``squared_error`` of their ratings and the ``penalty`` on both
+        vectors of each. These follow from the normal equations, without another pass.
+        """
+        movies = self._store(self._refit("movie", model, settings))
+        solution, strength = F.col("factors"), settings.regularization
+        own_penalty = strength * F.col("n_ratings") * dot(solution, solution)
+        squared_error = F.col("rating_squares") - dot(solution, F.col("targets")) - own_penalty
+        users = self._refit("user", movies, settings).select(
+            *MODEL_COLUMNS,
+            F.greatest(squared_error, F.lit(0.0)).alias("squared_error"),
+            (own_penalty + strength * F.col("fixed_squares")).alias("penalty"),
+        )
+        return users.unionByName(movies, allowMissingColumns=True)
+
+    def _refit(self, side: str, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
+        other = OTHER_SIDE[side]
+        return _solve(self.join_on[f"{other}_id"](vectors(fixed, other)), side, fixed, settings)
+
+    @staticmethod
+    def _store(solved: DataFrame) -> DataFrame:
+        return materialize(solved.select(MODEL_COLUMNS))
 
-        def iterate(model: DataFrame) -> DataFrame:
-            movies = materialize(refit("movie", model).select(MODEL_COLUMNS))
-            return refit("user", movies).unionByName(movies, allowMissingColumns=True)
 
-        yield iterate
+@contextmanager
+def alternation(ratings: DataFrame) -> Iterator[Alternation]:
+    """Prepare ``user_id, movie_id, rating``, one row per pair, until the block ends."""
+    ratings = materialize(ratings)
+    with repeated_joins(ratings, "user_id", "movie_id") as join_on:
+        yield Alternation(ratings, join_on)

@@ -82,9 +82,13 @@ def unchanged(rows: DataFrame) -> DataFrame:
 def newer_changes(changes: DataFrame, stored: DataFrame, *carry: str) -> DataFrame:
     """The ``latest_changes`` that postdate the change recorded in ``stored`` for their pair.
 
+    ``growth`` is 1 for a change that brings its pair in, -1 for one that takes it out, else 0.
     The ``carry`` columns are copied from the stored row, and are null if there is none.
     """
     recorded = F.when(F.col("change_id").isNotNull(), change_order()).alias("_recorded")
-    joined = changes.join(stored.select(*CELL, recorded, *carry), CELL, "left")
+    present = (~F.col("is_delete")).cast("bigint")
+    earlier = stored.select(*CELL, recorded, present.alias("_present"), *carry)
     is_newer = F.isnull("_recorded") | (change_order() > F.col("_recorded"))
-    return joined.where(is_newer).drop("_recorded")
+    newer = changes.join(earlier, CELL, "left").where(is_newer)
+    growth = present - F.coalesce("_present", F.lit(0))
+    return newer.withColumn("growth", growth).drop("_recorded", "_present")

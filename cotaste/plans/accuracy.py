@@ -81,7 +81,7 @@ def user_cf_errors_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_cf_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, per user, how well the predictions order the held-out movies (NDCG at ten)."""
-    return evaluation.ranking_quality(_user_cf_scored(spark, data_dir))
+    return evaluation.ranking_quality(_user_cf_scored(spark, data_dir)).drop("ranked")
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
+import json
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +29,26 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all that a folder holds."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Create a small JSON file, failing if there is one already."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(json.dumps(content, indent=2).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """What ``write_json`` wrote."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder that this process made, with all that it holds."""
     system, location = _resolve(spark, path)

@@ -7,24 +7,24 @@ takes the place of the earlier one. Each output must have a single writer.
 """
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cotaste.sources import filesystem
-from cotaste.sources.tables import empty_frame
-from cotaste.workspace import already_stored, materialize
+from cotaste.workspace import already_stored
 
 _MARKER = "_COMMITTED"
-_FOLDER_NAME = re.compile(r"(\d+)-(\d+)-(full|delta)")
+_FOLDER_NAME = re.compile(r"(\d+)-(\d+)-(full|delta)(?:-from-(\d+))?")
 
 
-class _Commit(NamedTuple):
+class Commit(NamedTuple):
+    """A folder that holds the changes from ``first_version`` to ``version``, or all rows."""
+
     version: int
     attempt: int
+    first_version: int
     is_full: bool
     path: str
 
@@ -51,15 +51,21 @@ class Output:
         return next(self._newest_first()).path
 
     def commit(
-        self, write: Callable[[str], None], version: int | None = None, full: bool = True
+        self,
+        write: Callable[[str], None],
+        version: int | None = None,
+        full: bool = True,
+        first_version: int | None = None,
     ) -> str:
         """Have ``write`` fill a new folder, make it visible, and return its path.
 
-        A full version replaces all before it; any other adds to them.
+        A full version replaces all before it; any other adds to them, but replaces those from
+        ``first_version`` on.
         """
         version = self.next_version() if version is None else version
         tried = [folder.attempt for folder in self._folders(f"{version:08d}-*")]
         kind = "full" if full else "delta"
+        kind += "" if first_version is None else f"-from-{first_version}"
         folder = f"{self.path}/{version:08d}-{max(tried, default=0) + 1}-{kind}"
         write(folder)
         filesystem.touch(self.spark, f"{folder}/{_MARKER}")
@@ -67,19 +73,22 @@ class Output:
         return folder
 
     def _remove_own_versions(self, before: int) -> None:
-        for folder in [folder for folder, version in self._written.items() if version < before]:
-            filesystem.remove(self.spark, folder)
-            del self._written[folder]
-
-    def _folders(self, pattern: str = "*") -> list[_Commit]:
+        """Remove what this object wrote and a replay of the version ``before`` would not read."""
+        needed = {commit.path for commit in self._live_commits(before)}
+        for folder, version in list(self._written.items()):
+            if version < before and folder not in needed:
+                filesystem.remove(self.spark, folder)
+                del self._written[folder]
+
+    def _folders(self, pattern: str = "*") -> list[Commit]:
         listed = filesystem.list_names(self.spark, f"{self.path}/{pattern}")
+        names = ((*m.groups(), m[0]) for m in map(_FOLDER_NAME.fullmatch, listed) if m)
         return [
-            _Commit(int(name[1]), int(name[2]), name[3] == "full", f"{self.path}/{name[0]}")
-            for name in map(_FOLDER_NAME.fullmatch, listed)
-            if name
+            Commit(int(last), int(attempt), int(first or last), kind == "full", f"{self.path}/{name}")
+            for last, attempt, kind, first, name in names
         ]
 
-    def _newest_first(self, before: int | None = None) -> Iterator[_Commit]:
+    def _newest_first(self, before: int | None = None) -> Iterator[Commit]:
         """The last committed attempt at each version, back to the latest full version."""
         for folder in sorted(self._folders(), reverse=True):
             if before is not None and folder.version >= before:
@@ -88,9 +97,9 @@ class Output:
                 yield folder
                 if folder.is_full:
                     return
-                before = folder.version
+                before = folder.first_version
 
-    def _live_commits(self, before: int | None = None) -> list[_Commit]:
+    def _live_commits(self, before: int | None = None) -> list[Commit]:
         """The latest full version and the deltas after it, oldest first."""
         return list(self._newest_first(before))[::-1]
 
@@ -117,82 +126,3 @@ class Table(Output):
         self._require(before)
         folders = [commit.path for commit in self._live_commits(before)]
         return already_stored(self.spark.read.parquet(*folders))
-
-
-class KeyedTable(Output):
-    """A Parquet table with one row per key, which takes upserts and deletes.
-
-    An upsert writes only the rows that change, and readers lay those over the last full version.
-    After ``max_deltas`` upserts the next one writes a full version, which keeps reads cheap. It
-    also removes what this same object wrote before the previous full version, so a long-running
-    stream doesn't fill the disk.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_deltas: int = 16
-    ):
-        super().__init__(spark, path)
-        self.schema = schema
-        self.columns = StructType.fromDDL(schema).names
-        self.keys = list(keys)
-        self.max_deltas = max_deltas
-
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the table's content."""
-        self.commit(rows.select(self.columns).write.parquet, version)
-
-    def upsert(
-        self, rows: DataFrame, deletes: DataFrame | None = None, version: int | None = None
-    ) -> None:
-        """Remove the keys in ``deletes``, then insert or replace ``rows``."""
-        version = self.next_version() if version is None else version
-        commits = self._live_commits(version)
-        if not commits:
-            self.replace(rows, version)
-            return
-        # The highest stamp of a key decides: an even one deletes it, an odd one sets it.
-        stamp = F.lit(2 * version).cast("bigint")
-        delta = rows.select(*self.columns, (stamp + 1).alias("_stamp"))
-        if deletes is not None:
-            gone = deletes.select(*self.keys, stamp.alias("_stamp"))
-            delta = delta.unionByName(gone, allowMissingColumns=True)
-        if len(commits) <= self.max_deltas:
-            self.commit(delta.write.parquet, version, full=False)
-            return
-        base, deltas = self._load(commits)
-        self.replace(self._overlay(base, deltas.unionByName(delta)), version)
-        self._remove_own_versions(before=commits[0].version)
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows: now, or as they were before the given version.
-
-        ``matching`` holds values of some of the key columns. Only rows with those values are
-        returned, and they are picked out before the versions are merged. A new table is empty.
-        """
-        commits = self._live_commits(before)
-        if not commits:
-            return empty_frame(self.spark, self.schema)
-        base, deltas = self._load(commits)
-        if matching is not None:
-            matching = materialize(matching)
-            base, deltas = (
-                part.join(matching, matching.columns, "left_semi").select(part.columns)
-                for part in (base, deltas)
-            )
-        return self._overlay(base, deltas) if len(commits) > 1 else base
-
-    def _load(self, commits: Sequence[_Commit]) -> tuple[DataFrame, DataFrame]:
-        full, *deltas = (commit.path for commit in commits)
-        base = self.spark.read.schema(self.schema).parquet(full)
-        stamped = f"{self.schema}, _stamp bigint"
-        if not deltas:
-            return base, empty_frame(self.spark, stamped)
-        return base, self.spark.read.schema(stamped).parquet(*deltas)
-
-    def _overlay(self, base: DataFrame, deltas: DataFrame) -> DataFrame:
-        values = [name for name in self.columns if name not in self.keys]
-        latest = deltas.groupBy(self.keys).agg(
-            F.max("_stamp").alias("_stamp"), *(F.max_by(v, "_stamp").alias(v) for v in values)
-        )
-        untouched = base.join(deltas, self.keys, "left_anti").select(self.columns)
-        return untouched.union(latest.where("_stamp % 2 = 1").select(self.columns))

@@ -5,22 +5,32 @@ from pyspark.sql import functions as F
 
 from cotaste.operators.audiences import MOVIE_PAIR, as_movie_pairs, audience_members
 from cotaste.operators.ratings import CELL, latest_changes, newer_changes, unchanged
-from cotaste.operators.sets import DEFAULT_THRESHOLD, PAIR, SetFamily
-from cotaste.sources.outputs import KeyedTable
-from cotaste.workspace import materialize
+from cotaste.operators.sets import DEFAULT_THRESHOLD, PAIR, SetFamily, sets_with_peers
+from cotaste.operators.skew import keep_matching
+from cotaste.stores.keyed import KeyedTable
+from cotaste.workspace import already_stored, materialize
 
-PAIR_SCHEMA = "movie_a bigint, movie_b bigint, jaccard double"
+_PAIR_SCHEMA = "movie_a bigint, movie_b bigint, jaccard double"
 
 _CELL_SCHEMA = (
     "user_id bigint, movie_id bigint, change_id bigint, changed_at timestamp, is_delete boolean"
 )
 
 
-def pairs_involving(pairs: DataFrame, movies: DataFrame) -> DataFrame:
-    """The ``pairs`` that have a movie of the one-column table ``movies`` on either side."""
-    first, second = movies.toDF("movie_a"), movies.toDF("movie_b")
-    by_second = pairs.join(second, "movie_b", "left_semi").join(first, "movie_a", "left_anti")
-    return pairs.join(first, "movie_a", "left_semi").unionByName(by_second)
+class PairTable(KeyedTable):
+    """Movie pairs with their ``jaccard``, found by either movie."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, _PAIR_SCHEMA, MOVIE_PAIR, lookups=MOVIE_PAIR)
+
+    def involving(self, movies: DataFrame, before: int) -> DataFrame:
+        """The pairs that have a movie of the stored one-column table ``movies`` on either side."""
+        by_a, by_b = (self.read(before, already_stored(movies.toDF(side))) for side in MOVIE_PAIR)
+        return by_a.union(by_b).distinct()
+
+
+def _movies_of(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array(*MOVIE_PAIR)).alias("movie_id")).distinct()
 
 
 def _family(cells: DataFrame) -> SetFamily:
@@ -39,14 +49,16 @@ class SimilarPairStore:
 
     def __init__(self, spark: SparkSession, path: str, threshold: float = DEFAULT_THRESHOLD):
         self.threshold = threshold
-        self.cells = KeyedTable(spark, f"{path}/cells", _CELL_SCHEMA, CELL)
-        self.pairs = KeyedTable(spark, f"{path}/pairs", PAIR_SCHEMA, MOVIE_PAIR)
+        self.cells = KeyedTable(spark, f"{path}/cells", _CELL_SCHEMA, CELL, lookups=CELL)
+        self.sizes = KeyedTable(spark, f"{path}/sizes", "set_id bigint, size bigint", ["set_id"])
+        self.pairs = PairTable(spark, f"{path}/pairs")
 
     def build(self, interactions: DataFrame) -> None:
         """Start afresh from rows with ``user_id`` and ``movie_id``."""
         family = SetFamily.of(audience_members(interactions))
         pairs = as_movie_pairs(family.similar_pairs(self.threshold))
         self.pairs.replace(pairs, self.cells.next_version())
+        self.sizes.replace(family.sets, self.cells.next_version())
         self.cells.replace(unchanged(family.members.toDF("movie_id", "user_id")))
 
     def apply(self, changes: DataFrame) -> DataFrame:
@@ -59,17 +71,23 @@ class SimilarPairStore:
         every pair that is similar before or after.
         """
         version = self.cells.next_version()
-        cells, stored = self.cells.read(), self.pairs.read(before=version)
-        pending = materialize(newer_changes(latest_changes(changes), cells).drop("rating"))
+        latest = materialize(latest_changes(changes))
+        recorded = self.cells.read(matching=already_stored(latest.select(CELL)))
+        pending = materialize(newer_changes(latest, recorded))
         touched = materialize(pending.select(F.col("movie_id").alias("set_id")).distinct())
-        after = _family(cells.join(pending, CELL, "left_anti").unionByName(pending))
+        parts = self.sizes.read(version, touched).union(pending.select("movie_id", "growth"))
+        self.sizes.upsert(parts.groupBy("set_id").agg(F.sum("size").alias("size")), version=version)
+
+        stored = self.pairs.read(before=version)
+        stale = materialize(self.pairs.involving(touched, version))
+        needed = self._contenders(touched, pending).union(_movies_of(stale)).distinct()
+        after = _family(self._cells_after(pending, needed))
         found = as_movie_pairs(after.similar_pairs(self.threshold, focus=touched))
         found = materialize(found.select(stored.columns))
-        lost = materialize(pairs_involving(stored, touched).join(found, MOVIE_PAIR, "left_anti"))
+        lost = materialize(stale.join(found, MOVIE_PAIR, "left_anti"))
         added = materialize(found.join(stored, MOVIE_PAIR, "left_anti"))
 
-        their_movies = added.select(F.explode(F.array(*MOVIE_PAIR)).alias("movie_id"))
-        before = _family(self.cells.read(matching=their_movies))
+        before = _family(self.cells.read(matching=_movies_of(added)))
         earlier = stored.unionByName(_scores(before, added)).toDF(*MOVIE_PAIR, "jaccard_before")
         later = found.unionByName(_scores(after, lost))
         self.pairs.upsert(found, lost, version)
@@ -84,3 +102,22 @@ class SimilarPairStore:
         return earlier.join(later, MOVIE_PAIR, "left").select(
             *earlier.columns, jaccard_after.alias("jaccard_after"), status.alias("status")
         )
+
+    def _cells_after(self, pending: DataFrame, matching: DataFrame) -> DataFrame:
+        """The cells of some users or movies that are in an audience once ``pending`` is applied."""
+        matching = materialize(matching)
+        kept = self.cells.read(matching=matching).join(pending, CELL, "left_anti")
+        changed = keep_matching(pending, matching).select(self.cells.columns)
+        return kept.unionByName(changed).where(~F.col("is_delete"))
+
+    def _contenders(self, touched: DataFrame, pending: DataFrame) -> DataFrame:
+        """The ``movie_id`` of all that can be in a similar pair with a ``touched`` movie.
+
+        They share a user with it. An audience far larger than any other, as that of the sign-up
+        movie, is similar to none and isn't read.
+        """
+        peers = materialize(sets_with_peers(self.sizes.read(), self.threshold).toDF("movie_id"))
+        searched = touched.toDF("movie_id").join(peers, "movie_id", "left_semi")
+        users = self._cells_after(pending, searched).select("user_id").distinct()
+        met = self._cells_after(pending, users).select("movie_id").distinct()
+        return met.join(peers, "movie_id", "left_semi")

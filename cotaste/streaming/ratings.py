@@ -12,7 +12,8 @@ from cotaste.operators.ratings import (
     unusable_rows,
 )
 from cotaste.sources import text
-from cotaste.sources.outputs import KeyedTable, Table
+from cotaste.sources.outputs import Table
+from cotaste.stores.keyed import KeyedTable
 from cotaste.stores.ratings import RatingStore
 from cotaste.streaming.job import StreamJob
 from cotaste.workspace import already_stored, materialize
@@ -48,13 +49,9 @@ class RatingLineIngest(StreamJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         rows = text.accept_lines(batch, text.RATING_FIELDS, self.rejected, self.strict, version)
-        latest = latest_per_cell(self.order(rows), "line_id")
+        latest = latest_per_cell(rows.drop("file_name"), "line_id")
         _upsert_later(self.ratings, latest, "line_id", version)
 
-    def order(self, rows: DataFrame) -> DataFrame:
-        """Leave each accepted row with a ``line_id`` that compares across batches."""
-        return rows.drop("file_name")
-
     def result(self) -> DataFrame:
         return self.ratings.read()
 
@@ -63,19 +60,16 @@ class RatingFileIngest(RatingLineIngest):
     """Keeps the latest rating per user and movie from raw text files as they arrive.
 
     The stream is that of ``spark.readStream.text``. The latest line is the last in the file with
-    the highest name, so ``line_id`` is a file name and a number that rises down that file.
+    the highest name, as the ``line_id`` of ``text.as_lines`` says.
     """
 
-    order_type = "struct<file_name: string, line_id: bigint>"
+    order_type = "struct<file_name: string, block_start: bigint, position: bigint>"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return text.with_origin(stream)
 
     def land(self, batch: DataFrame) -> DataFrame:
-        return super().land(text.number_lines(batch))
-
-    def order(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("line_id", F.struct("file_name", "line_id")).drop("file_name")
+        return super().land(text.as_lines(batch))
 
 
 class ChangeUpsert(StreamJob):

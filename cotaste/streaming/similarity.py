@@ -1,23 +1,22 @@
 """Streams that keep signatures and similar movie pairs current from the rating log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cotaste.functions.minhash import DEFAULT_BANDING, Banding
 from cotaste.operators import lsh
-from cotaste.operators.audiences import MOVIE_PAIR, as_movie_pairs, audience_members
+from cotaste.operators.audiences import as_movie_pairs, audience_members
 from cotaste.operators.ratings import has_ids
-from cotaste.operators.sets import DEFAULT_THRESHOLD, SetFamily
-from cotaste.sources.outputs import KeyedTable, Table
-from cotaste.stores.similar_pairs import PAIR_SCHEMA, pairs_involving
+from cotaste.operators.sets import DEFAULT_THRESHOLD, SetFamily, sets_with_peers
+from cotaste.stores.keyed import KeyedTable
+from cotaste.stores.similar_pairs import PairTable
 from cotaste.streaming.job import StreamJob
-from cotaste.workspace import materialize
+from cotaste.workspace import already_stored, materialize, run_together
 
 _SUMMARY_SCHEMA = (
     "set_id bigint, size bigint, digest_0 bigint, digest_1 bigint, signature array<bigint>"
 )
-
-# The audiences gain a folder with each batch, and are gathered into one after this many.
-_COMPACT_EVERY = 64
+_INDEX_SCHEMA = "band_hash bigint, set_id bigint, size bigint"
 
 
 class Signatures(StreamJob):
@@ -44,8 +43,9 @@ class Signatures(StreamJob):
 class SimilarMovies(StreamJob):
     """Keeps the similar movie pairs that a banded MinHash search of all ratings so far finds.
 
-    A batch extends the stored audiences and signatures. Only the pairs of movies whose audience
-    grew are searched and scored again; those that have drifted apart are withdrawn.
+    A batch extends the stored audiences, signatures and band index. The movies whose audience grew
+    probe that index, and only the audiences of those that meet a movie of like size are read and
+    scored again. Pairs that have drifted apart are withdrawn.
     """
 
     def __init__(
@@ -57,26 +57,41 @@ class SimilarMovies(StreamJob):
     ):
         super().__init__(spark, output_dir)
         self.threshold, self.banding = threshold, banding
-        self.members = Table(spark, self.path("audiences"))
+        member = ["member", "set_id"]
+        schema = "set_id bigint, member bigint"
+        self.members = KeyedTable(spark, self.path("audiences"), schema, member, lookups=member)
         self.summaries = KeyedTable(spark, self.path("summaries"), _SUMMARY_SCHEMA, ["set_id"])
-        self.pairs = KeyedTable(spark, self.path("pairs"), PAIR_SCHEMA, MOVIE_PAIR)
+        self.index = KeyedTable(spark, self.path("bands"), _INDEX_SCHEMA, ["band_hash", "set_id"])
+        self.pairs = PairTable(spark, self.path("pairs"))
 
     def process(self, batch: DataFrame, version: int) -> None:
-        joined = audience_members(batch)
-        if self.members.exists(before=version):
-            joined = joined.join(self.members.read(before=version), joined.columns, "left_anti")
-        joined = self.members.append(joined, version)
-        if version % _COMPACT_EVERY == 0:
-            self.members.replace(self.members.read(), version)
-
-        growth = materialize(lsh.signatures(joined, self.banding.n_hashes))
-        grown = growth.select("set_id")
-        parts = growth.unionByName(self.summaries.read(before=version, matching=grown))
-        self.summaries.upsert(lsh.merge_signatures(parts, self.banding.n_hashes), version=version)
-
-        family = SetFamily.from_summary(self.members.read(), self.summaries.read())
+        summaries = self._extend(batch, version)
+        mates = self.index.read(matching=self._bands(summaries).select("band_hash").distinct())
+        contenders = materialize(sets_with_peers(materialize(mates), self.threshold, "band_hash"))
+        family = SetFamily.from_summary(
+            self.members.read(matching=contenders), self.summaries.read(matching=contenders)
+        )
+        grown = summaries.select("set_id")
         found = as_movie_pairs(lsh.similar_pairs(family, self.threshold, self.banding, focus=grown))
-        self.pairs.upsert(found, pairs_involving(self.pairs.read(before=version), grown), version)
+        self.pairs.upsert(found, self.pairs.involving(grown, version), version)
 
     def result(self) -> DataFrame:
         return self.pairs.read()
+
+    def _extend(self, batch: DataFrame, version: int) -> DataFrame:
+        """Store what the batch adds, and return the new summaries of the movies that grew."""
+        arrived, n_hashes = materialize(audience_members(batch)), self.banding.n_hashes
+        known = self.members.read(version, arrived)
+        joined = materialize(arrived.join(known, arrived.columns, "left_anti"))
+        growth = materialize(lsh.signatures(joined, n_hashes))
+        earlier = self.summaries.read(version, already_stored(growth.select("set_id")))
+        later = materialize(lsh.merge_signatures(growth.unionByName(earlier), n_hashes))
+        run_together(self.spark, [
+            lambda: self.members.upsert(joined, version=version),
+            lambda: self.summaries.upsert(later, version=version),
+            lambda: self.index.upsert(self._bands(later), self._bands(earlier), version),
+        ])
+        return later
+
+    def _bands(self, summaries: DataFrame) -> DataFrame:
+        return lsh.bands(summaries, self.banding).withColumn("band_hash", F.xxhash64(*lsh.BUCKET))

@@ -26,6 +26,7 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 # The DataFrames that just read fixed files, each with its number of rows once that is known.
 _stored: weakref.WeakKeyDictionary[DataFrame, int | None] = weakref.WeakKeyDictionary()
+_scratch_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -115,7 +116,15 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     spark = reader or rows.sparkSession
     path = scratch_path(spark)
     _scratch_writer(rows).parquet(path)
-    return already_stored(spark.read.schema(rows.schema).parquet(path))
+    table = already_stored(spark.read.schema(rows.schema).parquet(path))
+    _scratch_folders[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` wrote, once nothing will read them again."""
+    for table in tables:
+        filesystem.remove(table.sparkSession, _scratch_folders.pop(table))
 
 
 def materialize_split(rows: DataFrame, flag: str) -> tuple[DataFrame, DataFrame]:

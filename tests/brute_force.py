@@ -2,11 +2,13 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import defaultdict, namedtuple
 from fractions import Fraction
 from itertools import combinations
 from statistics import fmean
 
+Vote = namedtuple("Vote", "neighbor n_shared weight deviation")
+
 
 def random_ratings(seed: int, n_users: int, n_movies: int, n_hubs: int = 0) -> list[tuple]:
     """Sparse ratings in tenths of a star; nearly everyone has rated the first ``n_hubs`` movies."""
@@ -45,23 +47,36 @@ def correlations(ratings, min_shared: int = 2) -> dict:
     return {pair: edge for pair, edge in edges.items() if edge[0] >= min_shared}
 
 
-def predictions(train, pairs) -> dict:
-    """``(n_neighbors, prediction)`` for each pair whose user has a training rating."""
+def votes(users: dict, user: int, movie: int) -> list[Vote]:
+    """The other raters of ``movie`` who correlate with ``user``."""
+    found = []
+    for other, theirs in users.items():
+        if other != user and movie in theirs:
+            n_shared, weight, _, their_mean = pearson(users[user], theirs)
+            if weight:
+                found.append(Vote(other, n_shared, weight, theirs[movie] - their_mean))
+    return found
+
+
+def predictions(train, pairs, choose=list) -> dict:
+    """``(n_neighbors, prediction)`` for each pair whose user has a training rating.
+
+    ``choose`` picks the votes that count from those of all raters.
+    """
     users, predicted = profiles(train), {}
     for user, movie in pairs:
-        if user not in users:
-            continue
-        votes = []
-        for other, theirs in users.items():
-            if other != user and movie in theirs:
-                _, weight, _, their_mean = pearson(users[user], theirs)
-                if weight:
-                    votes.append((weight, theirs[movie] - their_mean))
-        shift = sum(w * d for w, d in votes) / sum(abs(w) for w, _ in votes) if votes else 0
-        predicted[user, movie] = (len(votes), fmean(users[user].values()) + shift)
+        if user in users:
+            chosen = choose(votes(users, user, movie))
+            total = sum(abs(vote.weight) for vote in chosen)
+            shift = sum(vote.weight * vote.deviation / total for vote in chosen)
+            predicted[user, movie] = (len(chosen), fmean(users[user].values()) + shift)
     return predicted
 
 
+def gain(ratings: list[float]) -> float:
+    return sum(max(x, 0) / math.log2(place + 1) for place, x in enumerate(ratings[:10], 1))
+
+
 def overlaps(sets: dict) -> dict:
     """``(n_intersection, n_union, jaccard)`` for every pair of sets, lower id first."""
     measured = {}

@@ -1,16 +1,23 @@
 """The low-rank model learns, its steps are optimal, and its searches find the best."""
 
+from collections import Counter, defaultdict
+from datetime import timedelta
+
 import numpy as np
 import pytest
 
 from cotaste.operators import als, factors, vector_search
 from cotaste.operators.factors import MODEL_SCHEMA, AlsSettings
+from cotaste.operators.ratings import CELL, is_usable_change
 from cotaste.plans import models, neighbors
 from cotaste.plans.inputs import load_pairs, load_ratings, load_split
 from cotaste.sources.outputs import Table
-from cotaste.stores.model import ModelStore, TrainingRun
-from tests import brute_force
-from tests.support import PAIRS, RATINGS, assert_close, frame, keyed, tuples
+from cotaste.sources.tables import read_table
+from cotaste.stores.model import ModelMismatchError, SavedModel, TrainingRun, recipe_of
+from cotaste.stores.releases import ModelReleases
+from cotaste.workspace import session_settings
+from tests import brute_force, odd_site
+from tests.support import PAIRS, RATINGS, assert_close, frame, keyed, stop_before_commit, tuples
 
 FAR = 2**62
 
@@ -56,12 +63,16 @@ def test_iterations_follow_the_number_of_test_rows(spark, n_rows, iterations):
     assert als.settings_for(rows.union(frame(spark, [(1, None)], PAIRS))).iterations == iterations
 
 
-@pytest.mark.parametrize("case", ["plain", "hot ids", "too many ids"])
-def test_a_planted_matrix_is_recovered(spark, request, monkeypatch, case):
-    if case == "hot ids":
-        request.getfixturevalue("tight_limits")
-    if case == "too many ids":
-        monkeypatch.setattr(als, "MAX_IDS", 10)
+def test_the_model_depends_on_neither_hot_keys_nor_partitions(spark, request):
+    ratings = frame(spark, brute_force.random_ratings(4, 80, 30, n_hubs=2), RATINGS)
+    plain = vectors_of(als.fit(ratings, AlsSettings(iterations=4)))
+    request.getfixturevalue("tight_limits")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "5"}):
+        sliced = vectors_of(als.fit(ratings.repartition(7), AlsSettings(iterations=4)))
+    assert_close(sliced, plain, 1e-8)
+
+
+def test_a_planted_matrix_is_recovered(spark):
     train, held = planted()
     model = als.fit(frame(spark, train, RATINGS), AlsSettings(iterations=8))
     vectors = vectors_of(model)
@@ -73,12 +84,36 @@ def test_a_planted_matrix_is_recovered(spark, request, monkeypatch, case):
     assert_close(predicted, {(u, m): vectors["user", u] @ vectors["movie", m] for u, m in pairs})
 
 
-def test_the_implicit_step_agrees_with_training(spark):
+def test_implicit_user_vectors_are_the_best_for_the_whole_matrix(spark):
     watched = [(user, movie, 1.0) for user, movie, _ in brute_force.random_ratings(1, 50, 40)]
-    cells = frame(spark, watched, RATINGS)
-    model = als.fit(cells, models.IMPLICIT_SETTINGS)
-    again = factors.solve_side(cells, "user", model, models.IMPLICIT_SETTINGS)
-    assert_close(vectors_of(again), vectors_of(model.where("side = 'user'")), 1e-4)
+    settings = AlsSettings(iterations=2, regularization=0.05, confidence=20.0)
+    vectors = vectors_of(als.fit(frame(spark, watched, RATINGS), settings))
+    catalog = sorted({movie for _, movie, _ in watched})
+    movies = np.array([vectors["movie", movie] for movie in catalog])
+    for user, seen in brute_force.profiles(watched).items():
+        liked = np.isin(catalog, list(seen))
+        weighted = movies.T * (1 + 20 * liked)
+        best = np.linalg.solve(weighted @ movies + 0.05 * len(seen) * np.eye(5), weighted @ liked)
+        np.testing.assert_allclose(vectors["user", user], best, atol=1e-9)
+
+
+def test_a_saved_model_is_refused_for_other_ratings_or_settings(spark, tmp_path):
+    ratings, settings = frame(spark, planted()[0], RATINGS), AlsSettings(iterations=1)
+    saved, fewer = SavedModel(spark, str(tmp_path)), ratings.where(f"user_id > {FAR}")
+    saved.fitted_to(ratings, settings)
+    assert saved.trained(recipe_of(ratings.repartition(5), settings)).count() == 100
+    for other in (recipe_of(fewer, settings), recipe_of(ratings, als.IMPLICIT_SETTINGS)):
+        with pytest.raises(ModelMismatchError):
+            saved.trained(other)
+    assert saved.fitted_to(fewer, settings).count() == 99
+
+
+def test_other_models_in_the_output_folder_change_no_prediction(spark, odd_dir, tmp_path):
+    for report in (models.als_implicit_train, models.als_recommend, models.als_fold_in_users):
+        report(spark, odd_dir, str(tmp_path))
+    shared = models.als_predict_with_fallback(spark, odd_dir, str(tmp_path))
+    fresh = models.als_predict_with_fallback(spark, odd_dir)
+    assert_close(keyed(shared.drop("source"), 2), keyed(fresh.drop("source"), 2), 1e-6)
 
 
 def test_a_stopped_run_ends_like_an_unbroken_one(spark, tmp_path, monkeypatch):
@@ -227,14 +262,15 @@ def test_grid_search_saves_the_best_model(spark, sample_dir, sample_split, tmp_p
     assert best.valid_rmse == min(row.valid_rmse for row in rows) < constant_rmse(sample_split)
     ratings = tuples(load_ratings(spark, sample_dir, "rating_id"))
     fitted = {row[:3] for row in ratings if row[3] % 5} & set(sample_split[0])
-    saved = vectors_of(ModelStore(spark, f"{tmp_path}/model").read())
+    saved = vectors_of(SavedModel(spark, f"{tmp_path}/tuned_model").read())
     assert (best.n_fit, best.fit_rmse) == pytest.approx((len(fitted), rms(errors(saved, fitted))))
 
 
 def test_fold_in_adds_optimal_users_and_changes_nothing_else(spark, sample_dir, tmp_path):
     rows = models.als_fold_in_users(spark, sample_dir, str(tmp_path)).collect()
-    store = ModelStore(spark, f"{tmp_path}/model")
-    before, after = vectors_of(store.read(before=1)), vectors_of(store.read())
+    assert tuples(models.als_fold_in_users(spark, sample_dir, str(tmp_path))) == sorted(map(tuple, rows))
+    store = SavedModel(spark, f"{tmp_path}/full_model")
+    before, after = vectors_of(store.trained()), vectors_of(store.read())
     assert rows and after.keys() - before.keys() == {("user", row.user_id) for row in rows}
     assert_close({key: after[key] for key in before}, before, 0)
     assert all(row.user_factors == list(after["user", row.user_id]) for row in rows)
@@ -243,7 +279,7 @@ def test_fold_in_adds_optimal_users_and_changes_nothing_else(spark, sample_dir,
 
 
 def test_stored_recommendations_and_neighbors_carry_the_saved_vectors(spark, odd_dir, tmp_path):
-    store = ModelStore(spark, f"{tmp_path}/model")
+    store = SavedModel(spark, f"{tmp_path}/full_model")
     rated = {row[:2] for row in tuples(load_ratings(spark, odd_dir))}
     models.als_recommend(spark, odd_dir, str(tmp_path))
     saved = vectors_of(store.read())
@@ -268,3 +304,88 @@ def test_the_implicit_model_ranks_watched_movies_above_random_ones(spark, larger
         if ("user", user) in vectors and ("movie", movie) in vectors
     ]
     assert np.mean(shares_beaten) > 0.75
+
+
+def test_the_model_orders_held_out_movies(spark, sample_dir, sample_split):
+    held = {u: rated for u, rated in brute_force.profiles(warm(sample_split)).items() if len(rated) > 1}
+    rows, by_chance = models.als_ranking_quality(spark, sample_dir).collect(), []
+    assert {row.user_id: row.n for row in rows} == {user: len(rated) for user, rated in held.items()}
+    for user, n, ranked, ndcg in rows:
+        assert len(ranked) == min(n, 10) and all(held[user][movie] == x for movie, x, _ in ranked)
+        assert ranked == sorted(ranked, key=lambda entry: (-round(entry[2], 9), entry[0]))
+        ideal = brute_force.gain(sorted(held[user].values(), reverse=True))
+        assert ndcg == pytest.approx(brute_force.gain([entry.rating for entry in ranked]) / ideal)
+        by_chance.append(brute_force.gain([np.mean(list(held[user].values()))] * n) / ideal)
+    assert 1 - np.mean([row.ndcg for row in rows]) < (1 - np.mean(by_chance)) * 2 / 3
+
+
+def test_a_model_is_released_only_if_it_wins_its_trial(spark, tmp_path):
+    train, held = planted()
+    good, poor = frame(spark, train, RATINGS), frame(spark, train[::9], RATINGS)
+    tests, quick = frame(spark, held, RATINGS).toDF(*CELL, "actual"), AlsSettings(iterations=3)
+    releases = ModelReleases(spark, str(tmp_path))
+
+    def n_serving() -> int:
+        return ModelReleases(spark, str(tmp_path)).serving().recipe()["n_ratings"]
+
+    with stop_before_commit("decisions/00000001"):
+        releases.run_trial(poor, good, tests, quick)
+    assert releases.run_trial(poor, good, tests.limit(0), quick).isEmpty()
+    assert n_serving() == len(train[::9])
+    assert releases.run_trial(poor, good, tests, quick).first().released
+    assert releases.last_decision()["new_rmse"] < releases.last_decision()["old_rmse"]
+    assert not releases.run_trial(good, poor, tests, quick).first().released
+    assert n_serving() == len(train)
+
+
+def test_the_release_job_tests_on_changes_that_neither_model_saw(spark, odd_dir, tmp_path):
+    cutoff = odd_site.START + timedelta(days=2)
+    old = {(user, movie): x for user, movie, x in tuples(load_ratings(spark, odd_dir))}
+    new, late = dict(old), {}
+    feed = read_table(spark, odd_dir, "rating_changes").where(is_usable_change())
+    for change in feed.orderBy("changed_at", "change_id").collect():
+        period = new if change.changed_at.timestamp() < cutoff.timestamp() else late
+        period[change.user_id, change.movie_id] = change.rating
+        if change.is_delete:
+            del period[change.user_id, change.movie_id]
+
+    rows = models.als_release_job(spark, odd_dir, str(tmp_path), cutoff).collect()
+    assert {row[:2]: row.actual for row in rows} == late != {}
+    releases = ModelReleases(spark, f"{tmp_path}/releases")
+    decision = releases.last_decision()
+    for age, ratings in (("old", old), ("new", new)):
+        vectors = vectors_of(releases.model(decision[age]).trained())
+        assert_users_are_optimal(vectors, [(*cell, x) for cell, x in ratings.items()], 1e-8)
+        for row in rows:
+            pair = [vectors.get(key) for key in zip(("user", "movie"), row)]
+            assert row[f"{age}_known"] == all(vector is not None for vector in pair)
+            guess = np.dot(*pair) if row[f"{age}_known"] else np.mean(list(ratings.values()))
+            assert row[f"{age}_prediction"] == pytest.approx(guess)
+    assert {row.released for row in rows} == {decision["new_rmse"] < decision["old_rmse"]}
+
+
+def test_the_three_recommenders_are_scored_on_held_out_cells(spark, odd_dir, tmp_path):
+    tested = set(tuples(load_pairs(spark, odd_dir)))
+    seen, held, raters = defaultdict(set), defaultdict(set), defaultdict(set)
+    for user, movie in read_table(spark, odd_dir, "ratings").select(CELL).dropna().collect():
+        (held if (user, movie) in tested else seen)[user].add(movie)
+        if (user, movie) not in tested:
+            raters[movie].add(user)
+    links = [(*pair[::way], m[2]) for pair, m in brute_force.similar(raters).items() for way in (1, -1)]
+
+    def best(user: int, scores: dict) -> list[int]:
+        return sorted(scores.keys() - seen[user], key=lambda m: (-round(scores[m], 9), m))[:10]
+
+    rows = models.recommendation_evaluation_job(spark, odd_dir, str(tmp_path)).collect()
+    assert sorted(row.user_id for row in rows) == sorted(seen.keys() & held.keys())
+    for user, n_held, *lists in rows:
+        alike = Counter()
+        for movie, other, jaccard in links:
+            alike.update({other: jaccard} if movie in seen[user] else {})
+        popular, similar, learned = lists[::2]
+        assert popular == best(user, {movie: len(users) for movie, users in raters.items()})
+        assert similar == best(user, alike) and len(set(learned) - seen[user]) == len(popular)
+        assert [n_held, *lists[1::2]] == [len(held[user] & {*ids}) for ids in (held[user], *lists[::2])]
+    scores = keyed(Table(spark, f"{tmp_path}/recommender_scores").read(), 1)
+    hits, n_held = np.array([(row.popular_hits, row.n_held) for row in rows]).T
+    assert scores["popular",] == pytest.approx((len(rows), hits.mean() / 10, (hits / n_held).mean()))

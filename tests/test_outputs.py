@@ -9,8 +9,9 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from cotaste import workspace
-from cotaste.sources.outputs import KeyedTable, Table
-from tests.support import frame, tuples
+from cotaste.sources.outputs import Table
+from cotaste.stores.keyed import BUCKET_BYTES_SETTING, KeyedTable
+from tests.support import configured, frame, tuples
 
 SCHEMA = "key bigint, value string"
 
@@ -68,6 +69,21 @@ def test_upserts_and_deletes_hold_across_compaction(spark, rows, tmp_path):
     assert tuples(table.read(matching=rows((3, None), (4, None)).select("key"))) == [(3, "both")]
 
 
+@pytest.mark.parametrize("bucket_bytes", ["400000", "100000000"])
+def test_small_changes_are_merged_without_rewriting_the_table(spark, rows, tmp_path, bucket_bytes):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_deltas=2)
+    with configured(spark, {BUCKET_BYTES_SETTING: bucket_bytes}):
+        table.replace(spark.range(50_000).selectExpr("id AS key", "md5(string(id)) AS value"))
+    for key in range(1, 6):
+        table.upsert(rows((key, "new"), (0, f"set by {key}")), rows((key + 5, None)))
+    assert sorted(folder.name[7:] for folder in tmp_path.iterdir()) == [
+        "0-1-full", "3-1-delta-from-1", "4-1-delta", "5-1-delta-from-1",
+    ]
+    assert table.read().count() == 49_995 == table.read(before=5).count() - 1
+    found = table.read(matching=spark.range(11).toDF("key"))
+    assert tuples(found) == [(0, "set by 5"), *((key, "new") for key in range(1, 6))]
+
+
 def test_compaction_leaves_what_another_run_wrote(spark, rows, tmp_path):
     for key in range(5):
         KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_deltas=1).upsert(rows((key, "a")))

@@ -1,19 +1,27 @@
 """Stored results stay equal to a rebuild through repeated, split and interrupted updates."""
 
+from datetime import datetime
+
 import pytest
 
 from cotaste.operators.audiences import MOVIE_PAIR
+from cotaste.operators.factors import DEFAULT_SETTINGS, MODEL_SCHEMA
 from cotaste.plans import refresh, refresh_sql
 from cotaste.plans.inputs import load_ratings
+from cotaste.sources import filesystem
 from cotaste.sources.outputs import Table
-from cotaste.sources.tables import read_table
+from cotaste.sources.tables import SCHEMAS, read_table
 from cotaste.stores.correlations import CorrelationStore
-from cotaste.stores.ratings import RatingStore
+from cotaste.stores.keyed import BUCKET_BYTES_SETTING, KeyedTable
+from cotaste.stores.model import ModelStore
+from cotaste.stores.ratings import RatingStore, ratings_around
 from cotaste.stores.similar_pairs import SimilarPairStore
 from tests import brute_force
 from tests.support import (
     assert_close,
     assert_matches_sql,
+    configured,
+    frame,
     keyed,
     run_sql,
     stop_before_commit,
@@ -63,3 +71,28 @@ def test_the_similar_pairs_equal_a_rebuild(spark, odd_dir, feed, tmp_path):
         FROM ({refresh_sql.SIMILAR_MOVIES_REFRESH}) WHERE status <> 'removed'
     """
     assert_matches_sql(store.pairs.read(), expected, odd_dir)
+
+
+def test_ten_changes_read_a_small_part_of_a_large_store(spark, tmp_path, monkeypatch):
+    """Everyone has rated movie -1, and so have the users of the batch."""
+    movies = "explode(array(-1, id DIV 5 * 2, id DIV 5 * 2 + 1)) AS movie_id"
+    store, model = RatingStore(spark, f"{tmp_path}/ratings"), ModelStore(spark, f"{tmp_path}/model")
+    with configured(spark, {BUCKET_BYTES_SETTING: "20000"}):
+        store.load(spark.range(100_000).selectExpr("id AS user_id", movies, "rand(1) AS rating"))
+    model.replace(frame(spark, [("movie", -1, 100_000, [1.0] * 5)], MODEL_SCHEMA))
+    one_copy = filesystem.size_of(spark, store.path) / len(store.lookups)
+
+    locate, opened = KeyedTable._locate, set()
+
+    def record(table, version, matching):
+        opened.update(folders := locate(table, version, matching))
+        return folders
+
+    monkeypatch.setattr(KeyedTable, "_locate", record)
+    now = datetime(2025, 1, 1)
+    batch = [(n, n // 2, -(n % 2), 3.0, n == 9, now, now) for n in range(10)]
+    changed = store.merge(frame(spark, batch, SCHEMAS["rating_changes"]))
+    model.refit(changed, store, DEFAULT_SETTINGS, version=1)
+    assert ratings_around(store, changed).count() == 15
+    assert sum(filesystem.size_of(spark, folder) for folder in opened) < 0.15 * one_copy
+    assert keyed(model.read().drop("factors"), 2)["movie", -1] == (99_999,)

@@ -9,6 +9,7 @@ from statistics import fmean
 import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.errors import StreamingQueryException
 
 from cotaste.operators.ratings import is_usable_change
@@ -17,9 +18,16 @@ from cotaste.plans.ingest import read_ratings
 from cotaste.plans.inputs import load_ratings
 from cotaste.plans.similarity import minhash_signatures, similar_movies
 from cotaste.sources.tables import read_table, watch_table
+from cotaste.stores.keyed import BUCKET_BYTES_SETTING
 from cotaste.streaming import predictions, ratings, similarity
 from tests import brute_force
-from tests.support import assert_close, keyed, run_sql, stop_before_commit, tuples
+from tests.support import assert_close, configured, keyed, run_sql, stop_before_commit, tuples
+
+
+@pytest.fixture
+def small_buckets(spark):
+    with configured(spark, {BUCKET_BYTES_SETTING: "2500"}):
+        yield
 
 
 def usable_changes(spark, data_dir: str) -> list:
@@ -89,8 +97,7 @@ def test_signatures(spark, odd_dir, tmp_path):
     assert tuples(job.result()) == tuples(minhash_signatures(spark, odd_dir).drop("n_users"))
 
 
-def test_similar_movies(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(similarity, "_COMPACT_EVERY", 2)
+def test_similar_movies(spark, odd_dir, tmp_path, small_buckets):
     job = stream_with_a_failure(
         spark, similarity.SimilarMovies, odd_dir, "ratings", "pairs", tmp_path
     )
@@ -99,7 +106,7 @@ def test_similar_movies(spark, odd_dir, tmp_path, monkeypatch):
     assert keyed(job.pairs.read(before=2), 2).keys() - final.keys()
 
 
-def test_scoring(spark, odd_dir, tmp_path):
+def test_scoring(spark, odd_dir, tmp_path, small_buckets):
     history = load_ratings(spark, odd_dir)
     new_job = partial(predictions.NeighborhoodScoring, history=history)
     job = stream_with_a_failure(spark, new_job, odd_dir, "rating_changes", "log", tmp_path)
