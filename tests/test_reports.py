@@ -16,6 +16,8 @@ from cotaste.plans import (
     similarity_sql,
 )
 from cotaste.workspace import materialize
+from tests import odd_site
+from tests.plain_reports import Site
 from tests.support import TIGHT_LIMITS, assert_same_table, configured, plan_of, run_sql
 
 STATEMENTS = {
@@ -83,6 +85,22 @@ def test_odd_tables_with_hot_keys(odd_results, odd_dir, name):
     assert_same_table(odd_results[name].result(), run_sql(STATEMENTS[name], odd_dir))
 
 
+@pytest.fixture(scope="module")
+def site() -> Site:
+    return Site(odd_site.make_tables())
+
+
+@pytest.mark.parametrize("name", [name for name in vars(Site) if not name.startswith("_")])
+def test_odd_tables_against_plain_python(odd_results, site, name):
+    def in_order(rows) -> list:
+        return sorted(rows, key=lambda row: [v for v in row if isinstance(v, (int, str))])
+
+    actual = in_order(list(row.values()) for row in odd_results[name].result().to_pylist())
+    expected = in_order(getattr(site, name)())
+    assert actual == [[pytest.approx(v) if type(v) is float else v for v in row] for row in expected]
+    assert actual
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_empty_tables(empty_results, empty_dir, name):
     result = empty_results[name].result()
