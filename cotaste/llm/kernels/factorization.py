@@ -26,7 +26,7 @@ _MARK_BITS = sum(np.isin(np.arange(256), list(kind)) << bit for bit, kind in enu
 # Each statistic also sets one of so many indicator features, which lets its effect bend.
 _STEPS = 8
 
-# The value of an indicator, and the length of the vector of all words, against statistics of 0 to 2.
+# Beside statistics of 0 to 2: the value of an indicator, and the length of the vector of words.
 _INDICATOR = 0.25
 _WORDS_NORM = 0.5
 

@@ -107,7 +107,7 @@ class Calibration(NamedTuple):
     def rejecting(
         self, logits: np.ndarray, n_words: np.ndarray, labels: np.ndarray, precision: float
     ) -> "Calibration":
-        """The same with the lowest threshold, from 0.5, at which the accepted reach ``precision``."""
+        """Set the lowest threshold, from 0.5, at which the accepted reach ``precision``."""
         confidence = self.probabilities(logits, n_words).max(axis=1)
         order = np.argsort(-confidence, kind="stable")
         n_right = np.cumsum(logits.argmax(axis=1)[order] == labels[order])
@@ -158,8 +158,8 @@ class LanguageModel(NamedTuple):
 
         calibration = Calibration()
         if calibrates.any():
-            logits = np.array([share @ embeddings[present] for present, share in features]) @ weights
-            evidence = (logits, rows["n_words"].to_numpy(), labels)
+            averages = np.array([share @ embeddings[present] for present, share in features])
+            evidence = (averages @ weights, rows["n_words"].to_numpy(), labels)
             # An excerpt may be a quotation in another language, so it doesn't set the threshold.
             whole = calibrates & ~rows["is_excerpt"].to_numpy()
             calibration = Calibration.fit(*(each[calibrates] for each in evidence))

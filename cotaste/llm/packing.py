@@ -42,7 +42,7 @@ def cut_pieces(
     end_id: int = 0,
     capacity: int = SEQUENCE_LENGTH,
 ) -> DataFrame:
-    """``doc_id, piece, start, length, ids``: each text's ids and ``end_id``, cut to ``capacity``."""
+    """``doc_id, piece, start, length, ids``: each text's ids and ``end_id``, cut to fit."""
     encoder = bpe.shared_encoder(documents.sparkSession, tokenizer_path)
 
     def cut(chunk: pa.RecordBatch) -> dict:

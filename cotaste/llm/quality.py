@@ -5,8 +5,9 @@ that a word matters only in a certain kind of text. It is fitted on a bounded sa
 draws and turns into features, and scores a text in time linear in its length.
 
 Each input row gives one row, from its whole text, and nothing is shuffled. A null text is scored as
-an empty one, and null metadata as a value of its own. Labels other than 0 and 1, and labels
-without a document, are not learned from. With nothing to learn from, every score is 0.5.
+an empty one, and null or missing metadata as a value of its own. Labels other than 0 and 1, and
+labels without a document, are not learned from. With nothing to learn from, every score is 0.5 and
+the filter rejects nothing.
 """
 
 from collections.abc import Sequence
@@ -58,10 +59,11 @@ class QualitySettings:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A fitted machine, and the ``metadata`` columns that it expects."""
+    """A machine, the ``metadata`` columns that it expects, and how many rows it learned from."""
 
     machine: FactorizationMachine
     metadata: Sequence[str]
+    n_examples: int
 
     def score(self, documents: DataFrame) -> DataFrame:
         """``doc_id, score``: the chance, from 0 to 1, that the document is good."""
@@ -69,6 +71,8 @@ class QualityModel:
 
     def keep_good(self, documents: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
         """The rows, with all their columns, whose score reaches ``threshold``."""
+        if not self.n_examples:
+            return documents
         return documents.where(self._score_of(documents) >= threshold)
 
     def _score_of(self, documents: DataFrame) -> Column:
@@ -116,11 +120,13 @@ def train_classifier(
         settings.learning_rate,
         settings.regularization,
     )
-    return QualityModel(machine, settings.metadata)
+    return QualityModel(machine, settings.metadata, len(rows))
 
 
 def _metadata_hashes(documents: DataFrame, names: Sequence[str]) -> Column:
     def category(name: str) -> Column:
+        if name not in documents.columns:
+            return F.lit(None)
         if isinstance(documents.schema[name].dataType, NumericType):
             number = F.col(name).cast("double")
             return F.signum(number) * F.rint(F.log2(F.abs(number) + 1))

@@ -23,7 +23,7 @@ def _held_out_of_classifiers() -> Column:
 
 
 def quality_model(documents: DataFrame, data_dir: str) -> quality.QualityModel:
-    """The classifier that the folder's ``labels`` give, but for the held-out quarter of them."""
+    """The classifier of a folder's ``documents`` and ``labels``, but for a held-out quarter."""
     labels = documents.sparkSession.read.parquet(f"{data_dir}/labels.parquet")
     settings = quality.QualitySettings(metadata=[c for c in documents.columns if c == "n_chars"])
     return quality.train_classifier(documents, labels.where(~_held_out_of_classifiers()), settings)

@@ -12,13 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotaste.llm import bpe
 from cotaste.llm.corpus import distinct_documents, texts_of
 from cotaste.llm.kernels.arrays import from_lists, to_lists
 from cotaste.llm.kernels.words import text_chunks
+from cotaste.operators.ordering import total_before
 from cotaste.sources.outputs import Output
 
 # A shard is named by its first ``doc_id``; ``position`` counts the shard's tokens before a row.
@@ -132,6 +133,4 @@ def _manifest_of(tokens: DataFrame) -> DataFrame:
         F.max("n_tokens").alias("longest"),
         F.sum("n_tokens").alias("n_tokens"),
     )
-    # One row per shuffle partition meets here, whatever the size of the corpus.
-    so_far = F.sum("n_tokens").over(Window.orderBy("shard"))
-    return shards.withColumn("start", so_far - F.col("n_tokens"))
+    return total_before(shards, ["shard"], "n_tokens", "start")

@@ -45,8 +45,8 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
 
 
 def prose(seed: int, n_words: int, lang: str = "aa") -> str:
-    chance = random.Random(seed)
-    words = ("".join(chance.choices(SYLLABLES[lang], k=chance.randint(1, 4))) for _ in range(n_words))
+    chance, syllables = random.Random(seed), SYLLABLES[lang]
+    words = ("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(n_words))
     return "".join(word + chance.choice([" "] * 12 + [". ", ", ", ".\n"]) for word in words).strip()
 
 
@@ -62,13 +62,13 @@ def mixed_texts() -> dict[int, str | None]:
     return dict(zip(ids, texts))
 
 
-def documents(spark: SparkSession, texts: dict[int, str | None], lang: str | None = "aa") -> DataFrame:
+def documents(spark: SparkSession, texts: dict, lang: str | None = "aa") -> DataFrame:
     rows = [(n, text, lang, None, text and len(text) or None) for n, text in texts.items()]
     return frame(spark, rows, DOCUMENTS).repartition(2)
 
 
 def untidy(tidy: DataFrame) -> DataFrame:
     """Every row twice, one row without an id, and extra columns."""
-    nameless = frame(tidy.sparkSession, [(None, "a text without an id", None, None, None)], DOCUMENTS)
+    nameless = frame(tidy.sparkSession, [(None, "has no id", None, None, None)], DOCUMENTS)
     extras = [F.create_map(F.lit("key"), F.lit(name)).alias(name) for name in CLASHING]
     return tidy.union(tidy).union(nameless).coalesce(2).select("*", *extras)

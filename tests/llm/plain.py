@@ -58,8 +58,8 @@ def components(prints: dict[int, int], radius: int = 3) -> dict[int, int]:
         waiting = [first]
         while waiting:
             if (node := waiting.pop()) not in lowest:
-                lowest[node] = first
-                waiting += [n for n, p in prints.items() if (p ^ prints[node]).bit_count() <= radius]
+                lowest[node], own = first, prints[node]
+                waiting += [n for n, p in prints.items() if (p ^ own).bit_count() <= radius]
     return lowest
 
 

@@ -102,16 +102,17 @@ def test_repeats_match_brute_force(spark):
     assert_removes_repeats(untidy(documents(spark, TEXTS)), TEXTS, SubstringSettings())
 
 
-@pytest.mark.parametrize("layout", [SubstringSettings(6, 2, 12, 30), SubstringSettings(7, 7, 50, 2)])
+@pytest.mark.parametrize("layout", [(6, 2, 12, 30), (7, 7, 50, 2)])
 def test_common_anchors_are_divided_without_missing_a_repeat(spark, layout):
     chance = random.Random(5)
     texts = {n: " ".join(chance.choices("abc", k=chance.randint(0, 40))) for n in range(60)}
-    assert_removes_repeats(documents(spark, texts), texts, layout)
+    assert_removes_repeats(documents(spark, texts), texts, SubstringSettings(*layout))
 
 
 def test_only_the_repeated_words_are_cut_from_a_text(spark):
     passage, short = prose(1, 20), prose(2, 19)
-    texts = {1: f" {passage}  x {short}", 2: f"a\n\nb {passage}\tc  d {short}\n", 3: None, 4: passage}
+    texts = {1: f" {passage}  x {short}", 2: f"a\n\nb {passage}\tc  d {short}\n"}
+    texts |= {3: None, 4: passage}
     rows = untidy(documents(spark, texts))
     cut = substring_dedup.without_repeats(rows)
     assert cut.columns == rows.columns

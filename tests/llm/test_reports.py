@@ -3,18 +3,20 @@
 import hashlib
 import zlib
 
+import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from cotaste.llm import reports
+from cotaste.llm import reports, reports_sql
 from cotaste.llm.__main__ import REPORTS, main
 from cotaste.llm.corpus import read_documents, store
 from cotaste.sources.outputs import Table
 from tests.llm import plain
-from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, tokenizer_file, untidy
-from tests.support import arrow_table, tuples
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, mixed_texts, tokenizer_file, untidy
+from tests.support import arrow_table, assert_same_table, tuples
 
 
 def column(data_dir: str, table: str, name: str) -> dict:
@@ -61,12 +63,22 @@ def test_duplicate_reports(spark, sample_dir, texts):
     ]
 
 
+@pytest.mark.parametrize("name", ["exact_duplicate_groups", "repeated_passages"])
+def test_duplicate_reports_match_their_sql(spark, tmp_path, name):
+    table = documents(spark, mixed_texts()).toArrow()
+    pq.write_table(table, tmp_path / "documents.parquet")
+    with duckdb.connect() as database:
+        expected = database.register("documents", table).sql(getattr(reports_sql, name.upper()))
+        assert_same_table(REPORTS[name](spark, str(tmp_path)).toArrow(), pa.table(expected))
+
+
 def test_token_reports(spark, sample_dir, texts):
     trips, stored, start = [], [], 0
     for n, text in texts.items():
         ids = plain.token_ids(text, tokenizer_file())
         decoded = plain.tokenizer(tokenizer_file()).decode(ids, skip_special_tokens=False)
-        trips.append((n, len(ids), hashlib.sha256(id_bytes(text)).hexdigest(), plain.sha256(decoded)))
+        digests = hashlib.sha256(id_bytes(text)).hexdigest(), plain.sha256(decoded)
+        trips.append((n, len(ids), *digests))
         stored.append((n, start, len(ids) + 1, zlib.crc32(id_bytes(text, 2))))
         start += len(ids) + 1
     assert tuples(reports.token_round_trips(spark, sample_dir)) == trips

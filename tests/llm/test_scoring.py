@@ -47,7 +47,8 @@ def test_each_repetition_rule_has_its_limit(spark):
 def test_repeats_are_found_in_any_chunk(letters, width):
     found = suffixes.measure_repetition(pa.array([" ".join(each) for each in letters]), width)
     for n, each in enumerate(letters):
-        assert found["n_repeat_words"][n] == plain.repetition(" ".join(each), width)["n_repeat_words"]
+        expected = plain.repetition(" ".join(each), width)
+        assert found["n_repeat_words"][n] == expected["n_repeat_words"]
         repeats = [k for k in range(width, 40) if len(set(w := plain.windows(each, k))) < len(w)]
         assert found["longest_repeat"][n] == max(repeats, default=0)
 
@@ -90,7 +91,8 @@ def test_quality_is_learned_for_unseen_texts(spark):
         return good if n % 4 else junk[n % 3]
 
     rows = untidy(documents(spark, {n: text(n) for n in range(100, 400)} | ODD))
-    labels = [(n, int(n % 4 > 0)) for n in range(100, 250)] + [(None, 1), (3, None), (4, 7), (999, 0)]
+    labels = [(n, int(n % 4 > 0)) for n in range(100, 250)]
+    labels += [(None, 1), (3, None), (4, 7), (999, 0)]
     small = quality.QualitySettings(metadata=["n_chars", "source"], max_documents=100, n_steps=500)
     model = quality.train_classifier(rows, frame(spark, labels + labels[:9], LABELS), small)
     scores = model.score(rows).collect()
@@ -105,8 +107,9 @@ def test_models_that_had_nothing_to_learn_from_say_so(spark):
     rows = documents(spark, ODD, lang=None)
     identified = language.identify(rows, language.train_identifier(rows))
     assert set(keyed(identified, 1).values()) == {("und", 0.0, True)}
-    scored = quality.train_classifier(rows, frame(spark, [], LABELS)).score(rows)
-    assert set(keyed(scored, 1).values()) == {(0.5,)}
+    classifier = quality.train_classifier(rows, frame(spark, [], LABELS))
+    assert set(keyed(classifier.score(rows), 1).values()) == {(0.5,)}
+    assert classifier.keep_good(rows).count() == len(ODD)
     model, corpus = katz.train(rows, F.lit(None).cast("boolean"))
     assert {row[1:] for row in keyed(model.score(corpus), 1).values()} == {(0, 0.0, 0.0)}
 

@@ -43,7 +43,8 @@ def test_any_text_is_encoded_and_decoded_as_the_library_does(name, speculate, te
     ours, path = encoder(name, speculate), tokenizer_file(name)
     ids = ours.encode(pa.array(texts))
     assert ids.to_pylist() == [plain.token_ids(text, path) for text in texts]
-    assert ours.decode(ids).to_pylist() == plain.tokenizer(path).decode_batch(ids.to_pylist(), False)
+    decoded = plain.tokenizer(path).decode_batch(ids.to_pylist(), skip_special_tokens=False)
+    assert ours.decode(ids).to_pylist() == decoded
 
 
 def test_only_words_with_a_wrong_guess_are_merged_step_by_step(monkeypatch):
@@ -96,7 +97,7 @@ def test_packed_sequences_hold_every_token_once(spark):
     for row in rows:
         assert row.start == row.piece * 256 == len(restored[row.doc_id])
         restored[row.doc_id] += ids_in(joined[row.sequence_id,][0])[row.offset :][: row.length]
-    assert restored == {n: plain.token_ids(text, tokenizer_file()) + [0] for n, text in TEXTS.items()}
+    assert restored == {n: plain.token_ids(TEXTS[n], tokenizer_file()) + [0] for n in TEXTS}
 
 
 def test_exchanges_save_sequences(spark):
@@ -104,7 +105,8 @@ def test_exchanges_save_sequences(spark):
     pieces = frame(spark, [(n, 0, int(length)) for n, length in enumerate(lengths)], PIECES)
     alone, exchanged = (packing.pack(pieces, 100, 25, rounds).collect() for rounds in (0, 4))
     assert len(alone) == len(exchanged) == 400 and min(row.gap for row in exchanged) == 0
-    assert bins.lower_bound(lengths, 100) <= len(fills_of(exchanged, 100)) < len(fills_of(alone, 100))
+    n_before, n_after = (len(fills_of(packed, 100)) for packed in (alone, exchanged))
+    assert bins.lower_bound(lengths, 100) <= n_after < n_before
     with pytest.raises(ValueError, match="can't fit"):
         packing.pack(pieces, 50)
 
@@ -112,8 +114,9 @@ def test_exchanges_save_sequences(spark):
 def fewest_bins(lengths: list[int], capacity: int, fills: tuple = ()) -> int:
     if not lengths:
         return len(fills)
-    choices = [(*fills[:n], fill + lengths[0], *fills[n + 1 :]) for n, fill in enumerate((*fills, 0))]
-    return min(fewest_bins(lengths[1:], capacity, c) for c in choices if max(c) <= capacity)
+    first, *rest = lengths
+    choices = [(*fills[:n], fill + first, *fills[n + 1 :]) for n, fill in enumerate((*fills, 0))]
+    return min(fewest_bins(rest, capacity, c) for c in choices if max(c) <= capacity)
 
 
 @settings(deadline=None, max_examples=300)
