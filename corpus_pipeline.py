@@ -15,11 +15,11 @@ from cotaste.llm.corpus import read_documents, store_result
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a classifier of the folder's ``labels`` accepts.
+    """Keep the documents that a classifier of the folder's labelled documents accepts.
 
-    Without any usable label all scores are 0.5, and nothing is accepted.
+    A null text is judged as an empty one. Without any usable label, nothing is rejected.
     """
-    return reports.quality_model(docs, sf_dir).keep_good(docs)
+    return reports.quality_model(read_documents(spark, sf_dir), sf_dir).keep_good(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
