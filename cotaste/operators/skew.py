@@ -78,7 +78,8 @@ class HotKeys:
         most_rows, n_hot, n_rows = named.agg(F.max(count), F.count_if(is_hot), F.sum(count)).first()
         if not n_hot:
             return cls(most_rows or 0)
-        slices = materialize(named.where(is_hot).select(key, F.ceil(F.col(count) / limit).alias("n")))
+        n_slices = F.ceil(F.col(count) / limit).alias(N_SLICES)
+        slices = materialize(named.where(is_hot).select(key, n_slices))
         if n_hot <= MAX_BROADCAST_KEYS:
             return cls(most_rows, slices)
         share = math.ceil(n_rows / MAX_BROADCAST_KEYS)

@@ -82,11 +82,12 @@ class Output:
 
     def _folders(self, pattern: str = "*") -> list[Commit]:
         listed = filesystem.list_names(self.spark, f"{self.path}/{pattern}")
-        names = ((*m.groups(), m[0]) for m in map(_FOLDER_NAME.fullmatch, listed) if m)
-        return [
-            Commit(int(last), int(attempt), int(first or last), kind == "full", f"{self.path}/{name}")
-            for last, attempt, kind, first, name in names
-        ]
+        folders = []
+        for name in filter(None, map(_FOLDER_NAME.fullmatch, listed)):
+            version, attempt, kind, first_version = name.groups(default=name[1])
+            numbers = map(int, (version, attempt, first_version))
+            folders.append(Commit(*numbers, kind == "full", f"{self.path}/{name[0]}"))
+        return folders
 
     def _newest_first(self, before: int | None = None) -> Iterator[Commit]:
         """The last committed attempt at each version, back to the latest full version."""

@@ -119,7 +119,10 @@ def accept_lines(
         return parsed.where(kind).join(headers.where(kind), ["file_name", "line_hash"], "left_anti")
 
     rejected = without_headers(malformed).select("file_name", "line_id", "line", "reason")
-    rejected = quarantine.replace(rejected) if version is None else quarantine.append(rejected, version)
+    if version is None:
+        rejected = quarantine.replace(rejected)
+    else:
+        rejected = quarantine.append(rejected, version)
     if strict and (count := rejected.count()):
         raise MalformedInputError(f"{count} malformed lines; see {quarantine.current_folder()}")
     return without_headers(~malformed).select("line_id", "file_name", *fields)

@@ -80,7 +80,8 @@ class KeyedTable(Output):
         if merged[0].is_full:
             self.replace(self._overlay(self._load(merged[:1]), delta), version)
         else:
-            self.commit(partial(self._write, self._latest(delta)), version, False, merged[0].first_version)
+            write = partial(self._write, self._latest(delta))
+            self.commit(write, version, full=False, first_version=merged[0].first_version)
         self._remove_own_versions(before=version)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
@@ -110,8 +111,8 @@ class KeyedTable(Output):
         stored = self.spark.read.schema(rows.schema).parquet(plain)
         for key in self.lookups:
             # Rebalancing gathers each bucket, and shares that of a hot key among several tasks.
-            dealt = stored.withColumn("bucket", _bucket_of(key, n_buckets)).hint("rebalance", "bucket")
-            in_order = dealt.sortWithinPartitions("bucket", key)
+            dealt = stored.withColumn("bucket", _bucket_of(key, n_buckets))
+            in_order = dealt.hint("rebalance", "bucket").sortWithinPartitions("bucket", key)
             in_order.write.partitionBy("bucket").parquet(f"{folder}/by-{key}-{n_buckets}")
         filesystem.remove(self.spark, plain)
 

@@ -57,7 +57,8 @@ class Site:
         self.audiences = _sets((row[2], row[1]) for row in self.named)
         similar = brute_force.similar(self.audiences)
         self.links = {pair[::way]: each[2] for pair, each in similar.items() for way in (1, -1)}
-        self.predicted = {c: p for c, (_, p) in brute_force.predictions(self.train, self.held).items()}
+        predicted = brute_force.predictions(self.train, self.held)
+        self.predicted = {cell: guess for cell, (_, guess) in predicted.items()}
         self.errors = {cell: self.held[cell] - guess for cell, guess in self.predicted.items()}
 
     def read_test_pairs(self):
@@ -147,8 +148,9 @@ class Site:
 
     def similar_movie_recommend(self):
         for user, seen in _sets(row[1:3] for row in self.named).items():
-            outward = ((b, (-j, a)) for (a, b), j in self.links.items() if a in seen and b not in seen)
-            reasons = _grouped(outward)
+            reasons = _grouped(
+                (b, (-j, a)) for (a, b), j in self.links.items() if a in seen and b not in seen
+            )
             scores = {movie: -sum(j for j, _ in each) for movie, each in reasons.items()}
             for place, movie in _places(scores, 10):
                 yield user, place, movie, scores[movie], min(reasons[movie])[1]
@@ -183,10 +185,11 @@ class Site:
 
     def user_knn_predict(self):
         def nearest(votes: list) -> list:
-            positive = (vote for vote in votes if vote.weight > 0)
-            return sorted(positive, key=lambda v: (-round(v.weight, 9), -v.n_shared, v.neighbor))[:20]
+            votes.sort(key=lambda vote: (-round(vote.weight, 9), -vote.n_shared, vote.neighbor))
+            return [vote for vote in votes[:20] if vote.weight > 0]
 
-        return [(*c, *p) for c, p in brute_force.predictions(self.train, self.pairs, nearest).items()]
+        predicted = brute_force.predictions(self.train, self.pairs, nearest)
+        return [(*cell, *result) for cell, result in predicted.items()]
 
     def movie_cf_predict(self):
         swapped = [(movie, user, x) for user, movie, x in self.train]
@@ -205,7 +208,7 @@ class Site:
 
         def refit(profiles: dict, others: dict) -> dict:
             return {
-                key: sum(x - mean - others.get(other, 0) for other, x in rated.items()) / (len(rated) + 5)
+                key: sum(x - mean - others.get(n, 0) for n, x in rated.items()) / (len(rated) + 5)
                 for key, rated in profiles.items()
             }
 
@@ -232,7 +235,8 @@ class Site:
             ((level(self.users[user]), level(self.movies.get(movie, ()))), error)
             for (user, movie), error in self.errors.items()
         )
-        return [(*key, len(each), fmean(map(abs, each)), _rms(each)) for key, each in groups.items()]
+        for levels, errors in groups.items():
+            yield *levels, len(errors), fmean(map(abs, errors)), _rms(errors)
 
     def user_cf_errors_by_genre(self):
         catalog = {
@@ -252,7 +256,7 @@ class Site:
         for user, guesses in by_user.items():
             if len(guesses) > 1:
                 gain = brute_force.gain([self.held[user, m] for _, m in _places(guesses, 10)])
-                ideal = brute_force.gain(sorted((self.held[user, m] for m in guesses), reverse=True))
+                ideal = brute_force.gain(sorted(self.held[user, m] for m in guesses)[::-1])
                 yield user, len(guesses), gain / ideal if ideal else None
 
     def user_cf_overlap_tuning(self):
@@ -268,4 +272,5 @@ class Site:
             held = {cell: row[3] for cell, row in self.latest.items() if row[0] % 5 == fold}
             train = [row[1:4] for cell, row in self.latest.items() if cell not in held]
             predicted = brute_force.predictions(train, held)
-            yield fold, len(held), len(predicted), _rms(held[c] - p[1] for c, p in predicted.items())
+            errors = [held[cell] - guess for cell, (_, guess) in predicted.items()]
+            yield fold, len(held), len(errors), _rms(errors)

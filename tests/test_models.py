@@ -268,7 +268,7 @@ def test_grid_search_saves_the_best_model(spark, sample_dir, sample_split, tmp_p
 
 def test_fold_in_adds_optimal_users_and_changes_nothing_else(spark, sample_dir, tmp_path):
     rows = models.als_fold_in_users(spark, sample_dir, str(tmp_path)).collect()
-    assert tuples(models.als_fold_in_users(spark, sample_dir, str(tmp_path))) == sorted(map(tuple, rows))
+    assert tuples(models.als_fold_in_users(spark, sample_dir, str(tmp_path))) == sorted(rows)
     store = SavedModel(spark, f"{tmp_path}/full_model")
     before, after = vectors_of(store.trained()), vectors_of(store.read())
     assert rows and after.keys() - before.keys() == {("user", row.user_id) for row in rows}
@@ -307,9 +307,9 @@ def test_the_implicit_model_ranks_watched_movies_above_random_ones(spark, larger
 
 
 def test_the_model_orders_held_out_movies(spark, sample_dir, sample_split):
-    held = {u: rated for u, rated in brute_force.profiles(warm(sample_split)).items() if len(rated) > 1}
+    held = brute_force.profiles(warm(sample_split))
     rows, by_chance = models.als_ranking_quality(spark, sample_dir).collect(), []
-    assert {row.user_id: row.n for row in rows} == {user: len(rated) for user, rated in held.items()}
+    assert {row[:2] for row in rows} == {(u, len(held[u])) for u in held if len(held[u]) > 1}
     for user, n, ranked, ndcg in rows:
         assert len(ranked) == min(n, 10) and all(held[user][movie] == x for movie, x, _ in ranked)
         assert ranked == sorted(ranked, key=lambda entry: (-round(entry[2], 9), entry[0]))
@@ -371,7 +371,8 @@ def test_the_three_recommenders_are_scored_on_held_out_cells(spark, odd_dir, tmp
         (held if (user, movie) in tested else seen)[user].add(movie)
         if (user, movie) not in tested:
             raters[movie].add(user)
-    links = [(*pair[::way], m[2]) for pair, m in brute_force.similar(raters).items() for way in (1, -1)]
+    measures = brute_force.similar(raters)
+    links = [(*pair[::way], each[2]) for pair, each in measures.items() for way in (1, -1)]
 
     def best(user: int, scores: dict) -> list[int]:
         return sorted(scores.keys() - seen[user], key=lambda m: (-round(scores[m], 9), m))[:10]
@@ -385,7 +386,9 @@ def test_the_three_recommenders_are_scored_on_held_out_cells(spark, odd_dir, tmp
         popular, similar, learned = lists[::2]
         assert popular == best(user, {movie: len(users) for movie, users in raters.items()})
         assert similar == best(user, alike) and len(set(learned) - seen[user]) == len(popular)
-        assert [n_held, *lists[1::2]] == [len(held[user] & {*ids}) for ids in (held[user], *lists[::2])]
+        assert n_held == len(held[user])
+        assert lists[1::2] == [len(held[user].intersection(ids)) for ids in lists[::2]]
     scores = keyed(Table(spark, f"{tmp_path}/recommender_scores").read(), 1)
     hits, n_held = np.array([(row.popular_hits, row.n_held) for row in rows]).T
-    assert scores["popular",] == pytest.approx((len(rows), hits.mean() / 10, (hits / n_held).mean()))
+    precision, recall = hits.mean() / 10, (hits / n_held).mean()
+    assert scores["popular",] == pytest.approx((len(rows), precision, recall))

@@ -130,7 +130,8 @@ def test_users_who_ask_for_small_movies_meet_only_their_raters(spark, planned_ma
     for n_users in (400, 1600):
         train = with_three_universal_movies(n_users)
         pairs = [(user, user // 2 + 1) for user in range(n_users)]
-        found = neighborhood.predict(frame(spark, train, RATINGS), frame(spark, pairs, PAIRS), held_out)
+        inputs = frame(spark, train, RATINGS), frame(spark, pairs, PAIRS)
+        found = neighborhood.predict(*inputs, held_out)
         assert planned_matches[-1] <= 4 * n_users
     assert_close(keyed(found, 2), brute_force.predictions(train, pairs))
 

@@ -97,8 +97,9 @@ def test_odd_tables_against_plain_python(odd_results, site, name):
 
     actual = in_order(list(row.values()) for row in odd_results[name].result().to_pylist())
     expected = in_order(getattr(site, name)())
-    assert actual == [[pytest.approx(v) if type(v) is float else v for v in row] for row in expected]
-    assert actual
+    assert len(actual) == len(expected) > 0
+    for ours, theirs in zip(actual, expected):
+        assert ours == [pytest.approx(v) if isinstance(v, float) else v for v in theirs]
 
 
 @pytest.mark.parametrize("name", REPORTS)
