@@ -1,8 +1,8 @@
 """Scoring texts with a Katz backoff language model, learned from all n-grams of a corpus.
 
 Small counts are discounted by Good-Turing estimates, and each context's backoff weight makes its
-probabilities sum to exactly one. No n-gram or word is pruned. The vocabulary and the n-grams are
-tables with one row per partition of bounded size; only a few totals ever leave the executors.
+probabilities sum to exactly one. No n-gram or word is pruned. The vocabulary, the counts and the
+weights are tables with one row per partition of bounded size; only totals leave the executors.
 Tokens are sent to the partition that holds their chain of backoffs and evaluated there.
 
 Tokens are words with A to Z in lower case, told apart by a 64-bit hash, and an end mark, which
@@ -34,11 +34,12 @@ BASE_SMOOTHING = 0.1
 
 # Scoring asks the shards in up to so many waves, which divides the shuffle space that it needs.
 _MAX_WAVES = 4
-_MIN_SHARDS_PER_WAVE = 64
 
+_TABLES = ("vocabulary", "ngrams", "weights")
 _BLOCK = "doc_ids array<bigint>, n_words bigint, tokens binary, words binary"
-_TABLE = "address bigint, payload binary"
+_SUMS = "address bigint, sums binary, parents binary, split binary"
 _COUNTED = "address bigint, totals array<bigint>, payload binary"
+_SCORES = "address bigint, place bigint, units bigint"
 _DOCUMENTS = (
     "address bigint, place bigint, doc_id bigint, n_tokens bigint, n_known bigint, "
     "base_score double"
@@ -89,6 +90,7 @@ class KatzModel:
 
     vocabulary: DataFrame
     ngrams: DataFrame
+    weights: DataFrame
     settings: KatzSettings
     n_parts: int
     n_tokens: int
@@ -107,16 +109,15 @@ class KatzModel:
 
         ``base_score`` is that under additively smoothed unigrams, and ``score`` the model's.
         """
-        n_shards = _layout(self.n_tokens, self.settings).n_shards
-        per_wave = max(math.ceil(n_shards / _MAX_WAVES), _MIN_SHARDS_PER_WAVE)
+        spark, n_shards = corpus.blocks.sparkSession, _layout(self.n_tokens, self.settings).n_shards
+        per_wave = max(math.ceil(n_shards / _MAX_WAVES), 2 * spark.sparkContext.defaultParallelism)
         waves = [range(first, first + per_wave) for first in range(0, n_shards, per_wave)]
-        spark = corpus.blocks.sparkSession
         parts = [store_result(spark, partial(self._score_wave, corpus, wave)) for wave in waves]
         score = (F.sum("units") * blocks.SCORE_UNIT + 0.0).alias("score")
         scores = reduce(DataFrame.union, parts).groupBy("address", "place").agg(score)
 
         total = self.n_tokens + BASE_SMOOTHING * (self.n_words + 1)
-        describe = partial(blocks.describe_documents, smoothing=BASE_SMOOTHING, smoothed_total=total)
+        describe = partial(blocks.describe_documents, smoothing=BASE_SMOOTHING, total=total)
         described = map_rows(corpus.blocks, describe, _DOCUMENTS)
         return described.join(scores, ["address", "place"]).drop("address", "place")
 
@@ -127,8 +128,8 @@ class KatzModel:
         summary = spark.range(1).select(F.lit(json.dumps([asdict(self.settings), *totals])))
 
         def write(folder: str) -> None:
-            self.vocabulary.write.parquet(f"{folder}/vocabulary")
-            self.ngrams.write.parquet(f"{folder}/ngrams")
+            for name in _TABLES:
+                store(getattr(self, name), f"{folder}/{name}")
             summary.write.text(f"{folder}/summary")
 
         Output(spark, path).commit(write)
@@ -138,7 +139,7 @@ class KatzModel:
         """The model that ``save`` wrote."""
         folder = Output(spark, path).current_folder()
         settings, *totals = json.loads(spark.read.text(f"{folder}/summary").first()[0])
-        tables = (spark.read.parquet(f"{folder}/{name}") for name in ("vocabulary", "ngrams"))
+        tables = (spark.read.parquet(f"{folder}/{name}") for name in _TABLES)
         return cls(*tables, KatzSettings(**settings), *totals)
 
     def _score_wave(self, corpus: EncodedCorpus, shards: range) -> DataFrame:
@@ -146,14 +147,15 @@ class KatzModel:
         there, span_back = Route(layout.n_shards, self.settings.fan_out), corpus.route.span
         estimates = _estimates(self.n_tokens, self.n_with_count)
         ask = partial(blocks.ask_scores, layout=layout, shards=shards, span=there.span)
+        tables = self.ngrams.select("address", "payload").unionByName(self.weights, True)
         answers = consult(
             there.deliver(map_rows(corpus.blocks.drop("doc_ids"), ask, PARCELS)),
-            self.ngrams.where(F.col("address").between(shards[0], shards[-1])),
+            tables.where(F.col("address").between(shards[0], shards[-1])),
             lambda asked, shard: blocks.answer_scores(asked, shard, *estimates, span_back),
             2 * self.settings.shard_size,
         )
         by_block = corpus.route.deliver(answers).groupBy("address")
-        return by_block.applyInArrow(blocks.add_scores, "address bigint, place bigint, units bigint")
+        return by_block.applyInArrow(blocks.add_scores, _SCORES)
 
 
 def train(
@@ -163,10 +165,10 @@ def train(
 
     Returns the model, and all the documents, learned from or not, ready for its ``score``.
     """
-    spark = documents.sparkSession
-    vocabulary_path, corpus_path, ngrams_path = (scratch_path(spark) for _ in range(3))
+    spark, learns = documents.sparkSession, F.lit(True) if learns is None else learns
+    vocabulary_path, corpus_path = scratch_path(spark), scratch_path(spark)
     with scratch_scope(spark):
-        hashed, n_listed = _hashed_blocks(documents, F.lit(True) if learns is None else learns, settings)
+        hashed, n_listed = _hashed_blocks(documents, learns, settings)
         n_parts = max(math.ceil(n_listed / settings.shard_size), 1)
         vocabulary = store(_count_words(hashed, n_parts, settings), vocabulary_path)
         corpus = _look_up_words(hashed, vocabulary, n_parts, settings, corpus_path)
@@ -174,13 +176,13 @@ def train(
     n_tokens, n_words, *n_unigrams = _add_totals(vocabulary, 2 + width)
 
     layout = _layout(n_tokens, settings)
-    with scratch_scope(spark):
-        counted = store(_count_ngrams(corpus, layout, settings))
-        flat = n_unigrams + _add_totals(counted, (settings.order - 1) * width)
-        n_with_count = [flat[first : first + width] for first in range(0, len(flat), width)]
-        route = Route(layout.n_shards, settings.fan_out)
-        ngrams = store(_weigh(counted, route, *_estimates(n_tokens, n_with_count)), ngrams_path)
-    return KatzModel(vocabulary, ngrams, settings, n_parts, n_tokens, n_words, n_with_count), corpus
+    ngrams = store(_count_ngrams(corpus, layout, settings))
+    flat = n_unigrams + _add_totals(ngrams, (settings.order - 1) * width)
+    n_with_count = [flat[first : first + width] for first in range(0, len(flat), width)]
+    route, estimates = Route(layout.n_shards, settings.fan_out), _estimates(n_tokens, n_with_count)
+    weights = store_result(spark, lambda: _weigh(ngrams, route, *estimates))
+    totals = (n_parts, n_tokens, n_words, n_with_count)
+    return KatzModel(vocabulary, ngrams, weights, settings, *totals), corpus
 
 
 def _layout(n_tokens: int, settings: KatzSettings) -> blocks.Layout:
@@ -206,10 +208,10 @@ def _hashed_blocks(
     made = map_chunks(texts, blocks.make_block, _BLOCK, settings.block_bytes)
     made = store(made.withColumn("slot", F.monotonically_increasing_id()))
     task, place = F.shiftright("slot", 33), F.col("slot") % 2**33
-    n_tasks, per_task, n_listed = made.agg(F.max(task) + 1, F.max(place) + 1, F.sum("n_words")).first()
-    numbered = made.select((task * (per_task or 1) + place).alias("address"), "*").drop("slot")
-    route = Route((n_tasks or 1) * (per_task or 1), settings.fan_out)
-    return EncodedCorpus(numbered, route), n_listed or 0
+    extent = made.agg(F.max(task) + 1, F.max(place) + 1, F.sum("n_words")).first()
+    n_tasks, per_task, n_listed = (figure or 0 for figure in extent)
+    numbered = made.select((task * per_task + place).alias("address"), "*").drop("slot")
+    return EncodedCorpus(numbered, Route(n_tasks * per_task, settings.fan_out)), n_listed
 
 
 def _count_words(hashed: EncodedCorpus, n_parts: int, settings: KatzSettings) -> DataFrame:
@@ -240,7 +242,9 @@ def _look_up_words(
     return EncodedCorpus(store(encoded, path), hashed.route)
 
 
-def _count_ngrams(corpus: EncodedCorpus, layout: blocks.Layout, settings: KatzSettings) -> DataFrame:
+def _count_ngrams(
+    corpus: EncodedCorpus, layout: blocks.Layout, settings: KatzSettings
+) -> DataFrame:
     route = Route(layout.n_shards, settings.fan_out)
     send = partial(blocks.send_ngram_counts, layout=layout, span=route.span)
     count = partial(blocks.count_ngrams, order=layout.order, highest=settings.max_discounted + 1)
@@ -256,18 +260,17 @@ def _reduce_parcels(parcels: DataFrame, count: partial, schema: str) -> DataFram
 
 
 def _weigh(
-    counted: DataFrame, route: Route, discounts: list[Discount], unigrams: Unigrams
+    ngrams: DataFrame, route: Route, discounts: list[Discount], unigrams: Unigrams
 ) -> DataFrame:
-    """Add backoff weights. Contexts that are spread over shards first add up their sums."""
+    """Each shard's backoff weights. Contexts that are spread over shards first add their sums."""
     span = route.span
-    send = partial(
-        blocks.send_partial_sums, discounts=discounts, n_shards=route.n_addresses, span=span
-    )
-    partial_sums = route.deliver(map_rows(counted, send, PARCELS)).groupBy("address")
-    sums = partial_sums.applyInArrow(lambda parts: blocks.add_partial_sums(parts, span), PARCELS)
+    sums = store(map_rows(ngrams, partial(blocks.sum_contexts, discounts=discounts), _SUMS))
+    send = partial(blocks.send_partial_sums, n_shards=route.n_addresses, span=span)
+    parts = route.deliver(map_rows(sums, send, PARCELS)).groupBy("address")
+    whole = parts.applyInArrow(lambda parcels: blocks.add_partial_sums(parcels, span), PARCELS)
     return hand_over(
-        store(route.deliver(sums)),
-        counted,
-        lambda told, shard: blocks.weigh_shard(told, shard, discounts, unigrams),
-        _TABLE,
+        route.deliver(whole),
+        sums.drop("split"),
+        lambda told, shard: blocks.weigh_shard(told, shard, unigrams),
+        "address bigint, weights binary",
     )

@@ -21,13 +21,13 @@ from cotaste.llm.kernels.arrays import (
     to_lists,
 )
 from cotaste.llm.kernels.ngrams import Discount, Unigrams
-from cotaste.llm.kernels.parcels import contents, pack, post, unpack
+from cotaste.llm.kernels.parcels import contents, loads, pack, post, unpack
 from cotaste.llm.kernels.words import Words, hash_strings
 
 # Scores are added up as multiples of this, so that their sum doesn't depend on its order.
 SCORE_UNIT = -(2.0**-32)
 
-_ROWS_BETWEEN_SUMS = 2_000_000
+_ROWS_BETWEEN_SUMS = 1_500_000
 _NO_ROWS = np.zeros(0, np.int64)
 
 
@@ -88,7 +88,7 @@ def _summed(columns: Sequence[np.ndarray], n_keys: int) -> list[np.ndarray]:
 def _summed_parcels(batches: Iterable[pa.RecordBatch], n_keys: int) -> list[np.ndarray]:
     """``_summed`` over a stream, so that a key which every sender has takes no room."""
     held, n_new = [], 0
-    for batch in batches:
+    for batch in loads(batches):
         if n_new > _ROWS_BETWEEN_SUMS:
             held, n_new = [_summed(list(map(np.concatenate, zip(*held))), n_keys)], 0
         held.append(contents(batch))
@@ -145,7 +145,8 @@ def answer_words(questions: pa.Table, part: pa.Table, span: int) -> pa.Table:
     """Tell blocks the ids and counts of those of their words that are known."""
     if not len(questions) or not len(part):
         return pa.table(post(0, span, _NO_ROWS, []))
-    (blocks, places, wanted), (hashes, ids, counts) = contents(questions), unpack(part["payload"][0])
+    blocks, places, wanted = contents(questions)
+    hashes, ids, counts = unpack(part["payload"][0])
     found = find(hashes, wanted)
     blocks, places, found = blocks[found >= 0], places[found >= 0], found[found >= 0]
     sender = part["address"][0].as_py()
@@ -188,46 +189,54 @@ def count_ngrams(
     )
 
 
-def send_partial_sums(
-    row: dict, discounts: Sequence[Discount], n_shards: int, span: int
-) -> pa.RecordBatch:
-    """Send a shard's sums for its split contexts to where all sums of each context meet."""
-    shard, levels = row["address"].as_py(), ngrams.from_columns(unpack(row["payload"]))
+def sum_contexts(row: dict, discounts: Sequence[Discount]) -> pa.RecordBatch:
+    """All that weighing needs of a shard: its contexts' sums and parents, and the split ones."""
+    levels = ngrams.from_columns(unpack(row["payload"]))
     word_counts, is_split = unpack(row["notes"])
+    return _row(
+        address=row["address"].as_py(),
+        sums=pack(ngrams.context_sums(levels, discounts, word_counts)),
+        parents=pack([np.diff(level.parents, prepend=0) for level in levels]),
+        split=pack([is_split, *ngrams.context_words(levels).compress(is_split, axis=1)]),
+    )
+
+
+def send_partial_sums(row: dict, n_shards: int, span: int) -> pa.RecordBatch:
+    """Send a shard's sums for its split contexts to where all sums of each context meet."""
+    shard, (is_split, *words) = row["address"].as_py(), unpack(row["split"])
     places = np.flatnonzero(is_split)
-    sums = ngrams.context_sums(levels, discounts, word_counts).take(places, axis=1)
-    words, hashes = ngrams.context_words(levels)[:, places], np.zeros(len(places), np.uint64)
+    hashes = np.zeros(len(places), np.uint64)
     for earlier in words:
         hashes = scramble(hashes.view(np.int64) ^ earlier)
-    columns = [*words, np.full(len(places), shard), places, *sums.view(np.int64)]
+    sums = (each[places] for each in unpack(row["sums"]))
+    columns = [*words, np.full(len(places), shard), places, *sums]
     return post(shard, span, bucket_of(hashes, n_shards), columns)
 
 
 def add_partial_sums(parcels: pa.Table, span: int) -> pa.Table:
-    """Return each context's whole sums to the shards that gave a part."""
+    """Return each context's whole sums to the shards that gave a part, if there are several."""
     *words, shards, places, totals, freed, lower = contents(parcels)
     order = sorted_groups([*words, shards])[0]
     bounds = run_bounds(*(each[order] for each in words))
-    sums = (reduce_rows(each.view(float)[order], bounds) for each in (totals, freed, lower))
-    columns = [places[order], *(np.repeat(each, np.diff(bounds)).view(np.int64) for each in sums)]
-    return pa.table(post(parcels["address"][0].as_py(), span, shards[order], columns))
+    context = owners(bounds)
+    is_part = np.diff(bounds)[context] > 1
+    sums = (reduce_rows(each[order], bounds)[context[is_part]] for each in (totals, freed, lower))
+    told = order[is_part]
+    return pa.table(post(parcels["address"][0].as_py(), span, shards[told], [places[told], *sums]))
 
 
-def weigh_shard(
-    whole_sums: pa.Table, shard: pa.Table, discounts: Sequence[Discount], unigrams: Unigrams
-) -> pa.Table:
-    """A shard's finished table: its counts, denominators and backoff weights."""
-    levels = ngrams.from_columns(unpack(shard["payload"][0]))
-    sums = ngrams.context_sums(levels, discounts, unpack(shard["notes"][0])[0])
+def weigh_shard(whole_sums: pa.Table, shard: pa.Table, unigrams: Unigrams) -> pa.Table:
+    """A shard's denominators and backoff weights."""
+    sums = np.array(unpack(shard["sums"][0]))
     if len(whole_sums):
         places, *told = contents(whole_sums)
-        sums[:, places] = np.array(told).view(float)
-    payload = pack(ngrams.to_columns(ngrams.weigh(levels, sums, unigrams)))
-    return pa.table(_row(address=shard["address"][0].as_py(), payload=payload))
+        sums[:, places] = told
+    weights = ngrams.weigh(list(map(np.cumsum, unpack(shard["parents"][0]))), sums, unigrams)
+    return pa.table(_row(address=shard["address"][0].as_py(), weights=pack(weights)))
 
 
 def ask_scores(row: dict, layout: Layout, shards: range, span: int) -> pa.RecordBatch:
-    """Send each of a block's tokens, with its history, to its shard, if that is among ``shards``."""
+    """Send those of a block's tokens that belong to ``shards`` there, each with its history."""
     address, block = row["address"].as_py(), Block.of(row)
     shard = layout.shard_of(block, np.roll(block.tokens, 1), block.tokens)
     places = np.flatnonzero((shard >= shards.start) & (shard < shards.stop))
@@ -247,13 +256,16 @@ def answer_scores(
     """Score the tokens that a shard is asked about, and return their sum for each document."""
     if not len(questions):
         return pa.table(post(0, span, _NO_ROWS, []))
-    levels = ngrams.from_columns(unpack(shard["payload"][0])) if len(shard) else []
+    trie, weights = (
+        unpack(shard[name].drop_null()[0]) if len(shard) else [] for name in ("payload", "weights")
+    )
+    levels = ngrams.from_columns(trie)
     blocks, documents, *grams = contents(questions)
     # In order, the binary searches walk the trie instead of jumping through it.
     order = sorted_groups(grams[:2])[0]
     *history, words, counts = (each[order] for each in grams)
     units = np.empty(len(order), np.int64)
-    logs = ngrams.log_probabilities(levels, discounts, unigrams, history, words, counts)
+    logs = ngrams.log_probabilities(levels, weights, discounts, unigrams, history, words, counts)
     units[order] = np.rint(logs / SCORE_UNIT)
     bounds = run_bounds(blocks, documents)
     columns = [documents[bounds[:-1]], reduce_rows(units, bounds)]
@@ -267,10 +279,10 @@ def add_scores(parcels: pa.Table) -> pa.Table:
     return pa.table({"address": address, "place": places, "units": units})
 
 
-def describe_documents(row: dict, smoothing: float, smoothed_total: float) -> pa.RecordBatch:
+def describe_documents(row: dict, smoothing: float, total: float) -> pa.RecordBatch:
     """One row per document of a block, with its counts and its additively smoothed score."""
     block = Block.of(row)
-    bounds, logs = bounds_of(block.lengths), np.log10((block.counts + smoothing) / smoothed_total)
+    bounds, logs = bounds_of(block.lengths), np.log10((block.counts + smoothing) / total)
     return pa.record_batch({
         "address": pa.repeat(row["address"], len(block.lengths)),
         "place": np.arange(len(block.lengths)),

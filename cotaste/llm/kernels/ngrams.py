@@ -69,27 +69,40 @@ class Level(NamedTuple):
     """The contexts of one length, and the n-grams that follow them, as sorted trie keys.
 
     A context's key is its node without its oldest word, and that word. An n-gram's key is its
-    context's node and the predicted word. Once weighted, contexts also have ``denominators`` and
-    log10 ``backoffs``.
+    context's node and the predicted word.
     """
 
     contexts: np.ndarray
     grams: np.ndarray
     counts: np.ndarray
-    denominators: np.ndarray = np.zeros(0, np.int64)
-    backoffs: np.ndarray = np.zeros(0)
+
+    @property
+    def parents(self) -> np.ndarray:
+        """Each context's node in the level above."""
+        return self.contexts >> _WORD_BITS
 
 
 def to_columns(levels: Sequence[Level]) -> list[np.ndarray]:
-    """A trie as columns of integers."""
-    return [column.view(np.int64) for level in levels for column in level]
+    """A trie as small integers: keys become steps to the next node, and to its next word."""
+
+    def steps(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        to_node = np.diff(keys >> _WORD_BITS, prepend=0)
+        return to_node, np.where(to_node, keys & _WORD_MASK, np.diff(keys, prepend=0))
+
+    by_level = ((*steps(contexts), *steps(grams), counts) for contexts, grams, counts in levels)
+    return [column for columns in by_level for column in columns]
 
 
 def from_columns(columns: Sequence[np.ndarray]) -> list[Level]:
     """The trie that ``to_columns`` took apart."""
-    width = len(Level._fields)
-    levels = (Level(*columns[first : first + width]) for first in range(0, len(columns), width))
-    return [level._replace(backoffs=level.backoffs.view(float)) for level in levels]
+
+    def keys(to_node: np.ndarray, to_word: np.ndarray) -> np.ndarray:
+        walked = np.cumsum(to_word)
+        before_node = np.maximum.accumulate(np.where(to_node, walked - to_word, 0))
+        return np.cumsum(to_node) << _WORD_BITS | (walked - before_node)
+
+    by_level = (columns[first : first + 5] for first in range(0, len(columns), 5))
+    return [Level(keys(*each[:2]), keys(*each[2:4]), each[4]) for each in by_level]
 
 
 def count_levels(
@@ -108,7 +121,8 @@ def count_levels(
         order = np.argsort(grams, kind="stable")
         bounds = run_bounds(grams[order])
         examples.append(order[bounds[:-1]])
-        levels.append(Level(contexts[heads], grams[examples[-1]], reduce_rows(counts[order], bounds)))
+        totals = reduce_rows(counts[order], bounds)
+        levels.append(Level(contexts[heads], grams[examples[-1]], totals))
     return levels, examples[0]
 
 
@@ -147,25 +161,25 @@ def context_sums(
     return np.hstack(sums)
 
 
-def weigh(levels: Sequence[Level], sums: np.ndarray, unigrams: Unigrams) -> list[Level]:
-    """Add the weights that make each context's probabilities sum to exactly one.
+def weigh(parents: Sequence[np.ndarray], sums: np.ndarray, unigrams: Unigrams) -> list[np.ndarray]:
+    """For each level in turn, its contexts' denominators and then their log10 backoff weights.
 
     A backoff weight is the mass that the context frees, over the mass that the next lower order
-    gives to the words not seen after it.
+    gives to the words not seen after it. So the context's probabilities sum to exactly one.
     """
-    weighted, above = [], np.array([unigrams.denominator])
-    for level in levels:
-        (totals, freed, lower), sums = np.hsplit(sums, [len(level.contexts)])
+    weights, above = [], np.array([unigrams.denominator])
+    for parent in parents:
+        (totals, freed, lower), sums = np.hsplit(sums, [len(parent)])
         own = denominators(totals.astype(np.int64), freed)
-        unseen_below = 1 - lower / above[level.contexts >> _WORD_BITS]
-        backoffs = np.log10(np.where(freed > 0, freed, 1) / own / unseen_below)
-        weighted.append(level._replace(denominators=own, backoffs=backoffs))
+        unseen_below = 1 - lower / above[parent]
+        weights += [own, np.log10(np.where(freed > 0, freed, 1) / own / unseen_below)]
         above = own
-    return weighted
+    return weights
 
 
 def log_probabilities(
     levels: Sequence[Level],
+    weights: Sequence[np.ndarray],
     discounts: Sequence[Discount],
     unigrams: Unigrams,
     history: Sequence[np.ndarray],
@@ -182,11 +196,11 @@ def log_probabilities(
             return np.log10(unigrams.probabilities(word_counts[tokens]))
         level, node = levels[n_words - 1], nodes[n_words][tokens]
         gram = find(level.grams, node << _WORD_BITS | words[tokens])
-        seen = gram >= 0
-        logs = np.where(node >= 0, level.backoffs[node], 0.0)
+        seen, (totals, backoffs) = gram >= 0, weights[2 * n_words - 2 : 2 * n_words]
+        logs = np.where(node >= 0, backoffs[node], 0.0)
         logs[~seen] += after(n_words - 1, tokens[~seen])
         kept = discounts[n_words].kept(level.counts[gram[seen]])
-        logs[seen] = np.log10(kept / level.denominators[node[seen]])
+        logs[seen] = np.log10(kept / totals[node[seen]])
         return logs
 
     return after(len(levels), np.arange(len(words)))

@@ -1,43 +1,55 @@
-"""Columns of integers, compressed into one binary cell.
+"""Columns of numbers, compressed into one binary cell.
 
 A row of four small numbers takes over forty bytes in a shuffle and about seven in a parcel.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from cotaste.llm.kernels.arrays import run_bounds
+from cotaste.llm.kernels.arrays import portions, run_bounds
 
 SCHEMA = "address bigint, sender bigint, size bigint, payload binary"
 
+_ROWS_PER_LOAD = 1_000_000
+
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
-    """Compress columns of any lengths. Like bytes of all values are laid together, zeros left out."""
-    shapes, planes = [], []
+    """Compress columns of any lengths.
+
+    Like bytes of all values are laid together, without those that are always zero. Fractions,
+    which recur here, become places in a list of the distinct ones.
+    """
+    shapes, parts = [], []
     for column in columns:
+        distinct = np.zeros(0)
+        if column.dtype.kind == "f":
+            coded = pa.array(column).dictionary_encode()
+            column, distinct = coded.indices.to_numpy(), coded.dictionary.to_numpy()
         values = np.ascontiguousarray(column, "<i8")
         width = (int(values.view("<u8").max(initial=0)).bit_length() + 7) // 8
-        shapes += [len(values), width]
-        planes.append(values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes())
+        shapes += [len(values), width, len(distinct)]
+        parts += [values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes(), distinct.tobytes()]
     header = np.array([len(columns), *shapes], "<i4").tobytes()
-    return header + pa.compress(b"".join(planes), "zstd", asbytes=True)
+    return header + pa.compress(b"".join(parts), "zstd", asbytes=True)
 
 
 def unpack(payload: pa.BinaryScalar) -> list[np.ndarray]:
-    """The columns that were packed, as signed 64-bit integers."""
+    """The columns that were packed; integers come back with 64 bits and a sign."""
     data = payload.as_buffer()
     n_columns = int(np.frombuffer(data, "<i4", 1)[0])
-    shapes = np.frombuffer(data, "<i4", 2 * n_columns, 4).reshape(-1, 2).tolist()
-    n_bytes = sum(length * width for length, width in shapes)
-    planes = np.frombuffer(pa.decompress(data[4 + 8 * n_columns :], n_bytes, "zstd"), np.uint8)
+    shapes = np.frombuffer(data, "<i4", 3 * n_columns, 4).reshape(-1, 3).tolist()
+    n_bytes = sum(length * width + 8 * n_distinct for length, width, n_distinct in shapes)
+    rest = np.frombuffer(pa.decompress(data[4 + 12 * n_columns :], n_bytes, "zstd"), np.uint8)
     columns = []
-    for length, width in shapes:
+    for length, width, n_distinct in shapes:
         values = np.zeros((length, 8), np.uint8)
         for byte in range(width):
-            values[:, byte], planes = planes[:length], planes[length:]
-        columns.append(values.view("<i8").ravel())
+            values[:, byte], rest = rest[:length], rest[length:]
+        distinct, rest = rest[: 8 * n_distinct].copy().view(float), rest[8 * n_distinct :]
+        values = values.view("<i8").ravel()
+        columns.append(distinct[values] if n_distinct else values)
     return columns
 
 
@@ -59,6 +71,12 @@ def post(
     })
 
 
+def loads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream of parcels in portions that are small enough to open, however well they packed."""
+    for batch in batches:
+        yield from (batch[rows] for rows in portions(batch["size"].to_numpy(), _ROWS_PER_LOAD))
+
+
 def contents(parcels: pa.Table | pa.RecordBatch, with_addresses: bool = False) -> list[np.ndarray]:
     """The columns of one or more parcels, end to end."""
     opened = [unpack(payload)[0 if with_addresses else 1 :] for payload in parcels["payload"]]

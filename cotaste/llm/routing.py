@@ -5,7 +5,7 @@ task writes to at most ``fan_out`` districts, and each further shuffle gathers t
 many senders and divides them again. Parcels keep their size however large the corpus is.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotaste.llm.corpus import store
-from cotaste.llm.kernels.parcels import SCHEMA, contents, post
+from cotaste.llm.kernels.parcels import SCHEMA, contents, loads, post
 from cotaste.operators.skew import SLICE, HotKeys
 
 
@@ -42,10 +42,11 @@ class Route:
         return parcels
 
 
-def _divider(span: int) -> Callable[[pa.Table], pa.Table]:
-    def divide(parcels: pa.Table) -> pa.Table:
-        addresses, *columns = contents(parcels, with_addresses=True)
-        return pa.table(post(parcels["sender"][0].as_py(), span, addresses, columns))
+def _divider(span: int) -> Callable:
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parcels in loads(batches):
+            addresses, *columns = contents(parcels, with_addresses=True)
+            yield post(parcels["sender"][0].as_py(), span, addresses, columns)
 
     return divide
 
@@ -83,8 +84,8 @@ def consult(
     An address that is asked more than ``rows_per_task`` has its table copied to several tasks.
     """
     questions = store(questions)
-    loads = questions.groupBy("address").agg(F.sum("size").alias("load"))
-    busy = HotKeys.from_counts(loads, "address", "load", rows_per_task)
+    demand = questions.groupBy("address").agg(F.sum("size").alias("load"))
+    busy = HotKeys.from_counts(demand, "address", "load", rows_per_task)
     asked = busy.sliced(questions, "address", "payload").groupBy("address", SLICE)
     copies = _renewed(busy.copied(tables, "address")).groupBy("address", SLICE)
     return asked.cogroup(copies).applyInArrow(answer, SCHEMA)
