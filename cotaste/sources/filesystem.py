@@ -49,6 +49,13 @@ def read_json(spark: SparkSession, path: str) -> dict:
         return json.loads(stream.readAllBytes())
 
 
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder under a new name, to be removed with all that it holds when Spark exits."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder that this process made, with all that it holds."""
     system, location = _resolve(spark, path)

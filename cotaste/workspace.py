@@ -22,6 +22,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 Result = TypeVar("Result")
 
 _PROCESS_FOLDER = f"cotaste-{uuid.uuid4().hex}"
+_process_folders: set[str] = set()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 # The DataFrames that just read fixed files, each with its number of rows once that is known.
@@ -43,10 +44,18 @@ def shared_folder(spark: SparkSession) -> str:
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
+def _process_folder(spark: SparkSession) -> str:
+    """This process's own part of the shared folder, which is removed when the process ends."""
+    folder = f"{shared_folder(spark)}/{_PROCESS_FOLDER}"
+    if folder not in _process_folders:
+        filesystem.make_temporary_folder(spark, folder)
+        _process_folders.add(folder)
+    return folder
+
+
 def scratch_path(spark: SparkSession) -> str:
     """A path in the shared folder that nothing has used yet."""
-    parent = _scope.get() or f"{shared_folder(spark)}/{_PROCESS_FOLDER}"
-    return f"{parent}/{uuid.uuid4().hex}"
+    return f"{_scope.get() or _process_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
