@@ -10,7 +10,6 @@ also pads the history at the start. Each input row gives one row. A null or blan
 end mark. A model that learned from nothing gives every text the score 0.
 """
 
-import json
 import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
@@ -26,6 +25,7 @@ from cotaste.llm.kernels import blocks
 from cotaste.llm.kernels.ngrams import Discount, Unigrams
 from cotaste.llm.kernels.parcels import SCHEMA as PARCELS
 from cotaste.llm.routing import Route, consult, hand_over, map_rows
+from cotaste.sources import filesystem
 from cotaste.sources.outputs import Output
 from cotaste.workspace import scratch_path, scratch_scope
 
@@ -125,12 +125,12 @@ class KatzModel:
         """Write the model, replacing in one step any that is at ``path``."""
         spark = self.ngrams.sparkSession
         totals = [self.n_parts, self.n_tokens, self.n_words, self.n_with_count]
-        summary = spark.range(1).select(F.lit(json.dumps([asdict(self.settings), *totals])))
+        summary = {"settings": asdict(self.settings), "totals": totals}
 
         def write(folder: str) -> None:
             for name in _TABLES:
                 store(getattr(self, name), f"{folder}/{name}")
-            summary.write.text(f"{folder}/summary")
+            filesystem.write_json(spark, f"{folder}/summary.json", summary)
 
         Output(spark, path).commit(write)
 
@@ -138,9 +138,9 @@ class KatzModel:
     def load(cls, spark: SparkSession, path: str) -> "KatzModel":
         """The model that ``save`` wrote."""
         folder = Output(spark, path).current_folder()
-        settings, *totals = json.loads(spark.read.text(f"{folder}/summary").first()[0])
+        summary = filesystem.read_json(spark, f"{folder}/summary.json")
         tables = (spark.read.parquet(f"{folder}/{name}") for name in _TABLES)
-        return cls(*tables, KatzSettings(**settings), *totals)
+        return cls(*tables, KatzSettings(**summary["settings"]), *summary["totals"])
 
     def _score_wave(self, corpus: EncodedCorpus, shards: range) -> DataFrame:
         layout = _layout(self.n_tokens, self.settings)
