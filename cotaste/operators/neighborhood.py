@@ -29,6 +29,10 @@ from cotaste.operators.ratings import CELL
 from cotaste.operators.skew import HotKeys, balanced_join
 from cotaste.workspace import materialize
 
+# A user correlates with few of a huge movie's raters, so a draw of a fixed number would in the end
+# miss them all. It takes at least this share.
+MIN_DRAWN_SHARE = 0.05
+
 _VOTE_FIELDS = {
     "left_id": "user_id bigint",
     "key": "movie_id bigint",
@@ -49,16 +53,18 @@ def with_questions(train: DataFrame, pairs: DataFrame, owner: str) -> DataFrame:
 def draw_voters(train: DataFrame, pairs: DataFrame, max_raters: int) -> DataFrame:
     """The stored ratings of the users who may vote on a movie of ``pairs``, marked where ``drawn``.
 
-    All raters of a movie may, up to ``max_raters``. Of more, about that many are drawn, in
-    proportion to how many further movies they could share with someone. A user has the same luck
-    at every movie, so much-rated movies draw much the same users, and the others drop out whole.
+    All raters of a movie may, up to ``max_raters``. Of more, about that many are drawn, or
+    ``MIN_DRAWN_SHARE`` of them, in proportion to how many further movies they could share with
+    someone. A user has the same luck at every movie, so much-rated movies draw much the same users,
+    and the others drop out whole.
     """
     reach = train.groupBy("user_id").agg((F.count("*") - 1).alias("reach"))
     asked = balanced_join(train, pairs.select("movie_id").distinct(), "movie_id", "left_semi")
     raters = materialize(HotKeys.find(train, "user_id").join(asked, reach, "user_id"))
     totals = raters.groupBy("movie_id").agg(F.count("*").alias("n"), F.sum("reach").alias("total"))
     luck = F.xxhash64("user_id") / 2.0**64 + 0.5
-    is_drawn = (F.col("n") <= max_raters) | (luck * F.col("total") < F.col("reach") * max_raters)
+    n_wanted = F.greatest(F.lit(max_raters), F.col("n") * MIN_DRAWN_SHARE)
+    is_drawn = (F.col("n") <= max_raters) | (luck * F.col("total") < F.col("reach") * n_wanted)
     drawn = balanced_join(raters, totals, "movie_id").where(is_drawn)
     drawn = materialize(drawn.select(*CELL, F.lit(1.0).alias("drawn")))
     theirs = balanced_join(train, drawn.select("user_id").distinct(), "user_id", "left_semi")
