@@ -28,6 +28,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.
         sizes = pc.binary_length(batch["text"]).to_numpy() + np.int64(_BYTES_PER_ROW)
         for rows in portions(sizes, n_bytes):
             yield batch[rows]
+            # Arrow would keep what the chunk needed, while NumPy asks the system for more.
+            pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
