@@ -111,8 +111,9 @@ class Calibration(NamedTuple):
         confidence = self.probabilities(logits, n_words).max(axis=1)
         order = np.argsort(-confidence, kind="stable")
         n_right = np.cumsum(logits.argmax(axis=1)[order] == labels[order])
-        acceptable = confidence[order][n_right >= precision * np.arange(1, len(order) + 1)]
-        return self._replace(threshold=max(float(acceptable.min(initial=1.0)), 0.5))
+        is_precise = n_right >= precision * np.arange(1, len(order) + 1)
+        lowest = 0.0 if is_precise[-1] else confidence[order][is_precise].min(initial=1.0)
+        return self._replace(threshold=max(float(lowest), 0.5))
 
 
 class LanguageModel(NamedTuple):
