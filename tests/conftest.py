@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.default.parallelism", "3")
         .config("spark.sql.maxMetadataStringLength", "1000")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC, so that any result that depends on the session's time zone shows it.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")

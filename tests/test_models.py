@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from cotaste.sources.outputs import Table
 from cotaste.sources.tables import read_table
 from cotaste.stores.model import ModelMismatchError, SavedModel, TrainingRun, recipe_of
 from cotaste.stores.releases import ModelReleases
-from cotaste.workspace import session_settings
+from cotaste.workspace import run_together, session_settings
 from tests import brute_force, odd_site
 from tests.support import PAIRS, RATINGS, assert_close, frame, keyed, stop_before_commit, tuples
 
@@ -109,10 +110,13 @@ def test_a_saved_model_is_refused_for_other_ratings_or_settings(spark, tmp_path)
 
 
 def test_other_models_in_the_output_folder_change_no_prediction(spark, odd_dir, tmp_path):
-    for report in (models.als_implicit_train, models.als_recommend, models.als_fold_in_users):
-        report(spark, odd_dir, str(tmp_path))
-    shared = models.als_predict_with_fallback(spark, odd_dir, str(tmp_path))
-    fresh = models.als_predict_with_fallback(spark, odd_dir)
+    def after_others():
+        for report in (models.als_implicit_train, models.als_recommend, models.als_fold_in_users):
+            report(spark, odd_dir, str(tmp_path))
+        return models.als_predict_with_fallback(spark, odd_dir, str(tmp_path))
+
+    alone = partial(models.als_predict_with_fallback, spark, odd_dir)
+    shared, fresh = run_together(spark, [after_others, alone])
     assert_close(keyed(shared.drop("source"), 2), keyed(fresh.drop("source"), 2), 1e-6)
 
 
