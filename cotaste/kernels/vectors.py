@@ -6,6 +6,9 @@ import pyarrow as pa
 # Query rows scored at a time, so that the score matrix stays in the processor's cache.
 _ROWS_AT_A_TIME = 128
 
+# Linear systems whose full matrices are in memory at a time.
+_SYSTEMS_AT_A_TIME = 4096
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty list column of equal lengths as a matrix with one row per list."""
@@ -20,14 +23,23 @@ def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, values)
 
 
-def solve_symmetric(upper: pa.Array, target: pa.Array) -> pa.Array:
+def solve_upper(upper: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Solve ``A x = target`` for each row, given the upper triangle of ``A`` in row order."""
-    b = to_matrix(target)
-    count, rank = b.shape
+    rank = targets.shape[1]
     rows, columns = np.triu_indices(rank)
-    a = np.empty((count, rank, rank))
-    a[:, rows, columns] = a[:, columns, rows] = to_matrix(upper)
-    return to_lists(np.linalg.solve(a, b[..., None]).ravel(), np.full(count, rank))
+    places = np.empty((rank, rank), np.intp)
+    places[rows, columns] = places[columns, rows] = np.arange(len(rows))
+    solutions = np.empty(targets.shape)
+    for start in range(0, len(targets), _SYSTEMS_AT_A_TIME):
+        part = slice(start, start + _SYSTEMS_AT_A_TIME)
+        solutions[part] = np.linalg.solve(upper[part, places], targets[part, :, None])[..., 0]
+    return solutions
+
+
+def solve_symmetric(upper: pa.Array, target: pa.Array) -> pa.Array:
+    """``solve_upper`` for list columns."""
+    solutions = solve_upper(to_matrix(upper), to_matrix(target))
+    return to_lists(solutions.ravel(), np.full(*solutions.shape))
 
 
 def _take_best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

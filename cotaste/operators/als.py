@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cotaste.operators import evaluation, factors
 from cotaste.operators.factors import DEFAULT_SETTINGS, AlsSettings
+from cotaste.operators.rating_blocks import rating_blocks
 from cotaste.operators.ratings import has_ids
 from cotaste.workspace import already_stored, materialize, run_together
 
@@ -33,7 +34,7 @@ def settings_for(test_rows: DataFrame) -> AlsSettings:
 
 def fit(ratings: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Train a model on ``user_id, movie_id, rating``, one row per pair."""
-    with factors.alternation(ratings) as prepared:
+    with rating_blocks(ratings) as prepared:
         return prepared.fit(settings)
 
 
@@ -67,7 +68,7 @@ def grid_search(
         return model, materialize(errors)
 
     attempts = [partial(attempt, *numbered) for numbered in enumerate(grid, 1)]
-    with factors.alternation(train) as prepared:
+    with rating_blocks(train) as prepared:
         models, rows = zip(*run_together(train.sparkSession, attempts))
     results = reduce(DataFrame.unionByName, rows)
     best = results.orderBy(F.asc_nulls_last("valid_rmse"), "setting").first()["setting"]

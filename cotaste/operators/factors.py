@@ -17,8 +17,7 @@ from cotaste.functions.numeric import dot
 from cotaste.kernels.vectors import solve_symmetric
 from cotaste.operators.matrix import global_mean
 from cotaste.operators.skew import JoinTo, balanced_join, look_up, repeated_joins
-from cotaste.sources.tables import empty_frame
-from cotaste.workspace import already_stored, materialize, release, stored_count
+from cotaste.workspace import materialize
 
 SIDES = ("user", "movie")
 OTHER_SIDE = {"user": "movie", "movie": "user"}
@@ -103,6 +102,18 @@ def starting_vector(identity: str, settings: AlsSettings) -> Column:
     return F.expr(f"array({', '.join(['1D', *noise[1:]])})")
 
 
+def background(one_side: DataFrame, settings: AlsSettings) -> tuple[float, ...]:
+    """The upper triangle that a side's ``factors`` add to every matrix of the other side.
+
+    It stands for the unrated pairs, so it is zero unless the feedback is implicit.
+    """
+    upper = list(combinations_with_replacement(range(settings.rank), 2))
+    if settings.confidence is None:
+        return (0.0,) * len(upper)
+    sums = (f"coalesce(sum(factors[{i}] * factors[{j}]), 0)" for i, j in upper)
+    return tuple(one_side.selectExpr(*sums).first())
+
+
 def _normal_equations(
     joined: DataFrame, side: str, fixed: DataFrame, settings: AlsSettings
 ) -> DataFrame:
@@ -112,17 +123,15 @@ def _normal_equations(
     rows = joined.select(F.col(f"{side}_id").alias("id"), "rating", vector.alias("v"))
 
     upper = list(combinations_with_replacement(range(settings.rank), 2))
-    weight, target, background = "1", "rating", [0.0] * len(upper)
+    weight, target = "1", "rating"
     if settings.confidence is not None:
         weight = f"{settings.confidence}D * rating"
         target = f"(1 + {weight})"
-        everyone = vectors(fixed, other).select(F.col(f"{other}_factors").alias("v"))
-        sums = (f"coalesce(sum(v[{i}] * v[{j}]), 0)" for i, j in upper)
-        background = everyone.selectExpr(*sums).first()
+    unrated = background(fixed.where(F.col("side") == other), settings)
     ridge = f" + {settings.regularization}D * count(*)"
     matrix = [
         f"{base}D + sum({weight} * v[{i}] * v[{j}]){ridge if i == j else ''}"
-        for (i, j), base in zip(upper, background)
+        for (i, j), base in zip(upper, unrated)
     ]
     targets = [f"sum({target} * v[{i}])" for i in range(settings.rank)]
     squares = [f"v[{i}] * v[{i}]" for i in range(settings.rank)]
@@ -159,38 +168,21 @@ def solve_side(
 
 @dataclass(frozen=True)
 class Alternation:
-    """Ratings that lie ready, by user and by movie, for any number of least-squares steps.
+    """Ratings that lie ready, by user and by movie, for steps from one saved model to the next.
 
-    A step shuffles only vectors and partial sums. The start depends on nothing but the seed and
-    the ids, so a fit gives the same model on any cluster and with any partitioning.
+    A step shuffles only vectors and partial sums. A fit that saves no model on the way is quicker
+    with ``rating_blocks``, and ends at the same vectors.
     """
 
-    ratings: DataFrame
     join_on: Mapping[str, JoinTo]
 
-    def fit(self, settings: AlsSettings) -> DataFrame:
-        """Train from the start; the stored model's user vectors are the best for its movies."""
-        if not stored_count(self.ratings):
-            return empty_frame(self.ratings.sparkSession, MODEL_SCHEMA)
-        ids = self.ratings.select(F.col("user_id").alias("id")).distinct()
-        users = ids.withColumns({"side": F.lit("user"), "factors": starting_vector("id", settings)})
-        stored: list[DataFrame] = []
-        for iteration in range(1, settings.iterations + 1):
-            movies = self._store(self._refit("movie", users, settings))
-            release(*stored)
-            users, stored = self._refit("user", movies, settings), [movies]
-            # Between iterations only an implicit fit reads the user vectors twice.
-            if settings.confidence is not None or iteration == settings.iterations:
-                stored.append(users := self._store(users))
-        return already_stored(users.union(movies))
-
     def iterate(self, model: DataFrame, settings: AlsSettings) -> DataFrame:
         """One explicit iteration on any model, even an empty one: movies, then users.
 
         Each user's row also has the ``squared_error`` of their ratings and the ``penalty`` on both
         vectors of each. These follow from the normal equations, without another pass.
         """
-        movies = self._store(self._refit("movie", model, settings))
+        movies = materialize(self._refit("movie", model, settings).select(MODEL_COLUMNS))
         solution, strength = F.col("factors"), settings.regularization
         own_penalty = strength * F.col("n_ratings") * dot(solution, solution)
         squared_error = F.col("rating_squares") - dot(solution, F.col("targets")) - own_penalty
@@ -205,14 +197,10 @@ class Alternation:
         other = OTHER_SIDE[side]
         return _solve(self.join_on[f"{other}_id"](vectors(fixed, other)), side, fixed, settings)
 
-    @staticmethod
-    def _store(solved: DataFrame) -> DataFrame:
-        return materialize(solved.select(MODEL_COLUMNS))
-
 
 @contextmanager
 def alternation(ratings: DataFrame) -> Iterator[Alternation]:
     """Prepare ``user_id, movie_id, rating``, one row per pair, until the block ends."""
     ratings = materialize(ratings)
     with repeated_joins(ratings, "user_id", "movie_id") as join_on:
-        yield Alternation(ratings, join_on)
+        yield Alternation(join_on)

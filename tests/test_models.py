@@ -9,6 +9,7 @@ import pytest
 
 from cotaste.operators import als, factors, vector_search
 from cotaste.operators.factors import MODEL_SCHEMA, AlsSettings
+from cotaste.operators.rating_blocks import rating_blocks
 from cotaste.operators.ratings import CELL, is_usable_change
 from cotaste.plans import models, neighbors
 from cotaste.plans.inputs import load_pairs, load_ratings, load_split
@@ -73,6 +74,51 @@ def test_the_model_depends_on_neither_hot_keys_nor_partitions(spark, request):
     assert_close(sliced, plain, 1e-8)
 
 
+def dense_fit(ratings, start: dict, settings: AlsSettings) -> dict:
+    """Alternating least squares on the whole matrix, from the users' vectors in ``start``."""
+    ids = {side: sorted({row[n] for row in ratings}) for n, side in enumerate(("user", "movie"))}
+    stars = np.zeros((len(ids["user"]), len(ids["movie"])))
+    for user, movie, rating in ratings:
+        stars[ids["user"].index(user), ids["movie"].index(movie)] = rating
+
+    def best(row: np.ndarray, fixed: np.ndarray) -> np.ndarray:
+        weights, targets = row > 0, row
+        if settings.confidence is not None:
+            weights, targets = 1 + settings.confidence * row, row > 0
+        ridge = settings.regularization * np.count_nonzero(row) * np.eye(settings.rank)
+        return np.linalg.solve(fixed.T * weights @ fixed + ridge, fixed.T * weights @ targets)
+
+    found = {"user": np.array([start[user] for user in ids["user"]])}
+    for _ in range(settings.iterations):
+        found["movie"] = np.array([best(column, found["user"]) for column in stars.T])
+        found["user"] = np.array([best(row, found["movie"]) for row in stars])
+    return {(side, n): vector for side in ids for n, vector in zip(ids[side], found[side])}
+
+
+@pytest.mark.parametrize("confidence", [None, 20.0])
+@pytest.mark.parametrize("n_by_one_user", [20, 90])
+def test_blocks_give_the_model_of_the_whole_matrix(spark, tight_limits, n_by_one_user, confidence):
+    rows = [(u, m, 1 + (u * m + u) % 9 / 2) for u in range(70) for m in {0, u % 7, u % 11, u % 23}]
+    rows += [(-FAR, movie, 1.0 + movie % 5) for movie in range(n_by_one_user)]
+    ratings, settings = frame(spark, rows, RATINGS), AlsSettings(3, 5, 0.05, confidence)
+    start = dict(ratings.select("user_id", factors.starting_vector("user_id", settings)).collect())
+    with rating_blocks(ratings) as prepared:
+        sizes = [len(block.ratings) for block in prepared.blocks.collect()]
+        assert prepared.splits_users == (n_by_one_user > 25)
+        assert sum(sizes) == len(rows) and max(sizes) < 90
+        model = prepared.fit(settings)
+    assert_close(vectors_of(model), dense_fit(rows, start, settings), 1e-8)
+    counts = Counter(key for user, movie, _ in rows for key in (("user", user), ("movie", movie)))
+    assert {(row.side, row.id): row.n_ratings for row in model.collect()} == counts
+
+
+def test_a_resumable_run_ends_at_the_vectors_of_a_plain_fit(spark, tmp_path):
+    ratings, settings = frame(spark, planted()[0], RATINGS), AlsSettings(iterations=2)
+    run = TrainingRun(spark, str(tmp_path))
+    run.train(ratings, settings)
+    assert_close(vectors_of(run.model()), vectors_of(als.fit(ratings, settings)), 1e-8)
+
+
 def test_a_planted_matrix_is_recovered(spark):
     train, held = planted()
     model = als.fit(frame(spark, train, RATINGS), AlsSettings(iterations=8))
