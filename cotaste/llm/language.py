@@ -11,12 +11,14 @@ from. Rows with a null id or language are not learned from. Ties go to the first
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cotaste.llm import model_files
 from cotaste.llm.corpus import balanced_sample, map_chunks, sampled_texts, texts_of
-from cotaste.llm.kernels.subwords import LanguageModel, examples
+from cotaste.llm.kernels.subwords import Calibration, LanguageModel, examples
 
+_KIND = "language identifier"
 _CALIBRATE_ONE_IN = 5
 _EXAMPLES = (
     "doc_id bigint, lang string, n_words bigint, is_excerpt boolean, "
@@ -68,3 +70,17 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     narrow = model.folded()
     schema = "doc_id bigint, lang_pred string, score double, rejected boolean"
     return map_chunks(texts_of(documents), lambda chunk: narrow.predict(chunk["text"]), schema)
+
+
+def save_identifier(spark: SparkSession, path: str, model: LanguageModel) -> None:
+    """Write the model with its calibration, replacing any that is at ``path``."""
+    summary = {"languages": model.languages, "calibration": model.calibration._asdict()}
+    matrices = {"embeddings": model.embeddings, "weights": model.weights}
+    model_files.save(spark, path, _KIND, summary, **matrices)
+
+
+def load_identifier(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that ``save_identifier`` wrote."""
+    summary, matrices = model_files.load(spark, path, _KIND)
+    calibration = Calibration(**summary["calibration"])
+    return LanguageModel(summary["languages"], calibration=calibration, **matrices)

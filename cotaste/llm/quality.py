@@ -15,10 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from cotaste.llm import model_files
 from cotaste.llm.corpus import (
     CHUNK_BYTES,
     balanced_sample,
@@ -34,6 +35,7 @@ from cotaste.llm.kernels.words import text_chunks
 
 DEFAULT_THRESHOLD = 0.7
 
+_KIND = "quality classifier"
 _EXAMPLES = "doc_id bigint, label int, label_size bigint, columns array<int>, values array<float>"
 
 
@@ -123,6 +125,19 @@ def train_classifier(
     return QualityModel(machine, settings.metadata, len(rows))
 
 
+def save_classifier(spark: SparkSession, path: str, model: QualityModel) -> None:
+    """Write the model, replacing any that is at ``path``."""
+    bias, parameters = model.machine
+    summary = {"bias": bias, "metadata": list(model.metadata), "n_examples": model.n_examples}
+    model_files.save(spark, path, _KIND, summary, parameters=parameters)
+
+
+def load_classifier(spark: SparkSession, path: str) -> QualityModel:
+    """The model that ``save_classifier`` wrote."""
+    summary, matrices = model_files.load(spark, path, _KIND)
+    return QualityModel(FactorizationMachine(summary.pop("bias"), **matrices), **summary)
+
+
 def _metadata_hashes(documents: DataFrame, names: Sequence[str]) -> Column:
     def category(name: str) -> Column:
         if name not in documents.columns:
