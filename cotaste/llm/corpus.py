@@ -110,9 +110,14 @@ def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     return documents.join(gone, documents["doc_id"] == gone["doc_id"], "left_anti")
 
 
+def group_sizes(rows: DataFrame, key: str) -> DataFrame:
+    """A stored table of each ``key`` that several rows share, with its ``group_size``."""
+    return store(rows.groupBy(key).agg(F.count("*").alias("group_size")).where("group_size > 1"))
+
+
 def with_group_sizes(rows: DataFrame, key: str) -> DataFrame:
     """The stored ``rows`` that share their ``key`` with another, each with its ``group_size``."""
-    sizes = store(rows.groupBy(key).agg(F.count("*").alias("group_size")).where("group_size > 1"))
+    sizes = group_sizes(rows, key)
     return HotKeys.from_counts(sizes, key, "group_size").join(rows, sizes, key)
 
 

@@ -52,6 +52,22 @@ def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.bitwise_count((left ^ right).view(np.uint64)).astype(np.int64)
 
 
+def dividing_masks(shares: pa.Array, n_blocks: int) -> pa.Array:
+    """Disjoint bit masks for each bucket, given the share of its fingerprints that set each bit.
+
+    The bits are dealt out from the most even down, so that all masks divide about equally well.
+    A bucket gets none if as many pairs are expected to agree under them as it has now. Otherwise
+    each mask fixes its part of the bits that vary, so dividing again and again comes to an end.
+    """
+    share = from_lists(shares)[0].reshape(-1, 64)
+    agreement = share**2 + (1 - share) ** 2
+    most_even_first = np.argsort(agreement, axis=1, kind="stable")
+    blocks = [most_even_first[:, block::n_blocks] for block in range(n_blocks)]
+    pays = sum(np.take_along_axis(agreement, bits, 1).prod(1) for bits in blocks) < 1
+    masks = np.column_stack([np.bitwise_or.reduce(1 << bits, 1) for bits in blocks])
+    return to_lists(masks[pays].ravel(), bounds_of(pays * n_blocks))
+
+
 def build_trees(shards: pa.Array) -> pa.Array:
     """The edges of a BK-tree over each list of fingerprints; the first is its root, marked -1.
 

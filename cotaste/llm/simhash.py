@@ -4,10 +4,13 @@ Documents are linked if their fingerprints differ in few bits, and linked docume
 No link is missed. Equal fingerprints are merged first, so a crowd of copies costs as much as one.
 
 The bits are cut into more blocks than may differ, so close fingerprints agree in some blocks and
-share a bucket. Each bucket is cut into shards of bounded size, and each shard becomes a BK-tree
-whose children are keyed by their Hamming distance to the parent. A tree is searched by its own
-shard, and broadcast to the other shards of its bucket; trees that are too large in all to be
-broadcast get there by a shuffle. Tasks return a spanning forest of what they find, never all pairs.
+share a bucket. A crowd of near copies fills a bucket with fingerprints that all differ a little, so
+such a bucket is divided again in the same way, by the bits that vary within it.
+
+Each bucket is cut into shards of bounded size, and each shard becomes a BK-tree whose children are
+keyed by their Hamming distance to the parent. A tree is searched by its own shard, and broadcast to
+the other shards of its bucket; trees that are too large in all to be broadcast get there by a
+shuffle. Tasks return a spanning forest of what they find, never all pairs.
 
 A null or blank text has fingerprint zero and is linked like any other. A text of fewer words than
 a shingle is one shingle.
@@ -16,6 +19,7 @@ a shingle is one shingle.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations, pairwise
 
 import pyarrow as pa
@@ -24,15 +28,15 @@ from pyspark.sql import functions as F
 
 from cotaste.llm.corpus import (
     distinct_documents,
+    group_sizes,
     map_chunks,
     store,
     store_result,
     texts_of,
-    with_group_sizes,
     without,
 )
 from cotaste.llm.kernels.arrays import portions
-from cotaste.llm.kernels.hamming import build_trees, fingerprints, spanning_links
+from cotaste.llm.kernels.hamming import build_trees, dividing_masks, fingerprints, spanning_links
 from cotaste.operators.components import connected_components
 from cotaste.operators.skew import HotKeys, spread
 from cotaste.workspace import stored_count
@@ -42,13 +46,14 @@ _PRINTS_PER_SEARCH = 100_000
 
 @dataclass(frozen=True)
 class SimHashSettings:
-    """How fingerprints are made and linked. The last two settings don't affect results.
+    """How fingerprints are made and linked. The last three settings don't affect results.
 
     Attributes:
         shingle_words: The consecutive words, with A to Z in lower case, that are hashed together.
         seed: The seed of the shingles' XXH64.
         max_distance: The most bits in which linked fingerprints differ.
         shard_size: About the most fingerprints in one tree.
+        crowded_shards: A bucket that would fill more shards than this is divided again.
         max_broadcast_nodes: The most tree nodes, of 20 bytes each, that are broadcast.
     """
 
@@ -56,10 +61,12 @@ class SimHashSettings:
     seed: int = 42
     max_distance: int = 3
     shard_size: int = 512
+    crowded_shards: int = 32
     max_broadcast_nodes: int = 500_000
 
     def __post_init__(self):
-        if self.shingle_words < 1 or self.shard_size < 1 or not 0 <= self.max_distance < 32:
+        sizes = self.shingle_words, self.shard_size, self.crowded_shards
+        if min(sizes) < 1 or not 0 <= self.max_distance < 32:
             raise ValueError("Shingles and shards can't be empty, and the distance is 0 to 31")
 
 
@@ -118,16 +125,47 @@ def bucket_masks(n_prints: int, settings: SimHashSettings) -> list[int]:
     return [sum(kept) for kept in combinations([b - a for a, b in pairwise(cuts)], n_kept)]
 
 
-def _shard_trees(prints: DataFrame, settings: SimHashSettings) -> DataFrame:
-    """``bucket, shard, n_shards`` and the ``prints, ids, edges`` of the shard's tree."""
+def _buckets(prints: DataFrame, settings: SimHashSettings) -> DataFrame:
+    """``bucket, fingerprint, node, group_size``; any two close fingerprints share a bucket."""
     masks = bucket_masks(stored_count(prints), settings)
     signed = [F.lit(mask - (mask >> 63 << 64)).cast("bigint") for mask in masks]
-    buckets = [F.xxhash64(mask, F.col("fingerprint").bitwiseAND(mask)) for mask in signed]
-    keyed = prints.select("fingerprint", "node", F.explode(F.array(*buckets)).alias("bucket"))
+    dividing, settled = prints.withColumns({"bucket": F.lit(0), "masks": F.array(*signed)}), []
+    within = F.xxhash64("bucket", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    crowded_above = settings.crowded_shards * settings.shard_size
+    while True:
+        masked = dividing.withColumn("mask", F.explode("masks"))
+        keyed = masked.select(within.alias("bucket"), "fingerprint", "node")
+        sizes = group_sizes(keyed, "bucket")
+        large = HotKeys.from_counts(sizes, "bucket", "group_size")
+        sized = large.join(keyed, sizes, "bucket")
+        if large.most_rows <= crowded_above:
+            return reduce(DataFrame.unionByName, settled, sized)
+        sized = store(sized)
+        divisions = _divisions(sized.where(F.col("group_size") > crowded_above), settings)
+        settled.append(large.join(sized, divisions, "bucket", "left_anti"))
+        dividing = large.join(sized, divisions, "bucket")
+
+
+def _divisions(crowds: DataFrame, settings: SimHashSettings) -> DataFrame:
+    """``bucket, masks`` for the crowded buckets that fewer pairs would share once divided."""
+    n_blocks = settings.max_distance + 1
+
+    @F.arrow_udf("array<bigint>")
+    def masks_for(shares: pa.Array) -> pa.Array:
+        return dividing_masks(shares, n_blocks)
+
+    shares = F.array(*(F.avg(F.bit_get("fingerprint", F.lit(bit))) for bit in range(64)))
+    profiles = crowds.groupBy("bucket").agg(shares.alias("shares"))
+    divisions = store(profiles.select("bucket", masks_for("shares").alias("masks")))
+    return divisions.where(F.size("masks") > 0)
+
+
+def _shard_trees(prints: DataFrame, settings: SimHashSettings) -> DataFrame:
+    """``bucket, shard, n_shards`` and the ``prints, ids, edges`` of the shard's tree."""
     n_shards = F.ceil(F.col("group_size") / settings.shard_size)
     shard = F.pmod(F.xxhash64("fingerprint"), n_shards)
     shards = (
-        with_group_sizes(keyed, "bucket")
+        _buckets(prints, settings)
         .groupBy("bucket", shard.alias("shard"), n_shards.alias("n_shards"))
         .agg(F.sort_array(F.collect_list(F.struct("node", "fingerprint"))).alias("members"))
     )

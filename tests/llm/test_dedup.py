@@ -69,6 +69,43 @@ def test_crowded_buckets_lose_no_link(spark, max_broadcast_nodes):
     assert {node: found.get(node, node) for node in prints} == plain.components(prints)
 
 
+def crowd_of_prints(n_prints: int) -> dict[int, int]:
+    """Distinct fingerprints that differ from one another in some of the same 20 bits."""
+    picks = random.Random(n_prints).sample(range(1 << 20), n_prints)
+    return {node: pick << 44 | 0xABCDEF for node, pick in enumerate(picks)}
+
+
+def print_table(spark, prints: dict[int, int]):
+    rows = [(signed(value), node) for node, value in prints.items()]
+    return store(frame(spark, rows, "fingerprint bigint, node bigint"))
+
+
+def test_dividing_a_crowd_again_and_again_loses_no_link(spark, tight_limits):
+    prints = crowd_of_prints(700)
+    expected = plain.components(prints)
+    assert 100 < len(set(expected.values())) < 600
+    small = SimHashSettings(shard_size=4, crowded_shards=2)
+    links = simhash.close_links(print_table(spark, prints), small)
+    found = dict(connected_components(links).collect())
+    assert {node: found.get(node, node) for node in prints} == expected
+
+
+def test_the_work_on_a_crowd_is_a_small_part_of_its_pairs(spark):
+    n_prints, small = 20_000, SimHashSettings(shard_size=64)
+    trees = store(simhash._shard_trees(print_table(spark, crowd_of_prints(n_prints)), small))
+    meetings = simhash._meetings(trees, small)
+    assert trees.where(f"n_shards > {small.crowded_shards}").isEmpty()
+    n_compared = meetings.selectExpr("sum(size(ids) * size(probe_ids))").first()[0]
+    assert n_compared < n_prints**2 / 5
+
+
+def test_dividing_masks_share_no_bit_and_are_given_only_where_they_help():
+    even, nearly_equal = [0.5] * 64, [0.5] * 3 + [1.0] * 61
+    masks, none = hamming.dividing_masks(pa.array([even, nearly_equal]), 4).to_pylist()
+    assert [(mask % 2**64).bit_count() for mask in masks] == [16] * 4 and sum(masks) == -1
+    assert none == []
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.integers(-300, 300), min_size=1, unique=True), min_size=1), st.data())
 def test_a_forest_finds_exactly_what_is_within_the_radius(shards, data):
