@@ -75,6 +75,7 @@ def top_neighbors(family: SetFamily, k: int = 10) -> DataFrame:
         },
         min_keys=1,
         stand_ins=k + 1,
+        condense=partial(similarity.best_rows, merit="jaccard", k=k),
     )
     with_copies = family.leaders.where("group_size > 1")
     groups = materialize(nearest.union(with_copies.select("set_id", "set_id", "size", F.lit(1.0))))
