@@ -29,3 +29,11 @@ def test_merged_versions_join_on_their_keys(spark, table, monkeypatch):
         assert tuples(joined) == tuples(cells(spark, 1000, 5000))
     # A union of shuffled sides can have twice the partitions that a join on it was planned for.
     assert "Union" not in plan_of(joined)
+
+
+def test_more_stored_bytes_are_merged_by_more_tasks(spark, table, monkeypatch):
+    monkeypatch.setattr("cotaste.stores.keyed._MERGED_BYTES_PER_TASK", 2000)
+    merged = table.read(matching=spark.range(100).toDF("set_id"))
+    tasks = merged.selectExpr("spark_partition_id() AS task")
+    sizes = dict(tasks.groupBy("task").count().collect())
+    assert sum(sizes.values()) == 4000 and max(sizes.values()) < 500
