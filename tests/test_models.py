@@ -119,6 +119,17 @@ def test_a_resumable_run_ends_at_the_vectors_of_a_plain_fit(spark, tmp_path):
     assert_close(vectors_of(run.model()), vectors_of(als.fit(ratings, settings)), 1e-8)
 
 
+def test_a_resumable_run_joins_no_vectors_to_ratings(spark, tight_limits, tmp_path, monkeypatch):
+    monkeypatch.delattr(factors, "_normal_equations")
+    rows, settings = brute_force.random_ratings(4, 80, 30, n_hubs=2), AlsSettings(iterations=2)
+    run = TrainingRun(spark, str(tmp_path))
+    run.train(frame(spark, rows, RATINGS), settings)
+    vectors = vectors_of(run.model())
+    assert_users_are_optimal(vectors, rows, 1e-8)
+    rmse = rms(errors(vectors, rows))
+    assert tuples(run.history())[-1][:3] == pytest.approx((2, len(rows), rmse))
+
+
 def test_a_planted_matrix_is_recovered(spark):
     train, held = planted()
     model = als.fit(frame(spark, train, RATINGS), AlsSettings(iterations=8))
