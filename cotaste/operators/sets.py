@@ -5,13 +5,12 @@ first and searched as one, so a crowd of copies costs no more than a single set.
 """
 
 import math
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cotaste.operators.skew import N_SLICES, HotKeys, grid_join, look_up
+from cotaste.operators.skew import N_SLICES, SLICE, HotKeys, grid_join, hot_rows, look_up, spread
 from cotaste.workspace import materialize
 
 DEFAULT_THRESHOLD = 0.5
@@ -21,6 +20,9 @@ PAIR = ["set_a", "set_b"]
 # Equal sets are recognized by their size and a 128-bit digest of their members.
 DIGEST = ["size", "digest_0", "digest_1"]
 
+# Bitmaps of a set under independent hashes: members that collide in one differ in the other.
+_PARITIES = ["parity_0", "parity_1"]
+
 # How many shared members, at most, a pair must show among its rarest to be worth an exact count.
 _MAX_WITNESSES = 4
 
@@ -65,6 +67,15 @@ def sizes_allow(threshold: float) -> Column:
     return F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * threshold - _SLACK
 
 
+def _parities_allow(n_needed: Column) -> Column:
+    """Whether two sets can share ``n_needed`` members, given their parities, which may be null.
+
+    Each member flips one bit of a parity, so each differing bit takes a member that isn't shared.
+    """
+    n_differing = F.greatest(*(F.expr(f"bit_count({name}_a ^ {name}_b)") for name in _PARITIES))
+    return F.coalesce(n_differing <= F.col("size_a") + F.col("size_b") - 2 * n_needed, F.lit(True))
+
+
 def sets_with_peers(sized: DataFrame, threshold: float, *within: str) -> DataFrame:
     """The ``set_id`` of rows for which another, equal in ``within``, has nearly the same ``size``.
 
@@ -164,7 +175,8 @@ class SetFamily:
         from rare to common. If two sets must share ``needed`` members, the first few that they
         share lie before either's last ``needed - few``. Only those prefixes are joined. A pair is
         asked for no more witnesses than its common members can't provide, so a common member pairs
-        only sets that could be similar through common members alone.
+        only sets that could be similar through common members alone. Most chance meetings are
+        ruled out where they arise, by bitmaps of each set (Sandes et al., 2020).
         """
         check_threshold(threshold)
 
@@ -179,17 +191,17 @@ class SetFamily:
             return F.col(f"position_{side}") <= F.col(f"size_{side}") - n_needed + few
 
         size_a, size_b = F.col("size_a"), F.col("size_b")
-        ranked = on_side(self._rank_members(among), "b", "member")
-        larger = materialize(ranked.where(in_prefix("b", needed(size_b, size_b * threshold))))
-        smaller = larger.toDF(*(re.sub("_b$", "_a", name) for name in larger.columns))
-        smaller = smaller.where(in_prefix("a", needed(size_a, size_a)))
+        ranked = self._rank_members(among)
+        longest = on_side(ranked, "b").where(in_prefix("b", needed(size_b, size_b * threshold)))
+        prefixes = materialize(longest.toDF(*ranked.columns))
         n_needed = needed(size_a, size_b)
-        meetings = grid_join(larger, smaller, "member").where(
+        meetings = _pair_by_member(prefixes, in_prefix("a", needed(size_a, size_a))).where(
             ((size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b"))))
             & sizes_allow(threshold)
             & (F.col("in_focus_a") | F.col("in_focus_b"))
             & in_prefix("a", n_needed)
             & in_prefix("b", n_needed)
+            & _parities_allow(n_needed)
         )
         n_uncommon = n_needed - F.least("n_common_a", "n_common_b")
         n_witnesses = F.least(witnesses(n_needed), n_uncommon).alias("n_witnesses")
@@ -198,22 +210,29 @@ class SetFamily:
     def _rank_members(self, among: DataFrame) -> DataFrame:
         """The shared members of the sets ``among``, with their ``position`` from rarest, from 1.
 
-        Each says whether it ``is_common``, and ``n_common`` bounds how many of its set's are. A hot
-        set is ranked in slices. That understates positions, which only lengthens its prefix.
+        Each says whether it ``is_common``, and ``n_common`` bounds how many of its set's are. One
+        that ``is_busy`` may pair too many sets for one task. A hot set is ranked in slices and has
+        no parities. That understates positions, which only lengthens its prefix.
         """
         counts = materialize(self.members.groupBy("member").count().where("count > 1"))
-        rows = self.hot_sets.join(self.members, among, "set_id")
-        rows = HotKeys.from_counts(counts, "member", "count").join(rows, counts, "member", "left")
-        slices = [F.pmod(F.xxhash64("member"), N_SLICES)] if self.hot_sets else []
-        window = Window.partitionBy("set_id", *slices).orderBy(F.asc_nulls_first("count"), "member")
+        hot_members = HotKeys.from_counts(counts, "member", "count")
+        rows, keys = hot_members.join(self.members, counts, "member", "left"), ["set_id"]
+        if self.hot_sets:
+            rows, keys = self.hot_sets.sliced(rows, "set_id", "member"), ["set_id", SLICE]
+            among = self.hot_sets.copied(among, "set_id")
+        # The join and the window have the same keys, so one shuffle serves both.
+        window = Window.partitionBy(keys).orderBy(F.asc_nulls_first("count"), "member")
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         is_common, is_hot = F.col("count") > COMMON_ABOVE, F.col(N_SLICES) > 1
-        ranked = self.hot_sets.marked(rows, "set_id").withColumns({
+        bits = {p: F.expr(f"shiftleft(1L, int(xxhash64('{p}', member) & 63))") for p in _PARITIES}
+        ranked = self.hot_sets.marked(rows.join(among, keys), "set_id").withColumns({
             "position": F.row_number().over(window),
             "is_common": is_common,
+            "is_busy": F.col("count") > math.isqrt(hot_rows(among.sparkSession)),
             "n_common": F.when(is_hot, F.col("size")).otherwise(F.count_if(is_common).over(whole)),
+            **{name: F.when(~is_hot, F.bit_xor(bit).over(whole)) for name, bit in bits.items()},
         })
-        return ranked.where(F.col("count").isNotNull()).drop("count", N_SLICES)
+        return ranked.where(F.col("count").isNotNull()).drop("count", SLICE, N_SLICES)
 
     def similar_groups(
         self, threshold: float = DEFAULT_THRESHOLD, focus: DataFrame | None = None
@@ -283,6 +302,22 @@ class SetFamily:
         )
 
 
+def _pair_by_member(entries: DataFrame, is_side_a: Column) -> DataFrame:
+    """Every two stored ``entries`` of a member, ``on_side`` a and b, for which ``is_side_a`` holds.
+
+    A member's entries are shuffled once and paired within their list, unless it ``is_busy``.
+    """
+    busy, quiet = (entries.where(kind).drop("is_busy") for kind in ("is_busy", "NOT is_busy"))
+    a, b = (on_side(busy, side, "member") for side in "ab")
+    lists = spread(quiet, "member").groupBy("member").agg(
+        F.collect_list(F.struct(*quiet.drop("member").columns)).alias("entries")
+    )
+    for side in (a, b):
+        lists = lists.select("*", F.inline("entries").alias(*side.drop("member").columns))
+    joined = grid_join(b, a.where(is_side_a), "member")
+    return lists.where(is_side_a).drop("member", "entries").unionByName(joined.drop("member"))
+
+
 def filter_similar(pairs: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The pairs whose ``jaccard`` is at least ``threshold``."""
     return pairs.where(F.col("jaccard") >= threshold)

@@ -114,10 +114,17 @@ class SimilarPairStore:
         """The ``movie_id`` of all that can be in a similar pair with a ``touched`` movie.
 
         They share a user with it. An audience far larger than any other, as that of the sign-up
-        movie, is similar to none and isn't read.
+        movie, is similar to none and isn't read. Cells that are about to be deleted still count:
+        a few needless movies cost less than shuffling all these cells to take them out.
         """
+
+        def reached(ids: DataFrame, column: str) -> DataFrame:
+            ids = materialize(ids)
+            changed = keep_matching(pending, ids).select(self.cells.columns)
+            cells = self.cells.read(matching=ids).unionByName(changed)
+            return cells.where(~F.col("is_delete")).select(column).distinct()
+
         peers = materialize(sets_with_peers(self.sizes.read(), self.threshold).toDF("movie_id"))
         searched = touched.toDF("movie_id").join(peers, "movie_id", "left_semi")
-        users = self._cells_after(pending, searched).select("user_id").distinct()
-        met = self._cells_after(pending, users).select("movie_id").distinct()
+        met = reached(reached(searched, "user_id"), "movie_id")
         return met.join(peers, "movie_id", "left_semi")
