@@ -1,5 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
+import time
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -75,6 +76,22 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def leaves_no_shuffle_files(spark: SparkSession):
+    """Expect every shuffle file that the block writes to be gone soon after it."""
+    disks = list(spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def shuffle_files() -> set[Path]:
+        return {file for disk in disks for file in Path(disk).glob("*/shuffle_*.data")}
+
+    before = shuffle_files()
+    yield
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+
+
 @contextmanager
 def stop_before_commit(version_folder: str, error: type[Exception] = InterruptedError):
     """Expect the block to fail when it has written, but not yet committed, the given version."""
