@@ -39,6 +39,14 @@ def test_a_vector_is_written_once_per_district(ratings):
     assert sum(len(parcel.vectors) for parcel in parcels) <= 2 * (N_USERS + 1) * settings.rank * 8
 
 
+def test_a_vector_that_all_districts_need_is_written_once(ratings):
+    settings = AlsSettings()
+    with rating_blocks.rating_blocks(ratings) as prepared:
+        assert prepared.layout.n_districts == 2
+        parcels = prepared._post("user", prepared._starting_users(settings), settings).collect()
+    assert sum(len(parcel.vectors) for parcel in parcels) == (N_USERS + 1) * settings.rank * 8
+
+
 def test_an_implicit_fit_is_exact_and_leaves_no_parcels(spark, ratings, monkeypatch):
     monkeypatch.setattr(rating_blocks, "_MOST_DISTRICT_ADDRESSES", 3)
     settings = AlsSettings(3, 2, 0.05, confidence=20.0)
