@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import time
+from collections.abc import Callable
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -76,6 +77,19 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of bytes that ``action`` writes to shuffles."""
+    context = spark._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
 @contextmanager
 def leaves_no_shuffle_files(spark: SparkSession):
     """Expect every shuffle file that the block writes to be gone soon after it."""
