@@ -6,7 +6,7 @@ executors don't need this package installed.
 
 from pyspark import cloudpickle
 
-from cotaste.kernels import least_squares, overlaps, similarity, vectors
+from cotaste.kernels import bundles, least_squares, overlaps, similarity, vectors
 
-for _module in (least_squares, overlaps, similarity, vectors):
+for _module in (bundles, least_squares, overlaps, similarity, vectors):
     cloudpickle.register_pickle_by_value(_module)
